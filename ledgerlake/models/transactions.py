@@ -1,0 +1,178 @@
+"""Models of transactions: which will fail, which look unusual, and how many there will be."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from ledgerlake import scratch
+from ledgerlake.bank import Bank
+from ledgerlake.functions import utc
+from ledgerlake.models import logistic
+from ledgerlake.operators.frames import join_null_safe
+from ledgerlake.operators.skew import HotKeys, lookup
+
+# How many transactions it takes for a merchant's, or an account's, own record to weigh as much as everyone's.
+_MERCHANT_PRIOR = 30
+_ACCOUNT_PRIOR = 5
+
+_DAY_PARTS = 4
+_HOURS_PER_PART = 24 // _DAY_PARTS
+
+
+def _day_part(ts: str) -> Column:
+    return (utc.hour(ts) / _HOURS_PER_PART).cast("int")
+
+
+def predict_failures(bank: Bank, cut: date) -> DataFrame:
+    """The probability that each settled transaction from ``cut`` on fails, learnt from those before it.
+
+    It rests on the merchant's record, whether the account is blocked, the time of day and the amount. These
+    are coarse enough for the training rows to collapse into a few thousand weighted cells.
+    """
+    settled = bank.transactions.where(F.isnotnull("ts") & F.col("status").isin("completed", "failed"))
+    blocked = bank.accounts.where(F.col("status") == "blocked").select("account_id", F.lit(True).alias("blocked"))
+    attempts = scratch.materialize(
+        bank.by_account(settled, blocked, "left").select(
+            "tx_id",
+            (F.col("status") == "failed").alias("failed"),
+            (F.col("ts") < utc.midnight(cut)).alias("past"),
+            F.isnotnull("blocked").alias("blocked"),
+            _day_part("ts").alias("day_part"),
+            (F.rint(F.log1p("amount") * 4) / 4).alias("size"),
+            F.xxhash64("merchant").alias("merchant"),
+        )
+    )
+    past, hot = attempts.where("past"), HotKeys.find(attempts, "merchant")
+    base_rate = past.agg((F.count_if("failed") + 1) / (F.count("*") + 2)).first()[0]
+    records = past.groupBy("merchant").agg(F.count("*").alias("tries"), F.count_if("failed").alias("failures"))
+
+    def log_odds(failures: Column, tries: Column) -> Column:
+        rate = (failures + _MERCHANT_PRIOR * base_rate) / (tries + _MERCHANT_PRIOR)
+        return (F.rint(F.log(rate / (1 - rate)) * 10) / 10).alias("merchant_risk")
+
+    # A training row is left out of its merchant's record, as a future one will be.
+    risk = log_odds(F.col("failures") - F.col("failed").cast("int"), F.col("tries") - 1)
+    cells = lookup(past, records, hot, "tx_id").groupBy(risk, "blocked", "day_part", "size", "failed").count()
+    features = [
+        F.col("merchant_risk"),
+        F.col("blocked"),
+        *[F.col("day_part") == part for part in range(1, _DAY_PARTS)],
+        *[F.greatest(F.col("size") - bend, F.lit(0.0)) for bend in (0, 8, 10)],
+    ]
+    chance = logistic.probability(cells, features, F.col("failed"), weight=F.col("count"))
+    return (
+        lookup(attempts.where(~F.col("past")), records, hot, "tx_id", "left")
+        .fillna(0, ["failures", "tries"])
+        .select("*", log_odds(F.col("failures"), F.col("tries")))
+        .select("tx_id", "failed", chance.alias("failure_probability"))
+    )
+
+
+def score_anomalies(bank: Bank) -> DataFrame:
+    """How unusual each transaction is for its account, for fraud review.
+
+    Each of four scores is a surprise in nats, about the negative logarithm of a probability, so they can be
+    added: the amount against the account's usual size, the merchant and the time of day against its habits,
+    and the transactions in the same clock hour against its usual pace. An account with a short record is
+    judged mostly by what is usual for all accounts. ``main_reason`` names the largest of the four.
+    """
+    traits = {
+        "size": F.log("amount"),
+        "shop": F.xxhash64("merchant"),
+        "day_part": _day_part("ts"),
+        "hour": utc.period("ts", timedelta(hours=1)),
+    }
+    kept = ["tx_id", "account_id", "ts", "amount"]
+    rows = scratch.materialize(bank.transactions.withColumns(traits).select(*kept, *traits))
+    habits = [
+        F.count("*").alias("count"),
+        F.avg("size").alias("mean"),
+        F.var_pop("size").alias("variance"),
+        F.array(*[F.count_if(F.col("day_part") == part) for part in range(_DAY_PARTS)]).alias("by_day_part"),
+        (F.max("hour") - F.min("hour") + 1).alias("hours"),
+    ]
+    everyone = rows.agg(*habits).first()
+    accounts = rows.groupBy("account_id").agg(*habits)
+    accounts = accounts.join(bank.accounts.select("account_id", "client_id", "status"), "account_id", "left")
+
+    described = bank.by_account(rows, accounts)
+    for trait, name in (("shop", "visits"), ("hour", "burst")):
+        counts = rows.groupBy("account_id", trait).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        described = lookup(described, counts, HotKeys.find(rows, "account_id", trait), "tx_id", "left")
+
+    surprises = _surprises(everyone)
+    scored = described.fillna(1, ["visits", "burst"]).select(
+        *kept,
+        "client_id",
+        F.col("status").alias("account_status"),
+        *[F.coalesce(value, F.lit(0.0)).alias(f"{name}_score") for name, value in surprises.items()],
+    )
+    ranked = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in surprises]
+    total = sum(F.col(f"{name}_score") for name in surprises)
+    return scored.withColumns({"anomaly_score": total, "main_reason": F.greatest(*ranked)["reason"]})
+
+
+def _surprises(everyone: Row) -> dict[str, Column]:
+    """Each transaction is judged by its account's *other* transactions, so an outlier cannot hide itself."""
+    size, count, mean = F.col("size"), F.col("count"), F.col("mean")
+    weight = count - 1 + _ACCOUNT_PRIOR
+
+    usual = (count * mean - size + _ACCOUNT_PRIOR * (everyone["mean"] or 0.0)) / weight
+    scatter = count * F.col("variance") - F.try_divide(count * (size - mean) ** 2, count - 1)
+    variance = (F.greatest(scatter, F.lit(0.0)) + _ACCOUNT_PRIOR * (everyone["variance"] or 1.0)) / weight
+
+    parts = np.array(everyone["by_day_part"]) + 1.0
+    common = F.get(F.lit((parts / parts.sum()).tolist()), "day_part")
+    habitual = (F.get("by_day_part", "day_part") - 1 + _ACCOUNT_PRIOR * common) / weight
+
+    others, expected = F.col("burst") - 1, count / (everyone["hours"] or 1)
+    return {
+        "amount": F.greatest(size - usual, F.lit(0.0)) ** 2 / (2 * variance),
+        "merchant": F.log(count / F.col("visits")) / F.col("visits"),
+        "hour": -F.log(habitual),
+        "pace": F.when(others > expected, others * F.log(others / expected) - others + expected) / (1 + expected),
+    }
+
+
+def forecast_volume(bank: Bank, start: date, days: int = 14, weeks_back: int = 12) -> DataFrame:
+    """Forecast each city's daily number of facts from ``start`` on, beside the actual number.
+
+    The forecast is the city's share of the volume, times the bank's linear weekly trend, times the share of
+    the weekday. Trend and weekdays are pooled over all cities, as a small city alone would give mostly noise.
+    """
+    daily = scratch.materialize(
+        bank.facts.where(F.isnotnull("ts")).groupBy("city", utc.day("ts").alias("dt")).count()
+    )
+    offset = F.datediff("dt", F.lit(start))
+    past = daily.where(offset < 0)
+    totals = dict(past.where(offset >= -7 * weeks_back).groupBy(offset).agg(F.sum("count")).collect())
+    first_day, per_fact = _volume_outlook(totals, days)
+    forecasts = (
+        past.groupBy("city")
+        .agg(F.sum(F.when(offset >= first_day, F.col("count")).otherwise(0)).alias("recent"))
+        .select("city", "recent", F.posexplode(F.lit(per_fact)).alias("ahead", "per_fact"))
+        .withColumn("dt", F.date_add(F.lit(start), "ahead"))
+    )
+    return join_null_safe(forecasts, daily, ["city", "dt"], "left").select(
+        "city",
+        "dt",
+        F.coalesce("count", F.lit(0)).alias("actual_count"),
+        (F.col("recent") * F.col("per_fact")).alias("forecast_count"),
+    )
+
+
+def _volume_outlook(totals: dict[int, int], days: int) -> tuple[int, list[float]]:
+    """From counts by day (-1 is the last): the first day used, and each coming day's facts per fact since."""
+    known_days = -min(totals, default=-1)
+    weeks = known_days // 7
+    grid = np.array([totals.get(day, 0) for day in range(-7 * weeks, 0)], dtype=float).reshape(weeks, 7)
+    if not grid.sum():
+        return -known_days, [1 / known_days] * days
+    weekly = grid.sum(axis=1) / grid.sum()
+    trend = np.polynomial.Polynomial.fit(np.arange(weeks), weekly, deg=1) if weeks > 3 else lambda _: weekly.mean()
+    weekday = grid.sum(axis=0) / grid.sum()
+    return -7 * weeks, [max(0.0, float(trend(weeks + day // 7) * weekday[day % 7])) for day in range(days)]
