@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.bank import Bank
 from ledgerlake.functions import money, utc
-from ledgerlake.operators import graphs, sequences
+from ledgerlake.operators import graphs, scd2, sequences
 
 
 def running_turnover(bank: Bank) -> DataFrame:
@@ -62,6 +62,15 @@ def dormant(bank: Bank, report_day: date, idle_days: int = 60) -> DataFrame:
     )
 
 
+def completed_while_blocked(bank: Bank, history: DataFrame) -> DataFrame:
+    """The completed transactions made on a day when the account ``history`` shows their account as blocked."""
+    blocks = history.where(F.col("status") == "blocked").select("account_id", "client_id", "valid_from", "valid_to")
+    during = bank.by_account(bank.completed, blocks).where(scd2.valid_on(utc.day("ts")))
+    return during.select(
+        "tx_id", "account_id", "client_id", "amount", "tx_type", "ts", F.col("valid_from").alias("blocked_since")
+    )
+
+
 def heavy_senders(landed: DataFrame, share: float = 0.005) -> DataFrame:
     """The accounts that send at least ``share`` of the landed events.
 

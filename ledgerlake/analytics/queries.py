@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.analytics import accounts, clients, payments, revenue, segments
 from ledgerlake.bank import Bank
 from ledgerlake.operators.frames import union_all
-from ledgerlake.plans.history import replay_delivered
+from ledgerlake.plans.history import account_history, replay_delivered
 from ledgerlake.sources.parquet import read_delivered
 
 
@@ -28,6 +28,13 @@ def dormant_accounts(spark: SparkSession, data_dir: str, report_day: date = date
     return accounts.dormant(Bank.from_landed(spark, data_dir), report_day)
 
 
+def completed_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For compliance: transactions that completed although their account was blocked on that day."""
+    bank = Bank.from_landed(spark, data_dir)
+    history = account_history(bank.accounts, read_delivered(spark, data_dir, "account_updates"))
+    return accounts.completed_while_blocked(bank, history)
+
+
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that send at least 0.5% of all landed events."""
     return accounts.heavy_senders(read_delivered(spark, data_dir, "tx_events"))

@@ -7,7 +7,7 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_SECONDS = 86_400
+DAY_PARTS = 4
 
 
 def micros(span: timedelta) -> int:
@@ -35,9 +35,9 @@ def month_start(ts: Column | str) -> Column:
     return F.trunc(day(ts), "month")
 
 
-def hour(ts: Column | str) -> Column:
-    """The hour of the day, from 0 to 23."""
-    return (F.pmod(F.unix_seconds(ts), F.lit(_DAY_SECONDS)) / 3600).cast("int")
+def day_part(ts: Column | str) -> Column:
+    """0 for the night, 1 for the morning, 2 for the afternoon and 3 for the evening, six hours each."""
+    return F.pmod(period(ts, timedelta(days=1) / DAY_PARTS), F.lit(DAY_PARTS)).cast("int")
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

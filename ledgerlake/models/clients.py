@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -14,13 +13,14 @@ from ledgerlake import scratch
 from ledgerlake.bank import Bank
 from ledgerlake.functions import utc
 from ledgerlake.models import logistic
-from ledgerlake.session import run_together
 
 SEGMENTS = ("mass", "affluent", "private")
 
 _LOOKBACK_DAYS = (7, 14, 28, 56)
 # Grid cells per standard deviation; clients in one cell are clustered as one weighted point.
 _CELLS_PER_DEVIATION = 20
+# A measure that varies by no more than this is a constant.
+_FLOAT_NOISE = 1e-12
 
 
 def predict_inactivity(bank: Bank, cut: date, horizon: timedelta = timedelta(days=28)) -> DataFrame:
@@ -73,11 +73,11 @@ def predict_segments(bank: Bank, established_before: date) -> DataFrame:
     return clients.where(~F.col("teaches")).select("client_id", "segment", predicted.alias("predicted_segment"))
 
 
-def cluster_by_spending(bank: Bank, clusters: int = 5, attempts: int = 3, seed: int = 42) -> DataFrame:
+def cluster_by_spending(bank: Bank, clusters: int = 5, seed: int = 42) -> DataFrame:
     """Group clients by how often they pay, how much, and how much of it is purchases.
 
     K-means runs on a fine grid over the standardised measures rather than on the clients, so its cost hardly
-    grows with them. It can end in a poor optimum, so the best of several ``attempts`` is kept.
+    grows with them. Every client then joins the nearest centre.
     """
     count = F.col("tx_count")
     measures = {
@@ -90,24 +90,24 @@ def cluster_by_spending(bank: Bank, clusters: int = 5, attempts: int = 3, seed:
     clients = scratch.materialize(totals.withColumns(measures).select("client_id", *measures))
 
     moments = clients.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in measures]).first()
-    point = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(measures, moments)]
+    point = [
+        (F.col(name) - mean) / spread if spread and spread > _FLOAT_NOISE else F.lit(0.0)
+        for name, (mean, spread) in zip(measures, moments)
+    ]
     distances = [
         sum((value - float(target)) ** 2 for value, target in zip(point, centre))
-        for centre in _centres(clients, point, clusters, range(seed, seed + attempts))
+        for centre in _centres(clients, point, clusters, seed)
     ]
     nearest = F.array_position(F.array(*distances), F.array_min(F.array(*distances))) - 1
     return clients.withColumn("cluster", nearest.cast("int"))
 
 
-def _centres(rows: DataFrame, point: list[Column], clusters: int, seeds: range) -> list:
+def _centres(rows: DataFrame, point: list[Column], clusters: int, seed: int) -> list:
     cell = F.array(*[F.rint(value * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for value in point])
     cells = scratch.materialize(rows.groupBy(cell.alias("cell")).count().orderBy("cell"))
     if cells.isEmpty():
         return [[0.0] * len(point)]
     weighted = cells.select(array_to_vector(F.col("cell")).alias("features"), "count")
-    fits = {
-        str(seed): partial(KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=2e-3).fit, weighted)
-        for seed in seeds
-    }
-    models = run_together(rows.sparkSession, fits).values()
-    return min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
+    # Unlike the block solver, the row solver copes with fewer different points than clusters.
+    learner = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=5e-3, solver="row")
+    return learner.fit(weighted).clusterCenters()

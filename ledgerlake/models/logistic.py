@@ -32,10 +32,12 @@ def class_scores(
     numbered = examples.withColumns(
         {"features": array_to_vector(F.col("values")), "label": F.array_position(F.lit(labels), F.col("outcome")) - 1}
     )
-    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4).fit(numbered)
+    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4)
+    model = learner.fit(numbered)
+    lines = zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray().tolist())
     return {
-        name: sum((feature.cast("double") * float(slope) for feature, slope in zip(features, slopes)), F.lit(float(base)))
-        for name, slopes, base in zip(labels, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
+        name: sum((feature.cast("double") * slope for feature, slope in zip(features, slopes)), F.lit(intercept))
+        for name, (slopes, intercept) in zip(labels, lines)
     }
 
 

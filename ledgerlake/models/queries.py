@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.bank import Bank
-from ledgerlake.models import clients, transactions
+from ledgerlake.models import anomalies, clients, failures, volume
 
 
 def client_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,14 +27,14 @@ def client_inactivity_model(spark: SparkSession, data_dir: str, cut: date = date
 
 def failure_risk_model(spark: SparkSession, data_dir: str, cut: date = date(2024, 3, 1)) -> DataFrame:
     """How likely each later transaction is to fail, learnt from the earlier ones."""
-    return transactions.predict_failures(Bank.from_landed(spark, data_dir), cut)
+    return failures.predict_failures(Bank.from_landed(spark, data_dir), cut)
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 3, 18)) -> DataFrame:
     """Each city's daily number of completed transactions two weeks ahead, beside what happened."""
-    return transactions.forecast_volume(Bank.from_landed(spark, data_dir), start)
+    return volume.forecast_volume(Bank.from_landed(spark, data_dir), start)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is for its account, by amount, merchant, hour and pace."""
-    return transactions.score_anomalies(Bank.from_landed(spark, data_dir))
+    return anomalies.score_anomalies(Bank.from_landed(spark, data_dir))

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,36 +11,35 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.ranking import keep_first, least_first
 
 
-@dataclass(frozen=True)
-class Check:
-    """A row is rejected for ``reason`` unless ``accepts`` is true of its ``column``; by default, not null."""
-
-    reason: str
-    column: str
-    accepts: Callable[[Column], Column] = F.isnotnull
-
-    @property
-    def passes(self) -> Column:
-        """Never null, and plain enough to be pushed into a Parquet scan."""
-        return F.col(self.column).isNotNull() & self.accepts(F.col(self.column))
-
-
 @dataclass(frozen=True)
 class CleaningRules:
-    """How one table is cleaned. Audits and the quarantine derive from the same rules, so they cannot drift."""
+    """How one table is cleaned. Audits and the quarantine derive from the same rules, so they cannot drift.
+
+    ``checks`` maps each reason to reject a row to the SQL condition that a valid row meets; null fails it.
+    ``conversions`` maps text columns to the functions that normalise or type them.
+    """
 
     key: str
-    checks: Sequence[Check]
+    checks: Mapping[str, str]
     conversions: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
     @property
     def is_valid(self) -> Column:
-        return reduce(and_, [check.passes for check in self.checks])
+        """Whether a row passes all checks; never null."""
+        return F.expr(f"({self._all_checks}) IS TRUE")
 
     @property
     def rejection(self) -> Column:
         """The reason of the first check that a row fails; null for a valid row."""
-        return F.coalesce(*[F.when(~check.passes, check.reason) for check in self.checks])
+        return F.coalesce(*[F.when(F.expr(f"({holds}) IS NOT TRUE"), reason) for reason, holds in self.checks.items()])
+
+    @property
+    def _all_checks(self) -> str:
+        return " AND ".join(f"({holds})" for holds in self.checks.values())
+
+    def validate(self, rows: DataFrame) -> DataFrame:
+        """The valid rows as they are. Plain comparisons among the checks reach the Parquet scan."""
+        return rows.where(self._all_checks)
 
     def convert(self, rows: DataFrame) -> DataFrame:
         """Apply the conversions to the columns that are still text, so that cleaning twice is harmless."""
@@ -51,7 +48,7 @@ class CleaningRules:
 
     def valid_rows(self, rows: DataFrame) -> DataFrame:
         """The valid rows, converted, with their repeats. Works on streams too."""
-        return self.convert(rows.where(self.is_valid))
+        return self.convert(self.validate(rows))
 
     def preference(self, rows: DataFrame) -> list[Column]:
         """Which row of a key is kept: the least by the other columns. Arrival order never matters."""

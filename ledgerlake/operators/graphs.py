@@ -62,19 +62,17 @@ def diffuse(edges: DataFrame, steps: int, restart: float) -> DataFrame:
     """
     edges = scratch.materialize(edges)
     hot_nodes, hot_hubs = HotKeys.find(edges, "node"), HotKeys.find(edges, "hub")
-    scores = edges.groupBy("node").agg(F.max("start").alias("start")).withColumn("score", F.col("start"))
+    start = F.max("start").alias("start")
+    hub_value = F.avg("score").alias("value")
+    node_score = (restart * F.max("start") + (1 - restart) * F.avg("value")).alias("score")
+
     spread = edges.withColumn("score", F.col("start"))
+    scores = spread.groupBy("node").agg(start, F.max("score").alias("score"))
     for step in range(1, steps + 1):
-        hubs = spread.groupBy("hub").agg(F.avg("score").alias("value"))
-        scores = (
-            lookup(edges, hubs, hot_hubs, spread_by="node")
-            .groupBy("node")
-            .agg(
-                F.max("start").alias("start"),
-                (restart * F.max("start") + (1 - restart) * F.avg("value")).alias("score"),
-            )
-        )
+        # A hash table of one number per node or hub is far cheaper than sorting the edges in every step.
+        hubs = spread.groupBy("hub").agg(hub_value).hint("shuffle_hash")
+        scores = lookup(edges, hubs, hot_hubs, spread_by="node").groupBy("node").agg(start, node_score)
         if step % _STEPS_PER_QUERY == 0 and step < steps:
             scores = scratch.materialize(scores)
-        spread = lookup(edges.select("node", "hub"), scores.select("node", "score"), hot_nodes, spread_by="hub")
+        spread = lookup(edges.drop("start"), scores.hint("shuffle_hash"), hot_nodes, spread_by="hub")
     return scores

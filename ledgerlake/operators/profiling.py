@@ -42,19 +42,28 @@ def filled_counts(rows: DataFrame) -> DataFrame:
 
 
 def profile(rows: DataFrame) -> DataFrame:
-    """Each column's nulls and exact number of different values; for text, also blanks and the greatest length."""
+    """Each column's nulls and exact number of different values; for text, also blanks and the greatest length.
 
-    def measures(column: Column, kind: str) -> dict[str, Column]:
-        is_text = kind == "string"
-        return {
-            "row_count": F.count("*"),
-            "null_count": F.count_if(column.isNull()),
-            "distinct_count": F.count_distinct(column),
-            "blank_count": F.count_if(F.trim(column) == "") if is_text else F.lit(None).cast("long"),
-            "max_length": F.max(F.length(column)) if is_text else F.lit(None).cast("int"),
-        }
+    Pass a stored table. Reading its columns one by one beats copying every row once per distinct count.
+    """
+
+    def summarise(name: str, is_text: bool) -> DataFrame:
+        value = F.col("value")
+
+        def rows_where(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+        blanks, longest = (rows_where(F.trim(value) == ""), F.max(F.length(value))) if is_text else (None, None)
+        frequencies = rows.groupBy(F.col(name).alias("value")).count()
+        return frequencies.agg(
+            rows_where(F.lit(True)).alias("row_count"),
+            rows_where(value.isNull()).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.lit(blanks).cast("long").alias("blank_count"),
+            F.lit(longest).cast("int").alias("max_length"),
+        )
 
-    return per_column(rows, measures).drop("column_no", "data_type")
+    return stack({name: summarise(name, kind == "string") for name, kind in rows.dtypes}, "column_name")
 
 
 def infer_types(fields: DataFrame) -> DataFrame:

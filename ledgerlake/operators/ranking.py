@@ -24,7 +24,7 @@ _INDEX_BITS = 33
 
 def least_first(columns: Iterable[str]) -> list[Column]:
     """Ascending by each column in turn, nulls last."""
-    return [F.col(name).asc_nulls_last() for name in columns]
+    return [F.asc_nulls_last(name) for name in columns]
 
 
 def _rank(groups: Sequence[Column | str], order: Order) -> Column:

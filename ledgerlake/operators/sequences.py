@@ -7,7 +7,7 @@ to is carried over from a table with one row per hot key and slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from ledgerlake import scratch
 from ledgerlake.functions import utc
 from ledgerlake.operators.frames import join_null_safe
-from ledgerlake.operators.skew import HotKeys, pieces
+from ledgerlake.operators.skew import HotKeys, by_heat, pieces
 
 _SLICE = "_slice"
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def running(
     rows: DataFrame,
@@ -36,7 +34,7 @@ def running(
     last non-null value that an expression had before the row.
     """
     totals, previous = totals or {}, previous or {}
-    return _by_heat(
+    return by_heat(
         rows,
         hot,
         lambda part: _scan(part.withColumns({**totals, **previous}), hot.keys, order, totals, previous),
@@ -75,14 +73,7 @@ def trailing(
         swept = _scan_in_slices(steps, hot.keys, ["_instant", "_reads", row_id], totals, ())
         return swept.where("_reads").drop("_sign", "_instant", "_reads")
 
-    return _by_heat(rows, hot, by_difference, by_sweep)
-
-
-def _by_heat(rows: DataFrame, hot: HotKeys, ordinary: Step, sliced: Step) -> DataFrame:
-    if not hot:
-        return ordinary(rows)
-    stored = scratch.materialize(rows)
-    return ordinary(stored.where(~hot.matches)).unionByName(sliced(stored.where(hot.matches)))
+    return by_heat(rows, hot, by_difference, by_sweep)
 
 
 def _scan(

@@ -1,16 +1,18 @@
-"""Finding keys with too many rows for one task, and joining on them.
+"""Finding keys with too many rows for one task, and joining and aggregating around them.
 
 Which keys count as hot only decides how work is spread. It never changes a result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.session import shuffle_partitions
+from ledgerlake import scratch
+from ledgerlake.session import estimated_bytes, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -18,8 +20,11 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_GENEROUS_ROW_BYTES = 100
 _SALT = "_salt"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -32,9 +37,12 @@ class HotKeys:
     def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
         """Estimate from a sample which keys have ``spark.ledgerlake.hotKeyRows`` rows or more.
 
-        This runs a job, so pass a stored table: only its key columns are then read.
+        This runs a job, so pass a stored table: only its key columns are then read. A table so small that
+        one task could take all of it is not sampled.
         """
         threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        if estimated_bytes(rows) < threshold * _GENEROUS_ROW_BYTES:
+            return cls(keys)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         heaviest = (
             rows.select(*keys)
@@ -78,3 +86,37 @@ def lookup(rows: DataFrame, dimension: DataFrame, hot: HotKeys, spread_by: str,
     copied = dimension.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in hot.keys})
     copied = copied.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*hot.keys, _SALT], how).drop(_SALT)
+
+
+def by_heat(rows: DataFrame, hot: HotKeys, ordinary: Step, spread: Step) -> DataFrame:
+    """Compute ordinary keys the cheap way and hot keys the way that spreads them; ``rows`` is evaluated once."""
+    if not hot:
+        return ordinary(rows)
+    stored = scratch.materialize(rows)
+    return ordinary(stored.where(~hot.matches)).unionByName(spread(stored.where(hot.matches)))
+
+
+def with_aggregates(
+    rows: DataFrame, hot: HotKeys, spread_by: str, levels: Mapping[tuple[str, ...], Mapping[str, Column]]
+) -> DataFrame:
+    """Give each row aggregates over its key, or over finer groups within it.
+
+    ``levels`` maps further grouping columns to the aggregates at that level; no grouping column may hold
+    nulls. Ordinary keys take one shuffle for all levels. Hot keys are aggregated first and joined back.
+    """
+
+    def by_windows(part: DataFrame) -> DataFrame:
+        part = part.repartition(*hot.keys)
+        for more, aggregates in levels.items():
+            group = Window.partitionBy(*hot.keys, *more)
+            part = part.withColumns({name: value.over(group) for name, value in aggregates.items()})
+        return part
+
+    def by_joins(part: DataFrame) -> DataFrame:
+        joined = part
+        for more, aggregates in levels.items():
+            groups = part.groupBy(*hot.keys, *more).agg(*[value.alias(name) for name, value in aggregates.items()])
+            joined = lookup(joined, groups, HotKeys.find(part, *hot.keys, *more) if more else hot, spread_by)
+        return joined
+
+    return by_heat(rows, hot, by_windows, by_joins)

@@ -20,6 +20,7 @@ EXTRACTS = {"clients": schemas.CLIENT, "accounts": schemas.ACCOUNT}
 
 # About 200 MB of Parquet.
 ROWS_PER_FILE = 5_000_000
+_SAMPLED_ROWS_PER_FILE = 100_000
 
 
 def load_extract(spark: SparkSession, landing: str, bronze: str, table: str) -> DataFrame:
@@ -60,10 +61,13 @@ def compact_by_day(events: DataFrame, target: VersionedTable, rows_per_file: int
     """
     # A row's place in its file tells even exact copies apart, and stays the same when a task is retried.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    dated = events.withColumns({"dt": utc.day(parsing.parse_timestamp(F.col("ts"))), "_place": place})
-    files_per_day = dated.groupBy("dt").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
-    # One row per calendar day, whatever the number of events.
-    sized = join_null_safe(dated, F.broadcast(files_per_day), ["dt"])
+    day = utc.day(parsing.parse_timestamp(F.col("ts"))).alias("dt")
+    fraction = min(1.0, _SAMPLED_ROWS_PER_FILE / rows_per_file)
+    files = F.ceil(F.count("*") / (rows_per_file * fraction)).alias("_files")
+    # At most one row per calendar day, whatever the number of events.
+    files_per_day = F.broadcast(events.select("ts").sample(fraction, seed=0).groupBy(day).agg(files))
+    dated = events.select("*", day, place.alias("_place"))
+    sized = join_null_safe(dated, files_per_day, ["dt"], "left").fillna(1, ["_files"])
     grouped = sized.repartition("dt", F.pmod("_place", "_files")).drop("_place", "_files")
     return target.overwrite(grouped, partition_by=["dt"], expected_rows=events.count())
 

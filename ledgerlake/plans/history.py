@@ -1,4 +1,4 @@
-"""The stored type-2 history of the clients."""
+"""The type-2 histories of clients and accounts."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from ledgerlake import scratch
 from ledgerlake.bank import Bank
 from ledgerlake.operators.frames import override_where
 from ledgerlake.operators.ranking import keep_first, least_first
-from ledgerlake.rules import CLIENT_HISTORY, CLIENTS
+from ledgerlake.rules import ACCOUNT_HISTORY, ACCOUNTS, CLIENT_HISTORY, CLIENTS
 from ledgerlake.sources.parquet import read_delivered
 from ledgerlake.sources.versioned import Version, VersionedTable
 
@@ -40,6 +40,13 @@ def replay_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return CLIENT_HISTORY.apply(start, dated_observations(read_delivered(spark, data_dir, "client_updates")))
 
 
+def account_history(accounts: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Who held each account, and in which status, over time: from clean accounts and later raw extracts."""
+    start = ACCOUNT_HISTORY.open_versions(accounts, F.col("open_date"))
+    observed = ACCOUNT_HISTORY.observations(ACCOUNTS.validate(extracts), F.col("extract_date"))
+    return ACCOUNT_HISTORY.apply(start, observed, insert_new=True)
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """What one load did to the history."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake import schemas, scratch
 from ledgerlake.bank import DELIVERED_AS, Bank, read_landed
-from ledgerlake.operators import merge, scd2
-from ledgerlake.operators.frames import report_frame
+from ledgerlake.operators import merge, profiling, scd2
+from ledgerlake.operators.frames import report_frame, stack
 from ledgerlake.plans import gold, history, incremental, serving, silver
 from ledgerlake.plans.history import ClientHistory
 from ledgerlake.rules import CLIENT_HISTORY
@@ -61,6 +61,12 @@ def client_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date |
     return updates, updates.agg(F.max("extract_date")).first()[0]
 
 
+def _pending_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    start = history.first_versions(Bank.from_landed(spark, data_dir).clients)
+    batch = history.latest_observations(*client_batch(spark, data_dir))
+    return scd2.for_export(CLIENT_HISTORY.changes(start, batch))
+
+
 def silver_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, type and deduplicate the clients."""
     return _stored_silver(spark, data_dir, "clients").read()
@@ -81,6 +87,25 @@ def silver_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.load_layer(spark, data_dir, scratch.new_folder(spark, "silver"), read_landed)
 
 
+def schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the silver layer and list the columns and types that it stores."""
+    layer = scratch.new_folder(spark, "silver")
+    silver.load_layer(spark, data_dir, layer, read_landed)
+    return silver.describe_layer(spark, layer)
+
+
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver and gold, and count the rows of every table in the three layers."""
+    lake = scratch.new_folder(spark, "lake")
+    silver.load_layer(spark, data_dir, f"{lake}/silver", read_landed)
+    layers = {
+        "bronze": read_landed(spark, data_dir),
+        "silver": silver.read_layer(spark, f"{lake}/silver"),
+        "gold": gold.build_marts(Bank.from_silver(spark, f"{lake}/silver"), f"{lake}/gold"),
+    }
+    return stack({layer: profiling.row_counts(tables) for layer, tables in layers.items()}, "layer")
+
+
 def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's backlog into the silver transactions and say what became of each."""
     table = _stored_silver(spark, data_dir, "transactions")
@@ -122,6 +147,12 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.differences(table.read(0), table.read(1), ["client_id"])
 
 
+def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions of every status that can be followed to a client, with that client."""
+    bank = Bank.from_landed(spark, data_dir)
+    return bank.enrich(bank.transactions)
+
+
 def completed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts under every mart: completed transactions with their clients."""
     return Bank.from_landed(spark, data_dir).facts
@@ -235,6 +266,16 @@ def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return CLIENT_HISTORY.preview(start, history.latest_observations(*client_batch(spark, data_dir)))
 
 
+def scd2_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a history load: the versions that the incoming batch would close, as they would then stand."""
+    return _pending_versions(spark, data_dir).where("NOT is_new").drop("is_new")
+
+
+def scd2_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a history load: the versions that the incoming batch would open."""
+    return _pending_versions(spark, data_dir).where("is_new").drop("is_new")
+
+
 def scd2_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present state of every client according to the history."""
     return CLIENT_HISTORY.current(history.replay_delivered(spark, data_dir))
@@ -250,3 +291,9 @@ def scd2_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = CLIENT_HISTORY.verify(history.replay_delivered(spark, data_dir))
     report = report_frame(spark, [tuple(counts.values())], ", ".join(f"{name} long" for name in counts))
     return report.withColumnRenamed("changed_keys", "changed_clients")
+
+
+def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holder and status that each account has had, with the days on which they applied."""
+    accounts, updates = Bank.from_landed(spark, data_dir).accounts, read_delivered(spark, data_dir, "account_updates")
+    return scd2.for_export(history.account_history(accounts, updates))

@@ -1,4 +1,4 @@
--- uses: scd2_init, client_batch
+-- uses: scd2_init, latest_observations
 SELECT client_id,
        CASE WHEN h.client_id IS NULL THEN 'new'
             WHEN b.client_id IS NULL THEN 'absent'
@@ -7,4 +7,4 @@ SELECT client_id,
             WHEN h.valid_from > b.load_date THEN 'backdated'
             ELSE 'changed' END AS change_kind,
        h.hash_diff AS old_hash, b.hash_diff AS new_hash
-FROM scd2_init h FULL JOIN client_batch b USING (client_id)
+FROM scd2_init h FULL JOIN latest_observations b USING (client_id)

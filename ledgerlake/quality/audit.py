@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake import scratch
 from ledgerlake.operators.cleaning import CleaningRules
 from ledgerlake.operators.ranking import flag_first, least_first
-from ledgerlake.operators.skew import HotKeys
+from ledgerlake.operators.skew import HotKeys, lookup
 from ledgerlake.session import run_together
 from ledgerlake.sources.versioned import VersionedTable
 
@@ -30,14 +31,22 @@ def cleaning_audit(landed: DataFrame, rules: CleaningRules, parent: str | None =
 
 
 def conflicts(landed: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The ids whose valid rows disagree, so that cleaning has to choose, and the columns they disagree in."""
+    """The ids whose valid rows disagree, so that cleaning has to choose, and the columns they disagree in.
+
+    Few ids repeat at all. They are found from the id column alone, and only their rows are compared.
+    """
 
     def differs(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
     values = [name for name in landed.columns if name != rules.key]
-    variants = rules.valid_rows(landed).groupBy(rules.key, *values).count()
+    valid = rules.validate(landed)
+    repeated = scratch.materialize(valid.groupBy(rules.key).count().where("count > 1").drop("count"))
+    # Exact copies differ in nothing but where they lie.
+    placed = valid.withColumn("_place", F.spark_partition_id())
+    repeats = lookup(placed, repeated, HotKeys.find(valid, rules.key), "_place", "left_semi")
+    variants = rules.convert(repeats).groupBy(rules.key, *values).count()
     per_id = variants.groupBy(F.col(rules.key).alias("key_id")).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("variant_count"),
@@ -51,7 +60,7 @@ def load_with_quarantine(
 ) -> None:
     """Store the clean rows in ``silver`` and all others, unchanged and with a ``reason``, in ``quarantine``."""
     raw = {f"_raw_{name}": name for name in rules.conversions}
-    valid = landed.where(rules.is_valid)
+    valid = rules.validate(landed)
     converted = rules.convert(valid.withColumns({copy: F.col(name) for copy, name in raw.items()}))
     order = [*rules.preference(landed), *least_first(raw)]
     flagged = flag_first(converted, HotKeys.find(valid, rules.key), order, "_kept")

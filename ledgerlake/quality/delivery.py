@@ -40,3 +40,15 @@ def lag_report(messages: DataFrame) -> DataFrame:
         .groupBy(utc.day("arrived_at").alias("arrival_day"), lag_class.otherwise("later").alias("lag_class"))
         .agg(F.count("*").alias("message_count"), F.max("lag").alias("max_lag_seconds"))
     )
+
+
+def partition_health(messages: DataFrame) -> DataFrame:
+    """Per topic partition, its messages and the offsets missing between its first and last: lost or compacted."""
+    first, last = F.min("msg_offset"), F.max("msg_offset")
+    return messages.groupBy("msg_partition").agg(
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        F.count("*").alias("message_count"),
+        (last - first + 1 - F.count("*")).alias("missing_offsets"),
+        F.max("arrived_at").alias("last_arrival"),
+    )

@@ -71,3 +71,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events reach the topic, per day of arrival."""
     return delivery.lag_report(read_delivered(spark, data_dir, "tx_messages"))
+
+
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each partition of the topic is complete and still receiving messages."""
+    return delivery.partition_health(read_delivered(spark, data_dir, "tx_messages"))

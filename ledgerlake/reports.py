@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.analytics import accounts, clients, payments, revenue, segments
 from ledgerlake.bank import Bank
+from ledgerlake.models import anomalies, failures, volume
 from ledgerlake.models import clients as client_models
-from ledgerlake.models import transactions as transaction_models
 from ledgerlake.plans import gold, silver
 from ledgerlake.plans.history import ClientHistory
 from ledgerlake.quality import reconciliation
@@ -61,7 +61,7 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "spend-clusters": lambda on: client_models.cluster_by_spending(on.bank),
     "segment-suggestions": lambda on: client_models.predict_segments(on.bank, on.as_of),
     "inactivity-risk": lambda on: client_models.predict_inactivity(on.bank, on.as_of),
-    "failure-risk": lambda on: transaction_models.predict_failures(on.bank, on.as_of),
-    "volume-forecast": lambda on: transaction_models.forecast_volume(on.bank, on.as_of),
-    "anomalies": lambda on: transaction_models.score_anomalies(on.bank),
+    "failure-risk": lambda on: failures.predict_failures(on.bank, on.as_of),
+    "volume-forecast": lambda on: volume.forecast_volume(on.bank, on.as_of),
+    "anomalies": lambda on: anomalies.score_anomalies(on.bank),
 }

@@ -1,39 +1,41 @@
-"""The bank's quality rules and its client dimension: the one place that says what clean data is."""
+"""The bank's quality rules and its dimensions: the one place that says what clean data is."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import is_finite
 from ledgerlake.functions.parsing import parse_date, parse_timestamp
-from ledgerlake.operators.cleaning import Check, CleaningRules
+from ledgerlake.operators.cleaning import CleaningRules
 from ledgerlake.operators.scd2 import Dimension
 
 # An unreadable date or time becomes null and a blank city becomes empty; neither costs a row its place.
+# Spark sorts NaN above infinity, so the upper bounds on money reject both.
 CLIENTS = CleaningRules(
     key="client_id",
-    checks=[Check("no_client_id", "client_id")],
+    checks={"no_client_id": "client_id IS NOT NULL"},
     conversions={"city": F.trim, "reg_date": parse_date},
 )
 ACCOUNTS = CleaningRules(
     key="account_id",
-    checks=[
-        Check("no_account_id", "account_id"),
-        Check("no_client_id", "client_id"),
-        Check("bad_balance", "balance", lambda balance: is_finite(balance) & (balance >= 0)),
-    ],
+    checks={
+        "no_account_id": "account_id IS NOT NULL",
+        "no_client_id": "client_id IS NOT NULL",
+        "bad_balance": "balance >= 0 AND balance < double('infinity')",
+    },
     conversions={"open_date": parse_date},
 )
 TRANSACTIONS = CleaningRules(
     key="tx_id",
-    checks=[
-        Check("no_tx_id", "tx_id"),
-        Check("no_account_id", "account_id"),
-        Check("bad_amount", "amount", lambda amount: is_finite(amount) & (amount > 0)),
-    ],
+    checks={
+        "no_tx_id": "tx_id IS NOT NULL",
+        "no_account_id": "account_id IS NOT NULL",
+        "bad_amount": "amount > 0 AND amount < double('infinity')",
+    },
     conversions={"ts": parse_timestamp},
 )
 BY_TABLE = {"clients": CLIENTS, "accounts": ACCOUNTS, "transactions": TRANSACTIONS}
 
 # A new name alone does not start a new version.
 CLIENT_HISTORY = Dimension("client_id", attributes=("full_name", "city", "segment"), tracked=("city", "segment"))
+# Balances change all the time and are left out.
+ACCOUNT_HISTORY = Dimension("account_id", attributes=("client_id", "status"), tracked=("client_id", "status"))

@@ -23,13 +23,13 @@ def with_event(messages: DataFrame, schema: StructType = schemas.TRANSACTION) ->
     # ``from_json`` stops at the end of the first value and would accept anything after it. As the first of
     # two array elements, the payload has to end where its object ends.
     framed = F.concat(F.lit("["), F.col("payload").cast("string"), F.lit(",{}]"))
-    # Later filters cannot be pushed through ``explode``, so none of them repeats the parsing.
-    parsed = messages.withColumn("event", F.explode(F.array(F.from_json(framed, ArrayType(schema), _STRICT_JSON))))
+    parsed = messages.withColumn("event", F.from_json(framed, ArrayType(schema), _STRICT_JSON))
     event = F.get("event", 0)
     # A broken string looks like a null field to ``from_json``; only such events need a second syntax check.
     complete = reduce(and_, [event[name].isNotNull() for name in schema.names])
     readable = (F.size("event") == 2) & (complete | (F.json_array_length(framed) == 2))
-    return parsed.withColumn("event", F.when(readable, event))
+    # Later filters cannot be pushed through a generator, so none of them repeats any of this work.
+    return parsed.withColumn("event", F.explode_outer(F.when(readable, F.array(event))))
 
 
 def decode_events(messages: DataFrame, schema: StructType = schemas.TRANSACTION) -> DataFrame:

@@ -36,18 +36,19 @@ def maintain_marts(landed: DataFrame, bank: Bank, state: str, gold_layer: str) -
     transactions = VersionedTable(spark, f"{state}/transactions")
     transactions.create_if_missing(rules.TRANSACTIONS.convert(landed).schema)
     holders = scratch.materialize(bank.holders.select("account_id", "client_id"))
-    totals = MaintainedTotals(VersionedTable(spark, f"{state}/totals"), transactions, holders, gold.client_and_day_totals)
+    stored_totals = VersionedTable(spark, f"{state}/totals")
+    totals = MaintainedTotals(stored_totals, transactions, holders, gold.client_and_day_totals)
 
     def refresh_marts() -> None:
         totals.refresh()
-        gold.write_marts(totals.table.read(), bank.clients, gold_layer)
+        gold.write_marts(stored_totals.read(), bank.clients, gold_layer)
 
     def take(batch: DataFrame, _: int) -> None:
         silver.merge_transactions(transactions, batch)
         refresh_marts()
 
     runner.drain_in_batches(landed, take, f"{state}/checkpoint")
-    if not totals.table.exists():
+    if not stored_totals.exists():
         refresh_marts()
 
 

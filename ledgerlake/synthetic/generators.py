@@ -12,10 +12,12 @@ from ledgerlake.operators.ranking import number_rows
 
 # Invented names of people, towns and shops.
 FIRST_NAMES = (
-    "Авдий", "Брина", "Велимар", "Гелия", "Дарен", "Ельна", "Жарко", "Зорина", "Ильмар", "Калея", "Лютен", "Мирана",
+    "Авдий", "Брина", "Велимар", "Гелия", "Дарен", "Ельна",
+    "Жарко", "Зорина", "Ильмар", "Калея", "Лютен", "Мирана",
 )
 SURNAMES = (
-    "Астрич", "Бельних", "Ветрук", "Гранич", "Дольних", "Ершук", "Жнивич", "Зыбких", "Ивлюк", "Кремнич", "Лунних", "Мшанюк",
+    "Астрич", "Бельних", "Ветрук", "Гранич", "Дольних", "Ершук",
+    "Жнивич", "Зыбких", "Ивлюк", "Кремнич", "Лунних", "Мшанюк",
 )
 CITIES = ("Белолуцк", "Верхнеяр", "Глинодар", "Дубравск", "Ельмень", "Заозерин", "Каменолог", "Лиственск")
 MERCHANTS = (

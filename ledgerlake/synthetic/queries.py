@@ -49,7 +49,9 @@ def generate_transactions(spark: SparkSession, data_dir: str, seed: int = SEED,
     return generated
 
 
-def inject_defects(spark: SparkSession, data_dir: str, seed: int = SEED, rate: float = defects.DEFECT_RATE) -> DataFrame:
+def inject_defects(
+    spark: SparkSession, data_dir: str, seed: int = SEED, rate: float = defects.DEFECT_RATE
+) -> DataFrame:
     """Spoil a share of the clean transactions, recording what was done to each."""
     transactions = Bank.from_landed(spark, data_dir).transactions
     return defects.inject_defects(transactions, "tx_id", defects.DEFECTS["transactions"], seed, rate)
