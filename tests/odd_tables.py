@@ -30,13 +30,14 @@ DATES = [
     None, "", "2020-02-29", " 2021-05-06\t", "2023-02-29", "31-02-2026", "2022", "2022-1-5", "2022-01-05T00:00:00",
     "0000-01-01", "1500-03-01", "2024-01-08", "2024-01-15", "2030-01-01", "2019-12-31", "2022-07-01",
 ]
-AMOUNTS = [None, nan, inf, -inf, 0.0, -0.0, -5.0, 0.004, 0.005, 1.005, 0.1, 0.2, 100.0, 100.0, 100.0, 500_000.0, 987654321.99]
+AMOUNTS = [None, nan, inf, -inf, 0.0, -0.0, -5.0, 0.004, 0.005, 1.005, 0.1, 0.2, *[100.0] * 3, 500_000.0, 987654321.99]
 MERCHANTS = [None, "", "Шоп", "Шоп", "Шоп", "шоп", "Шоп ", 'q"u,o\\te', "line\nbreak", "￮", "😀"]
 TYPES = [None, "purchase", "purchase", "purchase", "refund", "refund", "transfer", "Purchase"]
 STATUSES = [None, "completed", "completed", "completed", "completed", "failed", "failed", "pending", "completed "]
 BAD_TIMES = [
-    None, "", "нет", "2024-02-30T11:00:00", "2024-01-19T24:00:00", "2024-01-19T10:00:60", "2024-01-19", "2024-01-19T10:00",
-    "2024-01-19T10:00:00Z", "2024-01-19T10:00:00+03:00", "2024-01-19T10:00:00.", "0000-01-01T00:00:00",
+    None, "", "нет", "2024-02-30T11:00:00", "2024-01-19T24:00:00", "2024-01-19T10:00:60", "2024-01-19",
+    "2024-01-19T10:00", "2024-01-19T10:00:00Z", "2024-01-19T10:00:00+03:00", "2024-01-19T10:00:00.",
+    "0000-01-01T00:00:00",
 ]
 ANCHORS = [datetime(2023, 12, 31, 23, 50), datetime(2024, 2, 1), datetime(2024, 3, 1), datetime(2024, 3, 10, 2, 30)]
 # Every limit that a job draws in time, so that events fall exactly on it and a microsecond to either side.
@@ -45,11 +46,15 @@ BROKEN_PAYLOADS = [
     None, b"", b"ping", b"[1, 2]", b"null", b"7", b"{}", b'[{"tx_id": 1}]', b'{"tx_id": 1, "amount":', b"{'tx_id': 1}",
     b'{"tx_id": 1, "account_id": 100, "amount": 5} trailing', b'{"tx_id": 1}{"tx_id": 2}',
     b'{"tx_id": "1", "account_id": 100, "amount": 5}', b'{"tx_id": 1.0, "account_id": 100, "amount": 5}',
-    b'{"tx_id": 9001, "account_id": 99999999999999999999, "amount": 5}', b'{"tx_id": 9002, "account_id": 100, "amount": "5"}',
+    b'{"tx_id": 9001, "account_id": 99999999999999999999, "amount": 5}',
+    b'{"tx_id": 9002, "account_id": 100, "amount": "5"}',
     b'{"tx_id": 9003, "account_id": 100, "amount": 5, "ts": 17, "merchant": {"b": [1, true], "a": null}}',
     b' {"amount": 5e0, "x": {"status": "failed"}, "account_id": 100, "TX_ID": 4, "tx_id": 9004} ',
 ]
-ODD_LINES = ["", "  ", "\t", ",,,,", "5", " +6 ,7,x, 1e3 ", "1.0,2,x,NaN", "99999999999999999999,3,x,1d", '"","","",""', "#8,9"]
+ODD_LINES = [
+    "", "  ", "\t", ",,,,", "5", " +6 ,7,x, 1e3 ", "1.0,2,x,NaN", "99999999999999999999,3,x,1d", '"","","",""',
+    "#8,9",
+]
 
 
 def write_tables(folder: Path, **tables: list[tuple]) -> str:

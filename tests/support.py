@@ -9,9 +9,16 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from ledgerlake.session import temporary_settings
 from ledgerlake.sources.parquet import DELIVERED_TABLES, delivered_path
+from ledgerlake.sqltext import statement
+
+STOPPED = "stopped by the test"
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 
@@ -62,3 +69,29 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that Spark ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def frame(spark: SparkSession, columns: StructType | str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of literal rows. Times without a zone are UTC."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def records(name: str, data_dir: str) -> list[dict]:
+    """The rows of one of the library's SQL statements."""
+    result = run_sql(statement(name), data_dir)
+    return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def failing(rows: DataFrame, condition: str) -> DataFrame:
+    """The same rows, but the task that reaches one that meets ``condition`` fails."""
+    name = rows.columns[0]
+    return rows.withColumn(name, F.when(F.expr(condition), F.raise_error(STOPPED)).otherwise(F.col(name)))
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage produces."""
+    with temporary_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = Counter(row[0] for row in tuples(rows.select(F.spark_partition_id(), "*")))
+    return max(sizes.values()) / sizes.total()
