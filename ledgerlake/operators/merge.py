@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake import scratch
 from ledgerlake.operators.frames import join_null_safe
 
 RETIRED = "retired"
@@ -21,6 +22,16 @@ class AmbiguousSource(ValueError):
     """The source of a merge has several rows for one key."""
 
 
+def as_added(rows: DataFrame) -> DataFrame:
+    """The change set that adds ``rows``."""
+    return rows.withColumn(RETIRED, F.lit(False))
+
+
+def as_retired(rows: DataFrame) -> DataFrame:
+    """The change set that removes the stored ``rows``."""
+    return rows.withColumn(RETIRED, F.lit(True))
+
+
 def merge_update(
     target: DataFrame, source: DataFrame, keys: Sequence[str], condition: Column, assignments: Mapping[str, Column]
 ) -> DataFrame:
@@ -39,18 +50,23 @@ def merge_update(
     return matched.where(condition).select(F.inline(F.array(before, after)))
 
 
-def merge_preferred(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], preference: Sequence[Column]
-) -> DataFrame:
+def merge_preferred(stored: DataFrame, incoming: DataFrame, key: str, preference: Sequence[Column]) -> DataFrame:
     """The change set that leaves each key with the row that comes first in ``preference``.
 
-    Both sides have one row per key, and a tie keeps the stored row. Batches can therefore be merged in any
-    order and any number of times with the same outcome.
+    Both sides have one row per non-null key, and a tie keeps the stored row. Batches can therefore be merged
+    in any order and any number of times with the same outcome.
+
+    Ids mostly grow, and one above all stored ids has no rival. Only the remaining few are looked up.
     """
-    rivals = stored.join(incoming.select(*keys), list(keys), "left_semi")
-    contest = incoming.withColumn(RETIRED, F.lit(False)).unionByName(rivals.withColumn(RETIRED, F.lit(True)))
-    wins = F.row_number().over(Window.partitionBy(*keys).orderBy(*preference, F.desc(RETIRED))) == 1
-    return contest.withColumn("_wins", wins).where(F.col("_wins") != F.col(RETIRED)).drop("_wins")
+    ceiling = stored.agg(F.max(key)).first()[0]
+    if ceiling is None:
+        return as_added(incoming)
+    incoming, is_fresh = scratch.materialize(incoming), F.col(key) > ceiling
+    contested = scratch.materialize(incoming.where(~is_fresh).select(key))
+    contest = as_added(incoming.where(~is_fresh)).unionByName(as_retired(stored.join(contested, key, "left_semi")))
+    wins = F.row_number().over(Window.partitionBy(key).orderBy(*preference, F.desc(RETIRED))) == 1
+    upsets = contest.withColumn("_wins", wins).where(F.col("_wins") != F.col(RETIRED)).drop("_wins")
+    return as_added(incoming.where(is_fresh)).unionByName(upsets)
 
 
 def add_to_totals(stored: DataFrame, deltas: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
@@ -60,11 +76,12 @@ def add_to_totals(stored: DataFrame, deltas: DataFrame, keys: Sequence[str], cou
     return touched.unionByName(deltas).groupBy(*keys).agg(*sums).withColumn(RETIRED, F.col(count) == 0)
 
 
-def with_change_kind(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Label merged rows ``inserted``, ``replaced`` or ``kept``, from the change set that led to them."""
-    kind = F.when(F.bool_or(RETIRED), "replaced").otherwise("inserted")
-    kinds = changes.groupBy(*keys).agg(kind.alias("change_kind"))
-    return rows.join(kinds, list(keys), "left").fillna("kept", ["change_kind"])
+def outcome(before: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows after one change set, with the ``change_kind`` ``inserted``, ``replaced`` or ``kept``."""
+    retired = changes.where(RETIRED).select(key, F.lit("replaced").alias("change_kind"))
+    kept = before.join(retired, key, "left_anti").withColumn("change_kind", F.lit("kept"))
+    added = changes.where(~F.col(RETIRED)).drop(RETIRED).join(retired, key, "left")
+    return kept.unionByName(added.fillna("inserted", ["change_kind"]))
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -111,7 +111,7 @@ def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _stored_silver(spark, data_dir, "transactions")
     before = table.version().number
     silver.merge_transactions(table, _new_events(spark, data_dir))
-    return merge.with_change_kind(table.read(), table.changes(before), ["tx_id"])
+    return merge.outcome(table.read(before), table.changes(before), "tx_id")
 
 
 def merge_update_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def merge_update_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _stored_silver(spark, data_dir, "accounts")
     before = table.version().number
     silver.update_active_accounts(table, silver.latest_account_rows(read_delivered(spark, data_dir, "account_updates")))
-    labelled = merge.with_change_kind(table.read(), table.changes(before), ["account_id"])
+    labelled = merge.outcome(table.read(before), table.changes(before), "account_id")
     return labelled.withColumn("updated", F.col("change_kind") == "replaced").drop("change_kind")
 
 

@@ -83,8 +83,8 @@ def status_totals_by_version(transactions: VersionedTable) -> DataFrame:
 
 def merge_transactions(target: VersionedTable, landed: DataFrame) -> Version:
     """Merge newly landed events. The table ends where a rebuild from all events would, however late they are."""
-    incoming = scratch.materialize(rules.TRANSACTIONS.clean(landed))
-    changes = merge.merge_preferred(target.read(), incoming, ["tx_id"], rules.TRANSACTIONS.preference(incoming))
+    incoming = rules.TRANSACTIONS.clean(landed)
+    changes = merge.merge_preferred(target.read(), incoming, "tx_id", rules.TRANSACTIONS.preference(incoming))
     return target.merge(changes, ["tx_id"])
 
 
@@ -113,5 +113,5 @@ def upsert_accounts(target: VersionedTable, updates: DataFrame) -> Version:
         target.add_column(_EXTRACT_DATE, "date")
     latest = latest_account_rows(updates).withColumnRenamed("extract_date", _EXTRACT_DATE)
     newest = [F.desc_nulls_last(_EXTRACT_DATE), *least_first(_ACCOUNT_VALUES)]
-    changes = merge.merge_preferred(target.read(), scratch.materialize(latest), ["account_id"], newest)
+    changes = merge.merge_preferred(target.read(), latest, "account_id", newest)
     return target.merge(changes, ["account_id"])

@@ -4,22 +4,24 @@ Every write goes to a new folder and then adds one small, numbered entry to the
 folders that make up the new version. A write that stops early has no entry, so no reader ever sees it.
 Nothing is overwritten or deleted. A table takes one writer at a time.
 
-Keyed writes store only the rows that change, as a *patch*; reading is an anti join and a union.
+A merge stores only the rows that it adds and those that it retires; reading is a union and an anti join.
 """
 
 from __future__ import annotations
 
 import json
 import time
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from ledgerlake.operators.frames import empty_frame, join_null_safe, stack, union_all
-from ledgerlake.operators.merge import RETIRED
+from ledgerlake.operators.merge import RETIRED, as_added, as_retired
 from ledgerlake.sources import files
 
 Progress = Mapping[str, int]
@@ -37,8 +39,10 @@ class NoSuchVersion(LookupError):
 class Version:
     """One entry of a table's history.
 
-    ``table_rows`` is None once a patch makes it unknown. ``progress`` holds, per source, how far the table
-    has consumed it; being stored with the rows, it tells a restarted job exactly what is left to do.
+    ``loads`` are the folders of rows, oldest first. A retirement ``(n, folders)`` takes the ``keys`` found in
+    those folders out of the first ``n`` loads. ``table_rows`` is None once an upsert has made it unknown.
+    ``progress`` holds, per source, how far the table has consumed it; being stored with the rows, it tells a
+    restarted job exactly what is left to do.
     """
 
     columns: dict
@@ -48,7 +52,7 @@ class Version:
     rows_written: int = 0
     table_rows: int | None = 0
     loads: Sequence[str] = ()
-    patches: Sequence[str] = ()
+    retirements: Sequence[tuple[int, Sequence[str]]] = ()
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
@@ -60,19 +64,20 @@ class Version:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The versioned table at ``path``. After ``max_patches`` keyed writes it is rewritten in one piece."""
+    """The versioned table at ``path``. It is rewritten in one piece once ``max_retirements`` have piled up."""
 
     spark: SparkSession
     path: str
-    max_patches: int = 16
+    max_retirements: int = 16
 
-    def exists(self) -> bool:
-        return files.exists(self.spark, self._entry_path(0))
+    def exists(self, number: int = 0) -> bool:
+        """Whether the table, or that version of it, has been written."""
+        return files.exists(self.spark, self._entry_path(number))
 
     def version(self, number: int | None = None) -> Version:
         """The history entry with that number, by default the newest."""
         number = self._newest_number() if number is None else number
-        if not files.exists(self.spark, self._entry_path(number)):
+        if not self.exists(number):
             raise NoSuchVersion(f"{self.path} has no version {number}")
         return Version(**json.loads(files.read_text(self.spark, self._entry_path(number))))
 
@@ -83,18 +88,13 @@ class VersionedTable:
     def read(self, number: int | None = None) -> DataFrame:
         """The contents at a version, by default the newest. Later writes never change the result."""
         version = self.version(number)
-        rows = self._read_loads(version, version.loads)
-        if not version.patches:
-            return rows
-        patches = union_all(
-            self._read_patch(version, folder).withColumn("_patch", F.lit(index))
-            for index, folder in enumerate(version.patches)
-        )
-        untouched = join_null_safe(rows, patches.select(*version.keys), version.keys, "left_anti")
-        if len(version.patches) > 1:
-            newest = patches.groupBy(*version.keys).agg(F.max("_patch").alias("_patch"))
-            patches = join_null_safe(patches, newest, [*version.keys, "_patch"], "left_semi")
-        return untouched.unionByName(patches.where(~F.col(RETIRED)).drop(RETIRED, "_patch"))
+        bounds = sorted({0, len(version.loads), *[reach for reach, _ in version.retirements]})
+        parts = []
+        for start, end in pairwise(bounds):
+            rows = self._scan(version, version.loads[start:end])
+            gone = [folder for reach, folders in version.retirements if reach >= end for folder in folders]
+            parts.append(join_null_safe(rows, self._scan(version, gone), version.keys, "left_anti") if gone else rows)
+        return union_all(parts or [empty_frame(self.spark, version.schema)])
 
     def changes(self, since: int | None, until: int | None = None) -> DataFrame:
         """The rows added and ``retired`` after version ``since``, or from the start if that is None.
@@ -104,16 +104,17 @@ class VersionedTable:
         """
         last = self.version(until)
         if since is None:
-            return _added(self.read(last.number))
-        parts = [_added(empty_frame(self.spark, last.schema))]
-        for version in map(self.version, range(since + 1, last.number + 1)):
-            if version.operation not in ("append", "merge", "compact"):
-                return self.changes(None, last.number).unionByName(self.read(since).withColumn(RETIRED, F.lit(True)))
-            if version.operation == "append" and version.rows_written:
-                parts.append(_added(self._read_loads(version, version.loads[-1:])))
-            elif version.operation == "merge" and version.rows_written:
-                parts.append(self._read_patch(version, version.patches[-1]))
-        return union_all(parts)
+            return as_added(self.read(last.number))
+        added, retired = [], []
+        for parent, version in pairwise(map(self.version, range(since, last.number + 1))):
+            if version.operation in ("append", "merge"):
+                added += version.loads[len(parent.loads) :]
+                for _, folders in version.retirements[len(parent.retirements) :]:
+                    retired += folders
+            elif version.operation != "compact":
+                before = as_retired(self.read(since))
+                return as_added(self.read(last.number)).unionByName(before, allowMissingColumns=True)
+        return as_added(self._scan(last, added)).unionByName(as_retired(self._scan(last, retired)))
 
     def across_versions(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The same report on every version, behind its ``version_no``."""
@@ -152,29 +153,30 @@ class VersionedTable:
         parent = self.version() if self.exists() else None
         if parent and not replace_schema:
             rows = _conform(rows, parent.schema)
-        folders, count = self._store(rows, partition_by)
+        folder, stored = self._store(rows, partition_by)
+        count = stored.count()
         if expected_rows not in (None, count):
             raise ValueError(f"Wrote {count} rows for {self.path} but expected {expected_rows}")
-        version = Version(rows.schema.jsonValue(), operation="overwrite", loads=folders, partition_by=partition_by)
+        version = Version(rows.schema.jsonValue(), operation="overwrite", loads=[folder], partition_by=partition_by)
         return self._record(parent, replace(version, rows_written=count, table_rows=count), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> Version:
         """Add rows, writing nothing else. Columns are matched by name."""
         parent = self.version()
-        rows = _conform(rows, parent.schema)
-        if parent.patches:
-            parent = self.compact()
-        folders, count = self._store(rows, parent.partition_by)
-        version = replace(parent, operation="append", loads=[*parent.loads, *folders], rows_written=count)
-        return self._record(parent, replace(version, table_rows=parent.table_rows + count), progress)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> Version:
-        """Replace all stored rows of the keys in ``rows``. A row marked ``retired`` only removes its key."""
-        return self._patch("upsert", rows if RETIRED in rows.columns else _added(rows), keys, progress)
+        folder, stored = self._store(_conform(rows, parent.schema), parent.partition_by)
+        count = stored.count()
+        return self._record(parent, _extended(parent, "append", [folder] if count else [], count, count), progress)
 
     def merge(self, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> Version:
-        """Like ``upsert``, for a change set that also holds every row it replaces, marked ``retired``."""
-        return self._patch("merge", changes, keys, progress)
+        """Apply a change set: the rows to add and, marked ``retired``, all stored rows of the keys that change.
+
+        Readers then only have to filter the older rows by the retired keys, which are usually few.
+        """
+        return self._write_keyed("merge", changes, keys, progress)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> Version:
+        """Replace whatever is stored for the keys in ``rows``. A row marked ``retired`` only removes its key."""
+        return self._write_keyed("upsert", rows if RETIRED in rows.columns else as_added(rows), keys, progress)
 
     def add_column(self, name: str, kind: str) -> Version:
         """Add a column that is null in all stored rows. No data is rewritten."""
@@ -185,26 +187,32 @@ class VersionedTable:
     def compact(self) -> Version:
         """Rewrite the newest contents as one load, which makes them cheaper to read."""
         parent = self.version()
-        folders, count = self._store(self.read(parent.number), parent.partition_by)
-        version = replace(parent, operation="compact", loads=folders, patches=(), keys=())
+        folder, stored = self._store(self.read(parent.number), parent.partition_by)
+        count = stored.count()
+        version = replace(parent, operation="compact", loads=[folder], retirements=(), keys=())
         return self._record(parent, replace(version, rows_written=count, table_rows=count))
 
-    def _patch(self, operation: str, rows: DataFrame, keys: Sequence[str], progress: Progress | None) -> Version:
+    def _write_keyed(self, operation: str, rows: DataFrame, keys: Sequence[str], progress: Progress | None) -> Version:
         parent = self.version()
-        rows = _conform(rows, parent.schema.add(RETIRED, BooleanType()))
-        if parent.patches and (len(parent.patches) >= self.max_patches or list(parent.keys) != list(keys)):
+        rows = _conform(rows, parent.schema.add(RETIRED, "boolean"))
+        if len(parent.retirements) >= self.max_retirements or (parent.retirements and parent.keys != list(keys)):
             parent = self.compact()
-        folders, count = self._store(rows)
-        version = replace(parent, operation=operation, patches=[*parent.patches, *folders], keys=keys)
-        table_rows = None if count else parent.table_rows
-        return self._record(parent, replace(version, rows_written=count, table_rows=table_rows), progress)
-
-    def _store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> tuple[list[str], int]:
-        """Write a new folder. Returns it, unless it is empty, and its number of rows as stored."""
+        folder, stored = self._store(rows, [RETIRED])
+        written, retired = stored.agg(F.count("*"), F.count_if(RETIRED)).first()
+        loads = [f"{folder}/{RETIRED}=false"] if written > retired else []
+        gone = [f"{folder}/{RETIRED}=true"] if retired else []
+        growth = written - 2 * retired
+        if operation == "upsert":
+            gone, growth = gone + loads, None if written else 0
+        version = _extended(parent, operation, loads, written, growth)
+        if gone and parent.loads:
+            version = replace(version, keys=keys, retirements=[*parent.retirements, (len(parent.loads), gone)])
+        return self._record(parent, version, progress)
+
+    def _store(self, rows: DataFrame, partition_by: Sequence[str]) -> tuple[str, DataFrame]:
         folder = f"data/{files.unique_name('load')}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        count = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}").count()
-        return [folder] if count else [], count
+        return folder, self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
 
     def _record(self, parent: Version | None, version: Version, progress: Progress | None = None) -> Version:
         version = replace(
@@ -216,28 +224,29 @@ class VersionedTable:
         files.create_text(self.spark, self._entry_path(version.number), json.dumps(asdict(version)))
         return version
 
-    def _read_loads(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        paths, reader = [f"{self.path}/{folder}" for folder in folders], self.spark.read.schema(version.schema)
         if not paths:
             return empty_frame(self.spark, version.schema)
-        # Spark discovers partition folders under one root at a time.
-        groups = [[path] for path in paths] if version.partition_by else [paths]
-        rows = union_all(self.spark.read.schema(version.schema).parquet(*group) for group in groups)
-        return rows.select(*version.schema.names)
-
-    def _read_patch(self, version: Version, folder: str) -> DataFrame:
-        return self.spark.read.schema(version.schema.add(RETIRED, BooleanType())).parquet(f"{self.path}/{folder}")
+        if not version.partition_by:
+            return reader.parquet(*paths)
+        # Spark discovers partition folders under one root at a time, and puts their columns last.
+        return union_all(map(reader.parquet, paths)).select(*version.schema.names)
 
     def _newest_number(self) -> int:
-        entries = files.list_names(self.spark, f"{self.path}/history")
-        return int(entries[-1].removesuffix(".json")) if entries else 0
+        # Numbers have no gaps, so a long history can be searched instead of listed.
+        beyond = 1
+        while self.exists(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda number: not self.exists(number)) - 1
 
     def _entry_path(self, number: int) -> str:
         return f"{self.path}/history/{number:012d}.json"
 
 
-def _added(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(RETIRED, F.lit(False))
+def _extended(parent: Version, operation: str, loads: list[str], written: int, growth: int | None) -> Version:
+    rows = None if parent.table_rows is None or growth is None else parent.table_rows + growth
+    return replace(parent, operation=operation, loads=[*parent.loads, *loads], rows_written=written, table_rows=rows)
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:

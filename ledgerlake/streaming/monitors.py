@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake import rules, scratch
 from ledgerlake.functions import money, utc
-from ledgerlake.operators.merge import RETIRED
+from ledgerlake.operators.merge import as_added, as_retired
 from ledgerlake.sources import parquet
 from ledgerlake.sources.versioned import VersionedTable
 from ledgerlake.streaming import runner
@@ -79,7 +79,7 @@ def track_sessions(landed: DataFrame, path: str, gap: timedelta = timedelta(minu
             return
         neighbours = _sessions_near(table.read(), pieces, gap)
         merged = _merge_sessions(neighbours.unionByName(pieces), gap)
-        changes = neighbours.withColumn(RETIRED, F.lit(True)).unionByName(merged.withColumn(RETIRED, F.lit(False)))
+        changes = as_retired(neighbours).unionByName(as_added(merged))
         table.merge(changes, ["account_id", "session_start"], {runner.BATCH: batch_id})
 
     runner.drain_in_batches(_timed(landed).dropDuplicates(), take, f"{path}/checkpoint")

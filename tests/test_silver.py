@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 from math import inf, nan
 
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake import rules, schemas
 from ledgerlake.bank import Bank, read_landed
-from ledgerlake.operators.merge import AmbiguousSource
+from ledgerlake.operators.merge import AmbiguousSource, merge_preferred
 from ledgerlake.plans import silver
 from ledgerlake.quality import audit
+from ledgerlake.session import temporary_settings
+from ledgerlake.sources import events
 from ledgerlake.sources.parquet import read_delivered
 from ledgerlake.sqltext import statement
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, frame, tuples
 
 
 @pytest.fixture
@@ -71,6 +74,20 @@ def test_merging_batches_in_any_order_ends_where_a_rebuild_does(spark, odd, tmp_
     assert_matches_sql(table.read(), statement("silver_transactions"), odd)
 
 
+def test_neither_a_small_merge_nor_reading_it_shuffles_the_table(spark, sample, tmp_path):
+    table = silver.load_table(read_delivered(spark, sample, "tx_events"), str(tmp_path), "transactions")
+    incoming = rules.TRANSACTIONS.clean(events.decode_events(read_delivered(spark, sample, "tx_messages")))
+    # Too little for all incoming ids, but enough for the few that resend a stored one.
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        changes = merge_preferred(table.read(), incoming, "tx_id", rules.TRANSACTIONS.preference(incoming))
+        assert re.search("BroadcastHashJoin.*LeftSemi", executed_plan(changes))
+        assert executed_plan(changes).count("Exchange hashpartitioning") == 1
+        assert table.merge(changes, ["tx_id"]).retirements
+        assert "Exchange hashpartitioning" not in executed_plan(table.read())
+    merged = f"SELECT * EXCLUDE (change_kind) FROM ({statement('incremental_silver_merge')})"
+    assert_matches_sql(table.read(), merged, sample)
+
+
 def test_extracts_may_be_upserted_newest_first_and_twice(spark, odd, accounts):
     updates = read_delivered(spark, odd, "account_updates")
     recent = F.col("extract_date") > F.lit(date(2024, 1, 15))

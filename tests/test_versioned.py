@@ -16,7 +16,7 @@ A, B, C = (1, "a"), (2, "b"), (None, "c")
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), max_patches=3)
+    stored = VersionedTable(spark, str(tmp_path), max_retirements=3)
     stored.overwrite(frame(spark, COLUMNS, [A]))
     return stored
 
@@ -92,7 +92,8 @@ def test_merges_match_a_dictionary_across_compactions(spark, table):
         added = [(key, f"step {step}", False) for key in touched if rng.random() < 0.7]
         model.update({key: value for key, value, _ in added})
         version = table.merge(frame(spark, CHANGES, retired + added), ["id"])
-        assert version.rows_written == len(retired + added) and len(version.patches) <= table.max_patches
+        assert (version.rows_written, version.table_rows) == (len(retired + added), len(model))
+        assert len(version.retirements) <= table.max_retirements
         states[version.number] = dict(model)
 
     assert table.history().where("operation = 'compact'").count() == 2
@@ -103,11 +104,11 @@ def test_merges_match_a_dictionary_across_compactions(spark, table):
         assert replayed == bag(model.items()) + bag(row[:2] for row in changes if row[2])
 
 
-def test_an_append_is_not_hidden_by_an_earlier_patch(spark, table):
+def test_an_append_is_not_hidden_by_an_earlier_upsert(spark, table):
     table.upsert(frame(spark, COLUMNS, [(1, "new")]), ["id"])
     table.append(frame(spark, COLUMNS, [A]))
     assert_same_rows(table.read(), [(1, "new"), A])
-    assert table.version().table_rows == 2
+    assert table.version().table_rows is None and table.compact().table_rows == 2
 
 
 def test_changes_across_an_overwrite_retire_everything(spark, table):
