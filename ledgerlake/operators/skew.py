@@ -6,7 +6,9 @@ Which keys count as hot only decides how work is spread. It never changes a resu
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,10 +30,10 @@ Step = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The key columns of a table and the hashes of their heaviest values. False if there are none."""
+    """The key columns of a table and, by hash, the relative sizes of its heaviest keys. False if it has none."""
 
     keys: tuple[str, ...]
-    hashes: tuple[int, ...] = ()
+    sizes: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
@@ -53,15 +55,21 @@ class HotKeys:
             .orderBy(F.desc("count"), "hash")
             .limit(MAX_HOT_KEYS)
         )
-        return cls(keys, tuple(row["hash"] for row in heaviest.collect()))
+        return cls(keys, dict(heaviest.collect()))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.sizes)
 
-    @property
+    @cached_property
     def matches(self) -> Column:
         """True for the rows of a hot key; never null."""
-        return F.xxhash64(*self.keys).isin(*self.hashes) if self else F.lit(False)
+        return F.xxhash64(*self.keys).isin(*self.sizes) if self else F.lit(False)
+
+    def salts(self, total: int) -> Column:
+        """How many salts the row's key gets: one, or for a hot key its share of ``total``, rounded up."""
+        rows = sum(self.sizes.values())
+        shares = ", ".join(f"{key}L, {ceil(total * size / rows)}" for key, size in self.sizes.items())
+        return F.when(self.matches, F.expr(f"map({shares})")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def pieces(spark: SparkSession) -> int:
@@ -73,18 +81,19 @@ def lookup(rows: DataFrame, dimension: DataFrame, hot: HotKeys, spread_by: str,
     """Join ``rows`` to ``dimension`` on ``hot.keys`` without gathering a hot key in one task.
 
     The rows of a hot key are salted by ``spread_by``, a column with many values, and only that key's
-    dimension rows are copied for each salt. No side is forced to broadcast: Spark does that by itself when
-    it measures one as small. ``how`` is an inner, left, left semi or left anti join.
+    dimension rows are copied for each salt. All hot keys together have a few salts per task, so a small
+    dimension stays small. No side is forced to broadcast: Spark does that by itself when it measures one as
+    small. ``how`` is an inner, left, left semi or left anti join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the dimension rows that match nothing")
     if not hot:
         return rows.join(dimension, list(hot.keys), how)
-    salts, is_hot = pieces(rows.sparkSession), hot.matches
-    salted = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0))
+    salts = hot.salts(pieces(rows.sparkSession))
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), salts))
     # Equal values hash alike only if they have the same type.
     copied = dimension.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in hot.keys})
-    copied = copied.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    copied = copied.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*hot.keys, _SALT], how).drop(_SALT)
 
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerlake.operators.frames import any_null, report_frame
+from ledgerlake.operators.frames import any_null, stack
 from ledgerlake.plans import gold
 from ledgerlake.session import run_together
 from ledgerlake.sources import parquet
@@ -16,35 +16,30 @@ from ledgerlake.sources.catalog import Namespace
 SORT_KEYS = {"revenue_by_segment": (), "top_clients": ("city", "rank_in_city"), "daily_transactions": ("dt",)}
 
 
-class Publication(NamedTuple):
-    """What publishing one mart came to."""
-
-    table_name: str
-    column_names: str
-    served_rows: int
-    held_back_rows: int
-
-
 def held_back_path(namespace: Namespace, mart: str) -> str:
     """Where the rows of a mart lie that could not be served."""
     return f"{namespace.location}/held_back/{mart}"
 
 
-def publish_mart(gold_layer: str, namespace: Namespace, mart: str) -> Publication:
-    """Replace the serving table of one mart, setting aside the rows with a null sort key."""
+def publish_mart(gold_layer: str, namespace: Namespace, mart: str) -> DataFrame:
+    """Replace the serving table of one mart, setting aside the rows with a null sort key; count both kinds."""
     rows, keys = gold.read_mart(namespace.spark, gold_layer, mart), SORT_KEYS[mart]
-    held_back = 0
+    held_back = rows.where(any_null(keys))
     if keys:
-        held_back = parquet.replace_table(rows.where(any_null(keys)), held_back_path(namespace, mart)).count()
+        held_back = parquet.replace_table(held_back, held_back_path(namespace, mart))
     served = namespace.publish(rows.where(~any_null(keys)), mart, keys)
-    return Publication(mart, ",".join(served.columns), served.count(), held_back)
+    return stack({"served": served.select(), "held back": held_back.select()}, "fate").agg(
+        F.lit(",".join(served.columns)).alias("column_names"),
+        F.count_if(F.col("fate") == "served").alias("served_rows"),
+        F.count_if(F.col("fate") == "held back").alias("held_back_rows"),
+    )
 
 
 def publish_layer(gold_layer: str, namespace: Namespace) -> DataFrame:
-    """Publish all three marts and report on each."""
+    """Publish all three marts side by side and report on each."""
+    namespace.create_if_missing()
     jobs = {mart: partial(publish_mart, gold_layer, namespace, mart) for mart in gold.MARTS}
-    columns = "table_name string, column_names string, served_rows long, held_back_rows long"
-    return report_frame(namespace.spark, run_together(namespace.spark, jobs).values(), columns)
+    return stack(run_together(namespace.spark, jobs), "table_name")
 
 
 def read_layer(namespace: Namespace) -> dict[str, DataFrame]:

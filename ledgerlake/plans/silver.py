@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake import rules, scratch
 from ledgerlake.functions import money
 from ledgerlake.operators import merge, profiling
-from ledgerlake.operators.frames import report_frame, stack
+from ledgerlake.operators.frames import stack
 from ledgerlake.operators.ranking import keep_first, least_first
 from ledgerlake.plans import bronze
 from ledgerlake.session import run_together
@@ -53,16 +53,17 @@ def load_layer(spark: SparkSession, bronze_layer: str, silver: str, read: LayerR
     """
     landed = read(spark, bronze_layer)
 
-    def load(name: str) -> tuple:
+    def load(name: str) -> DataFrame:
         target = load_table(landed[name], silver, name)
         version = target.version()
         log.info("Stored version %d of %s as %s", version.number, target.path, version.schema.simpleString())
-        undated = target.read(version.number).where(F.isnull(_DATE_COLUMNS[name])).count()
-        return name, landed[name].count(), version.table_rows, undated, version.number
+        stored = target.read(version.number).agg(
+            F.count("*").alias("silver_rows"), F.count_if(F.isnull(_DATE_COLUMNS[name])).alias("null_date_rows")
+        )
+        bronze_rows = landed[name].agg(F.count("*")).scalar().alias("bronze_rows")
+        return stored.select(bronze_rows, "*", F.lit(version.number).cast("long").alias("version_no"))
 
-    reports = run_together(spark, {name: partial(load, name) for name in landed})
-    columns = "table_name string, bronze_rows long, silver_rows long, null_date_rows long, version_no long"
-    return report_frame(spark, reports.values(), columns)
+    return stack(run_together(spark, {name: partial(load, name) for name in landed}), "table_name")
 
 
 def describe_layer(spark: SparkSession, silver: str) -> DataFrame:

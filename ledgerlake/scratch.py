@@ -6,11 +6,16 @@ Everything here lies under the shared folder that the cluster names in ``spark.c
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.sources import files
 
+_made_in_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
@@ -26,8 +31,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    return files.make_temporary_folder(spark, shared_root(spark), f"ledgerlake-{label}")
+    """A new, empty folder on shared storage that lasts until the enclosing ``scope`` or the application ends."""
+    folder = files.TemporaryFolder(spark, shared_root(spark), f"ledgerlake-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scope() -> Iterator[None]:
+    """Discard the folders made inside a ``with`` block at its end, so that a loop does not pile them up."""
+    made: list[files.TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -52,15 +52,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new folder in ``parent``. That new folder, and nothing else, goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{unique_name(label)}"
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -76,3 +67,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+class TemporaryFolder:
+    """A newly made folder in ``parent``. It, and nothing else, goes on ``discard`` or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{unique_name(label)}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

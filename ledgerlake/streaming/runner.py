@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerlake import scratch
 from ledgerlake.session import temporary_settings
 from ledgerlake.sources import files
 from ledgerlake.sources.versioned import VersionedTable
@@ -33,7 +34,12 @@ def drain_in_batches(
     rows: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, output_mode: str = "append"
 ) -> None:
     """Call ``handle(batch, batch_id)`` for each micro-batch. After a stop, the last one may come again."""
-    _drain(rows, rows.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        with scratch.scope():
+            handle(batch, batch_id)
+
+    _drain(rows, rows.writeStream.outputMode(output_mode).foreachBatch(take), checkpoint)
 
 
 def is_applied(table: VersionedTable, batch_id: int) -> bool:

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerlake import scratch
 from ledgerlake.session import run_together, temporary_settings
+from ledgerlake.sources import files
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
@@ -15,6 +16,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     assert all(root.removeprefix("file:") in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_only_the_folders_made_inside_it(spark):
+    before = scratch.new_folder(spark, "test")
+    with scratch.scope():
+        inside = scratch.new_folder(spark, "test")
+    after = scratch.new_folder(spark, "test")
+    assert [files.exists(spark, path) for path in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

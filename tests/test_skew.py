@@ -67,6 +67,12 @@ def test_a_lookup_spreads_the_hot_key(spark, stored, hot):
     assert largest_partition_share(lookup(stored, dimension, hot, "id")) < EVEN_ENOUGH
 
 
+def test_many_hot_keys_share_the_salts_by_their_size(stored):
+    many = HotKeys.find(stored, "key")
+    salts = dict(tuples(stored.select("key", many.salts(1_000)).distinct()))
+    assert len(many.sizes) > 100 and salts[7] > 450 and sum(salts.values()) < 1_000 + len(salts)
+
+
 def test_a_lookup_refuses_to_keep_unmatched_dimension_rows(stored, hot):
     with pytest.raises(ValueError):
         lookup(stored, stored, hot, "id", "full")
