@@ -1,23 +1,24 @@
-"""Command line: generate source data, run the pipeline, load the client history and look at the results."""
+"""Command line: generate source data, run the pipeline or a stream, load later extracts and look at the results."""
 
 from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import schemas
-from ledgerlake.plans import gold, silver
+from ledgerlake.plans import bronze, gold, silver
 from ledgerlake.plans.pipeline import STAGES, Pipeline
 from ledgerlake.reports import REPORTS, Context
 from ledgerlake.session import build_session
 from ledgerlake.sources import parquet
 from ledgerlake.sources.topics import FolderTopic, KafkaTopic, Topic
-from ledgerlake.sources.versioned import NoSuchVersion
+from ledgerlake.sources.versioned import NoSuchVersion, VersionedTable
+from ledgerlake.streaming import jobs
 from ledgerlake.synthetic import workload
 
 _KAFKA = "kafka://"
@@ -42,13 +43,30 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Pipeline(spark, args.lake, args.landing, args.topic, args.database).run(args.stage)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return jobs.run(Pipeline(spark, args.lake, topic=args.topic), args.name)
+
+
+def _load_accounts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    table = silver.table(spark, Pipeline(spark, args.lake).layer("silver"), "accounts")
+    silver.upsert_accounts(table, parquet.read_table(spark, args.extracts, schemas.ACCOUNT_UPDATE))
+    return table.history()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    layer = Pipeline(spark, args.lake).layer("bronze")
+    target = VersionedTable(spark, f"{layer}/transactions_by_day")
+    bronze.compact_by_day(bronze.transactions_table(spark, layer).read(), target)
+    return bronze.day_layout(target.read()).orderBy("dt")
+
+
 def _load_history(spark: SparkSession, args: argparse.Namespace) -> None:
     extracts = parquet.read_table(spark, args.extracts, schemas.CLIENT_UPDATE)
     print(Pipeline(spark, args.lake).history.load_extracts(extracts, args.insert_new))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    rows = REPORTS[args.name](Context(spark, Pipeline(spark, args.lake).layer("silver"), args.as_of))
+    rows = REPORTS[args.name](Context(Pipeline(spark, args.lake), args.as_of))
     if args.output is None:
         return rows
     rows.write.parquet(args.output)
@@ -75,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     as_of = {"type": date.fromisoformat, "default": datetime.now(timezone.utc).date(), "metavar": "YYYY-MM-DD"}
 
-    def command(name: str, action: object, purpose: str, on_lake: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, purpose: str, on_lake: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(action=action)
         if on_lake:
@@ -96,6 +114,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", choices=STAGES)
     run.add_argument("--database", default="gold", help="catalog database of the serving tables")
 
+    stream = command("stream", _stream, "keep a table current from the topic's new messages")
+    stream.add_argument("name", choices=jobs.JOBS)
+    stream.add_argument("--topic", required=True, type=parse_topic, help=_TOPIC_HELP)
+
+    command("compact", _compact, "rewrite the bronze transactions as large files by event day")
+
+    load_accounts = command("load-accounts", _load_accounts, "merge dated account extracts into the silver accounts")
+    load_accounts.add_argument("extracts", help="Parquet table of extract rows")
+
     load_history = command("load-history", _load_history, "apply dated client extracts to the client history")
     load_history.add_argument("extracts", help="Parquet table of extract rows")
     load_history.add_argument("--insert-new", action="store_true", help="also open versions for unknown clients")

@@ -69,10 +69,9 @@ def diffuse(edges: DataFrame, steps: int, restart: float) -> DataFrame:
     spread = edges.withColumn("score", F.col("start"))
     scores = spread.groupBy("node").agg(start, F.max("score").alias("score"))
     for step in range(1, steps + 1):
-        # A hash table of one number per node or hub is far cheaper than sorting the edges in every step.
-        hubs = spread.groupBy("hub").agg(hub_value).hint("shuffle_hash")
+        hubs = spread.groupBy("hub").agg(hub_value)
         scores = lookup(edges, hubs, hot_hubs, spread_by="node").groupBy("node").agg(start, node_score)
         if step % _STEPS_PER_QUERY == 0 and step < steps:
             scores = scratch.materialize(scores)
-        spread = lookup(edges.drop("start"), scores.hint("shuffle_hash"), hot_nodes, spread_by="hub")
+        spread = lookup(edges.drop("start"), scores, hot_nodes, spread_by="hub")
     return scores

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import scratch
+from ledgerlake.operators import profiling
 from ledgerlake.operators.cleaning import CleaningRules
+from ledgerlake.operators.frames import stack
 from ledgerlake.operators.ranking import flag_first, least_first
 from ledgerlake.operators.skew import HotKeys, lookup
+from ledgerlake.rules import BY_TABLE
 from ledgerlake.session import run_together
 from ledgerlake.sources.versioned import VersionedTable
 
+_FOREIGN_KEYS = {"accounts": "client_id", "transactions": "account_id"}
+
 
 def cleaning_audit(landed: DataFrame, rules: CleaningRules, parent: str | None = None) -> DataFrame:
     """One row that puts each landed row under the first heading that applies; ``parent`` is its foreign key."""
@@ -55,6 +61,23 @@ def conflicts(landed: DataFrame, rules: CleaningRules) -> DataFrame:
     return per_id.where(F.col("variant_count") > 1)
 
 
+def profile_layer(landed: Mapping[str, DataFrame]) -> DataFrame:
+    """The profile of every column of the bronze tables."""
+    return stack({table: profiling.profile(rows) for table, rows in landed.items()}, "table_name")
+
+
+def audit_layer(landed: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``cleaning_audit`` of each bronze table."""
+    audits = {table: cleaning_audit(rows, BY_TABLE[table], _FOREIGN_KEYS.get(table)) for table, rows in landed.items()}
+    return stack(audits, "table_name")
+
+
+def conflicts_in_layer(landed: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``conflicts`` of all bronze tables."""
+    jobs = {table: partial(conflicts, rows, BY_TABLE[table]) for table, rows in landed.items()}
+    return stack(run_together(landed["transactions"].sparkSession, jobs), "table_name")
+
+
 def load_with_quarantine(
     landed: DataFrame, rules: CleaningRules, silver: VersionedTable, quarantine: VersionedTable
 ) -> None:

@@ -6,39 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import rules, scratch
 from ledgerlake.bank import DELIVERED_AS, Bank, read_landed
-from ledgerlake.operators import profiling
 from ledgerlake.operators.frames import stack
 from ledgerlake.plans import gold, silver
 from ledgerlake.quality import audit, delivery, reconciliation
 from ledgerlake.sources import parquet
 from ledgerlake.sources.parquet import read_delivered
 
-_FOREIGN_KEYS = {"accounts": "client_id", "transactions": "account_id"}
 
-
-def _by_delivered_name(reports: dict[str, DataFrame]) -> DataFrame:
-    return stack({DELIVERED_AS[table]: report for table, report in reports.items()}, "table_name")
+def _by_delivered_name(report: DataFrame) -> DataFrame:
+    return report.replace(DELIVERED_AS, subset=["table_name"])
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the landed tables."""
-    return _by_delivered_name({table: profiling.profile(rows) for table, rows in read_landed(spark, data_dir).items()})
+    return _by_delivered_name(audit.profile_layer(read_landed(spark, data_dir)))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each quality rule removes, and how many reach silver."""
-    return _by_delivered_name(
-        {
-            table: audit.cleaning_audit(rows, rules.BY_TABLE[table], _FOREIGN_KEYS.get(table))
-            for table, rows in read_landed(spark, data_dir).items()
-        }
-    )
+    return _by_delivered_name(audit.audit_layer(read_landed(spark, data_dir)))
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids whose repeated rows disagree."""
-    landed = read_landed(spark, data_dir)
-    return _by_delivered_name({table: audit.conflicts(rows, rules.BY_TABLE[table]) for table, rows in landed.items()})
+    return _by_delivered_name(audit.conflicts_in_layer(read_landed(spark, data_dir)))
 
 
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The reports and models that can be run on a stored silver layer, by name."""
+"""The reports and models that can be run on a lake, by name."""
 
 from __future__ import annotations
 
@@ -6,36 +6,49 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from ledgerlake.analytics import accounts, clients, payments, revenue, segments
 from ledgerlake.bank import Bank
 from ledgerlake.models import anomalies, failures, volume
 from ledgerlake.models import clients as client_models
-from ledgerlake.plans import gold, silver
-from ledgerlake.plans.history import ClientHistory
-from ledgerlake.quality import reconciliation
+from ledgerlake.plans import bronze, gold, silver
+from ledgerlake.plans.pipeline import Pipeline
+from ledgerlake.quality import audit, reconciliation
 
 
 @dataclass(frozen=True)
 class Context:
     """What a report may draw on. Models learn from before ``as_of`` and predict from that day on."""
 
-    spark: SparkSession
-    silver: str
+    lake: Pipeline
     as_of: date
 
+    @property
+    def landed(self) -> dict[str, DataFrame]:
+        return bronze.read_layer(self.lake.spark, self.lake.layer("bronze"))
+
     @property
     def bank(self) -> Bank:
-        return Bank.from_silver(self.spark, self.silver)
+        return Bank.from_silver(self.lake.spark, self.lake.layer("silver"))
 
     @property
     def history(self) -> DataFrame:
-        return ClientHistory.in_layer(self.spark, self.silver).read()
+        return self.lake.history.read()
+
+    @property
+    def daily_mart(self) -> DataFrame:
+        return gold.read_mart(self.lake.spark, self.lake.layer("gold"), "daily_transactions")
 
 
 REPORTS: dict[str, Callable[[Context], DataFrame]] = {
-    "silver-columns": lambda on: silver.describe_layer(on.spark, on.silver),
+    "bronze-profile": lambda on: audit.profile_layer(on.landed),
+    "cleaning-audit": lambda on: audit.audit_layer(on.landed),
+    "conflicts": lambda on: audit.conflicts_in_layer(on.landed),
+    "heavy-accounts": lambda on: accounts.heavy_senders(on.landed["transactions"]),
+    "linked-clients": lambda on: clients.linked_groups(on.landed["accounts"]),
+    "silver-columns": lambda on: silver.describe_layer(on.lake.spark, on.lake.layer("silver")),
+    "reconciliation": lambda on: reconciliation.reconcile(on.bank, on.daily_mart),
     "orphans": lambda on: reconciliation.orphans(on.bank),
     "client-revenue": lambda on: gold.client_revenue(on.bank.client_totals()),
     "statements": lambda on: accounts.running_turnover(on.bank),

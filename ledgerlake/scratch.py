@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.session import is_local
 from ledgerlake.sources import files
 
 _made_in_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("made_in_scope")
@@ -22,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="ledgerlake-")
     if context.getCheckpointDir() is None:

@@ -18,6 +18,7 @@ from ledgerlake.operators.merge import as_added, as_retired
 from ledgerlake.sources import parquet
 from ledgerlake.sources.versioned import VersionedTable
 from ledgerlake.streaming import runner
+from ledgerlake.streaming.repeats import drop_repeats
 
 _SESSION = f"account_id long, session_start timestamp, session_end timestamp, event_count long, amount {money.EXACT}"
 
@@ -39,8 +40,7 @@ def track_failure_rates(
     """
     window = F.window("ts", _interval(length), _interval(slide))
     counts = (
-        _timed(landed)
-        .dropDuplicates()
+        drop_repeats(_timed(landed))
         .groupBy(window, "merchant")
         .agg(F.count("*").alias("event_count"), F.count_if(F.col("status") == "failed").alias("failed_count"))
     )
@@ -82,7 +82,7 @@ def track_sessions(landed: DataFrame, path: str, gap: timedelta = timedelta(minu
         changes = as_retired(neighbours).unionByName(as_added(merged))
         table.merge(changes, ["account_id", "session_start"], {runner.BATCH: batch_id})
 
-    runner.drain_in_batches(_timed(landed).dropDuplicates(), take, f"{path}/checkpoint")
+    runner.drain_in_batches(drop_repeats(_timed(landed)), take, f"{path}/checkpoint")
     return table.read().withColumn("total_amount", money.rounded("amount")).drop("amount")
 
 
@@ -125,7 +125,7 @@ def track_retries(landed: DataFrame, path: str, within: timedelta = timedelta(mi
 
     def attempts(status: str, role: str) -> DataFrame:
         named = [F.col("tx_id").alias(f"{role}_tx_id"), F.col("ts").alias(f"{role}_ts")]
-        return timed.where(F.col("status") == status).select(*named, *payment).dropDuplicates()
+        return drop_repeats(timed.where(F.col("status") == status).select(*named, *payment))
 
     failed_in = utc.period("failed_ts", within)
     failures = attempts("failed", "failed").withColumn("period", F.explode(F.array(failed_in, failed_in + 1)))

@@ -1,0 +1,28 @@
+"""Removing repeated rows from a stream, even when a large share of it is copies of one row."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie near each other in one task, without a shuffle. Others remain."""
+
+    # A nested function is shipped by value, so executors need PyArrow but not this package.
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
+def drop_repeats(rows: DataFrame) -> DataFrame:
+    """Each different row of a stream once, however far apart its copies arrive.
+
+    On a stream, ``dropDuplicates`` has no step before its shuffle, so a producer stuck in a retry loop would
+    flood a single task. Thinning first leaves one copy per ten thousand rows.
+    """
+    return thin_copies(rows).dropDuplicates()

@@ -1,4 +1,7 @@
-"""Running a stream until its backlog is drained."""
+"""Running a stream until its backlog is drained.
+
+With ``spark.ledgerlake.triggerInterval`` set, say to ``5 minutes``, it runs at that pace until it is stopped.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake import scratch
-from ledgerlake.session import temporary_settings
+from ledgerlake.session import is_local, shuffle_partitions, temporary_settings
 from ledgerlake.sources import files
 from ledgerlake.sources.versioned import VersionedTable
 
+TRIGGER_INTERVAL_SETTING = "spark.ledgerlake.triggerInterval"
+
 # The name under which a table records the last micro-batch that it took in.
 BATCH = "batch"
 
@@ -21,6 +26,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,8 +57,15 @@ def is_applied(table: VersionedTable, batch_id: int) -> bool:
 
 
 def _drain(rows: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
-    with temporary_settings(rows.sparkSession, _STATE_ON_DISK):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    spark, settings = rows.sparkSession, dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Partitions of state are never coalesced, and one machine gains nothing from more of them than cores.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    interval = spark.conf.get(TRIGGER_INTERVAL_SETTING, None)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    with temporary_settings(spark, settings):
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

@@ -61,7 +61,11 @@ def inject_defects(
     picked = F.when(draw.chance(f"spoil {key}", rate), draw.choice(f"defect {key}", [each.name for each in defects]))
     spoiled = rows.withColumn(draw.key, F.col(key)).select(draw.key, picked.alias("defect"), *rows.columns)
     for defect in defects:
-        spoiled = override_where(spoiled, F.col("defect") == defect.name, {defect.column: defect.value(draw)})
+        value = defect.value(draw)
+        if isinstance(value, str):
+            # Only text can hold an impossible date.
+            spoiled = spoiled.withColumn(defect.column, F.col(defect.column).cast("string"))
+        spoiled = override_where(spoiled, F.col("defect") == defect.name, {defect.column: value})
     return spoiled
 
 

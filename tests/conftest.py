@@ -2,10 +2,9 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlake.operators.skew import HOT_KEY_ROWS_SETTING
 from ledgerlake.session import build_session, temporary_settings
 from tests import odd_tables
-from tests.support import sample_dir
+from tests.support import AT_SCALE, FAR_FROM_UTC, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -22,15 +21,13 @@ def spark():
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small tables take the paths of huge ones: keys count as hot early and no join side is broadcast."""
-    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, AT_SCALE):
         yield
 
 
 @pytest.fixture
 def far_from_utc(spark):
-    """A session time zone that is behind UTC and has daylight saving time."""
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with temporary_settings(spark, FAR_FROM_UTC):
         yield
 
 

@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerlake.operators.skew import HOT_KEY_ROWS_SETTING
 from ledgerlake.session import temporary_settings
 from ledgerlake.sources.parquet import DELIVERED_TABLES, delivered_path
 from ledgerlake.sqltext import statement
 
 STOPPED = "stopped by the test"
 
+# Small tables take the paths of huge ones: keys count as hot early and no join side is broadcast.
+AT_SCALE = {HOT_KEY_ROWS_SETTING: "5", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# A zone that is behind UTC and has daylight saving time.
+FAR_FROM_UTC = {"spark.sql.session.timeZone": "America/New_York"}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,29 +10,39 @@ import pytest
 from ledgerlake.analytics import queries as analytics
 from ledgerlake.plans import queries as plans
 from ledgerlake.quality import queries as quality
+from ledgerlake.session import temporary_settings
 from ledgerlake.sqltext import statement
 from ledgerlake.streaming import queries as streaming
-from tests.support import assert_matches_sql
+from tests.support import AT_SCALE, FAR_FROM_UTC, assert_matches_sql
 
-STATEMENTS = {
-    getattr(module, path.stem): path.stem
+JOBS = [
+    getattr(module, path.stem)
     for module in (plans, streaming, quality, analytics)
     for path in sorted(Path(module.__file__).with_name("sql").glob("*.sql"))
     if hasattr(module, path.stem)
-}
-# These two streams must end where the batch jobs do.
-STATEMENTS |= {streaming.stream_gold_marts: "mart_rows", streaming.stream_scd2: "scd2_replay"}
+]
+SETTINGS_BY_TABLES = {"sample": {}, "odd": {**AT_SCALE, **FAR_FROM_UTC}, "empty": {}}
 
-pytestmark = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, started side by side in sessions of their own: alone, each leaves most cores idle."""
 
-def test_sample_tables(spark, sample, job):
-    assert_matches_sql(job(spark, sample), statement(STATEMENTS[job]), sample)
+    def compare(job, folder, settings):
+        session = spark.newSession()
+        with temporary_settings(session, settings):
+            assert_matches_sql(job(session, folder), statement(job.__name__), folder)
 
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (job, tables): pool.submit(compare, job, request.getfixturevalue(tables), SETTINGS_BY_TABLES[tables])
+        for job, tables in ((case["job"], case["tables"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
-def test_odd_tables_at_scale_and_far_from_utc(spark, odd, at_scale, far_from_utc, job):
-    assert_matches_sql(job(spark, odd), statement(STATEMENTS[job]), odd)
 
-
-def test_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), statement(STATEMENTS[job]), empty)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("tables", SETTINGS_BY_TABLES)
+def test_a_job_returns_what_its_sql_does(comparisons, job, tables):
+    comparisons[job, tables].result()

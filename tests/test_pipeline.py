@@ -8,13 +8,14 @@ from datetime import date
 import pytest
 
 from ledgerlake import cli, schemas
-from ledgerlake.plans import gold, serving
+from ledgerlake.plans import gold, serving, silver
 from ledgerlake.plans.pipeline import STAGES, Pipeline
 from ledgerlake.reports import REPORTS
 from ledgerlake.sources import events, files, parquet
 from ledgerlake.sources.topics import FolderTopic, KafkaTopic
+from ledgerlake.streaming.jobs import JOBS
 from tests import odd_tables
-from tests.support import STOPPED, assert_same_rows, failing, frame, tuples
+from tests.support import STOPPED, assert_same_rows, bag, failing, frame, tuples
 
 
 def served(pipeline):
@@ -28,7 +29,8 @@ def finished(spark, tmp_path_factory):
     cli.main(["generate", *sources, "--clients", "500", "--events", "5000", "--as-of", "2024-04-01"])
     topic = FolderTopic(f"{folder}/topic")
     double_charge = [(tx_id, 1, 9.99, "purchase", "shop", "completed", "2024-03-31T10:00:00") for tx_id in (-1, -2)]
-    topic.publish(events.encode_events(frame(spark, schemas.TRANSACTION, double_charge)))
+    conflict = [(-3, 1, amount) for amount in (1.0, 2.0)]
+    topic.publish(events.encode_events(frame(spark, schemas.TRANSACTION, double_charge * 20 + conflict)))
     cli.main(["run", *sources, "--lake", f"{folder}/lake", "--database", database])
     moves = [(client, "name", "Elsewhere", "private", date(2024, 3, 30)) for client in range(1, 20)]
     odd_tables.write_file(folder / "moves.parquet", "client_updates", moves)
@@ -75,15 +77,35 @@ def test_every_report_runs_on_the_stored_layers(spark, finished, tmp_path, name)
     assert not spark.read.parquet(f"{tmp_path}/report").isEmpty()
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_every_stream_runs_on_the_lake_and_agrees_with_the_batch_run(spark, finished, name):
+    def stored():
+        marts = gold.as_one_table(gold.read_layer(spark, finished.layer("gold")))
+        return bag(marts), bag(silver.table(spark, finished.layer("silver"), "transactions").read())
+
+    before = stored()
+    cli.main(["stream", name, "--lake", finished.root, "--topic", finished.topic.path])
+    assert files.exists(spark, f"{finished.root}/streams/{name}/checkpoint/commits/0")
+    assert stored() == before
+
+
+def test_later_account_extracts_are_merged(spark, finished, tmp_path):
+    opened = [(-1, 1, "debit", 5.0, "2024-04-01", "active", date(2024, 4, 1))]
+    odd_tables.write_file(tmp_path / "opened.parquet", "account_updates", opened)
+    cli.main(["load-accounts", "--lake", finished.root, f"{tmp_path}/opened.parquet"])
+    assert silver.table(spark, finished.layer("silver"), "accounts").read().where("account_id = -1").count() == 1
+
+
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
         (["versions", "client_history"], "upsert"),
+        (["compact"], "2024-03-31"),
         (["client", "2"], "Elsewhere"),
         (["leaderboard", "Ельмень"], "Ельмень"),
     ],
 )
-def test_lookups(finished, capsys, command, shown):
+def test_commands_print_their_result(finished, capsys, command, shown):
     cli.main([*command, "--lake", finished.root])
     assert shown in capsys.readouterr().out
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -16,13 +18,16 @@ from ledgerlake.operators import scd2
 from ledgerlake.plans import gold
 from ledgerlake.plans.history import ClientHistory
 from ledgerlake.rules import CLIENT_HISTORY
+from ledgerlake.session import temporary_settings
 from ledgerlake.sources import events, files, parquet
+from ledgerlake.sources.topics import FolderTopic
 from ledgerlake.sources.versioned import VersionedTable
 from ledgerlake.sqltext import statement
 from ledgerlake.streaming import layers, monitors, runner
 from ledgerlake.streaming.ingest import EventTable, MessageRouter
+from ledgerlake.streaming.repeats import thin_copies
 from tests import odd_tables
-from tests.support import STOPPED, assert_matches_sql, assert_same_rows, failing, tuples
+from tests.support import STOPPED, assert_matches_sql, assert_same_rows, bag, failing, frame, tuples
 
 PARTS = 3
 
@@ -182,3 +187,25 @@ def test_a_stream_that_starts_over_behind_its_table_is_an_error(spark, tmp_path)
     assert runner.is_applied(table, 4) and not runner.is_applied(table, 5)
     with pytest.raises(RuntimeError, match="started over"):
         runner.is_applied(table, 0)
+
+
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
+    flood = spark.range(90_000, numPartitions=3).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
+    counts = bag(thin_copies(flood))
+    assert len(counts) == 60_001 and counts[(None,)] < 20
+
+
+def test_with_a_trigger_interval_a_stream_runs_until_it_is_stopped(spark, messages, tmp_path):
+    table, delivered = EventTable(spark, f"{tmp_path}/bronze"), messages.deliver(0)
+    with temporary_settings(spark, {runner.TRIGGER_INTERVAL_SETTING: "1 second"}), ThreadPoolExecutor() as pool:
+        running = pool.submit(table.ingest, messages.stream())
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            FolderTopic(str(messages.folder)).publish(frame(spark, "payload binary", [(b"{}",)]))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result() is None and table.counts()[0] == delivered + 1

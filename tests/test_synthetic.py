@@ -104,7 +104,7 @@ def test_cleaning_removes_exactly_the_spoiled_transactions(spark, folder):
 
 
 def test_defects_of_clients_and_accounts(spark):
-    clients = generators.clients(spark, 600, 1, AS_OF)
+    clients = rules.CLIENTS.clean(generators.clients(spark, 600, 1, AS_OF))
     accounts = generators.accounts(clients, 1, AS_OF)
     spoiled = defects.inject_defects(accounts, "account_id", defects.DEFECTS["accounts"], seed=1, rate=1.0)
     assert rules.ACCOUNTS.clean(spoiled).isEmpty()
