@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake import rules, schemas
 from ledgerlake.functions import parsing, utc
 from ledgerlake.operators.frames import join_null_safe, stack
-from ledgerlake.session import run_together
+from ledgerlake.session import run_together, shuffle_partitions
 from ledgerlake.sources import extracts, parquet
 from ledgerlake.sources.topics import Topic
 from ledgerlake.sources.versioned import Version, VersionedTable
@@ -18,9 +18,8 @@ from ledgerlake.streaming.ingest import EventTable
 
 EXTRACTS = {"clients": schemas.CLIENT, "accounts": schemas.ACCOUNT}
 
-# About 200 MB of Parquet.
-ROWS_PER_FILE = 5_000_000
-_SAMPLED_ROWS_PER_FILE = 100_000
+# A day is split into files of between these numbers of rows; the larger is about 100 MB of Parquet.
+MIN_FILE_ROWS, MAX_FILE_ROWS = 100_000, 5_000_000
 
 
 def load_extract(spark: SparkSession, landing: str, bronze: str, table: str) -> DataFrame:
@@ -53,23 +52,22 @@ def read_layer(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
     return {**tables, "transactions": transactions_table(spark, bronze).read()}
 
 
-def compact_by_day(events: DataFrame, target: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> Version:
+def compact_by_day(events: DataFrame, target: VersionedTable, min_file_rows: int = MIN_FILE_ROWS) -> Version:
     """Rewrite ``events``, read straight from their files, as a few large files in one folder per event day.
 
     A day gets as many files as its size calls for, so a busy day is written by many tasks. The new layout
     becomes visible only if it holds every row, and the old files are not touched.
     """
-    # A row's place in its file tells even exact copies apart, and stays the same when a task is retried.
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    day = utc.day(parsing.parse_timestamp(F.col("ts"))).alias("dt")
-    fraction = min(1.0, _SAMPLED_ROWS_PER_FILE / rows_per_file)
-    files = F.ceil(F.count("*") / (rows_per_file * fraction)).alias("_files")
+    total, day = events.count(), utc.day(parsing.parse_timestamp(F.col("ts"))).alias("dt")
+    file_rows = max(min_file_rows, min(MAX_FILE_ROWS, total // shuffle_partitions(events.sparkSession)))
+    sample = events.select("ts").sample(min_file_rows / file_rows, seed=0)
     # At most one row per calendar day, whatever the number of events.
-    files_per_day = F.broadcast(events.select("ts").sample(fraction, seed=0).groupBy(day).agg(files))
-    dated = events.select("*", day, place.alias("_place"))
+    files_per_day = F.broadcast(sample.groupBy(day).agg(F.ceil(F.count("*") / min_file_rows).alias("_files")))
+    # A row's place in its file tells even exact copies apart, and stays the same when a task is retried.
+    dated = events.select("*", day, F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place"))
     sized = join_null_safe(dated, files_per_day, ["dt"], "left").fillna(1, ["_files"])
     grouped = sized.repartition("dt", F.pmod("_place", "_files")).drop("_place", "_files")
-    return target.overwrite(grouped, partition_by=["dt"], expected_rows=events.count())
+    return target.overwrite(grouped, partition_by=["dt"], expected_rows=total)
 
 
 def day_layout(compacted: DataFrame) -> DataFrame:

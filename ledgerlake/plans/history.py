@@ -47,6 +47,14 @@ def account_history(accounts: DataFrame, extracts: DataFrame) -> DataFrame:
     return ACCOUNT_HISTORY.apply(start, observed, insert_new=True)
 
 
+@dataclass(frozen=True)
+class StagedLoad:
+    """The ``versions`` that a load will close and add, worked out from version ``based_on`` of the history."""
+
+    versions: DataFrame
+    based_on: int
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """What one load did to the history."""
@@ -73,15 +81,19 @@ class ClientHistory:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def stage(self, observations: DataFrame, insert_new: bool = False) -> DataFrame:
+    def stage(self, observations: DataFrame, insert_new: bool = False) -> StagedLoad:
         """Store, apart from the history, the versions that ``observations`` would close and add."""
-        return scratch.materialize(CLIENT_HISTORY.changes(self.read(), observations, insert_new))
+        based_on = self.table.version().number
+        changes = CLIENT_HISTORY.changes(self.table.read(based_on), observations, insert_new)
+        return StagedLoad(scratch.materialize(changes), based_on)
 
-    def commit(self, staged: DataFrame) -> LoadReport:
+    def commit(self, staged: StagedLoad) -> LoadReport:
         """Rewrite the clients that ``staged`` touches, and no others, as the table's next version."""
-        earlier = self.read().where(~F.col("is_current")).join(staged, "client_id", "left_semi")
-        closed, inserted = staged.agg(F.count_if(~F.col("is_current")), F.count_if("is_new")).first()
-        version = self.table.upsert(earlier.unionByName(staged.drop("is_new")), ["client_id"])
+        if self.table.version().number != staged.based_on:
+            raise RuntimeError(f"{self.table.path} was written after this load was staged; stage it again")
+        earlier = self.read().where(~F.col("is_current")).join(staged.versions, "client_id", "left_semi")
+        closed, inserted = staged.versions.agg(F.count_if(~F.col("is_current")), F.count_if("is_new")).first()
+        version = self.table.upsert(earlier.unionByName(staged.versions.drop("is_new")), ["client_id"])
         return LoadReport(version.number, closed, inserted)
 
     def load_batch(self, extracts: DataFrame, load_date: date | None = None, insert_new: bool = False) -> LoadReport:

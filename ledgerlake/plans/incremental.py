@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,39 +15,47 @@ from ledgerlake.operators.skew import HotKeys, lookup
 from ledgerlake.plans import gold
 from ledgerlake.sources.versioned import Version, VersionedTable
 
-_SOURCE = "transactions"
+_TRANSACTIONS, _HOLDERS = "transactions", "holders"
 
 
-@dataclass(frozen=True)
 class MaintainedTotals:
     """A table of totals over the facts in ``transactions``, given the accounts' ``holders``.
 
-    ``add_up`` is ``gold.day_totals`` or ``gold.client_and_day_totals``. The holders must stay the same from
-    one refresh to the next; when they change, start a new table.
+    ``add_up`` is ``gold.day_totals`` or ``gold.client_and_day_totals``.
     """
 
-    table: VersionedTable
-    transactions: VersionedTable
-    holders: DataFrame
-    add_up: Callable[[DataFrame, Column], DataFrame]
+    def __init__(
+        self,
+        table: VersionedTable,
+        transactions: VersionedTable,
+        holders: DataFrame,
+        add_up: Callable[[DataFrame, Column], DataFrame],
+    ) -> None:
+        self._table, self._transactions, self._add_up = table, transactions, add_up
+        self._holders = scratch.materialize(holders.select("account_id", "client_id"))
+        self._checksum = self._holders.agg(F.bit_xor(F.xxhash64("account_id", "client_id"))).first()[0] or 0
 
     def refresh(self) -> Version:
         """Add the transactions that came since the last refresh and take back those they replaced.
 
         Only the totals they touch are written, together with the transaction version reached. A repeated or
-        restarted refresh therefore counts nothing twice.
+        restarted refresh therefore counts nothing twice. If the holders are not those that the stored totals
+        were built with, a transaction would be taken back from the wrong client, so all totals are rebuilt.
         """
-        reached, newest = self.table.progress(_SOURCE), self.transactions.version().number
+        same_holders = self._table.progress(_HOLDERS) == self._checksum
+        reached = self._table.progress(_TRANSACTIONS) if same_holders else None
+        newest = self._transactions.version().number
         if reached == newest:
-            return self.table.version()
-        changes = self.transactions.changes(reached, newest).where(is_completed())
-        facts = lookup(changes, self.holders, HotKeys.find(changes, "account_id"), spread_by="tx_id")
-        deltas = self.add_up(facts, F.when(F.col(RETIRED), -1).otherwise(1))
+            return self._table.version()
+        changes = self._transactions.changes(reached, newest).where(is_completed())
+        facts = lookup(changes, self._holders, HotKeys.find(changes, "account_id"), spread_by="tx_id")
+        deltas = self._add_up(facts, F.when(F.col(RETIRED), -1).otherwise(1))
+        progress = {_TRANSACTIONS: newest, _HOLDERS: self._checksum}
         if reached is None:
-            return self.table.overwrite(deltas, progress={_SOURCE: newest})
+            return self._table.overwrite(deltas, progress=progress)
         keys = [name for name in deltas.columns if name not in ("tx_count", "amount")]
-        totals = add_to_totals(self.table.read(), scratch.materialize(deltas), keys, count="tx_count")
-        return self.table.upsert(totals, keys, {_SOURCE: newest})
+        totals = add_to_totals(self._table.read(), scratch.materialize(deltas), keys, count="tx_count")
+        return self._table.upsert(totals, keys, progress)
 
 
 def daily_mart_with_previous(day_totals: VersionedTable, previous_version: int) -> DataFrame:

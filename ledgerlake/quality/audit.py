@@ -50,7 +50,7 @@ def conflicts(landed: DataFrame, rules: CleaningRules) -> DataFrame:
     valid = rules.validate(landed)
     repeated = scratch.materialize(valid.groupBy(rules.key).count().where("count > 1").drop("count"))
     # Exact copies differ in nothing but where they lie.
-    placed = valid.withColumn("_place", F.spark_partition_id())
+    placed = valid.withColumn("_place", F.monotonically_increasing_id())
     repeats = lookup(placed, repeated, HotKeys.find(valid, rules.key), "_place", "left_semi")
     variants = rules.convert(repeats).groupBy(rules.key, *values).count()
     per_id = variants.groupBy(F.col(rules.key).alias("key_id")).agg(

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake import rules, scratch
+from ledgerlake import rules
 from ledgerlake.bank import Bank
 from ledgerlake.plans import gold, silver
 from ledgerlake.plans.history import ClientHistory, dated_observations
@@ -35,9 +35,8 @@ def maintain_marts(landed: DataFrame, bank: Bank, state: str, gold_layer: str) -
     spark = landed.sparkSession
     transactions = VersionedTable(spark, f"{state}/transactions")
     transactions.create_if_missing(rules.TRANSACTIONS.convert(landed).schema)
-    holders = scratch.materialize(bank.holders.select("account_id", "client_id"))
     stored_totals = VersionedTable(spark, f"{state}/totals")
-    totals = MaintainedTotals(stored_totals, transactions, holders, gold.client_and_day_totals)
+    totals = MaintainedTotals(stored_totals, transactions, bank.holders, gold.client_and_day_totals)
 
     def refresh_marts() -> None:
         totals.refresh()
@@ -47,8 +46,8 @@ def maintain_marts(landed: DataFrame, bank: Bank, state: str, gold_layer: str) -
         silver.merge_transactions(transactions, batch)
         refresh_marts()
 
-    runner.drain_in_batches(landed, take, f"{state}/checkpoint")
-    if not stored_totals.exists():
+    if not runner.drain_in_batches(landed, take, f"{state}/checkpoint"):
+        # There were no new events, but the marts may be missing or the clients may have changed.
         refresh_marts()
 
 

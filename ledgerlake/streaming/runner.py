@@ -38,14 +38,20 @@ def drain_to_parquet(rows: DataFrame, path: str, checkpoint: str) -> None:
 
 def drain_in_batches(
     rows: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, output_mode: str = "append"
-) -> None:
-    """Call ``handle(batch, batch_id)`` for each micro-batch. After a stop, the last one may come again."""
+) -> list[int]:
+    """Call ``handle(batch, batch_id)`` for each micro-batch and return their ids.
+
+    After a stop, the last batch may come again.
+    """
+    handled = []
 
     def take(batch: DataFrame, batch_id: int) -> None:
         with scratch.scope():
             handle(batch, batch_id)
+        handled.append(batch_id)
 
     _drain(rows, rows.writeStream.outputMode(output_mode).foreachBatch(take), checkpoint)
+    return handled
 
 
 def is_applied(table: VersionedTable, batch_id: int) -> bool:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 import pytest
@@ -69,13 +70,20 @@ def test_a_null_that_changes_places_is_not_seen_as_a_change(spark, history):
 
 def test_a_load_that_fails_on_the_new_versions_closes_none(spark, history):
     batch = extract(spark, (1, "Ann", "C", "mass", JAN[3]))
-    before = tuples(history.read())
+    before, staged = tuples(history.read()), history.stage(latest_observations(batch, JAN[5]))
     with pytest.raises(Exception, match=STOPPED):
-        history.commit(failing(history.stage(latest_observations(batch, JAN[5])), "is_new"))
+        history.commit(replace(staged, versions=failing(staged.versions, "is_new")))
     assert_same_rows(history.read(), before)
     assert history.load_batch(batch, JAN[5]).closed_versions == 1
 
 
+def test_a_staged_load_cannot_be_committed_onto_a_newer_history(spark, history):
+    staged = history.stage(latest_observations(extract(spark, (1, "Ann", "C", "mass", JAN[3])), JAN[5]))
+    history.commit(staged)
+    with pytest.raises(RuntimeError, match="stage it again"):
+        history.commit(staged)
+
+
 def test_an_override_batch_is_named_and_outlasts_history_writes(spark, history):
     history.stage_override("city = 'A'", {"city": "S", "segment": "private"}, "moved")
     assert history.table.version().number == 0

@@ -132,6 +132,15 @@ def test_marts(spark, odd, tmp_path, monkeypatch):
     assert_matches_sql(gold.as_one_table(gold.read_layer(spark, f"{tmp_path}/gold")), statement("mart_rows"), odd)
 
 
+def test_marts_follow_a_change_of_holders_between_runs(spark, odd, tmp_path):
+    feed, bank = Feed(spark, "tx_events", tmp_path / "feed"), Bank.from_landed(spark, odd)
+    earlier = {"clients": bank.clients, "accounts": bank.accounts.withColumn("client_id", F.lit(1).cast("long"))}
+    for part, known in enumerate([Bank(earlier.get, cleaned=True), bank, bank]):
+        feed.deliver(part)
+        layers.maintain_marts(feed.stream(), known, f"{tmp_path}/state", f"{tmp_path}/gold")
+    assert_matches_sql(gold.as_one_table(gold.read_layer(spark, f"{tmp_path}/gold")), statement("mart_rows"), odd)
+
+
 def test_marts_exist_before_the_first_event(spark, odd, tmp_path):
     feed = Feed(spark, "tx_events", tmp_path / "feed")
     feed.folder.mkdir()
