@@ -56,6 +56,7 @@ class Bank:
         return cls(lambda table: read_delivered(spark, data_dir, DELIVERED_AS[table]).drop(*unused), cleaned=False)
 
     def table(self, name: str) -> DataFrame:
+        """The clean ``clients``, ``accounts`` or ``transactions``."""
         rows = self._stored(name)
         return rows if self._cleaned else rules.BY_TABLE[name].clean(rows)
 
@@ -104,6 +105,7 @@ class Bank:
 
     @cached_property
     def facts(self) -> DataFrame:
+        """The completed transactions with their clients: the rows under every mart."""
         return self.enrich(self.completed)
 
     def client_totals(self, **more_sums: Column) -> DataFrame:

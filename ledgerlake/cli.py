@@ -142,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print the first rows of its result."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.action is _run and args.stage in (None, "bronze") and not (args.landing and args.topic):

@@ -29,6 +29,7 @@ def load_extract(spark: SparkSession, landing: str, bronze: str, table: str) ->
 
 
 def transactions_table(spark: SparkSession, bronze: str) -> EventTable:
+    """The bronze table that the topic is ingested into."""
     return EventTable(spark, f"{bronze}/transactions")
 
 

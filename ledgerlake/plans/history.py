@@ -72,6 +72,7 @@ class ClientHistory:
 
     @classmethod
     def in_layer(cls, spark: SparkSession, silver: str) -> ClientHistory:
+        """The history that is kept beside the silver tables."""
         return cls(VersionedTable(spark, f"{silver}/client_history"))
 
     def initialise(self, clients: DataFrame) -> Version:
@@ -79,6 +80,7 @@ class ClientHistory:
         return self.table.overwrite(first_versions(clients), replace_schema=True)
 
     def read(self) -> DataFrame:
+        """All versions of all clients."""
         return self.table.read()
 
     def stage(self, observations: DataFrame, insert_new: bool = False) -> StagedLoad:

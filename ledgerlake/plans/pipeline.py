@@ -33,6 +33,7 @@ class Pipeline:
     database: str = "gold"
 
     def layer(self, name: str) -> str:
+        """The folder of one layer."""
         return f"{self.root}/{name}"
 
     @property

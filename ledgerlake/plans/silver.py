@@ -28,6 +28,7 @@ _ACCOUNT_VALUES = ("client_id", "acc_type", "balance", "open_date", "status")
 
 
 def table(spark: SparkSession, silver: str, name: str) -> VersionedTable:
+    """The versioned table ``name`` in the silver layer."""
     return VersionedTable(spark, f"{silver}/{name}")
 
 

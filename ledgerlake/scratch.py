@@ -9,6 +9,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from ledgerlake.session import is_local
 from ledgerlake.sources import files
 
 _made_in_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("made_in_scope")
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,15 +54,19 @@ def scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` as Parquet and read them back.
+    """Write ``rows`` as Parquet and read them back, unless that is where they come from.
 
     The result is detached from its sources, can be scanned column by column any number of times, and has a
     known size, from which Spark decides whether it is small enough to broadcast.
     """
+    if rows in _materialized:
+        return rows
     spark = rows.sparkSession
     path = f"{new_folder(spark, 'rows')}/data"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:

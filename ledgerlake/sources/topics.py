@@ -66,8 +66,14 @@ class KafkaTopic:
     @property
     def read_options(self) -> dict[str, str]:
         """What the connector is told when reading; ``options`` take precedence."""
-        position = {"subscribe": self.name, "startingOffsets": "earliest"}
-        return {"kafka.bootstrap.servers": self.servers, **position, **self.options}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            # Otherwise each partition of the topic, however full, would be read by a single task.
+            "maxRecordsPerPartition": "1000000",
+            **self.options,
+        }
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.format("kafka").options(**self.read_options).load())

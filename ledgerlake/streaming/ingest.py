@@ -31,6 +31,7 @@ class EventTable:
         runner.drain_to_parquet(events.decode_events(messages), f"{folder}/rows", f"{folder}/checkpoint")
 
     def read(self) -> DataFrame:
+        """The rows of all finished batches."""
         return parquet.read_table(self.spark, f"{self._folder(self._generation())}/rows", schemas.TRANSACTION)
 
     def counts(self) -> tuple[int, int]:
@@ -74,6 +75,7 @@ class MessageRouter:
         return VersionedTable(self.spark, f"{self.path}/dead_letters")
 
     def run(self, messages: DataFrame) -> None:
+        """Route the messages of the stream that are in neither table yet."""
         judged = judge_messages(messages).withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
         for table, rows in self._routes(judged):
             table.create_if_missing(rows.schema)

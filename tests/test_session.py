@@ -16,6 +16,12 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     assert all(root.removeprefix("file:") in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_stored_rows_are_not_written_again(spark):
+    stored = scratch.materialize(spark.range(3))
+    assert scratch.materialize(stored) is stored
+    assert scratch.materialize(stored.where("id > 0")).inputFiles() != stored.inputFiles()
+
+
 def test_a_scope_discards_only_the_folders_made_inside_it(spark):
     before = scratch.new_folder(spark, "test")
     with scratch.scope():

@@ -113,7 +113,12 @@ def test_kafka_records_become_messages(spark):
 def test_a_kafka_topic_is_read_from_its_start_unless_told_otherwise():
     assert topics.KafkaTopic("host:1", "t").read_options["startingOffsets"] == "earliest"
     latest = topics.KafkaTopic("host:1", "t", options={"startingOffsets": "latest"})
-    assert latest.read_options == {"kafka.bootstrap.servers": "host:1", "subscribe": "t", "startingOffsets": "latest"}
+    assert latest.read_options == {
+        "kafka.bootstrap.servers": "host:1",
+        "subscribe": "t",
+        "startingOffsets": "latest",
+        "maxRecordsPerPartition": "1000000",
+    }
 
 
 def test_a_file_mask_hides_other_files(spark, tmp_path):
