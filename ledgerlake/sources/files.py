@@ -60,11 +60,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that readers see whole or not at all. An existing file is an error."""
+    """Create a small UTF-8 file, as ``create_bytes`` does."""
+    create_bytes(spark, path, text.encode())
+
+
+def create_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Create a small file that readers see whole or not at all. An existing file is an error."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/{unique_name('.draft')}")
     with closing(system.create(draft, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(contents))
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
 
