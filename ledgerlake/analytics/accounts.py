@@ -18,7 +18,7 @@ def running_turnover(bank: Bank) -> DataFrame:
         bank.completed.where(F.isnotnull("ts")).select("tx_id", "account_id", "ts", "amount"),
         bank.hot("transactions", "account_id"),
         order=["ts", "tx_id"],
-        totals={"seq_no": F.lit(1), "turnover": money.exact("amount")},
+        totals={"seq_no": F.lit(1), **money.split("turnover", "amount")},
         previous={"previous_ts": F.col("ts")},
     )
     return entries.select(
@@ -27,7 +27,7 @@ def running_turnover(bank: Bank) -> DataFrame:
         "ts",
         "amount",
         "seq_no",
-        money.rounded("turnover").alias("running_turnover"),
+        money.rounded(money.joined("turnover")).alias("running_turnover"),
         utc.seconds_between("previous_ts", "ts").alias("gap_seconds"),
     )
 
@@ -41,9 +41,9 @@ def velocity(bank: Bank, hours: int = 24) -> DataFrame:
         time="ts",
         span=timedelta(hours=hours),
         row_id="tx_id",
-        totals={count: F.lit(1), amount: money.exact("amount")},
+        totals={count: F.lit(1), **money.split(amount, "amount")},
     )
-    return spans.select("tx_id", "account_id", "ts", count, money.rounded(amount).alias(amount))
+    return spans.select("tx_id", "account_id", "ts", count, money.rounded(money.joined(amount)).alias(amount))
 
 
 def dormant(bank: Bank, report_day: date, idle_days: int = 60) -> DataFrame:

@@ -25,14 +25,14 @@ def profiles(bank: Bank) -> DataFrame:
     )
     per_merchant = bank.facts.groupBy("client_id", "merchant").agg(
         F.count("*").alias("visits"),
-        F.sum(money.exact("amount")).alias("amount"),
+        money.add(money.exact("amount")).alias("amount"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
     favourite = F.min(F.when(F.isnotnull("merchant"), F.struct(-F.col("visits"), "merchant")))["merchant"]
     activity = per_merchant.groupBy("client_id").agg(
         F.sum("visits").alias("tx_count"),
-        money.total("amount").alias("revenue"),
+        money.grand_total("amount").alias("revenue"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.count("merchant").alias("merchant_count"),
@@ -52,10 +52,10 @@ def cohort_activity(bank: Bank) -> DataFrame:
     monthly = (
         bank.facts.where(F.isnotnull("ts"))
         .groupBy("client_id", utc.month_start("ts").alias("month_start"))
-        .agg(F.sum(money.exact("amount")).alias("amount"))
+        .agg(money.add(money.exact("amount")).alias("amount"))
         .join(cohorts, "client_id")
         .groupBy("cohort", "month_start")
-        .agg(F.count("*").alias("active_clients"), money.total("amount").alias("revenue"))
+        .agg(F.count("*").alias("active_clients"), money.grand_total("amount").alias("revenue"))
     )
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     share = F.col("active_clients") / F.col("cohort_size")

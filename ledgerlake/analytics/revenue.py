@@ -33,12 +33,12 @@ def cube(bank: Bank) -> DataFrame:
     A client has one city and one segment, so client counts add up along both. Only the month has to be
     rolled up per client; the eightfold expansion happens on a handful of cells.
     """
-    sums = [F.sum(name).alias(name) for name in ("tx_count", "amount")]
+    sums = [F.sum("tx_count").alias("tx_count"), money.add("amount").alias("amount")]
     client = ["client_id", "city", "segment"]
     cells = (
         bank.facts.select(*client, utc.month_start("ts").alias("month_start"), money.exact("amount").alias("amount"))
         .groupBy(*client, "month_start")
-        .agg(F.count("*").alias("tx_count"), F.sum("amount").alias("amount"))
+        .agg(F.count("*").alias("tx_count"), money.add("amount").alias("amount"))
         .groupingSets([[*client, "month_start"], client], *client, "month_start")
         .agg((F.grouping("month_start") == 1).alias("all_months"), *sums)
         .groupBy("all_months", "month_start", "city", "segment")
@@ -51,7 +51,7 @@ def cube(bank: Bank) -> DataFrame:
         (F.grouping("segment") == 1).alias("all_segments"),
         F.sum("tx_count").alias("tx_count"),
         F.sum("client_count").alias("client_count"),
-        money.total("amount").alias("revenue"),
+        money.grand_total("amount").alias("revenue"),
     )
     flags = ["all_months", "all_cities", "all_segments"]
     return totals.select(*flags, "month_start", "city", "segment", "tx_count", "client_count", "revenue")
@@ -62,18 +62,18 @@ def daily_trend(bank: Bank) -> DataFrame:
     daily = scratch.materialize(
         bank.facts.where(F.isnotnull("ts"))
         .groupBy("city", utc.day("ts").alias("dt"))
-        .agg(F.sum(money.exact("amount")).alias("amount"))
+        .agg(money.add(money.exact("amount")).alias("amount"))
     )
     days = daily.agg(F.sequence(F.min("dt"), F.max("dt"))).scalar()
     calendar = daily.select("city").distinct().withColumn("days", days).select("city", F.explode("days").alias("dt"))
-    amount = F.coalesce("amount", F.lit(0))
+    amount = F.coalesce("amount", money.exact(F.lit(0.0)))
     timeline = Window.partitionBy("city").orderBy("dt")
     month = Window.partitionBy("city", F.trunc("dt", "month")).orderBy("dt")
     return join_null_safe(calendar, daily, ["city", "dt"], "left").select(
         "city",
         "dt",
         money.rounded(amount).alias("revenue"),
-        money.rounded(F.sum(amount).over(timeline.rowsBetween(-6, 0))).alias("revenue_7d"),
-        money.rounded(F.sum(amount).over(month)).alias("revenue_mtd"),
+        money.rounded(money.add(amount, timeline.rowsBetween(-6, 0))).alias("revenue_7d"),
+        money.rounded(money.add(amount, month)).alias("revenue_mtd"),
         money.rounded(F.lag(amount, 7).over(timeline)).alias("revenue_week_before"),
     )

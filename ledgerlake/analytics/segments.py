@@ -19,13 +19,13 @@ def revenue_as_of(bank: Bank, history: DataFrame) -> DataFrame:
     daily = (
         bank.facts.where(F.isnotnull("ts"))
         .groupBy("client_id", utc.day("ts").alias("dt"))
-        .agg(F.count("*").alias("tx_count"), F.sum(money.exact("amount")).alias("amount"))
+        .agg(F.count("*").alias("tx_count"), money.add(money.exact("amount")).alias("amount"))
     )
     return (
         daily.join(history, "client_id")
         .where(scd2.valid_on(F.col("dt")))
         .groupBy(F.trunc("dt", "month").alias("month_start"), "segment")
-        .agg(F.sum("tx_count").alias("tx_count"), money.total("amount").alias("total_revenue"))
+        .agg(F.sum("tx_count").alias("tx_count"), money.grand_total("amount").alias("total_revenue"))
     )
 
 

@@ -2,7 +2,7 @@
 WITH holdings AS (
     SELECT client_id, city, segment, count(account_id) AS account_count,
            count(*) FILTER (status = 'blocked') AS blocked_accounts,
-           round(coalesce(sum(balance::DECIMAL(38, 6)), 0), 2)::DOUBLE AS total_balance
+           round(coalesce(sum(balance::VARCHAR::DECIMAL(38, 12)), 0), 2)::DOUBLE AS total_balance
     FROM silver_clients LEFT JOIN silver_accounts USING (client_id)
     GROUP BY ALL
 ), activity AS (

@@ -113,11 +113,14 @@ class Bank:
 
         Adding up per account first leaves one row per account to join, however busy the account is.
         """
-        sums = {"tx_count": F.lit(1), "amount": money.exact("amount"), **more_sums}
-        per_account = self.completed.groupBy("account_id").agg(*[F.sum(v).alias(name) for name, v in sums.items()])
+        values = {"tx_count": F.lit(1), "amount": money.exact("amount"), **more_sums}
+        sums = [(money.add if name == "amount" else F.sum)(name).alias(name) for name in values]
         return (
-            per_account.join(self.accounts.select("account_id", "client_id"), "account_id")
+            self.completed.select("account_id", *[value.alias(name) for name, value in values.items()])
+            .groupBy("account_id")
+            .agg(*sums)
+            .join(self.accounts.select("account_id", "client_id"), "account_id")
             .groupBy("client_id")
-            .agg(*[F.sum(name).alias(name) for name in sums])
+            .agg(*sums)
             .join(self.clients.select(*CLIENT_COLUMNS), "client_id")
         )

@@ -1,37 +1,85 @@
-"""Money is stored as double but added as decimal, so that no total depends on the order of the rows."""
+"""Money is stored as double but added as decimal, so that no total depends on the order of the rows.
+
+An *exact* amount or total is a pair. ``fine`` is a decimal with twelve places. Amounts of 10^14 and more, where
+a double no longer holds cents, go to the double ``vast`` instead. So every finite amount is counted, none
+overflows, and ANSI mode makes no difference.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# Spark never reduces a scale of six, so sums and differences of this type stay exact.
-EXACT = "decimal(38,6)"
+_AMOUNT, _TOTAL = "decimal(26,12)", "decimal(38,12)"
+_VAST_FROM = 1e14
+_PARTS = ("fine", "vast")
+
+EXACT = f"struct<fine:{_TOTAL},vast:double>"
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
+def _pair(fine: Column, vast: Column) -> Column:
+    return F.struct(fine.alias("fine"), vast.alias("vast"))
+
+
+def exact(amount: Column | str, times: Column | None = None) -> Column:
+    """An amount, taken a whole number of ``times``, as an exact pair. Null counts as 0."""
+    amount = _column(amount)
+    fine = F.when(F.abs(amount) < _VAST_FROM, amount).otherwise(0.0).cast(_AMOUNT)
+    vast = F.when(F.abs(amount) >= _VAST_FROM, amount).otherwise(0.0)
+    if times is not None:
+        fine, vast = fine * times.cast("int"), vast * times
+    return _pair(fine.cast(_TOTAL), vast)
 
 
-def exact(amount: Column | str) -> Column:
-    """An amount as an exact decimal."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(EXACT)
+def add(exact_amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function if ``over`` is given: the sum of exact pairs, as one."""
+    sums = [F.sum(_column(exact_amount)[part]) for part in _PARTS]
+    return _pair(*(each if over is None else each.over(over) for each in sums))
 
 
-def rounded(total: Column | str) -> Column:
+def split(name: str, amount: Column | str) -> dict[str, Column]:
+    """An amount as two plain columns, for operators that can only add numbers; ``joined`` undoes it."""
+    return {f"{name}_{part}": exact(amount)[part] for part in _PARTS}
+
+
+def joined(name: str) -> Column:
+    """The exact pair that ``split`` took apart."""
+    return _pair(*(F.col(f"{name}_{part}") for part in _PARTS))
+
+
+def is_zero(exact_total: Column | str) -> Column:
+    """Whether an exact total is nothing at all."""
+    return (_column(exact_total)["fine"] == 0) & (_column(exact_total)["vast"] == 0)
+
+
+def rounded(exact_total: Column | str) -> Column:
     """An exact total as a double, rounded half up to cents."""
-    return F.round(total, 2).cast("double")
+    return F.round(_column(exact_total)["fine"], 2).cast("double") + _column(exact_total)["vast"]
+
+
+def grand_total(exact_total: Column | str) -> Column:
+    """Aggregate: the sum of exact totals, rounded half up to cents; 0 if there is nothing to add."""
+    return F.coalesce(rounded(add(exact_total)), F.lit(0.0))
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum, rounded half up to cents; 0 if there is nothing to add."""
-    return F.coalesce(rounded(F.sum(exact(amount))), F.lit(0.0))
+    """Aggregate: the exact sum of amounts, rounded half up to cents; 0 if there is nothing to add."""
+    return grand_total(exact(amount))
 
 
 def mean(exact_total: Column, count: Column) -> Column:
     """The mean of non-negative amounts, rounded half up to cents.
 
     Decimal division would round at the sixth place first, turning 1.0049996 into 1.01. Taking off the
-    remainder beforehand makes the division exact.
+    remainder beforehand makes the division exact. Only whole half cents can matter, so the rest is cut first.
     """
-    numerator, denominator = exact_total * 200 + count, count * 2
-    return rounded((numerator - numerator % denominator) / denominator / 100)
+    numerator, denominator = F.floor(exact_total["fine"], 3) * 200 + count, count * 2
+    cents = (numerator - numerator % denominator) / denominator
+    return F.round(cents / 100, 2).cast("double") + F.round(exact_total["vast"] / count, 2)
 
 
 def is_finite(amount: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import scratch
+from ledgerlake.functions import money
 from ledgerlake.operators.frames import join_null_safe
 
 RETIRED = "retired"
@@ -72,7 +73,7 @@ def merge_preferred(stored: DataFrame, incoming: DataFrame, key: str, preference
 def add_to_totals(stored: DataFrame, deltas: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """New totals for the keys in ``deltas``, all other columns being sums. A ``count`` of 0 retires the key."""
     touched = join_null_safe(stored, deltas.select(*keys), keys, "left_semi")
-    sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+    sums = [F.sum(count).alias(count), money.add("amount").alias("amount")]
     return touched.unionByName(deltas).groupBy(*keys).agg(*sums).withColumn(RETIRED, F.col(count) == 0)
 
 

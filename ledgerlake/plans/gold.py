@@ -30,7 +30,7 @@ TOP_CLIENTS_PER_CITY = 5
 
 def revenue_by_segment(client_totals: DataFrame) -> DataFrame:
     """Revenue, number of transactions and mean amount per segment, highest revenue first."""
-    amount, count = F.sum("amount"), F.sum("tx_count")
+    amount, count = money.add("amount"), F.sum("tx_count")
     segments = client_totals.groupBy("segment").agg(
         money.rounded(amount).alias("total_revenue"),
         count.alias("tx_count"),
@@ -54,16 +54,17 @@ def daily_transactions(day_totals: DataFrame) -> DataFrame:
     return day_totals.select("dt", "tx_count", money.rounded("amount").alias("daily_revenue")).orderBy("dt")
 
 
-def _weighted_sums(weight: Column | int) -> list[Column]:
-    return [F.sum(F.lit(weight)).alias("tx_count"), F.sum(money.exact(F.col("amount") * weight)).alias("amount")]
+def _weighted_sums(weight: Column | None) -> list[Column]:
+    count = F.count("*") if weight is None else F.sum(weight)
+    return [count.alias("tx_count"), money.add(money.exact("amount", weight)).alias("amount")]
 
 
-def day_totals(facts: DataFrame, weight: Column | int = 1) -> DataFrame:
+def day_totals(facts: DataFrame, weight: Column | None = None) -> DataFrame:
     """Totals per UTC day ``dt``. A ``weight`` of -1 takes a fact back."""
     return facts.groupBy(utc.day("ts").alias("dt")).agg(*_weighted_sums(weight))
 
 
-def client_and_day_totals(facts: DataFrame, weight: Column | int = 1) -> DataFrame:
+def client_and_day_totals(facts: DataFrame, weight: Column | None = None) -> DataFrame:
     """Totals per client and per day from one pass over the facts; the day rows have a null ``client_id``."""
     dated = facts.withColumn("dt", utc.day("ts"))
     return dated.groupingSets([["client_id"], ["dt"]], "client_id", "dt").agg(*_weighted_sums(weight))

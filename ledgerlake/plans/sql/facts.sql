@@ -1,3 +1,3 @@
 -- uses: completed_transactions
-SELECT *, amount::DECIMAL(38, 6) AS money, ts::DATE AS dt, date_trunc('month', ts)::DATE AS month_start
+SELECT *, amount::VARCHAR::DECIMAL(38, 12) AS money, ts::DATE AS dt, date_trunc('month', ts)::DATE AS month_start
 FROM completed_transactions

@@ -39,12 +39,13 @@ def reconcile(bank: Bank, daily_mart: DataFrame) -> DataFrame:
     per_fate = (
         bank.by_account(bank.transactions, bank.holders, "left")
         .groupBy(utc.day("ts").alias("dt"), fate.alias("fate"))
-        .agg(F.count("*").alias("count"), F.sum(money.exact("amount")).alias("amount"))
+        .agg(F.count("*").alias("count"), money.add(money.exact("amount")).alias("amount"))
     )
 
     def share(name: str, belongs: Column) -> list[Column]:
         count = F.sum(F.when(belongs, F.col("count")).otherwise(0))
-        return [count.alias(f"{name}_count"), money.total(F.when(belongs, F.col("amount"))).alias(f"{name}_amount")]
+        amount = money.grand_total(F.when(belongs, F.col("amount")))
+        return [count.alias(f"{name}_count"), amount.alias(f"{name}_amount")]
 
     parts = [column for name in ("not_completed", "orphan", "mart") for column in share(name, F.col("fate") == name)]
     report = scratch.materialize(per_fate.groupBy("dt").agg(*share("silver", F.lit(True)), *parts))

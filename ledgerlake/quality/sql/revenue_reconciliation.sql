@@ -6,7 +6,7 @@ SELECT dt, count(*) AS silver_count, round(sum(money), 2)::DOUBLE AS silver_amou
        round(sum(if(fate = 'orphan', money, 0)), 2)::DOUBLE AS orphan_amount,
        count(*) FILTER (fate = 'mart') AS mart_count, round(sum(if(fate = 'mart', money, 0)), 2)::DOUBLE AS mart_amount
 FROM (
-    SELECT ts::DATE AS dt, amount::DECIMAL(38, 6) AS money,
+    SELECT ts::DATE AS dt, amount::VARCHAR::DECIMAL(38, 12) AS money,
            CASE WHEN tx_id IN (SELECT tx_id FROM facts) THEN 'mart' WHEN status = 'completed' THEN 'orphan' ELSE 'open' END
                AS fate
     FROM silver_transactions

@@ -71,7 +71,7 @@ def track_sessions(landed: DataFrame, path: str, gap: timedelta = timedelta(minu
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
             F.count("*").alias("event_count"),
-            F.sum(money.exact("amount")).alias("amount"),
+            money.add(money.exact("amount")).alias("amount"),
         )
         # Even a repeated batch has to be read to its end, or Spark could not save the state behind it.
         pieces = scratch.materialize(periods.drop("period"))
@@ -107,7 +107,7 @@ def _merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("event_count").alias("event_count"),
-            F.sum("amount").alias("amount"),
+            money.add("amount").alias("amount"),
         )
         .drop("session_no")
     )

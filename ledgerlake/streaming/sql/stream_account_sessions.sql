@@ -7,6 +7,6 @@ WITH marked AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY account_id ORDER BY ts) AS session_no FROM marked
 )
 SELECT account_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS event_count,
-       round(sum(amount::DECIMAL(38, 6)), 2)::DOUBLE AS total_amount
+       round(sum(amount::VARCHAR::DECIMAL(38, 12)), 2)::DOUBLE AS total_amount
 FROM numbered
 GROUP BY account_id, session_no

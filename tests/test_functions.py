@@ -51,19 +51,29 @@ def test_days_change_at_midnight_utc(spark, far_from_utc):
     assert found == [(ts.date(), ts.date().replace(day=1), ts.hour // 6) for ts in times]
 
 
-@pytest.mark.parametrize(
-    ("amounts", "total"),
-    [([0.1] * 10, 1.0), ([1.005], 1.01), ([0.004, 0.001], 0.01), ([1e15, 0.01, -1e15], 0.01), ([], 0.0)],
-)
-def test_money_adds_exactly_and_half_a_cent_goes_up(spark, amounts, total):
-    rows = frame(spark, "amount double", [(amount,) for amount in amounts])
-    assert rows.agg(money.total("amount")).first()[0] == total
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_money_adds_exactly_at_any_size_and_half_a_cent_goes_up(spark, ansi):
+    totals = {
+        (0.1,) * 10: 1.0,
+        (1.005,): 1.01,
+        (0.004, 0.001): 0.01,
+        (1e15, 0.01, -1e15): 0.01,
+        (None,): 0.0,
+        (0.0049996, 10.0): 10.0,
+        (1e32, 10.0): 1e32,
+        (1.5e300, 1.5e300): 3e300,
+        (99999999999999.98, 0.02, 1e14): 2e14,
+    }
+    rows = frame(spark, "case long, amount double", [(n, amount) for n, case in enumerate(totals) for amount in case])
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert dict(tuples(rows.groupBy("case").agg(money.total("amount")))) == dict(enumerate(totals.values()))
+        assert rows.limit(0).agg(money.total("amount")).first()[0] == 0.0
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.decimals(0, 10**13, places=6), st.integers(1, 10**12)), min_size=1, max_size=30))
+@given(st.lists(st.tuples(st.decimals(0, 10**13, places=12), st.integers(1, 10**12)), min_size=1, max_size=30))
 def test_a_mean_is_rounded_only_once(spark, cases):
-    cases = [*cases, (Decimal("2.01"), 2), (Decimal("10049996"), 10_000_000)]
-    rows = frame(spark, f"total {money.EXACT}, count long", cases)
+    cases = [*cases, (Decimal("2.01"), 2), (Decimal("10049996"), 10_000_000), (Decimal("1.004999999999"), 1)]
+    rows = frame(spark, f"total {money.EXACT}, count long", [((total, 0.0), count) for total, count in cases])
     expected = [(float((total / count).quantize(Decimal("0.01"), ROUND_HALF_UP)),) for total, count in cases]
     assert tuples(rows.select(money.mean(F.col("total"), F.col("count")))) == expected

@@ -42,6 +42,13 @@ def test_what_counts_as_revenue(spark, tmp_path):
     assert_same_rows(reconciliation.orphans(bank).select("tx_id", "reason"), [(3, "no_client"), (4, "no_account")])
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_absurd_amount_counts_like_any_other(spark, tmp_path, ansi):
+    bank = bank_with(spark, tmp_path, payment(1, 1, 1e32), payment(2, 2, 10.0))
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert tuples(gold.revenue_by_segment(bank.client_totals())) == [("mass", 1e32, 2, 5e31)]
+
+
 def test_equal_revenues_rank_by_client_id(spark, tmp_path):
     bank = bank_with(spark, tmp_path, *[payment(number, number, 10 + number / 10_000) for number in range(1, 8)])
     gold.build_marts(bank, f"{tmp_path}/gold")
