@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake import scratch
 from ledgerlake.bank import Bank
 from ledgerlake.functions import money, utc
 from ledgerlake.operators import sequences
@@ -16,7 +15,6 @@ from ledgerlake.operators.ranking import top_k
 STATUSES = ("completed", "pending", "failed")
 
 _SAME_PAYMENT = ("account_id", "merchant", "amount")
-_SHORTLIST_FACTOR = 5
 
 
 def _with_previous_purchase(bank: Bank, *tx_types: str) -> DataFrame:
@@ -55,17 +53,9 @@ def match_refunds(bank: Bank, within: timedelta = timedelta(days=30)) -> DataFra
 
 
 def largest(bank: Bank, count: int = 20) -> DataFrame:
-    """The ``count`` largest facts with their clients; ties go to the lower id.
-
-    Few transactions are orphans, so a short list of the largest nearly always holds the answer and spares the
-    others the join. If it does not, all of them are joined.
-    """
+    """The ``count`` largest facts with their clients; ties go to the lower id. Each task sends on only its best."""
     order = [F.desc("amount"), "tx_id"]
-    shortlist = bank.completed.orderBy(*order).limit(count * _SHORTLIST_FACTOR)
-    facts = scratch.materialize(shortlist.join(bank.holders, "account_id"))
-    if facts.count() < count:
-        facts = bank.facts
-    top = facts.select("tx_id", "amount", "tx_type", "merchant", "ts", "client_id", "full_name", "city")
+    top = bank.facts.select("tx_id", "amount", "tx_type", "merchant", "ts", "client_id", "full_name", "city")
     return top.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 

@@ -13,42 +13,51 @@ from ledgerlake.bank import Bank
 from ledgerlake.functions import utc
 from ledgerlake.operators.frames import join_null_safe
 
+# Trend and weekday factors are fitted in turn, each given the other.
+_FITTING_PASSES = 10
+# A ridge on the slope, worth about three weeks of evidence: a short record gets an almost flat trend.
+_SLOPE_PENALTY = 700.0
 
-def forecast_volume(bank: Bank, start: date, days: int = 14, weeks_back: int = 12) -> DataFrame:
+
+def forecast_volume(bank: Bank, start: date, days: int = 14, half_life_days: float = 84.0) -> DataFrame:
     """Forecast each city's daily number of facts from ``start`` on, beside the actual number.
 
-    The forecast is the city's share of the volume, times the bank's linear weekly trend, times the share of
-    the weekday. Trend and weekdays are pooled over all cities, as a small city alone would give mostly noise.
+    The forecast is the city's share of the volume, times the bank's linear trend, times the factor of the
+    weekday. Trend and weekdays are pooled over all cities, as a small city alone would give mostly noise.
+    Every earlier day counts, with a weight that halves every ``half_life_days``.
     """
     daily = scratch.materialize(
         bank.facts.where(F.isnotnull("ts")).groupBy("city", utc.day("ts").alias("dt")).count()
     )
     offset = F.datediff("dt", F.lit(start))
     past = daily.where(offset < 0)
-    totals = dict(past.where(offset >= -7 * weeks_back).groupBy(offset).agg(F.sum("count")).collect())
-    first_day, per_fact = _volume_outlook(totals, days)
+    totals = dict(past.groupBy(offset).agg(F.sum("count")).collect())
     forecasts = (
         past.groupBy("city")
-        .agg(F.sum(F.when(offset >= first_day, F.col("count")).otherwise(0)).alias("recent"))
-        .select("city", "recent", F.posexplode(F.lit(per_fact)).alias("ahead", "per_fact"))
+        .agg(F.sum(F.col("count") * F.pow(2.0, offset / half_life_days)).alias("weighted"))
+        .select("*", F.posexplode(F.lit(_volume_outlook(totals, days, half_life_days))).alias("ahead", "per_fact"))
         .withColumn("dt", F.date_add(F.lit(start), "ahead"))
     )
     return join_null_safe(forecasts, daily, ["city", "dt"], "left").select(
         "city",
         "dt",
         F.coalesce("count", F.lit(0)).alias("actual_count"),
-        (F.col("recent") * F.col("per_fact")).alias("forecast_count"),
+        (F.col("weighted") * F.col("per_fact")).alias("forecast_count"),
     )
 
 
-def _volume_outlook(totals: dict[int, int], days: int) -> tuple[int, list[float]]:
-    """From counts by day (-1 is the last): the first day used, and each coming day's facts per fact since."""
-    known_days = -min(totals, default=-1)
-    weeks = known_days // 7
-    grid = np.array([totals.get(day, 0) for day in range(-7 * weeks, 0)], dtype=float).reshape(weeks, 7)
-    if not grid.sum():
-        return -known_days, [1 / known_days] * days
-    weekly = grid.sum(axis=1) / grid.sum()
-    trend = np.polynomial.Polynomial.fit(np.arange(weeks), weekly, deg=1) if weeks > 3 else lambda _: weekly.mean()
-    weekday = grid.sum(axis=0) / grid.sum()
-    return -7 * weeks, [max(0.0, float(trend(weeks + day // 7) * weekday[day % 7])) for day in range(days)]
+def _volume_outlook(totals: dict[int, int], days: int, half_life_days: float) -> list[float]:
+    """From the counts of the days with facts (-1 is the last): each coming day's facts per weighted past fact."""
+    day, count = np.array(sorted(totals.items()), dtype=float).reshape(-1, 2).T
+    weight, weekday = 2 ** (day / half_life_days), day.astype(int) % 7
+    if not weight.sum():
+        return [0.0] * days
+    trend, factors = np.array([np.average(count, weights=weight), 0.0]), np.ones(7)
+    for _ in range(_FITTING_PASSES):
+        expected = np.bincount(weekday, weight * (trend[0] + trend[1] * day), 7)
+        factors = np.divide(np.bincount(weekday, weight * count, 7), expected, out=np.ones(7), where=expected > 0)
+        basis = factors[weekday] * np.stack([np.ones_like(day), day])
+        normal = (basis * weight) @ basis.T + np.diag([0.0, _SLOPE_PENALTY])
+        trend = np.linalg.lstsq(normal, (basis * weight) @ count, rcond=None)[0]
+    coming = np.arange(days)
+    return (np.maximum(trend[0] + trend[1] * coming, 0.0) * factors[coming % 7] / (weight @ count)).tolist()

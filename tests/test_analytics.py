@@ -62,3 +62,11 @@ def test_a_steady_volume_is_forecast_to_stay_however_short_the_record(bank_with,
     bank = bank_with(*[payment(tx_id, timedelta(days=tx_id // 2)) for tx_id in range(2 * known_days)])
     forecast = volume.forecast_volume(bank, date(2024, 1, 1) + timedelta(days=known_days))
     assert [row[3] for row in tuples(forecast)] == pytest.approx([2.0] * 14)
+
+
+def test_the_oldest_week_counts_towards_the_forecast(bank_with):
+    steady = [payment(day, timedelta(days=day)) for day in range(140)]
+    early_rush = [payment(1_000 + number, timedelta(days=number % 7)) for number in range(21)]
+    start = date(2024, 1, 1) + timedelta(days=140)
+    assert [row[3] for row in tuples(volume.forecast_volume(bank_with(*steady), start))] == pytest.approx([1.0] * 14)
+    assert all(0.5 < row[3] < 0.99 for row in tuples(volume.forecast_volume(bank_with(*steady, *early_rush), start)))
