@@ -5,25 +5,25 @@ Which keys count as hot only decides how work is spread. It never changes a resu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
-from math import ceil
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import scratch
-from ledgerlake.session import estimated_bytes, shuffle_partitions
+from ledgerlake.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-# Any key beyond the heaviest thousand holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_GENEROUS_ROW_BYTES = 100
+_PAIRS_PER_HOT_ROW = 10
 _SALT = "_salt"
+_BANDS = ("_right_band", "_left_band")
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -39,12 +39,10 @@ class HotKeys:
     def find(cls, rows: DataFrame, *keys: str) -> HotKeys:
         """Estimate from a sample which keys have ``spark.ledgerlake.hotKeyRows`` rows or more.
 
-        This runs a job, so pass a stored table: only its key columns are then read. A table so small that
-        one task could take all of it is not sampled.
+        This runs a job, so pass a stored table: only its key columns are then read. Of very many such keys
+        the ``pieces`` heaviest are taken, since any other holds under a quarter of what a task gets anyway.
         """
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-        if estimated_bytes(rows) < threshold * _GENEROUS_ROW_BYTES:
-            return cls(keys)
+        threshold = _hot_key_rows(rows.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         heaviest = (
             rows.select(*keys)
@@ -53,7 +51,7 @@ class HotKeys:
             .count()
             .where(F.col("count") >= threshold * fraction)
             .orderBy(F.desc("count"), "hash")
-            .limit(MAX_HOT_KEYS)
+            .limit(pieces(rows.sparkSession))
         )
         return cls(keys, dict(heaviest.collect()))
 
@@ -63,13 +61,23 @@ class HotKeys:
     @cached_property
     def matches(self) -> Column:
         """True for the rows of a hot key; never null."""
-        return F.xxhash64(*self.keys).isin(*self.sizes) if self else F.lit(False)
+        return self._is_among(self.sizes) if self else F.lit(False)
 
     def salts(self, total: int) -> Column:
         """How many salts the row's key gets: one, or for a hot key its share of ``total``, rounded up."""
-        rows = sum(self.sizes.values())
-        shares = ", ".join(f"{key}L, {ceil(total * size / rows)}" for key, size in self.sizes.items())
-        return F.when(self.matches, F.expr(f"map({shares})")[F.xxhash64(*self.keys)]).otherwise(1)
+        rows, by_share = sum(self.sizes.values()), defaultdict(list)
+        for key, size in self.sizes.items():
+            by_share[ceil(total * size / rows)].append(key)
+        # However many keys there are, few shares are different, and each is one hash-set look-up.
+        return F.coalesce(*[F.when(self._is_among(keys), share) for share, keys in by_share.items()], F.lit(1))
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        columns, listed = ", ".join(f"`{key}`" for key in self.keys), ", ".join(f"{value}L" for value in hashes)
+        return F.expr(f"xxhash64({columns}) IN ({listed})")
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
 def pieces(spark: SparkSession) -> int:
@@ -97,6 +105,33 @@ def lookup(rows: DataFrame, dimension: DataFrame, hot: HotKeys, spread_by: str,
     return salted.join(copied, [*hot.keys, _SALT], how).drop(_SALT)
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two stored tables of distinct rows, either or both of which may have many rows of a key.
+
+    The pairs of a key form a rectangle. A large one is cut into tiles, each joined in a task of its own: a row
+    goes to one band of its side and is copied to every tile along it.
+    """
+    spark = left.sparkSession
+    side = isqrt(_PAIRS_PER_HOT_ROW * _hot_key_rows(spark))
+    counted = left.select(*keys, F.lit(1).alias("_left")).unionByName(right.select(*keys, F.lit(0).alias("_left")))
+    bands = F.struct(*[F.ceil(F.count_if(F.col("_left") == n) / side).alias(name) for n, name in enumerate(_BANDS)])
+    grids = counted.groupBy(*keys).agg(bands.alias("_grid"))
+    large = scratch.materialize(grids.where(F.col(f"_grid.{_BANDS[0]}") * F.col(f"_grid.{_BANDS[1]}") > 1))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_bands, other_bands = (F.coalesce(F.col("_grid")[name], F.lit(1)) for name in (own, other))
+        return (
+            rows.join(large, list(keys), "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_bands))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), other_bands - 1)))
+            .drop("_grid")
+            .repartition(shuffle_partitions(spark), *keys, *_BANDS)
+        )
+
+    paired = tiled(left, *reversed(_BANDS)).join(tiled(right, *_BANDS).hint("merge"), [*keys, *_BANDS])
+    return paired.drop(*_BANDS)
+
+
 def by_heat(rows: DataFrame, hot: HotKeys, ordinary: Step, spread: Step) -> DataFrame:
     """Compute ordinary keys the cheap way and hot keys the way that spreads them; ``rows`` is evaluated once."""
     if not hot:

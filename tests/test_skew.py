@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from ledgerlake import scratch
 from ledgerlake.operators import ranking, sequences
-from ledgerlake.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup, with_aggregates
-from ledgerlake.session import temporary_settings
+from ledgerlake.operators.skew import (
+    DEFAULT_HOT_KEY_ROWS,
+    HOT_KEY_ROWS_SETTING,
+    HotKeys,
+    lookup,
+    pair_up,
+    with_aggregates,
+)
+from ledgerlake.session import estimated_bytes, temporary_settings
 from tests.support import assert_same_rows, frame, largest_partition_share, tuples
 
 START = datetime(2024, 1, 1)
@@ -50,11 +57,24 @@ def test_only_heavy_keys_are_hot(stored, hot):
     assert tuples(stored.where(hot.matches).select("key").distinct()) == [(7,)]
 
 
-def test_a_small_table_has_no_hot_keys(spark, stored):
-    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "1000"}):
+def test_no_key_is_hot_below_the_threshold(spark, stored):
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: "3000"}):
         assert not HotKeys.find(stored, "key")
 
 
+def test_a_flood_of_one_key_is_found_however_well_it_compresses(spark):
+    flood = scratch.materialize(spark.range(1_000_000).select(F.lit(7).alias("key")))
+    with temporary_settings(spark, {HOT_KEY_ROWS_SETTING: str(DEFAULT_HOT_KEY_ROWS)}):
+        assert estimated_bytes(flood) < 100_000 and HotKeys.find(flood, "key")
+
+
+def test_a_key_with_many_rows_on_both_sides_is_paired_in_many_tasks(spark, stored):
+    left, right = stored.where("id < 600").select("key", "id"), stored.where("id < 400").select("key", "value", "ts")
+    pairs = pair_up(left, right.distinct(), ["key"])
+    assert_same_rows(pairs, left.join(right.distinct(), "key"))
+    assert largest_partition_share(pairs) < EVEN_ENOUGH
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(spark, stored, hot, how):
     dimension = frame(spark, "key int, name string", [(7, "a"), (7, "b"), (100, "c"), (None, "d"), (5, "e")])
@@ -67,8 +87,9 @@ def test_a_lookup_spreads_the_hot_key(spark, stored, hot):
     assert largest_partition_share(lookup(stored, dimension, hot, "id")) < EVEN_ENOUGH
 
 
-def test_many_hot_keys_share_the_salts_by_their_size(stored):
-    many = HotKeys.find(stored, "key")
+def test_many_hot_keys_share_the_salts_by_their_size(spark, stored):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "250"}):
+        many = HotKeys.find(stored, "key")
     salts = dict(tuples(stored.select("key", many.salts(1_000)).distinct()))
     assert len(many.sizes) > 100 and salts[7] > 450 and sum(salts.values()) < 1_000 + len(salts)
 
