@@ -7,12 +7,13 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from ledgerlake import schemas
 from ledgerlake.functions import money
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 
 
 def with_event(messages: DataFrame, schema: StructType = schemas.TRANSACTION) -> DataFrame:
@@ -21,13 +22,18 @@ def with_event(messages: DataFrame, schema: StructType = schemas.TRANSACTION) ->
     A missing or wrongly typed field is null by itself and unknown fields are ignored.
     """
     # ``from_json`` stops at the end of the first value and would accept anything after it. As the first of
-    # two array elements, the payload has to end where its object ends.
-    framed = F.concat(F.lit("["), F.col("payload").cast("string"), F.lit(",{}]"))
-    parsed = messages.withColumn("event", F.from_json(framed, ArrayType(schema), _STRICT_JSON))
-    event = F.get("event", 0)
+    # two array elements, the payload has to end where its object ends. The second element carries the payload's
+    # own hash, so a payload cannot supply that element and close the array by itself.
+    seal = F.xxhash64("payload")
+    text = F.col("payload").cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    sealed = ArrayType(StructType([*schema.fields, StructField(_SEAL, LongType())]))
+    parsed = messages.withColumn("event", F.from_json(framed, sealed, _STRICT_JSON))
+    event = F.get("event", 0).dropFields(_SEAL)
     # A broken string looks like a null field to ``from_json``; only such events need a second syntax check.
     complete = reduce(and_, [event[name].isNotNull() for name in schema.names])
-    readable = (F.size("event") == 2) & (complete | (F.json_array_length(framed) == 2))
+    intact = (F.size("event") == 2) & (F.get("event", 1)[_SEAL] == seal)
+    readable = intact & (complete | (F.json_array_length(framed) == 2))
     # Later filters cannot be pushed through a generator, so none of them repeats any of this work.
     return parsed.withColumn("event", F.explode_outer(F.when(readable, F.array(event))))
 

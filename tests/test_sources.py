@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import date, datetime
 from math import isfinite
 
@@ -55,6 +56,7 @@ def test_without_a_schema_one_bad_date_leaves_a_column_text(spark, tmp_path):
         None, b"", b"null", b'"text"', b'[{"tx_id": 1}]', b'{"tx_id": 1', b'{"tx_id": 1,}', b'{"tx_id": 1} x',
         b'{"tx_id": 1},{"tx_id": 2}', b'{"tx_id": 1}]', b"{'tx_id': 1}", b'{"tx_id": 1, "amount": NaN}',
         b'{"tx_id": 1, "merchant": "a\\q}', b'{"tx_id": 1, "merchant": "a\n}', b'{"tx_id": 1, "x": {"a": tru}}',
+        b'{"tx_id":1,"account_id":2,"amount":3.5},{}] junk', b'{"tx_id": 1},{"_seal": 42}]',
     ],
 )
 def test_anything_but_one_json_object_gives_nulls(spark, payload):
@@ -71,6 +73,30 @@ def test_every_cut_off_message_gives_nulls(spark):
     assert set(decode(spark, [whole[:length] for length in range(len(whole))])) == {NO_EVENT}
 
 
+def test_damaged_payloads_are_readable_exactly_when_a_strict_parser_says_so(spark):
+    rng = random.Random(3)
+    fields = dict(zip(schemas.TRANSACTION.names, [12, 3, 4.5, "a", 'b"}', "c", "d"]))
+    wholes = [json.dumps(fields), json.dumps({**fields, "x": [{"y": None}, True]}), '{"tx_id": 1, "amount": 2}']
+    scraps = [*'{}[],:"\\ x0-.', "", "", ",{}]", "},{", '":1}]', "null"]
+
+    def damaged(text):
+        for _ in range(rng.randint(1, 3)):
+            at = rng.choice([len(text), rng.randrange(len(text))])
+            text = text[:at] + rng.choice(scraps) + text[at + rng.randint(0, 2) :]
+        return text
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = {damaged(rng.choice(wholes)) for _ in range(5_000)}
+    decoded = events.with_event(frame(spark, "payload binary", [(text.encode(),) for text in texts]))
+    found = dict(tuples(decoded.selectExpr("string(payload)", "event IS NOT NULL")))
+    assert [text for text in sorted(texts) if found[text] != is_object(text)] == []
+
+
 _ids = st.none() | st.integers(-(2**63), 2**63 - 1)
 _texts = st.none() | st.text()
 _amounts = st.none() | st.floats(allow_nan=False, allow_infinity=False)
