@@ -5,6 +5,7 @@ Both give rows of ``schemas.MESSAGE``, so no job needs to know which of them it
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -44,11 +45,16 @@ class FolderTopic:
 
     def publish(self, payloads: DataFrame) -> None:
         spark = payloads.sparkSession
-        last = self.read(spark).agg(F.max("msg_offset")).first()[0] if files.exists(spark, self.path) else None
+        ends = {}
+        if files.exists(spark, self.path):
+            ends = dict(self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset") + 1).collect())
+        # A task writes the partition of its own number and continues that partition's offsets.
+        starts = [ends.get(partition, 0) for partition in range(max(ends, default=0) + 1)]
+        start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), F.spark_partition_id())
         position_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
         payloads.select(
             F.spark_partition_id().cast("long").alias("msg_partition"),
-            (position_in_task + (0 if last is None else last + 1)).alias("msg_offset"),
+            (position_in_task + F.coalesce(start, F.lit(0))).alias("msg_offset"),
             F.current_timestamp().alias("arrived_at"),
             "payload",
         ).write.mode("append").parquet(self.path)

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlake import schemas
+from ledgerlake.quality import delivery
 from ledgerlake.sources import events, extracts, parquet, topics
 from ledgerlake.streaming import queries as streaming
 from tests.support import assert_same_rows, frame, run_sql, tuples
@@ -122,11 +123,19 @@ def test_replayed_events_come_back_without_loss(spark, request, tables):
         assert "\n" not in payload and "\\u04" not in payload
 
 
-def test_a_folder_topic_never_reuses_a_position(spark, tmp_path):
+def test_a_folder_topic_neither_reuses_nor_skips_a_position(spark, tmp_path):
     topic = topics.FolderTopic(f"{tmp_path}/topic")
-    for _ in range(2):
-        topic.publish(frame(spark, "payload binary", [(b"a",)] * 20).repartition(3))
+    for tasks in (3, 5):
+        topic.publish(spark.range(20, numPartitions=tasks).selectExpr("binary('a') AS payload"))
     assert len({message[:2] for message in tuples(topic.read(spark))}) == 40
+    health = delivery.partition_health(topic.read(spark))
+    assert tuples(health.select("first_offset", "missing_offsets")) == [(0, 0)] * 5
+
+
+def test_lost_messages_show_as_missing_offsets(spark):
+    positions = [(0, 5), (0, 6), (0, 9), (1, 70)]
+    health = delivery.partition_health(frame(spark, schemas.MESSAGE, positions)).drop("last_arrival")
+    assert_same_rows(health, [(0, 5, 9, 3, 2), (1, 70, 70, 1, 0)])
 
 
 def test_kafka_records_become_messages(spark):
