@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.bank import Bank
 from ledgerlake.functions import money, utc
 from ledgerlake.operators import graphs, scd2, sequences
+from ledgerlake.operators.ranking import keep_first
+from ledgerlake.rules import ACCOUNTS
 
 
 def running_turnover(bank: Bank) -> DataFrame:
@@ -63,11 +65,46 @@ def dormant(bank: Bank, report_day: date, idle_days: int = 60) -> DataFrame:
 
 
 def completed_while_blocked(bank: Bank, history: DataFrame) -> DataFrame:
-    """The completed transactions made on a day when the account ``history`` shows their account as blocked."""
-    blocks = history.where(F.col("status") == "blocked").select("account_id", "client_id", "valid_from", "valid_to")
+    """The completed transactions made on a day when the account ``history`` shows their account as blocked.
+
+    ``blocked_since`` is the first extract day of the unbroken blocked spell, whoever held the account meanwhile.
+    It is null if the account was blocked already in the full extract, since no source says from when.
+    """
+    timeline = Window.partitionBy("account_id").orderBy(F.asc_nulls_first("valid_from"))
+    spell_start = F.when(~F.lag("status").over(timeline).eqNullSafe("blocked"), F.col("valid_from"))
+    blocks = (
+        history.withColumn("blocked_since", spell_start)
+        .withColumn("blocked_since", F.max("blocked_since").over(timeline))
+        .where(F.col("status") == "blocked")
+        .select("account_id", "client_id", "valid_from", "valid_to", "blocked_since")
+    )
     during = bank.by_account(bank.completed, blocks).where(scd2.valid_on(utc.day("ts")))
-    return during.select(
-        "tx_id", "account_id", "client_id", "amount", "tx_type", "ts", F.col("valid_from").alias("blocked_since")
+    return during.select("tx_id", "account_id", "client_id", "amount", "tx_type", "ts", "blocked_since")
+
+
+def monthly_balances(extracts: DataFrame) -> DataFrame:
+    """Each account's day-weighted mean, lowest and closing balance per month, from raw dated extract rows.
+
+    A balance holds until the account's next valid row, or to the newest extract day of any account. Such a spell
+    is cut at month ends and weighted by its days, so no row is made per day.
+    """
+    valid = ACCOUNTS.valid_rows(extracts)
+    daily = keep_first(valid, ["account_id", "extract_date"], ACCOUNTS.preference(valid))
+    before_next = F.date_sub(F.lead("extract_date").over(Window.partitionBy("account_id").orderBy("extract_date")), 1)
+    months = F.sequence(F.trunc("extract_date", "month"), F.col("last_day"), F.expr("INTERVAL 1 MONTH"))
+    days = F.datediff(F.least("last_day", F.last_day("month_start")), F.greatest("extract_date", "month_start")) + 1
+    return (
+        daily.withColumn("last_day", before_next)
+        .withColumn("last_day", F.coalesce("last_day", valid.agg(F.max("extract_date")).scalar()))
+        .withColumn("month_start", F.explode(months))
+        .groupBy("account_id", "month_start")
+        .agg(
+            F.max_by("client_id", "extract_date").alias("client_id"),
+            F.sum(days).cast("int").alias("day_count"),
+            money.mean(money.add(money.exact("balance", days)), F.sum(days)).alias("avg_balance"),
+            F.min("balance").alias("min_balance"),
+            F.max_by("balance", "extract_date").alias("closing_balance"),
+        )
     )
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.analytics import accounts, clients, payments, revenue, segments
-from ledgerlake.bank import Bank
+from ledgerlake.bank import FULL_EXTRACT_DAY, Bank
 from ledgerlake.operators.frames import union_all
 from ledgerlake.plans.history import account_history, replay_delivered
 from ledgerlake.sources.parquet import read_delivered
@@ -30,9 +31,14 @@ def dormant_accounts(spark: SparkSession, data_dir: str, report_day: date = date
 
 def completed_while_blocked(spark: SparkSession, data_dir: str) -> DataFrame:
     """For compliance: transactions that completed although their account was blocked on that day."""
-    bank = Bank.from_landed(spark, data_dir)
-    history = account_history(bank.accounts, read_delivered(spark, data_dir, "account_updates"))
-    return accounts.completed_while_blocked(bank, history)
+    raw = [read_delivered(spark, data_dir, name) for name in ("account_extract", "account_updates")]
+    return accounts.completed_while_blocked(Bank.from_landed(spark, data_dir), account_history(*raw))
+
+
+def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's mean, lowest and closing balance per month, carried forward between extracts."""
+    full = read_delivered(spark, data_dir, "account_extract").withColumn("extract_date", F.lit(FULL_EXTRACT_DAY))
+    return accounts.monthly_balances(full.unionByName(read_delivered(spark, data_dir, "account_updates")))
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

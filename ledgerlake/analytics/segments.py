@@ -11,18 +11,30 @@ from ledgerlake.operators import scd2
 from ledgerlake.rules import CLIENT_HISTORY
 
 
-def revenue_as_of(bank: Bank, history: DataFrame) -> DataFrame:
-    """Monthly revenue by the segment that each client had on the day of the transaction.
-
-    Facts are added up per client and day first, so the busiest client meets its versions once per day.
-    """
-    daily = (
+def _client_days(bank: Bank) -> DataFrame:
+    """Totals per client and day, so that even the busiest client meets its versions only once per day."""
+    return (
         bank.facts.where(F.isnotnull("ts"))
         .groupBy("client_id", utc.day("ts").alias("dt"))
         .agg(F.count("*").alias("tx_count"), money.add(money.exact("amount")).alias("amount"))
     )
+
+
+def revenue_by_version(bank: Bank, history: DataFrame) -> DataFrame:
+    """Every client version with the number and the sum of the facts on the days for which it was valid."""
+    days = _client_days(bank).withColumnRenamed("client_id", "payer")
+    return (
+        history.join(days, (F.col("client_id") == F.col("payer")) & scd2.valid_on(F.col("dt")), "left")
+        .groupBy(*history.columns)
+        .agg(F.coalesce(F.sum("tx_count"), F.lit(0)).alias("tx_count"), money.grand_total("amount").alias("revenue"))
+    )
+
+
+def revenue_as_of(bank: Bank, history: DataFrame) -> DataFrame:
+    """Monthly revenue by the segment that each client had on the day of the transaction."""
     return (
-        daily.join(history, "client_id")
+        _client_days(bank)
+        .join(history, "client_id")
         .where(scd2.valid_on(F.col("dt")))
         .groupBy(F.trunc("dt", "month").alias("month_start"), "segment")
         .agg(F.sum("tx_count").alias("tx_count"), money.grand_total("amount").alias("total_revenue"))

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake import rules
+from ledgerlake import rules, scratch
 from ledgerlake.functions import money
 from ledgerlake.operators.skew import HotKeys, lookup
+from ledgerlake.session import run_together
 from ledgerlake.sources.parquet import read_delivered
 from ledgerlake.sources.versioned import VersionedTable
 
 DELIVERED_AS = {"clients": "client_extract", "accounts": "account_extract", "transactions": "tx_events"}
+# The day of the delivered full extracts, whose rows carry no date themselves.
+FULL_EXTRACT_DAY = date(2023, 11, 30)
 CLIENT_COLUMNS = ("client_id", "full_name", "city", "segment")
 
 
@@ -55,6 +59,11 @@ class Bank:
         unused = () if with_times else ("ts",)
         return cls(lambda table: read_delivered(spark, data_dir, DELIVERED_AS[table]).drop(*unused), cleaned=False)
 
+    def materialized(self) -> Bank:
+        """The same tables, cleaned once and stored, for a job that runs several actions on them."""
+        writes = {name: partial(scratch.materialize, self.table(name)) for name in DELIVERED_AS}
+        return Bank(run_together(self.clients.sparkSession, writes).__getitem__, cleaned=True)
+
     def table(self, name: str) -> DataFrame:
         """The clean ``clients``, ``accounts`` or ``transactions``."""
         rows = self._stored(name)

@@ -5,14 +5,18 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import schemas
-from ledgerlake.plans import bronze, gold, silver
-from ledgerlake.plans.pipeline import STAGES, Pipeline
+from ledgerlake.bank import Bank
+from ledgerlake.functions import utc
+from ledgerlake.plans import bronze, gold, serving, silver
+from ledgerlake.plans.orphans import ParkedTransactions
+from ledgerlake.plans.pipeline import STAGES, TABLES, Pipeline
+from ledgerlake.quality import reconciliation
 from ledgerlake.reports import REPORTS, Context
 from ledgerlake.session import build_session
 from ledgerlake.sources import parquet
@@ -40,7 +44,7 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return Pipeline(spark, args.lake, args.landing, args.topic, args.database).run(args.stage)
+    return Pipeline(spark, args.lake, args.landing, args.topic, args.database).run(args.stage, args.load_date)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -65,6 +69,30 @@ def _load_history(spark: SparkSession, args: argparse.Namespace) -> None:
     print(Pipeline(spark, args.lake).history.load_extracts(extracts, args.insert_new))
 
 
+def _override(spark: SparkSession, args: argparse.Namespace) -> None:
+    values = {name: getattr(args, name) for name in ("city", "segment") if getattr(args, name) is not None}
+    print(Pipeline(spark, args.lake).history.load_override(args.where, values, args.load_date))
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    layer = Pipeline(spark, args.lake).layer("silver")
+    bank, parked = Bank.from_silver(spark, layer), ParkedTransactions(silver.table(spark, layer, "parked_transactions"))
+    parked.park(reconciliation.orphans(bank))
+    accounts = parquet.read_table(spark, args.account_extracts, schemas.ACCOUNT_UPDATE)
+    parked.release(bank, accounts, parquet.read_table(spark, args.client_extracts, schemas.CLIENT_UPDATE))
+    return parked.read().groupBy("released_on").count().orderBy("released_on")
+
+
+def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return Pipeline(spark, args.lake).preview(args.table, args.show)
+
+
+def _revenue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    namespace = Pipeline(spark, args.lake, database=args.database).namespace
+    serving.attach_layer(namespace)
+    return serving.revenue_report(namespace)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     rows = REPORTS[args.name](Context(Pipeline(spark, args.lake), args.as_of))
     if args.output is None:
@@ -91,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    as_of = {"type": date.fromisoformat, "default": datetime.now(timezone.utc).date(), "metavar": "YYYY-MM-DD"}
+    as_of = {"type": date.fromisoformat, "default": utc.today(), "metavar": "YYYY-MM-DD"}
 
     def command(name: str, action: Callable, purpose: str, on_lake: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
@@ -112,7 +140,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--landing", help="folder that holds clients/ and accounts/")
     run.add_argument("--topic", type=parse_topic, help=_TOPIC_HELP)
     run.add_argument("--stage", choices=STAGES)
-    run.add_argument("--database", default="gold", help="catalog database of the serving tables")
+    run.add_argument("--load-date", **as_of, help="the day of the extracts; today by default")
+    revenue = command("revenue", _revenue, "read the served segment mart by its name, highest revenue first")
+    for serving_command in (run, revenue):
+        serving_command.add_argument("--database", default="gold", help="catalog database of the serving tables")
+
+    command("preview", _preview, "show a stored table's size and first rows").add_argument("table", choices=TABLES)
 
     stream = command("stream", _stream, "keep a table current from the topic's new messages")
     stream.add_argument("name", choices=jobs.JOBS)
@@ -127,6 +160,16 @@ def _parser() -> argparse.ArgumentParser:
     load_history.add_argument("extracts", help="Parquet table of extract rows")
     load_history.add_argument("--insert-new", action="store_true", help="also open versions for unknown clients")
 
+    override = command("override", _override, "give current clients another city or segment in the history")
+    override.add_argument("--where", required=True, help="SQL condition on the clients' open versions")
+    override.add_argument("--city")
+    override.add_argument("--segment")
+    override.add_argument("--load-date", **as_of)
+
+    recover = command("recover", _recover, "park orphaned transactions and release those that extracts explain")
+    recover.add_argument("account_extracts", help="Parquet table of dated account rows")
+    recover.add_argument("client_extracts", help="Parquet table of dated client rows")
+
     report = command("report", _report, "compute a report or a model from the silver layer")
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     report.add_argument("--as-of", **as_of)

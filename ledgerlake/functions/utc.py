@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 DAY_PARTS = 4
 
 
+def today() -> date:
+    """The present calendar day."""
+    return datetime.now(timezone.utc).date()
+
+
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
     return span // timedelta(microseconds=1)

@@ -35,6 +35,11 @@ def report_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Da
     return spark.createDataFrame(table, schema)
 
 
+def checksum(rows: DataFrame) -> int:
+    """A number that is the same for equal sets of distinct rows in any order, and all but never otherwise."""
+    return rows.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct(*rows.columns))))).first()[0] or 0
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """True where one of ``columns`` is null."""
     return reduce(or_, [F.col(name).isNull() for name in columns], F.lit(False))

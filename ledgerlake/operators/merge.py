@@ -1,20 +1,21 @@
 """Merging incoming rows into stored ones.
 
-The operators return a *change set* rather than the merged table, so that a load writes only what changed:
-the new rows, and the stored rows they replace with ``retired`` set. The stored side is only ever filtered by
-the incoming keys; while those are few enough to broadcast, it is not shuffled.
+The operators return a *change set* rather than the merged table: the new rows, and the stored rows they replace
+with ``retired`` set. ``apply_changes`` then rewrites only the parts of a table that lose a row. The stored side
+is only ever filtered by the incoming keys; while those are few enough to broadcast, it is not shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import scratch
-from ledgerlake.functions import money
 from ledgerlake.operators.frames import join_null_safe
+from ledgerlake.sources.versioned import Progress, Version, VersionedTable
 
 RETIRED = "retired"
 
@@ -70,19 +71,28 @@ def merge_preferred(stored: DataFrame, incoming: DataFrame, key: str, preference
     return as_added(incoming.where(is_fresh)).unionByName(upsets)
 
 
-def add_to_totals(stored: DataFrame, deltas: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """New totals for the keys in ``deltas``, all other columns being sums. A ``count`` of 0 retires the key."""
-    touched = join_null_safe(stored, deltas.select(*keys), keys, "left_semi")
-    sums = [F.sum(count).alias(count), money.add("amount").alias("amount")]
-    return touched.unionByName(deltas).groupBy(*keys).agg(*sums).withColumn(RETIRED, F.col(count) == 0)
+class Merged(NamedTuple):
+    """The version that a merge made, and the stored change set behind it."""
 
+    version: Version
+    changes: DataFrame
 
-def outcome(before: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The rows after one change set, with the ``change_kind`` ``inserted``, ``replaced`` or ``kept``."""
-    retired = changes.where(RETIRED).select(key, F.lit("replaced").alias("change_kind"))
-    kept = before.join(retired, key, "left_anti").withColumn("change_kind", F.lit("kept"))
-    added = changes.where(~F.col(RETIRED)).drop(RETIRED).join(retired, key, "left")
-    return kept.unionByName(added.fillna("inserted", ["change_kind"]))
+
+def apply_changes(
+    table: VersionedTable, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None
+) -> Merged:
+    """Make a change set the table's next version. A part that only gains rows gets one more folder."""
+    changes = scratch.materialize(changes)
+    retired, added = changes.where(RETIRED), changes.where(~F.col(RETIRED)).drop(RETIRED)
+    parts = table.parts_of(retired)
+    kept = join_null_safe(table.read(parts=parts), retired.select(*keys), keys, "left_anti")
+    return Merged(table.replace_parts(parts, kept.unionByName(added), progress), changes)
+
+
+def outcome(after: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows ``after`` one change set, with the ``change_kind`` ``inserted``, ``replaced`` or ``kept``."""
+    kind = F.when(F.bool_or(RETIRED), "replaced").otherwise("inserted").alias("change_kind")
+    return after.join(changes.groupBy(key).agg(kind), key, "left").fillna("kept", ["change_kind"])
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

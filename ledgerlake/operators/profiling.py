@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import parsing
@@ -22,6 +22,20 @@ def columns(rows: DataFrame) -> DataFrame:
     return report_frame(rows.sparkSession, described, "column_no int, column_name string, data_type string")
 
 
+def preview(rows: DataFrame, count: int, order: Sequence[Column] = ()) -> DataFrame:
+    """The first ``count`` rows in ``order``, or any without one, behind their ``row_no`` and the ``table_rows``."""
+    first = (rows.orderBy(*order) if order else rows).limit(count)
+    row_no = F.row_number().over(Window.orderBy(*order, *rows.columns)).alias("row_no")
+    return first.select(row_no, F.lit(rows.count()).cast("long").alias("table_rows"), "*")
+
+
+def as_json(previewed: DataFrame) -> DataFrame:
+    """A preview with each row as one JSON object, so that tables of different columns can be listed together."""
+    spelling = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    row = F.struct(*previewed.drop("row_no", "table_rows").columns)
+    return previewed.select("row_no", "table_rows", F.to_json(row, spelling).alias("row_json"))
+
+
 def per_column(rows: DataFrame, measures: Callable[[Column, str], Mapping[str, Column]]) -> DataFrame:
     """Like ``columns``, with the aggregates ``measures(column, type)``, all taken in one scan."""
     entries = [

@@ -81,18 +81,31 @@ class Dimension:
         Any number of dates takes one shuffle. Observations from before a key's open version are ignored,
         and so are unknown keys unless ``insert_new`` is set. Applying the same ones again changes nothing.
         """
-        advanced = self._advance(history, observations, insert_new).drop("_stored")
-        return history.where(~F.col("is_current")).unionByName(advanced)
+        return self.apply_marked(history, observations, insert_new).drop("is_new")
+
+    def apply_marked(
+        self, history: DataFrame, observations: DataFrame, insert_new: bool = False, then_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """What ``apply`` gives, with ``is_new``: true if added, false if open before, null if closed before.
+
+        ``then_by`` names further columns of ``observations`` that order several of one key and day.
+        """
+        advanced = self._advance(history, observations, insert_new, then_by)
+        marked = advanced.withColumn("is_new", ~F.col("_stored")).drop("_stored", *then_by)
+        return history.where(~F.col("is_current")).unionByName(marked, allowMissingColumns=True)
 
     def changes(self, history: DataFrame, observations: DataFrame, insert_new: bool = False) -> DataFrame:
         """Only the versions that ``apply`` closes or adds; ``is_new`` marks the added ones."""
-        advanced = self._advance(history, observations, insert_new).withColumn("is_new", ~F.col("_stored"))
-        return advanced.where(F.col("is_new") | ~F.col("is_current")).drop("_stored")
+        marked = self.apply_marked(history.where("is_current"), observations, insert_new)
+        return marked.where(F.col("is_new") | ~F.col("is_current"))
 
-    def _advance(self, history: DataFrame, observations: DataFrame, insert_new: bool) -> DataFrame:
+    def _advance(
+        self, history: DataFrame, observations: DataFrame, insert_new: bool, then_by: Sequence[str]
+    ) -> DataFrame:
         stored = history.where("is_current").withColumn("_stored", F.lit(True))
-        states = stored.unionByName(observations.withColumn("_stored", F.lit(False)))
-        timeline = Window.partitionBy(self.key).orderBy(F.col("valid_from").asc_nulls_first(), F.desc("_stored"))
+        states = stored.unionByName(observations.withColumn("_stored", F.lit(False)), allowMissingColumns=True)
+        order = [F.col("valid_from").asc_nulls_first(), F.desc("_stored"), *then_by]
+        timeline = Window.partitionBy(self.key).orderBy(*order)
 
         applies = F.bool_or("_stored").over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         if insert_new:

@@ -47,10 +47,16 @@ def load_layer(spark: SparkSession, landing: str, topic: Topic, bronze: str) ->
     return stack(counts, "table_name")
 
 
+def read_table(spark: SparkSession, bronze: str, table: str) -> DataFrame:
+    """One of the three bronze tables."""
+    if table in EXTRACTS:
+        return parquet.read_table(spark, f"{bronze}/{table}", EXTRACTS[table])
+    return transactions_table(spark, bronze).read()
+
+
 def read_layer(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
     """The three bronze tables by name."""
-    tables = {table: parquet.read_table(spark, f"{bronze}/{table}", schema) for table, schema in EXTRACTS.items()}
-    return {**tables, "transactions": transactions_table(spark, bronze).read()}
+    return {table: read_table(spark, bronze, table) for table in rules.BY_TABLE}
 
 
 def compact_by_day(events: DataFrame, target: VersionedTable, min_file_rows: int = MIN_FILE_ROWS) -> Version:

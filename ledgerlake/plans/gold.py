@@ -36,7 +36,7 @@ def revenue_by_segment(client_totals: DataFrame) -> DataFrame:
         count.alias("tx_count"),
         money.mean(amount, count).alias("avg_amount"),
     )
-    return segments.orderBy(F.desc("total_revenue"), F.asc_nulls_last("segment"))
+    return segments.orderBy(*reading_order("revenue_by_segment"))
 
 
 def client_revenue(client_totals: DataFrame) -> DataFrame:
@@ -70,21 +70,22 @@ def client_and_day_totals(facts: DataFrame, weight: Column | None = None) -> Dat
     return dated.groupingSets([["client_id"], ["dt"]], "client_id", "dt").agg(*_weighted_sums(weight))
 
 
-def write_marts(totals: DataFrame, clients: DataFrame, gold: str) -> dict[str, DataFrame]:
-    """Replace the three marts from stored ``client_and_day_totals`` and return them as stored."""
-    client_totals = totals.join(clients.select(*CLIENT_COLUMNS), "client_id")
+def write_marts(by_segment: DataFrame, by_client: DataFrame, by_day: DataFrame, gold: str) -> dict[str, DataFrame]:
+    """Replace the three marts, each from the totals that it needs, and return them as stored."""
     marts = {
-        "revenue_by_segment": revenue_by_segment(client_totals),
-        "top_clients": top_clients(client_totals),
-        "daily_transactions": daily_transactions(totals.where(F.isnull("client_id"))),
+        "revenue_by_segment": revenue_by_segment(by_segment),
+        "top_clients": top_clients(by_client),
+        "daily_transactions": daily_transactions(by_day),
     }
     writes = {name: partial(parquet.replace_table, rows, f"{gold}/{name}") for name, rows in marts.items()}
-    return run_together(totals.sparkSession, writes)
+    return run_together(by_day.sparkSession, writes)
 
 
 def build_marts(bank: Bank, gold: str) -> dict[str, DataFrame]:
     """Replace the three marts, reading and joining the transactions once for all of them."""
-    return write_marts(scratch.materialize(client_and_day_totals(bank.facts)), bank.clients, gold)
+    totals = scratch.materialize(client_and_day_totals(bank.facts))
+    client_totals = totals.join(bank.clients.select(*CLIENT_COLUMNS), "client_id")
+    return write_marts(client_totals, client_totals, totals.where(F.isnull("client_id")), gold)
 
 
 def build_layer(spark: SparkSession, silver: str, gold: str) -> DataFrame:
@@ -104,13 +105,27 @@ def read_layer(spark: SparkSession, gold: str) -> dict[str, DataFrame]:
     return {name: read_mart(spark, gold, name) for name in MARTS}
 
 
-def as_one_table(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all three marts in one listing; ``label`` is the segment, the city or the day."""
-    return stack(_in_common_columns(marts), "mart")
+def reading_order(name: str) -> list[Column]:
+    """The order in which people read a mart; none for any other table."""
+    return {
+        "revenue_by_segment": [F.desc("total_revenue"), F.asc_nulls_last("segment")],
+        "top_clients": [F.asc_nulls_last("city"), F.asc("rank_in_city")],
+        "daily_transactions": [F.asc_nulls_first("dt")],
+    }.get(name, [])
+
+
+def as_one_table(marts: Mapping[str, DataFrame], with_details: bool = False) -> DataFrame:
+    """The rows of all three marts in one listing; ``label`` is the segment, the city or the day.
+
+    ``with_details`` keeps the clients' names and the segments' mean amounts as well.
+    """
+    listing = stack(_in_common_columns(marts), "mart")
+    return listing if with_details else listing.drop("full_name", "avg_amount")
 
 
 def _in_common_columns(marts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    columns = {"label": "string", "rank_in_city": "int", "client_id": "long", "tx_count": "long", "revenue": "double"}
+    columns = {"label": "string", "rank_in_city": "int", "client_id": "long", "full_name": "string"}
+    columns |= {"tx_count": "long", "revenue": "double", "avg_amount": "double"}
     names = {"segment": "label", "city": "label", "dt": "label", "total_revenue": "revenue", "daily_revenue": "revenue"}
 
     def conform(rows: DataFrame) -> DataFrame:

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import scratch
 from ledgerlake.bank import Bank
-from ledgerlake.operators.frames import override_where
+from ledgerlake.functions import utc
+from ledgerlake.operators.frames import checksum, override_where, stack
 from ledgerlake.operators.ranking import keep_first, least_first
 from ledgerlake.rules import ACCOUNT_HISTORY, ACCOUNTS, CLIENT_HISTORY, CLIENTS
+from ledgerlake.sources import files, layouts
 from ledgerlake.sources.parquet import read_delivered
-from ledgerlake.sources.versioned import Version, VersionedTable
+from ledgerlake.sources.versioned import Progress, Version, VersionedTable
+
+# What the history records beside its rows: its own first version, the log version and the last full extract.
+_START, _LOG, _FULL_EXTRACT = "start", "log", "full_extract"
+# Within a day, a client's first version comes first, then the dated extracts, then batches as they were loaded.
+_TURN, _OPENING, _DATED = "turn", -1, 0
 
 
 def first_versions(clients: DataFrame) -> DataFrame:
@@ -29,9 +36,9 @@ def dated_observations(extracts: DataFrame) -> DataFrame:
 
 def latest_observations(extracts: DataFrame, load_date: date | None = None) -> DataFrame:
     """Each client's newest extract row as one observation on ``load_date``, by default today in UTC."""
-    order = [F.desc("extract_date"), *least_first(CLIENT_HISTORY.attributes)]
-    latest = keep_first(CLIENTS.valid_rows(extracts), ["client_id"], order)
-    return CLIENT_HISTORY.open_versions(latest, F.lit(load_date or datetime.now(timezone.utc).date()))
+    newest = [F.desc("extract_date")] if "extract_date" in extracts.columns else []
+    latest = keep_first(CLIENTS.valid_rows(extracts), ["client_id"], [*newest, *least_first(CLIENT_HISTORY.attributes)])
+    return CLIENT_HISTORY.open_versions(latest, F.lit(load_date or utc.today()))
 
 
 def replay_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,71 +47,158 @@ def replay_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
     return CLIENT_HISTORY.apply(start, dated_observations(read_delivered(spark, data_dir, "client_updates")))
 
 
-def account_history(accounts: DataFrame, extracts: DataFrame) -> DataFrame:
-    """Who held each account, and in which status, over time: from clean accounts and later raw extracts."""
-    start = ACCOUNT_HISTORY.open_versions(accounts, F.col("open_date"))
-    observed = ACCOUNT_HISTORY.observations(ACCOUNTS.validate(extracts), F.col("extract_date"))
-    return ACCOUNT_HISTORY.apply(start, observed, insert_new=True)
+def account_history(full_extract: DataFrame, dated_extracts: DataFrame) -> DataFrame:
+    """Who held each account, and in which status, over time; from raw extracts.
+
+    A row counts if it has both ids, since a bad balance says nothing about holder or status. Where rows of one
+    extract disagree, the one that silver would keep wins. What the full extract shows has an unknown start.
+    """
+    rows = ACCOUNTS.convert(dated_extracts.unionByName(full_extract, allowMissingColumns=True))
+    order = [ACCOUNTS.is_valid.desc(), *ACCOUNTS.preference(full_extract)]
+    kept = keep_first(rows.dropna(subset=["account_id", "client_id"]), ["account_id", "extract_date"], order)
+    states = ACCOUNT_HISTORY.open_versions(kept, F.col("extract_date"))
+    return ACCOUNT_HISTORY.apply(states.limit(0), states, insert_new=True)
+
+
+def _is_not_before(start: str) -> Column:
+    return F.isnull(start) | (F.col(start) <= F.col("valid_from"))
 
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """The ``versions`` that a load will close and add, worked out from version ``based_on`` of the history."""
+    """Observations that are logged but have had no effect yet on version ``based_on`` of the history."""
 
-    versions: DataFrame
+    observations: DataFrame
+    parts: set[int]
+    log_version: int
     based_on: int
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did to the history."""
+    """What one load did to the history. A version is removed only when a late extract row displaces it."""
 
     version_no: int
     closed_versions: int
     inserted_versions: int
+    removed_versions: int = 0
 
 
 @dataclass(frozen=True)
 class ClientHistory:
-    """Loads have two steps: ``stage`` works out the changes, and ``commit`` makes all of them visible at once."""
+    """The stored history, by client id range, and the ``log`` of all that was observed since it started.
+
+    A late row can turn a later one that had changed nothing into a change, which is why the log keeps those too.
+    A load first adds to the log and then writes the history, which names the log version that it reflects. All
+    its changes appear at once, and a load that stops in between is simply forgotten.
+    """
 
     table: VersionedTable
+    log: VersionedTable
 
     @classmethod
     def in_layer(cls, spark: SparkSession, silver: str) -> ClientHistory:
         """The history that is kept beside the silver tables."""
-        return cls(VersionedTable(spark, f"{silver}/client_history"))
+        return cls(*(VersionedTable(spark, f"{silver}/{name}") for name in ("client_history", "client_observations")))
 
     def initialise(self, clients: DataFrame) -> Version:
         """Start afresh from clean clients, whatever the table held before."""
-        return self.table.overwrite(first_versions(clients), replace_schema=True)
+        start = {_START: self.table.version().number + 1 if self.table.exists() else 0}
+        layout = layouts.by_id_range(self.table.spark, "client_id")
+        return self.table.overwrite(first_versions(clients), replace_schema=True, layout=layout, progress=start)
 
     def read(self) -> DataFrame:
         """All versions of all clients."""
         return self.table.read()
 
-    def stage(self, observations: DataFrame, insert_new: bool = False) -> StagedLoad:
-        """Store, apart from the history, the versions that ``observations`` would close and add."""
-        based_on = self.table.version().number
-        changes = CLIENT_HISTORY.changes(self.table.read(based_on), observations, insert_new)
-        return StagedLoad(scratch.materialize(changes), based_on)
+    def stage(self, batch: DataFrame, insert_new: bool = False) -> StagedLoad:
+        """Log one observation per client, leaving out those dated before the client's open version."""
+        paired = self._with_open_version(batch, "left" if insert_new else "inner")
+        return self._log(self._in_turn(paired.where(_is_not_before("open.valid_from")).drop("open")))
+
+    def commit(self, staged: StagedLoad, progress: Progress | None = None) -> LoadReport:
+        """Close and open versions by a staged batch, in one pass over the id ranges that it touches."""
+        stored, counts = self.table.read(staged.based_on, staged.parts), Observation()
+        marked = CLIENT_HISTORY.apply_marked(stored, staged.observations, insert_new=True, then_by=[_TURN])
+        closed = F.count_if(F.isnotnull("is_new") & ~F.col("is_current")).alias("closed")
+        counted = marked.observe(counts, closed, F.count_if("is_new").alias("inserted"))
+        version = self._rewrite(staged, counted.drop("is_new"), progress)
+        closed_and_inserted = counts.get.values() if version.rows_written else (0, 0)
+        return LoadReport(version.number, *closed_and_inserted)
+
+    def load_batch(self, rows: DataFrame, load_date: date | None = None, insert_new: bool = False) -> LoadReport:
+        """Apply each client's newest row on ``load_date``, by default today. Safe to repeat.
+
+        Rows without an ``extract_date``, such as those of ``stage_override``, are loaded as they are.
+        """
+        return self.commit(self.stage(latest_observations(rows, load_date), insert_new))
 
-    def commit(self, staged: StagedLoad) -> LoadReport:
-        """Rewrite the clients that ``staged`` touches, and no others, as the table's next version."""
-        if self.table.version().number != staged.based_on:
-            raise RuntimeError(f"{self.table.path} was written after this load was staged; stage it again")
-        earlier = self.read().where(~F.col("is_current")).join(staged.versions, "client_id", "left_semi")
-        closed, inserted = staged.versions.agg(F.count_if(~F.col("is_current")), F.count_if("is_new")).first()
-        version = self.table.upsert(earlier.unionByName(staged.versions.drop("is_new")), ["client_id"])
-        return LoadReport(version.number, closed, inserted)
+    def load_clients(self, clients: DataFrame, load_date: date | None = None) -> LoadReport:
+        """Take in the clean clients of a full extract on ``load_date``; the first extract starts the history.
 
-    def load_batch(self, extracts: DataFrame, load_date: date | None = None, insert_new: bool = False) -> LoadReport:
-        """Apply each client's newest row on ``load_date``, by default today. Safe to repeat."""
-        return self.commit(self.stage(latest_observations(extracts, load_date), insert_new))
+        A new client's first version dates from its registration, and an absent client stays open. The same
+        extract again changes nothing, whatever was loaded in between.
+        """
+        if not self.table.exists():
+            version = self.initialise(clients)
+            return LoadReport(version.number, 0, version.rows_written)
+        newest, firsts = self.table.version(), first_versions(clients)
+        extract = checksum(firsts)
+        if extract == (newest.progress.get(_FULL_EXTRACT) or checksum(self.table.read(newest.progress[_START]))):
+            return LoadReport(newest.number, 0, 0)
+        paired = self._with_open_version(firsts, "left")
+        opening = paired.where(F.isnull("open")).drop("open").withColumn(_TURN, F.lit(_OPENING).cast("long"))
+        since = F.when(F.isnull("open"), F.col("valid_from")).otherwise(F.col("open.valid_from"))
+        dated = paired.withColumns({"since": since, "valid_from": F.lit(load_date or utc.today())})
+        observed = self._in_turn(dated.where(_is_not_before("since")).drop("open", "since"))
+        return self.commit(self._log(opening.unionByName(observed)), {_FULL_EXTRACT: extract})
 
     def load_extracts(self, extracts: DataFrame, insert_new: bool = False) -> LoadReport:
-        """Apply every extract on its own date. Safe to repeat."""
-        return self.commit(self.stage(dated_observations(extracts), insert_new))
+        """Apply every extract row on its own date, however late it comes. Safe to repeat, in any order.
+
+        The id ranges that the rows touch are replayed from the first versions and the log.
+        """
+        observed = scratch.materialize(dated_observations(extracts).withColumn(_TURN, F.lit(_DATED).cast("long")))
+        if not insert_new:
+            observed = observed.join(self.table.read(parts=self.table.parts_of(observed)), "client_id", "left_semi")
+        staged = self._log(observed)
+        logged, opens = self.log.read(staged.log_version, staged.parts), F.col(_TURN) == _OPENING
+        firsts = self.table.read(self.table.progress(_START), staged.parts).unionByName(logged.where(opens).drop(_TURN))
+        moments = ["client_id", "valid_from", _TURN]
+        later = keep_first(logged.where(~opens), moments, least_first(CLIENT_HISTORY.attributes))
+        replayed = CLIENT_HISTORY.apply_marked(firsts, later, insert_new=True, then_by=[_TURN]).drop("is_new")
+        return self._compare(staged, self._rewrite(staged, replayed))
+
+    def _with_open_version(self, rows: DataFrame, how: str) -> DataFrame:
+        opened = self.read().where("is_current").select("client_id", F.struct("valid_from").alias("open"))
+        return rows.join(opened, "client_id", how)
+
+    def _in_turn(self, observations: DataFrame) -> DataFrame:
+        return observations.withColumn(_TURN, F.lit(self.table.version().number + 1).cast("long"))
+
+    def _log(self, observations: DataFrame) -> StagedLoad:
+        newest = self.table.version()
+        if (reflected := newest.progress.get(_LOG)) is None:
+            logged = self.log.overwrite(observations, layout=newest.layout)
+            parts = logged.parts_unlike(replace(logged, folders=()))
+        else:
+            logged = self.log.append(observations, onto=reflected)
+            parts = logged.parts_unlike(self.log.version(reflected))
+        return StagedLoad(self.log.read(logged.number, without=reflected), parts, logged.number, newest.number)
+
+    def _rewrite(self, staged: StagedLoad, versions: DataFrame, progress: Progress | None = None) -> Version:
+        if self.table.version().number != staged.based_on:
+            raise RuntimeError(f"{self.table.path} was written after this load was staged; stage it again")
+        return self.table.replace_parts(staged.parts, versions, {_LOG: staged.log_version, **(progress or {})})
+
+    def _compare(self, staged: StagedLoad, version: Version) -> LoadReport:
+        numbers = {-1: staged.based_on, 1: version.number}
+        signed = stack({sign: self.table.read(number, staged.parts) for sign, number in numbers.items()}, "sign")
+        gains = signed.groupBy("client_id", "valid_from", "hash_diff").agg(
+            F.sum(F.when(~F.col("is_current"), F.col("sign"))).alias("closed"), F.sum("sign").alias("all")
+        )
+        counts = gains.agg(*[F.sum(F.greatest(gain, F.lit(0))) for gain in ("closed", "all", -F.col("all"))]).first()
+        return LoadReport(version.number, *[count or 0 for count in counts])
 
     def stage_override(
         self, condition: Column | str, values: dict[str, object], view: str, context: DataFrame | None = None
@@ -125,6 +219,20 @@ class ClientHistory:
         scratch.materialize(batch).createOrReplaceTempView(view)
         return self.table.spark.table(view)
 
+    def load_override(
+        self,
+        condition: Column | str,
+        values: dict[str, object],
+        load_date: date | None = None,
+        context: DataFrame | None = None,
+    ) -> LoadReport:
+        """Stage an override and load that batch on ``load_date``, by default today. Safe to repeat."""
+        view = files.unique_name("client_batch")
+        try:
+            return self.load_batch(self.stage_override(condition, values, view, context).where("changed"), load_date)
+        finally:
+            self.table.spark.catalog.dropTempView(view)
+
     def of_client(self, client_id: int) -> DataFrame:
         """One client's versions in order."""
         return CLIENT_HISTORY.timeline(self.read().where(F.col("client_id") == client_id)).orderBy("version_no")

@@ -1,4 +1,4 @@
-"""Keeping totals current from the changes to the silver transactions, without reading the rest of them."""
+"""Keeping totals and marts current from the folders of the silver transactions that changed."""
 
 from __future__ import annotations
 
@@ -8,18 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake import scratch
-from ledgerlake.bank import is_completed
-from ledgerlake.operators.frames import join_null_safe
-from ledgerlake.operators.merge import RETIRED, add_to_totals
+from ledgerlake.bank import CLIENT_COLUMNS, Bank, is_completed
+from ledgerlake.functions import money
+from ledgerlake.operators.frames import checksum, join_null_safe
+from ledgerlake.operators.ranking import top_k
 from ledgerlake.operators.skew import HotKeys, lookup
 from ledgerlake.plans import gold
+from ledgerlake.sources import layouts
 from ledgerlake.sources.versioned import Version, VersionedTable
 
-_TRANSACTIONS, _HOLDERS = "transactions", "holders"
+_TRANSACTIONS, _HOLDERS, _TOTALS, _CLIENTS = "transactions", "holders", "totals", "clients"
+
+
+def _sums() -> list[Column]:
+    return [F.sum("tx_count").alias("tx_count"), money.add("amount").alias("amount")]
 
 
 class MaintainedTotals:
-    """A table of totals over the facts in ``transactions``, given the accounts' ``holders``.
+    """A table of totals, in the parts of ``layout``, over the facts in ``transactions`` given their ``holders``.
 
     ``add_up`` is ``gold.day_totals`` or ``gold.client_and_day_totals``.
     """
@@ -27,35 +33,85 @@ class MaintainedTotals:
     def __init__(
         self,
         table: VersionedTable,
+        layout: layouts.Layout,
         transactions: VersionedTable,
         holders: DataFrame,
         add_up: Callable[[DataFrame, Column], DataFrame],
     ) -> None:
-        self._table, self._transactions, self._add_up = table, transactions, add_up
+        self._table, self._layout, self._transactions, self._add_up = table, layout, transactions, add_up
         self._holders = scratch.materialize(holders.select("account_id", "client_id"))
-        self._checksum = self._holders.agg(F.bit_xor(F.xxhash64("account_id", "client_id"))).first()[0] or 0
+        self._checksum = checksum(self._holders)
 
     def refresh(self) -> Version:
-        """Add the transactions that came since the last refresh and take back those they replaced.
+        """Add the transaction folders that came since the last refresh, and take back those they replaced.
 
-        Only the totals they touch are written, together with the transaction version reached. A repeated or
-        restarted refresh therefore counts nothing twice. If the holders are not those that the stored totals
-        were built with, a transaction would be taken back from the wrong client, so all totals are rebuilt.
+        Only the parts in which a total changes are rewritten, together with the transaction version reached. A
+        repeated or restarted refresh therefore counts nothing twice. If the holders are not those that the stored
+        totals were built with, a transaction would be taken back from the wrong client, so all are rebuilt.
         """
         same_holders = self._table.progress(_HOLDERS) == self._checksum
         reached = self._table.progress(_TRANSACTIONS) if same_holders else None
         newest = self._transactions.version().number
         if reached == newest:
             return self._table.version()
-        changes = self._transactions.changes(reached, newest).where(is_completed())
-        facts = lookup(changes, self._holders, HotKeys.find(changes, "account_id"), spread_by="tx_id")
-        deltas = self._add_up(facts, F.when(F.col(RETIRED), -1).otherwise(1))
         progress = {_TRANSACTIONS: newest, _HOLDERS: self._checksum}
+        came = self._transactions.read(newest, without=reached).withColumn("weight", F.lit(1))
         if reached is None:
-            return self._table.overwrite(deltas, progress=progress)
-        keys = [name for name in deltas.columns if name not in ("tx_count", "amount")]
-        totals = add_to_totals(self._table.read(), scratch.materialize(deltas), keys, count="tx_count")
-        return self._table.upsert(totals, keys, progress)
+            return self._table.overwrite(self._totals_of(came), layout=self._layout, progress=progress)
+        went = self._transactions.read(reached, without=newest).withColumn("weight", F.lit(-1))
+        deltas = self._totals_of(came.unionByName(went))
+        deltas = scratch.materialize(deltas.where((F.col("tx_count") != 0) | ~money.is_zero("amount")))
+        parts, keys = self._table.parts_of(deltas), deltas.drop("tx_count", "amount").columns
+        totals = self._table.read(parts=parts).unionByName(deltas).groupBy(*keys).agg(*_sums())
+        return self._table.replace_parts(parts, totals.where(F.col("tx_count") > 0), progress)
+
+    def _totals_of(self, weighted: DataFrame) -> DataFrame:
+        completed = weighted.where(is_completed())
+        facts = lookup(completed, self._holders, HotKeys.find(completed, "account_id"), spread_by="tx_id")
+        return self._add_up(facts, F.col("weight"))
+
+
+class MaintainedMarts:
+    """The three marts in ``gold_layer``, over ``transactions`` and ``bank``'s accounts and clients.
+
+    Under ``state`` lie the totals of clients, by id range, and of days. Beside them is a summary of each range:
+    its sums per segment and its best clients per city. A refresh summarises only the ranges whose totals changed,
+    and the marts follow from the summaries.
+    """
+
+    def __init__(self, transactions: VersionedTable, bank: Bank, state: str, gold_layer: str) -> None:
+        spark = transactions.spark
+        self._gold_layer = gold_layer
+        self._totals, self._summaries = (VersionedTable(spark, f"{state}/{name}") for name in ("totals", "summaries"))
+        new_layout = layouts.by_id_range(spark, "client_id")
+        self._layout = self._totals.version().layout if self._totals.exists() else new_layout
+        self._maintained = MaintainedTotals(
+            self._totals, self._layout, transactions, bank.holders, gold.client_and_day_totals
+        )
+        self._clients = VersionedTable(spark, scratch.new_folder(spark, "clients"))
+        self._clients.overwrite(bank.clients.select(*CLIENT_COLUMNS), layout=self._layout)
+        self._checksum = checksum(self._clients.read())
+
+    def refresh(self) -> None:
+        """Bring totals, summaries and marts up to the newest transactions. Each step can be repeated."""
+        totals = self._maintained.refresh()
+        same_clients = self._summaries.progress(_CLIENTS) == self._checksum
+        reached = self._summaries.progress(_TOTALS) if same_clients else None
+        if reached != totals.number:
+            parts = None if reached is None else totals.parts_unlike(self._totals.version(reached))
+            summaries = self._summarise(self._totals.read(parts=parts), self._clients.read(parts=parts))
+            if parts is not None:
+                summaries = summaries.unionByName(self._summaries.read().where(~F.col("range").isin(*parts)))
+            self._summaries.overwrite(summaries, progress={_TOTALS: totals.number, _CLIENTS: self._checksum})
+        summaries, is_client = self._summaries.read(), F.isnotnull("client_id")
+        days = self._totals.read(parts={layouts.NO_PART})
+        gold.write_marts(summaries.where(~is_client), summaries.where(is_client), days, self._gold_layer)
+
+    def _summarise(self, totals: DataFrame, clients: DataFrame) -> DataFrame:
+        ranged = totals.drop("dt").join(clients, "client_id").withColumn("range", F.expr(self._layout.part))
+        order = [money.rounded("amount").desc(), "client_id"]
+        best = top_k(ranged, ["range", "city"], order, gold.TOP_CLIENTS_PER_CITY, "rank").drop("rank")
+        return best.unionByName(ranged.groupBy("range", "segment").agg(*_sums()), allowMissingColumns=True)
 
 
 def daily_mart_with_previous(day_totals: VersionedTable, previous_version: int) -> DataFrame:

@@ -4,17 +4,29 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.bank import Bank
+from ledgerlake.functions import utc
 from ledgerlake.operators import profiling
 from ledgerlake.operators.frames import report_frame
 from ledgerlake.plans import bronze, gold, serving, silver
 from ledgerlake.plans.history import ClientHistory
+from ledgerlake.rules import BY_TABLE
 from ledgerlake.sources.catalog import Namespace
 from ledgerlake.sources.topics import Topic
 
 STAGES = ("bronze", "silver", "history", "gold", "serving")
+TABLES = (
+    *[f"{layer}.{table}" for layer in ("bronze", "silver") for table in BY_TABLE],
+    "silver.client_history",
+    *[f"gold.{mart}" for mart in gold.MARTS],
+)
+
+Counts = dict[str, int]
 
 log = logging.getLogger(__name__)
 
@@ -44,38 +56,60 @@ class Pipeline:
     def history(self) -> ClientHistory:
         return ClientHistory.in_layer(self.spark, self.layer("silver"))
 
-    def run(self, stage: str | None = None) -> DataFrame:
-        """Run one stage, or all in order, and report the row count of every table that they stored."""
+    def table(self, name: str) -> DataFrame:
+        """A stored table by a name such as ``bronze.clients``, ``silver.client_history`` or ``gold.top_clients``."""
+        if name not in TABLES:
+            raise ValueError(f"Unknown table {name!r}; choose from {TABLES}")
+        layer, table = name.split(".")
+        if layer == "silver":
+            return silver.table(self.spark, self.layer(layer), table).read()
+        return (bronze.read_table if layer == "bronze" else gold.read_mart)(self.spark, self.layer(layer), table)
+
+    def preview(self, name: str, count: int = 20) -> DataFrame:
+        """The size and the first rows of a stored table; a mart's come in the order in which it is read."""
+        return profiling.preview(self.table(name), count, gold.reading_order(name.removeprefix("gold.")))
+
+    def run(self, stage: str | None = None, load_date: date | None = None) -> DataFrame:
+        """Run one stage, or all in order; without sources, all that follow bronze. It serves any later run too.
+
+        The extracts count as those of ``load_date``, by default today. Reports the row count of every table
+        stored, and the numbers of client versions closed and inserted.
+        """
         if stage not in (None, *STAGES):
             raise ValueError(f"Unknown stage {stage!r}; choose from {STAGES}")
-        steps = dict(zip(STAGES, (self._bronze, self._silver, self._history, self._gold, self._serving)))
+        day = load_date or utc.today()
+        steps = self._bronze, partial(self._silver, day), partial(self._history, day), self._gold, self._serving
+        wanted = [stage] if stage else STAGES if self.landing or self.topic else STAGES[1:]
         report = []
-        for name in [stage] if stage else STAGES:
-            counts = profiling.row_counts(steps[name]()).collect()
-            log.info("Stage %s stored %s", name, dict(counts))
-            report += [(name, *count) for count in counts]
+        for name in wanted:
+            counts = steps[STAGES.index(name)]()
+            log.info("Stage %s stored %s", name, counts)
+            report += [(name, *count) for count in counts.items()]
         return report_frame(self.spark, report, "stage string, table_name string, row_count long")
 
-    def _bronze(self) -> dict[str, DataFrame]:
+    def _bronze(self) -> Counts:
         if self.landing is None or self.topic is None:
             raise ValueError("The bronze stage needs a landing folder and a topic")
-        bronze.load_layer(self.spark, self.landing, self.topic, self.layer("bronze"))
-        return bronze.read_layer(self.spark, self.layer("bronze"))
-
-    def _silver(self) -> dict[str, DataFrame]:
-        silver.load_layer(self.spark, self.layer("bronze"), self.layer("silver"))
-        return silver.read_layer(self.spark, self.layer("silver"))
-
-    def _history(self) -> dict[str, DataFrame]:
-        # Starting afresh on every run would throw away the versions loaded since the first.
-        if not self.history.table.exists():
-            self.history.initialise(silver.table(self.spark, self.layer("silver"), "clients").read())
-        return {"client_history": self.history.read()}
-
-    def _gold(self) -> dict[str, DataFrame]:
-        gold.build_layer(self.spark, self.layer("silver"), self.layer("gold"))
-        return gold.read_layer(self.spark, self.layer("gold"))
-
-    def _serving(self) -> dict[str, DataFrame]:
+        report = bronze.load_layer(self.spark, self.landing, self.topic, self.layer("bronze"))
+        return dict(report.select("table_name", "row_count").collect())
+
+    def _silver(self, day: date) -> Counts:
+        layer = self.layer("silver")
+        silver.load_layer(self.spark, self.layer("bronze"), layer, extract_date=day)
+        return {name: silver.table(self.spark, layer, name).version().table_rows for name in BY_TABLE}
+
+    def _history(self, day: date) -> Counts:
+        loaded = self.history.load_clients(self.table("silver.clients"), day)
+        return {
+            "client_history": self.history.table.version(loaded.version_no).table_rows,
+            "closed_versions": loaded.closed_versions,
+            "inserted_versions": loaded.inserted_versions,
+        }
+
+    def _gold(self) -> Counts:
+        marts = gold.build_marts(Bank.from_silver(self.spark, self.layer("silver")), self.layer("gold"))
+        return dict(profiling.row_counts(marts).collect())
+
+    def _serving(self) -> Counts:
         serving.publish_layer(self.layer("gold"), self.namespace)
-        return serving.read_layer(self.namespace)
+        return {mart: self.namespace.stored(mart).version().table_rows for mart in gold.MARTS}

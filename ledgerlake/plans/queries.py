@@ -16,13 +16,17 @@ from ledgerlake.operators import merge, profiling, scd2
 from ledgerlake.operators.frames import report_frame, stack
 from ledgerlake.plans import gold, history, incremental, serving, silver
 from ledgerlake.plans.history import ClientHistory
+from ledgerlake.plans.orphans import ParkedTransactions
+from ledgerlake.plans.pipeline import Pipeline
+from ledgerlake.quality import reconciliation
 from ledgerlake.rules import CLIENT_HISTORY
-from ledgerlake.sources import events, extracts, files, parquet
+from ledgerlake.sources import events, extracts, files, layouts, parquet
 from ledgerlake.sources.catalog import Namespace
 from ledgerlake.sources.parquet import read_delivered
 from ledgerlake.sources.versioned import VersionedTable
 
 PRIVATE_BANKING_CONDITION = "top_balance >= 500000"
+OVERRIDE_DAY = date(2024, 4, 1)
 
 
 def _stored_silver(spark: SparkSession, data_dir: str, table: str) -> VersionedTable:
@@ -48,6 +52,10 @@ def _new_namespace(spark: SparkSession) -> Namespace:
     return Namespace(spark, files.unique_name("serving"), scratch.new_folder(spark, "serving"))
 
 
+def _top_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Bank.from_landed(spark, data_dir).accounts.groupBy("client_id").agg(F.max("balance").alias("top_balance"))
+
+
 def new_history(spark: SparkSession, data_dir: str) -> ClientHistory:
     """A stored client history with the first version of every delivered client."""
     stored = ClientHistory.in_layer(spark, scratch.new_folder(spark, "silver"))
@@ -109,17 +117,16 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's backlog into the silver transactions and say what became of each."""
     table = _stored_silver(spark, data_dir, "transactions")
-    before = table.version().number
-    silver.merge_transactions(table, _new_events(spark, data_dir))
-    return merge.outcome(table.read(before), table.changes(before), "tx_id")
+    merged = silver.merge_transactions(table, _new_events(spark, data_dir))
+    return merge.outcome(table.read(), merged.changes, "tx_id")
 
 
 def merge_update_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give active accounts their newest balance and status, inserting and deleting nothing."""
     table = _stored_silver(spark, data_dir, "accounts")
-    before = table.version().number
-    silver.update_active_accounts(table, silver.latest_account_rows(read_delivered(spark, data_dir, "account_updates")))
-    labelled = merge.outcome(table.read(before), table.changes(before), "account_id")
+    source = silver.latest_account_rows(read_delivered(spark, data_dir, "account_updates"))
+    merged = silver.update_active_accounts(table, source)
+    labelled = merge.outcome(table.read(), merged.changes, "account_id")
     return labelled.withColumn("updated", F.col("change_kind") == "replaced").drop("change_kind")
 
 
@@ -166,8 +173,7 @@ def client_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the mart of revenue, transactions and mean amount per segment."""
     layer = _stored_mart(gold.revenue_by_segment(_client_totals(spark, data_dir)), "revenue_by_segment")
-    stored = gold.read_mart(spark, layer, "revenue_by_segment")
-    return stored.orderBy(F.desc("total_revenue"), F.asc_nulls_last("segment"))
+    return gold.read_mart(spark, layer, "revenue_by_segment").orderBy(*gold.reading_order("revenue_by_segment"))
 
 
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +200,8 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh only the days of the daily mart that the topic's backlog touches."""
     transactions = _stored_silver(spark, data_dir, "transactions")
     table = VersionedTable(spark, scratch.new_folder(spark, "daily"))
-    mart = incremental.MaintainedTotals(table, transactions, Bank.from_landed(spark, data_dir).holders, gold.day_totals)
+    holders = Bank.from_landed(spark, data_dir).holders
+    mart = incremental.MaintainedTotals(table, layouts.by_date("dt"), transactions, holders, gold.day_totals)
     before = mart.refresh()
     silver.merge_transactions(transactions, _new_events(spark, data_dir))
     mart.refresh()
@@ -254,12 +261,19 @@ def scd2_upsert_new_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_override_batch(spark: SparkSession, data_dir: str, condition: str = PRIVATE_BANKING_CONDITION) -> DataFrame:
     """Stage a history batch that moves clients with a large account into the private segment."""
-    accounts = Bank.from_landed(spark, data_dir).accounts
-    balances = accounts.groupBy("client_id").agg(F.max("balance").alias("top_balance"))
-    stored = new_history(spark, data_dir)
+    stored, balances = new_history(spark, data_dir), _top_balances(spark, data_dir)
     return stored.stage_override(condition, {"segment": "private"}, files.unique_name("client_batch"), balances)
 
 
+def scd2_override_load(
+    spark: SparkSession, data_dir: str, condition: str = PRIVATE_BANKING_CONDITION, load_date: date = OVERRIDE_DAY
+) -> DataFrame:
+    """Move clients with a large account into the private segment: stage that batch and load it into the history."""
+    stored = new_history(spark, data_dir)
+    stored.load_override(condition, {"segment": "private"}, load_date, _top_balances(spark, data_dir))
+    return scd2.for_export(stored.read())
+
+
 def scd2_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a history load: what the incoming batch would do to each client."""
     start = history.first_versions(Bank.from_landed(spark, data_dir).clients)
@@ -295,5 +309,28 @@ def scd2_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holder and status that each account has had, with the days on which they applied."""
-    accounts, updates = Bank.from_landed(spark, data_dir).accounts, read_delivered(spark, data_dir, "account_updates")
-    return scd2.for_export(history.account_history(accounts, updates))
+    raw = [read_delivered(spark, data_dir, name) for name in ("account_extract", "account_updates")]
+    return scd2.for_export(history.account_history(*raw))
+
+
+def orphan_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Park the transactions that lack an account or client, and release each once the later extracts supply both."""
+    bank = Bank.from_landed(spark, data_dir)
+    parked = ParkedTransactions(VersionedTable(spark, scratch.new_folder(spark, "parked")))
+    parked.park(reconciliation.orphans(bank))
+    parked.release(bank, *[read_delivered(spark, data_dir, name) for name in ("account_updates", "client_updates")])
+    return parked.read()
+
+
+def lake_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver and gold, then show the size and the first rows, as JSON, of a table or two from each layer."""
+    lake = Pipeline(spark, scratch.new_folder(spark, "lake"))
+    silver.load_layer(spark, data_dir, lake.layer("silver"), read_landed)
+    gold.build_marts(Bank.from_silver(spark, lake.layer("silver")), lake.layer("gold"))
+    previews = {
+        "bronze_transactions": profiling.preview(read_delivered(spark, data_dir, "tx_events"), 5),
+        "silver_transactions": lake.preview("silver.transactions", 5),
+        "revenue_by_segment": lake.preview("gold.revenue_by_segment", 20),
+        "daily_transactions": lake.preview("gold.daily_transactions", 10),
+    }
+    return stack({name: profiling.as_json(rows) for name, rows in previews.items()}, "table_name")

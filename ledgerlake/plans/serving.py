@@ -24,10 +24,9 @@ def held_back_path(namespace: Namespace, mart: str) -> str:
 def publish_mart(gold_layer: str, namespace: Namespace, mart: str) -> DataFrame:
     """Replace the serving table of one mart, setting aside the rows with a null sort key; count both kinds."""
     rows, keys = gold.read_mart(namespace.spark, gold_layer, mart), SORT_KEYS[mart]
-    held_back = rows.where(any_null(keys))
+    served, held_back = namespace.publish(rows.where(~any_null(keys)), mart, keys), rows.where(any_null(keys))
     if keys:
         held_back = parquet.replace_table(held_back, held_back_path(namespace, mart))
-    served = namespace.publish(rows.where(~any_null(keys)), mart, keys)
     return stack({"served": served.select(), "held back": held_back.select()}, "fate").agg(
         F.lit(",".join(served.columns)).alias("column_names"),
         F.count_if(F.col("fate") == "served").alias("served_rows"),
@@ -47,6 +46,11 @@ def read_layer(namespace: Namespace) -> dict[str, DataFrame]:
     return {mart: namespace.read(mart) for mart in gold.MARTS}
 
 
+def attach_layer(namespace: Namespace) -> dict[str, DataFrame]:
+    """Register the names of the marts that an earlier session published, and read them; nothing is rebuilt."""
+    return {mart: namespace.attach(mart) for mart in gold.MARTS}
+
+
 def revenue_report(namespace: Namespace) -> DataFrame:
     """The segments from highest to lowest revenue, as a dashboard asks for them: one row per segment."""
     return namespace.spark.sql(

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import rules, scratch
-from ledgerlake.functions import money
+from ledgerlake.functions import money, utc
 from ledgerlake.operators import merge, profiling
-from ledgerlake.operators.frames import stack
+from ledgerlake.operators.frames import checksum, stack
 from ledgerlake.operators.ranking import keep_first, least_first
 from ledgerlake.plans import bronze
 from ledgerlake.session import run_together
-from ledgerlake.sources.versioned import Version, VersionedTable
+from ledgerlake.sources import layouts
+from ledgerlake.sources.versioned import VersionedTable
 
 LayerReader = Callable[[SparkSession, str], Mapping[str, DataFrame]]
 
@@ -24,6 +26,7 @@ log = logging.getLogger(__name__)
 
 _DATE_COLUMNS = {"clients": "reg_date", "accounts": "open_date", "transactions": "ts"}
 _EXTRACT_DATE = "last_extract_date"
+_FULL_EXTRACT = "full_extract"
 _ACCOUNT_VALUES = ("client_id", "acc_type", "balance", "open_date", "status")
 
 
@@ -37,17 +40,33 @@ def read_layer(spark: SparkSession, silver: str) -> dict[str, DataFrame]:
     return {name: table(spark, silver, name).read() for name in rules.BY_TABLE}
 
 
-def load_table(landed: DataFrame, silver: str, name: str) -> VersionedTable:
-    """Clean a whole bronze table and store it as the next version of the silver table ``name``."""
-    target, rows = table(landed.sparkSession, silver, name), rules.BY_TABLE[name].clean(landed)
-    if target.exists() and _EXTRACT_DATE in target.version().schema.names:
-        # A full extract supersedes the dated ones that ``upsert_accounts`` merged before it.
-        rows = rows.withColumn(_EXTRACT_DATE, F.lit(None).cast("date"))
-    target.overwrite(rows)
+def load_table(landed: DataFrame, silver: str, name: str, extract_date: date | None = None) -> VersionedTable:
+    """Clean a whole bronze table and store it, by id range, as the next version of the silver table ``name``.
+
+    ``extract_date``, by default today, matters only for accounts that ``upsert_accounts`` has updated.
+    """
+    spark, cleaning = landed.sparkSession, rules.BY_TABLE[name]
+    target, rows, progress = table(spark, silver, name), cleaning.clean(landed), {}
+    if (loaded := target.progress(_FULL_EXTRACT)) is not None:
+        rows = scratch.materialize(rows)
+        progress = {_FULL_EXTRACT: checksum(rows)}
+        if progress[_FULL_EXTRACT] == loaded:
+            # The same extract again says nothing new, whatever the day on which it is loaded.
+            return target
+        dated = rows.withColumn(_EXTRACT_DATE, F.lit(extract_date or utc.today()))
+        newer = target.read().where(F.col(_EXTRACT_DATE) > F.lit(extract_date or utc.today()))
+        rows = dated.join(newer, cleaning.key, "left_anti").unionByName(newer)
+    target.overwrite(rows, layout=layouts.by_id_range(spark, cleaning.key), progress=progress)
     return target
 
 
-def load_layer(spark: SparkSession, bronze_layer: str, silver: str, read: LayerReader = bronze.read_layer) -> DataFrame:
+def load_layer(
+    spark: SparkSession,
+    bronze_layer: str,
+    silver: str,
+    read: LayerReader = bronze.read_layer,
+    extract_date: date | None = None,
+) -> DataFrame:
     """Load the three tables side by side, log their columns and report their counts as stored.
 
     ``read`` finds the bronze tables in their folder.
@@ -55,7 +74,7 @@ def load_layer(spark: SparkSession, bronze_layer: str, silver: str, read: LayerR
     landed = read(spark, bronze_layer)
 
     def load(name: str) -> DataFrame:
-        target = load_table(landed[name], silver, name)
+        target = load_table(landed[name], silver, name, extract_date)
         version = target.version()
         log.info("Stored version %d of %s as %s", version.number, target.path, version.schema.simpleString())
         stored = target.read(version.number).agg(
@@ -83,11 +102,17 @@ def status_totals_by_version(transactions: VersionedTable) -> DataFrame:
     return transactions.across_versions(lambda rows: rows.groupBy("status").agg(*totals))
 
 
-def merge_transactions(target: VersionedTable, landed: DataFrame) -> Version:
+def _merge_preferred(target: VersionedTable, incoming: DataFrame, key: str, preference: list[Column]) -> merge.Merged:
+    """Merge ``incoming`` rows, reading only the id ranges that they fall in."""
+    incoming = scratch.materialize(incoming)
+    stored = target.read(parts=target.parts_of(incoming))
+    return merge.apply_changes(target, merge.merge_preferred(stored, incoming, key, preference), [key])
+
+
+def merge_transactions(target: VersionedTable, landed: DataFrame) -> merge.Merged:
     """Merge newly landed events. The table ends where a rebuild from all events would, however late they are."""
     incoming = rules.TRANSACTIONS.clean(landed)
-    changes = merge.merge_preferred(target.read(), incoming, "tx_id", rules.TRANSACTIONS.preference(incoming))
-    return target.merge(changes, ["tx_id"])
+    return _merge_preferred(target, incoming, "tx_id", rules.TRANSACTIONS.preference(incoming))
 
 
 def latest_account_rows(updates: DataFrame) -> DataFrame:
@@ -96,24 +121,25 @@ def latest_account_rows(updates: DataFrame) -> DataFrame:
     return keep_first(rules.ACCOUNTS.valid_rows(updates), ["account_id"], order)
 
 
-def update_active_accounts(target: VersionedTable, source: DataFrame) -> Version:
+def update_active_accounts(target: VersionedTable, source: DataFrame) -> merge.Merged:
     """Give active accounts the balance and status of ``source``, which must have one row per account."""
     assignments = {name: F.col(f"source.{name}") for name in ("balance", "status")}
     differs = ~F.struct(*assignments).eqNullSafe(F.struct(*assignments.values()))
     condition = (F.col("status") == "active") & differs
-    changes = merge.merge_update(target.read(), scratch.materialize(source), ["account_id"], condition, assignments)
-    return target.merge(changes, ["account_id"])
+    source = scratch.materialize(source)
+    stored = target.read(parts=target.parts_of(source))
+    changes = merge.merge_update(stored, source, ["account_id"], condition, assignments)
+    return merge.apply_changes(target, changes, ["account_id"])
 
 
-def upsert_accounts(target: VersionedTable, updates: DataFrame) -> Version:
+def upsert_accounts(target: VersionedTable, updates: DataFrame) -> merge.Merged:
     """Update known accounts and insert new ones from dated extracts, which may come in any order.
 
     Each account remembers its ``last_extract_date``, so that a late extract never undoes a newer one. The
-    first call adds that column to the table.
+    first call adds that column to the table, and notes which full extract the table held until then.
     """
     if _EXTRACT_DATE not in target.version().schema.names:
-        target.add_column(_EXTRACT_DATE, "date")
+        target.add_column(_EXTRACT_DATE, "date", {_FULL_EXTRACT: checksum(target.read())})
     latest = latest_account_rows(updates).withColumnRenamed("extract_date", _EXTRACT_DATE)
     newest = [F.desc_nulls_last(_EXTRACT_DATE), *least_first(_ACCOUNT_VALUES)]
-    changes = merge.merge_preferred(target.read(), latest, "account_id", newest)
-    return target.merge(changes, ["account_id"])
+    return _merge_preferred(target, latest, "account_id", newest)

@@ -47,7 +47,7 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily mart and explain, per day, the gap between it and the money in silver."""
-    bank = Bank.from_landed(spark, data_dir)
+    bank = Bank.from_landed(spark, data_dir).materialized()
     path = f"{scratch.new_folder(spark, 'gold')}/daily_transactions"
     mart = parquet.replace_table(gold.daily_transactions(gold.day_totals(bank.facts)), path)
     return reconciliation.reconcile(bank, mart)

@@ -68,6 +68,7 @@ REPORTS: dict[str, Callable[[Context], DataFrame]] = {
     "revenue-cube": lambda on: revenue.cube(on.bank),
     "revenue-trend": lambda on: revenue.daily_trend(on.bank),
     "revenue-by-past-segment": lambda on: segments.revenue_as_of(on.bank, on.history),
+    "revenue-by-version": lambda on: segments.revenue_by_version(on.bank, on.history),
     "month-end-clients": lambda on: segments.month_end_base(on.history, on.history.select("valid_from")),
     "segment-migration": lambda on: segments.migration(on.history),
     "restatement": lambda on: segments.facts_of_changed_clients(on.bank, on.history),

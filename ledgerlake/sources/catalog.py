@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.frames import any_null, keys_first
 from ledgerlake.sources import files
+from ledgerlake.sources.versioned import VersionedTable
 
 
 class NullSortKey(ValueError):
@@ -42,6 +43,10 @@ class Namespace:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
+    def stored(self, table: str) -> VersionedTable:
+        """The publications of a table. The newest is the current one, so storage alone tells which that is."""
+        return VersionedTable(self.spark, f"{self.location}/{table}")
+
     def publish(self, rows: DataFrame, table: str, sort_keys: Sequence[str] = ()) -> DataFrame:
         """Replace a table with ``rows``, sort keys first and stored in their order; return it by its name.
 
@@ -52,13 +57,19 @@ class Namespace:
             if not rows.where(any_null(sort_keys)).isEmpty():
                 raise NullSortKey(f"Cannot publish {table}: one of {list(sort_keys)} holds nulls")
             rows = keys_first(rows, sort_keys).orderBy(*sort_keys)
+        self.stored(table).overwrite(rows, replace_schema=True)
+        return self.attach(table)
+
+    def attach(self, table: str) -> DataFrame:
+        """Point a table's name at its current publication, as a session with an empty catalog has to."""
+        stored, name = self.stored(table), self.qualified(table)
+        current = stored.version()
+        path = files.qualify(self.spark, f"{stored.path}/{current.folders[0]}")
         self.create_if_missing()
-        name = self.qualified(table)
-        path = files.qualify(self.spark, f"{self.location}/{table}/{files.unique_name('load')}")
-        rows.write.parquet(path)
-        if self.spark.catalog.tableExists(name) and self.read(table).dtypes == rows.dtypes:
+        columns = [(column.name, column.dataType.simpleString()) for column in current.schema]
+        if self.spark.catalog.tableExists(name) and self.read(table).dtypes == columns:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.catalog.createTable(name, path, source="parquet", schema=rows.schema)
+            self.spark.catalog.createTable(name, path, source="parquet", schema=current.schema)
         return self.read(table)

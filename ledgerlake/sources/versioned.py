@@ -1,10 +1,11 @@
 """Parquet tables whose earlier contents stay readable.
 
-Every write goes to a new folder and then adds one small, numbered entry to the table's history, naming the
-folders that make up the new version. A write that stops early has no entry, so no reader ever sees it.
-Nothing is overwritten or deleted. A table takes one writer at a time.
+Every write goes to a new folder and then adds one small, numbered entry to the table's history, listing the
+folders that make up the new version. Reading a version is one scan of those. A write that stops early has no
+entry, so no reader ever sees it. Nothing is overwritten or deleted. A table takes one writer at a time.
 
-A merge stores only the rows that it adds and those that it retires; reading is a union and an anti join.
+A table with a ``Layout`` has a subfolder per *part*, such as an id range or a day. A job can then read and
+rewrite just the parts that it touches, and the new version lists the other folders again.
 """
 
 from __future__ import annotations
@@ -12,20 +13,21 @@ from __future__ import annotations
 import json
 import time
 from bisect import bisect_left
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.operators.frames import empty_frame, join_null_safe, stack, union_all
-from ledgerlake.operators.merge import RETIRED, as_added, as_retired
+from ledgerlake.operators.frames import empty_frame, stack, union_all
 from ledgerlake.sources import files
+from ledgerlake.sources.layouts import Layout
 
 Progress = Mapping[str, int]
 
+_PART = "part"
+
 
 class SchemaMismatch(ValueError):
     """The rows to write have other column names or types than the table."""
@@ -39,8 +41,6 @@ class NoSuchVersion(LookupError):
 class Version:
     """One entry of a table's history.
 
-    ``loads`` are the folders of rows, oldest first. A retirement ``(n, folders)`` takes the ``keys`` found in
-    those folders out of the first ``n`` loads. ``table_rows`` is None once an upsert has made it unknown.
     ``progress`` holds, per source, how far the table has consumed it; being stored with the rows, it tells a
     restarted job exactly what is left to do.
     """
@@ -50,10 +50,9 @@ class Version:
     committed_micros: int = 0
     operation: str = "create"
     rows_written: int = 0
-    table_rows: int | None = 0
-    loads: Sequence[str] = ()
-    retirements: Sequence[tuple[int, Sequence[str]]] = ()
-    keys: Sequence[str] = ()
+    table_rows: int = 0
+    folders: Sequence[str] = ()
+    layout: Layout | None = None
     partition_by: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
 
@@ -61,14 +60,22 @@ class Version:
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    def parts_unlike(self, other: Version) -> set[int]:
+        """The parts for which the two versions list different folders."""
+        return {_part_of(folder) for folder in set(self.folders) ^ set(other.folders)}
+
+
+def _part_of(folder: str) -> int:
+    """A table without a layout is all part 0."""
+    return int(folder.partition(f"/{_PART}=")[2] or 0)
+
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The versioned table at ``path``. It is rewritten in one piece once ``max_retirements`` have piled up."""
+    """The versioned table at ``path``."""
 
     spark: SparkSession
     path: str
-    max_retirements: int = 16
 
     def exists(self, number: int = 0) -> bool:
         """Whether the table, or that version of it, has been written."""
@@ -79,42 +86,29 @@ class VersionedTable:
         number = self._newest_number() if number is None else number
         if not self.exists(number):
             raise NoSuchVersion(f"{self.path} has no version {number}")
-        return Version(**json.loads(files.read_text(self.spark, self._entry_path(number))))
+        entry = json.loads(files.read_text(self.spark, self._entry_path(number)))
+        return Version(**{**entry, "layout": entry["layout"] and Layout(**entry["layout"])})
 
     def progress(self, source: str) -> int | None:
         """The position in ``source`` that the table has reached, if any."""
         return self.version().progress.get(source) if self.exists() else None
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The contents at a version, by default the newest. Later writes never change the result."""
-        version = self.version(number)
-        bounds = sorted({0, len(version.loads), *[reach for reach, _ in version.retirements]})
-        parts = []
-        for start, end in pairwise(bounds):
-            rows = self._scan(version, version.loads[start:end])
-            gone = [folder for reach, folders in version.retirements if reach >= end for folder in folders]
-            parts.append(join_null_safe(rows, self._scan(version, gone), version.keys, "left_anti") if gone else rows)
-        return union_all(parts or [empty_frame(self.spark, version.schema)])
-
-    def changes(self, since: int | None, until: int | None = None) -> DataFrame:
-        """The rows added and ``retired`` after version ``since``, or from the start if that is None.
-
-        Appends and merges are answered from the rows they wrote. Across any other write, all earlier rows
-        count as retired and all later ones as added.
+    def read(
+        self, number: int | None = None, parts: Collection[int] | None = None, without: int | None = None
+    ) -> DataFrame:
+        """The contents at a version, by default the newest. Later writes never change the result.
+
+        The scan can be narrowed to some ``parts``, and to the folders that version ``without`` does not list.
         """
-        last = self.version(until)
-        if since is None:
-            return as_added(self.read(last.number))
-        added, retired = [], []
-        for parent, version in pairwise(map(self.version, range(since, last.number + 1))):
-            if version.operation in ("append", "merge"):
-                added += version.loads[len(parent.loads) :]
-                for _, folders in version.retirements[len(parent.retirements) :]:
-                    retired += folders
-            elif version.operation != "compact":
-                before = as_retired(self.read(since))
-                return as_added(self.read(last.number)).unionByName(before, allowMissingColumns=True)
-        return as_added(self._scan(last, added)).unionByName(as_retired(self._scan(last, retired)))
+        version = self.version(number)
+        skipped = set() if without is None else set(self.version(without).folders)
+        wanted = [folder for folder in version.folders if parts is None or _part_of(folder) in parts]
+        return self._scan(version, [folder for folder in wanted if folder not in skipped])
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts that ``rows`` belong in. This runs a job, so pass rows that are cheap to read twice."""
+        layout = self.version().layout or Layout("0")
+        return {row[0] for row in rows.selectExpr(layout.part).distinct().collect()}
 
     def across_versions(self, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The same report on every version, behind its ``version_no``."""
@@ -136,83 +130,74 @@ class VersionedTable:
             .orderBy(F.desc("version_no"))
         )
 
-    def create_if_missing(self, schema: StructType, progress: Progress | None = None) -> None:
+    def create_if_missing(
+        self, schema: StructType, progress: Progress | None = None, layout: Layout | None = None
+    ) -> None:
         """Make an empty version 0, unless the table exists."""
         if not self.exists():
-            self._record(None, Version(schema.jsonValue()), progress)
+            self._record(None, Version(schema.jsonValue(), layout=layout), progress)
 
     def overwrite(
         self,
         rows: DataFrame,
         replace_schema: bool = False,
+        layout: Layout | None = None,
         partition_by: Sequence[str] = (),
         expected_rows: int | None = None,
         progress: Progress | None = None,
     ) -> Version:
-        """Replace the contents. With ``expected_rows``, any other number of stored rows makes no version."""
+        """Replace the contents. With ``expected_rows``, any other number of stored rows makes no version.
+
+        Give a ``layout`` for later merges, or ``partition_by`` for folders that Spark prunes by itself.
+        """
+        if layout and partition_by:
+            raise ValueError("A table has either a layout or partition columns")
         parent = self.version() if self.exists() else None
         if parent and not replace_schema:
             rows = _conform(rows, parent.schema)
-        folder, stored = self._store(rows, partition_by)
-        count = stored.count()
-        if expected_rows not in (None, count):
-            raise ValueError(f"Wrote {count} rows for {self.path} but expected {expected_rows}")
-        version = Version(rows.schema.jsonValue(), operation="overwrite", loads=[folder], partition_by=partition_by)
-        return self._record(parent, replace(version, rows_written=count, table_rows=count), progress)
-
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> Version:
-        """Add rows, writing nothing else. Columns are matched by name."""
-        parent = self.version()
-        folder, stored = self._store(_conform(rows, parent.schema), parent.partition_by)
-        count = stored.count()
-        return self._record(parent, _extended(parent, "append", [folder] if count else [], count, count), progress)
-
-    def merge(self, changes: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> Version:
-        """Apply a change set: the rows to add and, marked ``retired``, all stored rows of the keys that change.
-
-        Readers then only have to filter the older rows by the retired keys, which are usually few.
-        """
-        return self._write_keyed("merge", changes, keys, progress)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Progress | None = None) -> Version:
-        """Replace whatever is stored for the keys in ``rows``. A row marked ``retired`` only removes its key."""
-        return self._write_keyed("upsert", rows if RETIRED in rows.columns else as_added(rows), keys, progress)
+        blank = Version(rows.schema.jsonValue(), operation="overwrite", layout=layout, partition_by=partition_by)
+        version = self._extend(blank, rows)
+        if expected_rows not in (None, version.table_rows):
+            raise ValueError(f"Wrote {version.table_rows} rows for {self.path} but expected {expected_rows}")
+        return self._record(parent, version, progress)
 
-    def add_column(self, name: str, kind: str) -> Version:
-        """Add a column that is null in all stored rows. No data is rewritten."""
+    def append(self, rows: DataFrame, progress: Progress | None = None, onto: int | None = None) -> Version:
+        """Add rows to the newest version, or to version ``onto``, writing nothing else. Columns go by name."""
         parent = self.version()
-        columns = parent.schema.add(name, kind).jsonValue()
-        return self._record(parent, replace(parent, operation="add_column", columns=columns, rows_written=0))
+        base = parent if onto is None else self.version(onto)
+        version = self._extend(replace(base, operation="append"), _conform(rows, base.schema))
+        return self._record(parent, version, progress)
 
-    def compact(self) -> Version:
-        """Rewrite the newest contents as one load, which makes them cheaper to read."""
+    def replace_parts(self, parts: Collection[int], rows: DataFrame, progress: Progress | None = None) -> Version:
+        """Put ``rows`` in place of all that ``parts`` hold. Rows that belong in other parts are added to those."""
         parent = self.version()
-        folder, stored = self._store(self.read(parent.number), parent.partition_by)
-        count = stored.count()
-        version = replace(parent, operation="compact", loads=[folder], retirements=(), keys=())
-        return self._record(parent, replace(version, rows_written=count, table_rows=count))
-
-    def _write_keyed(self, operation: str, rows: DataFrame, keys: Sequence[str], progress: Progress | None) -> Version:
+        kept = [folder for folder in parent.folders if _part_of(folder) not in parts]
+        kept_rows = parent.table_rows if kept else 0
+        if 0 < len(kept) < len(parent.folders):
+            kept_rows -= self.read(parent.number, parts).count()
+        rest = replace(parent, operation="merge", folders=kept, table_rows=kept_rows)
+        return self._record(parent, self._extend(rest, _conform(rows, parent.schema)), progress)
+
+    def add_column(self, name: str, kind: str, progress: Progress | None = None) -> Version:
+        """Add a column that is null in all stored rows. No data is rewritten."""
         parent = self.version()
-        rows = _conform(rows, parent.schema.add(RETIRED, "boolean"))
-        if len(parent.retirements) >= self.max_retirements or (parent.retirements and parent.keys != list(keys)):
-            parent = self.compact()
-        folder, stored = self._store(rows, [RETIRED])
-        written, retired = stored.agg(F.count("*"), F.count_if(RETIRED)).first()
-        loads = [f"{folder}/{RETIRED}=false"] if written > retired else []
-        gone = [f"{folder}/{RETIRED}=true"] if retired else []
-        growth = written - 2 * retired
-        if operation == "upsert":
-            gone, growth = gone + loads, None if written else 0
-        version = _extended(parent, operation, loads, written, growth)
-        if gone and parent.loads:
-            version = replace(version, keys=keys, retirements=[*parent.retirements, (len(parent.loads), gone)])
-        return self._record(parent, version, progress)
-
-    def _store(self, rows: DataFrame, partition_by: Sequence[str]) -> tuple[str, DataFrame]:
-        folder = f"data/{files.unique_name('load')}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        return folder, self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")
+        columns = parent.schema.add(name, kind).jsonValue()
+        return self._record(parent, replace(parent, operation="add_column", columns=columns, rows_written=0), progress)
+
+    def _extend(self, base: Version, rows: DataFrame) -> Version:
+        """Write ``rows`` to a new load, counting them on the way, and return ``base`` with its folders added."""
+        load, partition_by, written = f"data/{files.unique_name('load')}", base.partition_by, Observation()
+        if base.layout:
+            placed = rows.withColumns({_PART: F.expr(base.layout.part), "_file": F.expr(base.layout.files)})
+            # Rebalancing gathers each file's rows in one task, and splits them again where they are too many.
+            rows, partition_by = placed.hint("rebalance", _PART, "_file").drop("_file"), [_PART]
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{load}")
+        count = written.get["rows"]
+        folders = [load] if count or not base.folders else []
+        if base.layout:
+            folders = [f"{load}/{name}" for name in files.list_names(self.spark, f"{self.path}/{load}")]
+        return replace(base, folders=[*base.folders, *folders], rows_written=count, table_rows=base.table_rows + count)
 
     def _record(self, parent: Version | None, version: Version, progress: Progress | None = None) -> Version:
         version = replace(
@@ -244,11 +229,6 @@ class VersionedTable:
         return f"{self.path}/history/{number:012d}.json"
 
 
-def _extended(parent: Version, operation: str, loads: list[str], written: int, growth: int | None) -> Version:
-    rows = None if parent.table_rows is None or growth is None else parent.table_rows + growth
-    return replace(parent, operation=operation, loads=[*parent.loads, *loads], rows_written=written, table_rows=rows)
-
-
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     expected = [(column.name, column.dataType.simpleString()) for column in schema]
     if sorted(rows.dtypes) != sorted(expected):

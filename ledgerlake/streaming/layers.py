@@ -6,23 +6,24 @@ Their state is the tables themselves, so nothing is too late to count and no sta
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlake import rules
 from ledgerlake.bank import Bank
-from ledgerlake.plans import gold, silver
-from ledgerlake.plans.history import ClientHistory, dated_observations
-from ledgerlake.plans.incremental import MaintainedTotals
-from ledgerlake.rules import CLIENT_HISTORY
+from ledgerlake.plans import silver
+from ledgerlake.plans.history import ClientHistory
+from ledgerlake.plans.incremental import MaintainedMarts
+from ledgerlake.sources import layouts
 from ledgerlake.sources.versioned import VersionedTable
 from ledgerlake.streaming import runner
 
-_STARTED_FROM = "history"
+
+def _create_transactions(table: VersionedTable, landed: DataFrame) -> None:
+    table.create_if_missing(rules.TRANSACTIONS.convert(landed).schema, layout=layouts.by_id_range(table.spark, "tx_id"))
 
 
 def maintain_transactions(landed: DataFrame, table: VersionedTable, checkpoint: str) -> None:
     """Merge a stream of landed events into the silver transactions. A repeated batch changes nothing."""
-    table.create_if_missing(rules.TRANSACTIONS.convert(landed).schema)
+    _create_transactions(table, landed)
     runner.drain_in_batches(landed, lambda batch, _: silver.merge_transactions(table, batch), checkpoint)
 
 
@@ -32,43 +33,19 @@ def maintain_marts(landed: DataFrame, bank: Bank, state: str, gold_layer: str) -
     A batch is merged into the transactions under ``state``; what that changed is added to or taken from the
     totals; and the marts are derived from those. Each step can be repeated, so a stop anywhere is harmless.
     """
-    spark = landed.sparkSession
-    transactions = VersionedTable(spark, f"{state}/transactions")
-    transactions.create_if_missing(rules.TRANSACTIONS.convert(landed).schema)
-    stored_totals = VersionedTable(spark, f"{state}/totals")
-    totals = MaintainedTotals(stored_totals, transactions, bank.holders, gold.client_and_day_totals)
-
-    def refresh_marts() -> None:
-        totals.refresh()
-        gold.write_marts(stored_totals.read(), bank.clients, gold_layer)
+    transactions = VersionedTable(landed.sparkSession, f"{state}/transactions")
+    _create_transactions(transactions, landed)
+    marts = MaintainedMarts(transactions, bank, state, gold_layer)
 
     def take(batch: DataFrame, _: int) -> None:
         silver.merge_transactions(transactions, batch)
-        refresh_marts()
+        marts.refresh()
 
     if not runner.drain_in_batches(landed, take, f"{state}/checkpoint"):
         # There were no new events, but the marts may be missing or the clients may have changed.
-        refresh_marts()
-
-
-def maintain_history(extract_rows: DataFrame, history: ClientHistory, state: str) -> None:
-    """Keep the client history current from a stream of extract rows that may come in any order.
-
-    A late row can turn a later one that had changed nothing into a change, so every observation is logged
-    under ``state``. The clients in a batch are then replayed from the log, starting at the history as it was
-    when the stream first ran. From then on the stream must be the history's only writer.
-    """
-    log = VersionedTable(extract_rows.sparkSession, f"{state}/observations")
-    newest = history.table.version()
-    log.create_if_missing(newest.schema, {_STARTED_FROM: newest.number})
-    start = history.table.read(log.progress(_STARTED_FROM))
+        marts.refresh()
 
-    def take(batch: DataFrame, batch_id: int) -> None:
-        if not runner.is_applied(log, batch_id):
-            log.append(dated_observations(batch), {runner.BATCH: batch_id})
-        clients = log.changes(since=log.version().number - 1).select("client_id")
-        observed = CLIENT_HISTORY.observations(log.read().join(clients, "client_id", "left_semi"), F.col("valid_from"))
-        replayed = CLIENT_HISTORY.apply(start.join(clients, "client_id", "left_semi"), observed)
-        history.table.upsert(replayed, ["client_id"])
 
-    runner.drain_in_batches(extract_rows, take, f"{state}/checkpoint")
+def maintain_history(extract_rows: DataFrame, history: ClientHistory, checkpoint: str) -> None:
+    """Keep the client history current from extract rows that may come in any order, or a second time."""
+    runner.drain_in_batches(extract_rows, lambda batch, _: history.load_extracts(batch), checkpoint)

@@ -1,60 +1,113 @@
 """Event-time monitors over a stream of decoded transaction events.
 
-They count valid events with a readable time; rows that are equal in every field are one event. Without a
-watermark, an event counts however late it comes and a repeat is recognised however long after the original.
+They count valid events with a readable time; rows that are equal in every field are one event. There is no
+watermark and no operator state. What has been seen and what has been found lie in tables with a folder per day,
+and a batch reads only the days that it touches. So an event counts however late it comes, and a repeat is
+recognised however long after the original.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake import rules, scratch
 from ledgerlake.functions import money, utc
-from ledgerlake.operators.merge import as_added, as_retired
-from ledgerlake.sources import parquet
-from ledgerlake.sources.versioned import VersionedTable
+from ledgerlake.operators import merge
+from ledgerlake.operators.skew import HotKeys, lookup, pair_up
+from ledgerlake.sources import layouts
+from ledgerlake.sources.versioned import Progress, VersionedTable
 from ledgerlake.streaming import runner
-from ledgerlake.streaming.repeats import drop_repeats
 
+_DAY = timedelta(days=1)
+_WINDOW = "window_start timestamp, merchant string, event_count long, failed_count long"
 _SESSION = f"account_id long, session_start timestamp, session_end timestamp, event_count long, amount {money.EXACT}"
+_PAYMENT = ("account_id", "merchant", "amount")
+_PAIR = (
+    "failed_tx_id long, failed_ts timestamp, retry_tx_id long, retry_ts timestamp, "
+    "account_id long, merchant string, amount double"
+)
+
+# A session lies under the day on which it starts. The few that last longer than a day share one part instead,
+# so the sessions around any instant are in that part or under the last two days.
+_SESSION_LAYOUT = layouts.Layout(
+    f"CASE WHEN unix_micros(session_end) - unix_micros(session_start) > {utc.micros(_DAY)} THEN {layouts.NO_PART} "
+    f"ELSE {layouts.by_utc_day('session_start').part} END"
+)
 
 
 def _timed(landed: DataFrame) -> DataFrame:
     return rules.TRANSACTIONS.valid_rows(landed).where(F.isnotnull("ts"))
 
 
-def _interval(span: timedelta) -> str:
-    return f"{utc.micros(span)} microseconds"
+def _table(rows: DataFrame, path: str, columns: StructType | str, layout: layouts.Layout | None) -> VersionedTable:
+    table = VersionedTable(rows.sparkSession, path)
+    table.create_if_missing(StructType.fromDDL(columns) if isinstance(columns, str) else columns, layout=layout)
+    return table
+
+
+def _days_around(rows: DataFrame, ts: str, before: timedelta, after: timedelta) -> set[int]:
+    """The numbers of the days that lie within ``before`` and ``after`` of any row's time."""
+
+    def day(shift: timedelta) -> Column:
+        return utc.period(F.timestamp_micros(F.unix_micros(ts) + utc.micros(shift)), _DAY)
+
+    return {row[0] for row in rows.select(F.explode(F.sequence(day(-before), day(after)))).distinct().collect()}
+
+
+def _on_new_events(
+    events: DataFrame,
+    columns: Sequence[str],
+    path: str,
+    results: VersionedTable,
+    take: Callable[[DataFrame, Callable[[set[int]], DataFrame], Progress], object],
+) -> None:
+    """Drain ``events``, calling ``take(new, earlier, progress)`` once per batch; it must write ``results``.
+
+    ``new`` has the ``columns`` of the batch's events that were never seen before, and ``earlier(days)`` those of
+    former batches. Copies collapse before any shuffle. The events are recorded first, so after a stop the batch
+    finds the same ones new again.
+    """
+    fields = F.struct(*events.drop("ts").columns, F.unix_micros("ts"))
+    identified = events.select(F.unhex(F.md5(F.to_json(fields))).alias("digest"), *columns)
+    seen = _table(events, f"{path}/seen", identified.schema, layouts.by_utc_day("ts"))
+
+    def take_batch(batch: DataFrame, batch_id: int) -> None:
+        progress = {runner.BATCH: batch_id}
+        if not runner.is_applied(seen, batch_id):
+            distinct = scratch.materialize(batch.distinct())
+            repeats = seen.read(parts=seen.parts_of(distinct)).join(distinct, "digest", "left_semi")
+            seen.append(distinct.join(repeats, "digest", "left_anti"), progress)
+        if not runner.is_applied(results, batch_id):
+            before = seen.version().number - 1
+            take(seen.read(without=before), lambda days: seen.read(before, days), progress)
+
+    runner.drain_in_batches(identified, take_batch, f"{path}/checkpoint")
 
 
 def track_failure_rates(
     landed: DataFrame, path: str, length: timedelta = timedelta(hours=1), slide: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
-    """Keep each merchant's failure rate per sliding window under ``path``, and return the stored windows.
+    """Keep each merchant's failure rate per sliding window under ``path``, and return the stored windows."""
+    table = _table(landed, f"{path}/windows", _WINDOW, layouts.by_utc_day("window_start"))
+
+    def take(new: DataFrame, _: object, progress: Progress) -> None:
+        window = F.window("ts", *(f"{utc.micros(span)} microseconds" for span in (length, slide)))
+        added = scratch.materialize(
+            new.groupBy(window["start"].alias("window_start"), "merchant").agg(
+                F.count("*").alias("event_count"), F.count_if(F.col("status") == "failed").alias("failed_count")
+            )
+        )
+        days, sums = table.parts_of(added), [F.sum(name).alias(name) for name in ("event_count", "failed_count")]
+        windows = table.read(parts=days).unionByName(added).groupBy("window_start", "merchant").agg(*sums)
+        table.replace_parts(days, windows, progress)
 
-    A batch writes only the windows that its events fall in.
-    """
-    window = F.window("ts", _interval(length), _interval(slide))
-    counts = (
-        drop_repeats(_timed(landed))
-        .groupBy(window, "merchant")
-        .agg(F.count("*").alias("event_count"), F.count_if(F.col("status") == "failed").alias("failed_count"))
-    )
-    rates = counts.select(
-        F.col("window.start").alias("window_start"),
-        "merchant",
-        "event_count",
-        "failed_count",
-        (F.col("failed_count") / F.col("event_count")).alias("failure_rate"),
-    )
-    table, keys = VersionedTable(landed.sparkSession, f"{path}/windows"), ["window_start", "merchant"]
-    table.create_if_missing(rates.schema)
-    runner.drain_in_batches(rates, lambda batch, _: table.upsert(batch, keys), f"{path}/checkpoint", "update")
-    return table.read()
+    _on_new_events(_timed(landed), ["ts", "merchant", "status"], path, table, take)
+    return table.read().withColumn("failure_rate", F.col("failed_count") / F.col("event_count"))
 
 
 def track_sessions(landed: DataFrame, path: str, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -63,78 +116,84 @@ def track_sessions(landed: DataFrame, path: str, gap: timedelta = timedelta(minu
     Events in one clock period of length ``gap`` always share a session, so a batch is first added up per
     period. That leaves even the busiest account a few dozen rows a day to merge with its stored sessions.
     """
-    table = VersionedTable(landed.sparkSession, f"{path}/sessions")
-    table.create_if_missing(StructType.fromDDL(_SESSION))
+    table = _table(landed, f"{path}/sessions", _SESSION, _SESSION_LAYOUT)
 
-    def take(batch: DataFrame, batch_id: int) -> None:
-        periods = batch.groupBy("account_id", utc.period("ts", gap).alias("period")).agg(
+    def take(new: DataFrame, _: object, progress: Progress) -> None:
+        periods = new.groupBy("account_id", utc.period("ts", gap).alias("period")).agg(
             F.min("ts").alias("session_start"),
             F.max("ts").alias("session_end"),
             F.count("*").alias("event_count"),
             money.add(money.exact("amount")).alias("amount"),
         )
-        # Even a repeated batch has to be read to its end, or Spark could not save the state behind it.
-        pieces = scratch.materialize(periods.drop("period"))
-        if runner.is_applied(table, batch_id):
-            return
-        neighbours = _sessions_near(table.read(), pieces, gap)
-        merged = _merge_sessions(neighbours.unionByName(pieces), gap)
-        changes = as_retired(neighbours).unionByName(as_added(merged))
-        table.merge(changes, ["account_id", "session_start"], {runner.BATCH: batch_id})
-
-    runner.drain_in_batches(drop_repeats(_timed(landed)), take, f"{path}/checkpoint")
-    return table.read().withColumn("total_amount", money.rounded("amount")).drop("amount")
-
+        stored = table.read(parts={layouts.NO_PART, *_days_around(new, "ts", _DAY + gap, gap)})
+        changes = _session_changes(stored.join(periods, "account_id", "left_semi"), periods.drop("period"), gap)
+        merge.apply_changes(table, changes, ["account_id", "session_start"], progress)
 
-def _sessions_near(stored: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
-    reach = pieces.groupBy("account_id").agg(
-        (F.unix_micros(F.min("session_start")) - utc.micros(gap)).alias("earliest"),
-        (F.unix_micros(F.max("session_end")) + utc.micros(gap)).alias("latest"),
-    )
-    within = (F.unix_micros("session_end") >= F.col("earliest")) & (F.unix_micros("session_start") <= F.col("latest"))
-    return stored.join(reach, "account_id").where(within).select(*stored.columns)
+    _on_new_events(_timed(landed), ["ts", "account_id", "amount"], path, table, take)
+    return table.read().withColumn("total_amount", money.rounded("amount")).drop("amount")
 
 
-def _merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
+def _session_changes(stored: DataFrame, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """The change set that joins new ``pieces`` with the ``stored`` sessions they reach, and leaves the others."""
     timeline = Window.partitionBy("account_id").orderBy("session_start")
     busy_until = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = F.unix_micros("session_start") - F.unix_micros(busy_until) > utc.micros(gap)
-    return (
-        pieces.withColumn("after_pause", after_pause)
+    reached = (
+        merge.as_retired(stored)
+        .unionByName(merge.as_added(pieces))
+        .withColumn("after_pause", after_pause)
         .withColumn("session_no", F.count_if("after_pause").over(timeline))
-        .groupBy("account_id", "session_no")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("event_count").alias("event_count"),
-            money.add("amount").alias("amount"),
-        )
-        .drop("session_no")
+        .withColumn("untouched", F.bool_and(merge.RETIRED).over(Window.partitionBy("account_id", "session_no")))
+        .where(~F.col("untouched"))
     )
+    joined = reached.groupBy("account_id", "session_no").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("event_count").alias("event_count"),
+        money.add("amount").alias("amount"),
+    )
+    absorbed = reached.where(merge.RETIRED).select(*stored.columns, merge.RETIRED)
+    return absorbed.unionByName(merge.as_added(joined.drop("session_no")))
 
 
 def track_retries(landed: DataFrame, path: str, within: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Keep the pairs of a failed payment and its successful retry under ``path``, and return them.
 
     A retry is another transaction with the same account, merchant and amount that completes after the
-    failure, ``within`` the given time. Either may arrive first. The join is keyed by clock period as well,
-    so a payment that recurs all the time is compared only with its neighbours in time.
+    failure, ``within`` the given time. Either may arrive first; a pair is added by the batch that completes it.
     """
-    payment = ["account_id", "merchant", "amount"]
-    timed = _timed(landed).where(F.isnotnull("merchant"))
+    table = _table(landed, f"{path}/pairs", _PAIR, None)
 
-    def attempts(status: str, role: str) -> DataFrame:
-        named = [F.col("tx_id").alias(f"{role}_tx_id"), F.col("ts").alias(f"{role}_ts")]
-        return drop_repeats(timed.where(F.col("status") == status).select(*named, *payment))
+    def take(new: DataFrame, earlier: Callable[[set[int]], DataFrame], progress: Progress) -> None:
+        payments = new.select(*_PAYMENT).distinct()
+        near = earlier(_days_around(new, "ts", within, within))
+        near = lookup(near, payments, HotKeys.find(near, *_PAYMENT), spread_by="digest", how="left_semi")
+        attempts = near.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        table.append(retry_pairs(scratch.materialize(attempts), within), progress)
+
+    tried = _timed(landed).where(F.isnotnull("merchant") & F.col("status").isin("failed", "completed"))
+    _on_new_events(tried.drop("tx_type"), ["tx_id", "ts", "status", *_PAYMENT], path, table, take)
+    return table.read()
+
+
+def retry_pairs(attempts: DataFrame, within: timedelta) -> DataFrame:
+    """The pairs among stored, distinct ``attempts`` of which at least one side ``is_new``.
+
+    The join is keyed by clock period as well, so a payment that recurs all the time is compared only with its
+    neighbours in time, and a burst within one period is cut into tiles.
+    """
+
+    def side(status: str, role: str) -> DataFrame:
+        named = [F.col(name).alias(f"{role}_{name}") for name in ("tx_id", "ts", "is_new")]
+        return attempts.where(F.col("status") == status).select(*named, *_PAYMENT)
 
     failed_in = utc.period("failed_ts", within)
-    failures = attempts("failed", "failed").withColumn("period", F.explode(F.array(failed_in, failed_in + 1)))
-    retries = attempts("completed", "retry").withColumn("period", utc.period("retry_ts", within))
+    failures = side("failed", "failed").withColumn("period", F.explode(F.array(failed_in, failed_in + 1)))
+    retries = side("completed", "retry").withColumn("period", utc.period("retry_ts", within))
     delay = F.unix_micros("retry_ts") - F.unix_micros("failed_ts")
-    pairs = (
-        failures.join(retries, [*payment, "period"])
+    return (
+        pair_up(failures, retries, [*_PAYMENT, "period"])
         .where(delay.between(1, utc.micros(within)) & (F.col("failed_tx_id") != F.col("retry_tx_id")))
-        .select("failed_tx_id", "failed_ts", "retry_tx_id", "retry_ts", *payment)
+        .where(F.col("failed_is_new") | F.col("retry_is_new"))
+        .select("failed_tx_id", "failed_ts", "retry_tx_id", "retry_ts", *_PAYMENT)
     )
-    runner.drain_to_parquet(pairs, f"{path}/pairs", f"{path}/checkpoint")
-    return parquet.read_table(landed.sparkSession, f"{path}/pairs", pairs.schema)

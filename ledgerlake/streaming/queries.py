@@ -66,7 +66,7 @@ def stream_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the client history current from a stream of extract rows, late ones included."""
     history = new_history(spark, data_dir)
     extract_rows = stream_delivered(spark, data_dir, "client_updates")
-    layers.maintain_history(extract_rows, history, scratch.new_folder(spark, "state"))
+    layers.maintain_history(extract_rows, history, scratch.new_folder(spark, "checkpoint"))
     return scd2.for_export(history.read())
 
 

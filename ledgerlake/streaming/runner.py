@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake import scratch
-from ledgerlake.session import is_local, shuffle_partitions, temporary_settings
 from ledgerlake.sources import files
 from ledgerlake.sources.versioned import VersionedTable
 
@@ -20,15 +19,6 @@ TRIGGER_INTERVAL_SETTING = "spark.ledgerlake.triggerInterval"
 # The name under which a table records the last micro-batch that it took in.
 BATCH = "batch"
 
-# No event is dropped for being late, so operator state keeps growing and has to live on disk, not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def drain_to_parquet(rows: DataFrame, path: str, checkpoint: str) -> None:
     """Append a stream to a Parquet table exactly once. Readers of ``path`` see finished batches only."""
@@ -36,9 +26,7 @@ def drain_to_parquet(rows: DataFrame, path: str, checkpoint: str) -> None:
     _drain(rows, rows.writeStream.format("parquet").option("path", path), checkpoint)
 
 
-def drain_in_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, output_mode: str = "append"
-) -> list[int]:
+def drain_in_batches(rows: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str) -> list[int]:
     """Call ``handle(batch, batch_id)`` for each micro-batch and return their ids.
 
     After a stop, the last batch may come again.
@@ -50,7 +38,7 @@ def drain_in_batches(
             handle(batch, batch_id)
         handled.append(batch_id)
 
-    _drain(rows, rows.writeStream.outputMode(output_mode).foreachBatch(take), checkpoint)
+    _drain(rows, rows.writeStream.foreachBatch(take), checkpoint)
     return handled
 
 
@@ -63,15 +51,9 @@ def is_applied(table: VersionedTable, batch_id: int) -> bool:
 
 
 def _drain(rows: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
-    spark, settings = rows.sparkSession, dict(_STATE_ON_DISK)
-    if is_local(spark):
-        # Partitions of state are never coalesced, and one machine gains nothing from more of them than cores.
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-    interval = spark.conf.get(TRIGGER_INTERVAL_SETTING, None)
+    interval = rows.sparkSession.conf.get(TRIGGER_INTERVAL_SETTING, None)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with temporary_settings(spark, settings):
-        query = writer.option("checkpointLocation", checkpoint).start()
+    query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:

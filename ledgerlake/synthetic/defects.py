@@ -70,13 +70,16 @@ def inject_defects(
 
 
 def inject_duplicates(
-    rows: DataFrame, key: str, seed: int, rate: float = DUPLICATE_RATE, exact: bool = False
+    rows: DataFrame, key: str, seed: int, rate: float = DUPLICATE_RATE, exact: bool = False, among: Column | None = None
 ) -> DataFrame:
-    """Copy some rows once: each with a chance of ``rate`` or, if ``exact``, that share of them rounded down."""
+    """Copy some rows once: each with a chance of ``rate`` or, if ``exact``, that share of them rounded down.
+
+    A row that is drawn but does not meet the condition ``among`` stays single.
+    """
     draw, purpose = Draws(seed, key), f"copy {key}"
     candidates, copied = rows, draw.chance(purpose, rate)
     if exact:
         candidates, total = number_rows(rows, [draw.bits(purpose), key], "_lot")
         copied = F.col("_lot") <= int(Fraction(str(rate)) * total)
-    copies = F.sequence(F.lit(0), copied.cast("int"))
+    copies = F.sequence(F.lit(0), (copied if among is None else copied & among).cast("int"))
     return candidates.withColumn("_copy", F.explode(copies)).select(*rows.columns)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from ledgerlake import rules, scratch
 from ledgerlake.bank import Bank
 from ledgerlake.operators.frames import stack
+from ledgerlake.plans import bronze
 from ledgerlake.session import run_together
 from ledgerlake.sources import events, extracts, parquet
 from ledgerlake.sources.parquet import read_delivered
 from ledgerlake.sources.topics import FolderTopic
-from ledgerlake.synthetic import defects, generators
+from ledgerlake.synthetic import defects, generators, workload
 
 SEED = 42
 AS_OF = datetime(2024, 4, 1)
@@ -49,6 +50,16 @@ def generate_transactions(spark: SparkSession, data_dir: str, seed: int = SEED,
     return generated
 
 
+def generate_landing(spark: SparkSession, data_dir: str, seed: int = SEED, as_of: date = AS_OF_DAY) -> DataFrame:
+    """Deliver dirty extracts and events that belong together, land them, and count each kind of defect."""
+    folder = scratch.new_folder(spark, "generated")
+    landing, topic, layer = f"{folder}/landing", FolderTopic(f"{folder}/topic"), f"{folder}/bronze"
+    clients, transactions = (read_delivered(spark, data_dir, name).count() for name in ("client_extract", "tx_events"))
+    made = workload.deliver(spark, landing, topic, clients, transactions, seed, as_of)
+    bronze.load_layer(spark, landing, topic, layer)
+    return workload.defect_report(made, bronze.read_layer(spark, layer))
+
+
 def inject_defects(
     spark: SparkSession, data_dir: str, seed: int = SEED, rate: float = defects.DEFECT_RATE
 ) -> DataFrame:

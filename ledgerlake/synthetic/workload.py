@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, time
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake import rules
+from ledgerlake.functions.parsing import parse_date
+from ledgerlake.operators.frames import stack
+from ledgerlake.session import run_together
 from ledgerlake.sources import events, extracts
 from ledgerlake.sources.topics import Topic
 from ledgerlake.synthetic import defects, generators
@@ -22,17 +28,60 @@ def deliver(
     as_of: date,
     defect_rate: float = defects.DEFECT_RATE,
     duplicate_rate: float = defects.DUPLICATE_RATE,
-) -> None:
-    """Write client and account extracts to ``landing`` and send the events of the day before ``as_of``."""
-
-    def dirty(rows: DataFrame, table: str, exact: bool) -> DataFrame:
-        key = rules.BY_TABLE[table].key
-        spoiled = defects.inject_defects(rows, key, defects.DEFECTS[table], seed, defect_rate)
-        return defects.inject_duplicates(spoiled, f"source_{key}", seed, duplicate_rate, exact).select(*rows.columns)
+) -> dict[str, DataFrame]:
+    """Replace the extracts in ``landing`` and send the events of the day before ``as_of`` to ``topic``.
 
+    Returns the three tables as they were made: spoiled, but before any row was copied.
+    """
     clients = generators.clients(spark, client_count, seed, as_of)
     accounts = generators.accounts(clients, seed, as_of)
     transactions = generators.transactions(accounts, event_count, seed, datetime.combine(as_of, time.min))
-    extracts.write_extract(dirty(clients, "clients", exact=True), f"{landing}/clients")
-    extracts.write_extract(dirty(accounts, "accounts", exact=True), f"{landing}/accounts")
-    topic.publish(events.encode_events(dirty(transactions, "transactions", exact=False)))
+    clean = {"clients": clients, "accounts": accounts, "transactions": transactions}
+    keys = {table: rules.BY_TABLE[table].key for table in clean}
+    made = {
+        table: defects.inject_defects(rows, keys[table], defects.DEFECTS[table], seed, defect_rate)
+        for table, rows in clean.items()
+    }
+
+    def send(table: str) -> None:
+        key, is_extract = keys[table], table != "transactions"
+        # A producer resends an event by its id, so one that has none comes only once.
+        among = None if is_extract else F.isnotnull(key)
+        copied = defects.inject_duplicates(made[table], f"source_{key}", seed, duplicate_rate, is_extract, among)
+        rows = copied.select(*clean[table].columns)
+        if is_extract:
+            extracts.write_extract(rows, f"{landing}/{table}")
+        else:
+            topic.publish(events.encode_events(rows))
+
+    run_together(spark, {table: partial(send, table) for table in made})
+    return made
+
+
+def _symptoms(table: str) -> dict[str, Column]:
+    """How each kind of defect shows in a row of ``table``."""
+    if table == "clients":
+        own = {"blank_city": F.trim("city") == "", "bad_date": F.isnull(parse_date(F.col("reg_date")))}
+    elif table == "accounts":
+        own = {"null_parent": F.isnull("client_id"), "bad_value": F.col("balance") < 0}
+    else:
+        own = {"null_parent": F.isnull("account_id"), "bad_value": F.col("amount") <= 0}
+    return {"null_id": F.isnull(rules.BY_TABLE[table].key), **own}
+
+
+def defect_report(made: Mapping[str, DataFrame], landed: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and kind of defect, ``none`` included: the rows that were ``made`` and those ``landed`` in bronze."""
+
+    def report(table: str) -> DataFrame:
+        symptoms = _symptoms(table)
+        defect = F.coalesce(*[F.when(shows, name) for name, shows in symptoms.items()], F.lit("none")).alias("defect")
+        sides = {"made_rows": made[table].select(defect), "bronze_rows": landed[table].select(defect)}
+
+        def counts(name: str) -> Column:
+            counted = [F.count_if((F.col("defect") == name) & (F.col("side") == side)).alias(side) for side in sides]
+            return F.struct(F.lit(name).alias("defect"), *counted)
+
+        listed = F.array(*map(counts, ["none", *symptoms])).alias("listed")
+        return stack(sides, "side").agg(listed).select(F.inline("listed"))
+
+    return stack({table: report(table) for table in made}, "table_name")

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.operators.skew import HOT_KEY_ROWS_SETTING
 from ledgerlake.session import temporary_settings
-from ledgerlake.sources.parquet import DELIVERED_TABLES, delivered_path
 from ledgerlake.sqltext import statement
 
 STOPPED = "stopped by the test"
@@ -35,10 +34,10 @@ def sample_dir(scale: str) -> str:
 
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    """Run a statement in DuckDB, with the delivered tables as views."""
+    """Run a statement in DuckDB, with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in DELIVERED_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{delivered_path(data_dir, name)}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return connection.sql(sql)
 
 

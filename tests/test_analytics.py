@@ -6,9 +6,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from ledgerlake import schemas
 from ledgerlake.analytics import accounts, payments
 from ledgerlake.bank import Bank
 from ledgerlake.models import volume
+from ledgerlake.plans.history import account_history
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, tuples
 
@@ -52,6 +54,31 @@ def test_a_refund_takes_the_latest_purchase_from_its_own_instant_back_thirty_day
     assert_same_rows(matched.select("refund_tx_id", "purchase_tx_id"), [(0, None), (1, 9), (2, 9), (3, None)])
 
 
+def test_a_block_dates_from_its_first_extract_whatever_the_balance_or_the_holder(spark, bank_with):
+    def listed(day, holder, balance, status):
+        return 1, holder, "debit", balance, "2020-01-01", status, date(2024, 1, day)
+
+    full = frame(spark, schemas.ACCOUNT, [listed(1, 1, 0.0, "blocked")])
+    later = [listed(3, 1, 0.0, "active"), listed(5, 1, -9.0, "blocked"), listed(7, 2, 0.0, "blocked")]
+    history = account_history(full, frame(spark, schemas.ACCOUNT_UPDATE, [*later, listed(9, 2, 0.0, "active")]))
+    bank = bank_with(*[payment(day, timedelta(days=day - 1)) for day in (2, 3, 5, 8, 9)])
+    found = accounts.completed_while_blocked(bank, history).select("tx_id", "client_id", "blocked_since")
+    assert_same_rows(found, [(2, 1, None), (5, 1, date(2024, 1, 5)), (8, 2, date(2024, 1, 5))])
+
+
+def test_a_balance_is_carried_through_months_without_an_extract(spark):
+    rows = [(1, 1, 10.0, date(2024, 1, 30)), (1, 1, -1.0, date(2024, 2, 9)), (1, 2, 0.01, date(2024, 3, 2))]
+    extracts = frame(spark, schemas.ACCOUNT_UPDATE, [(*row[:2], "debit", row[2], None, None, row[3]) for row in rows])
+    assert_same_rows(
+        accounts.monthly_balances(extracts).drop("account_id"),
+        [
+            (date(2024, 1, 1), 1, 2, 10.0, 10.0, 10.0),
+            (date(2024, 2, 1), 1, 29, 10.0, 10.0, 10.0),
+            (date(2024, 3, 1), 2, 2, 5.01, 0.01, 0.01),
+        ],
+    )
+
+
 def test_an_account_exactly_at_the_heavy_share_is_found_among_many_light_ones(spark):
     ids = [(-1 if number % 200 == 0 else number,) for number in range(20_000)] + [(None,)] * 500
     assert tuples(accounts.heavy_senders(frame(spark, "account_id long", ids))) == [(-1, 100, 20_000)]

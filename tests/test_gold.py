@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +11,7 @@ from ledgerlake.bank import Bank, read_landed
 from ledgerlake.plans import gold, incremental, silver
 from ledgerlake.quality import reconciliation
 from ledgerlake.session import temporary_settings
+from ledgerlake.sources import layouts
 from ledgerlake.sources.versioned import VersionedTable
 from tests import odd_tables
 from tests.support import assert_same_rows, executed_plan, frame, tuples
@@ -61,13 +62,15 @@ def test_a_refresh_writes_only_the_days_that_changed(spark, tmp_path):
     bank = bank_with(spark, tmp_path, payment(1, 1, 9.0, day=1), payment(2, 1, 9.0, day=2), payment(3, 1, 9.0, day=3))
     transactions = silver.load_table(bank.transactions, f"{tmp_path}/silver", "transactions")
     table = VersionedTable(spark, f"{tmp_path}/daily")
-    mart = incremental.MaintainedTotals(table, transactions, bank.holders, gold.day_totals)
+    mart = incremental.MaintainedTotals(table, layouts.by_date("dt"), transactions, bank.holders, gold.day_totals)
     mart.refresh()
     for event in (payment(1, 1, 5.0, day=2), payment(4, 1, 1.0, day=4)):
         silver.merge_transactions(transactions, frame(spark, schemas.TRANSACTION, [event]))
 
     refreshed = mart.refresh()
-    assert refreshed.rows_written == 3 and mart.refresh().number == refreshed.number
+    assert refreshed.rows_written == 2 and mart.refresh().number == refreshed.number
+    rewritten = {date(1970, 1, 1) + timedelta(part) for part in refreshed.parts_unlike(table.version(0))}
+    assert rewritten == {date(2024, 1, day) for day in (1, 2, 4)}
     assert_same_rows(
         incremental.daily_mart_with_previous(table, 0),
         [

@@ -1,18 +1,20 @@
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import astuple, replace
 from datetime import date, datetime, timezone
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerlake import schemas
-from ledgerlake.operators.scd2 import OPEN_END, BrokenHistory
+from ledgerlake.bank import Bank
+from ledgerlake.operators.scd2 import OPEN_END, BrokenHistory, for_export
 from ledgerlake.plans.history import ClientHistory, dated_observations, first_versions, latest_observations
 from ledgerlake.rules import CLIENT_HISTORY
-from tests.support import STOPPED, assert_same_rows, failing, frame, tuples
+from ledgerlake.sqltext import statement
+from tests import odd_tables
+from tests.support import STOPPED, assert_matches_sql, assert_same_rows, failing, frame, tuples
 
 CLIENTS = "client_id long, full_name string, city string, segment string, reg_date date"
 VERSIONS = "client_id long, valid_from date, valid_to date, is_current boolean, hash_diff string"
@@ -39,7 +41,7 @@ def test_a_load_reports_its_changes_and_can_be_repeated(spark, history):
     first, second = history.load_batch(batch, JAN[5]), history.load_batch(batch, JAN[5])
     assert (first.closed_versions, first.inserted_versions) == (1, 1)
     assert (second.closed_versions, second.inserted_versions) == (0, 0)
-    assert [history.table.version(load.version_no).rows_written for load in (first, second)] == [2, 0]
+    assert_same_rows(history.table.read(second.version_no), history.table.read(first.version_no))
     assert cities(history, 1) == [("A", JAN[2], JAN[5]), ("C", JAN[5], OPEN_END)]
     assert_same_rows(CLIENT_HISTORY.current(history.read()), [(1, "Ann", "C", "mass"), (2, "Bob", "B", "mass")])
 
@@ -72,7 +74,7 @@ def test_a_load_that_fails_on_the_new_versions_closes_none(spark, history):
     batch = extract(spark, (1, "Ann", "C", "mass", JAN[3]))
     before, staged = tuples(history.read()), history.stage(latest_observations(batch, JAN[5]))
     with pytest.raises(Exception, match=STOPPED):
-        history.commit(replace(staged, versions=failing(staged.versions, "is_new")))
+        history.commit(replace(staged, observations=failing(staged.observations, "city = 'C'")))
     assert_same_rows(history.read(), before)
     assert history.load_batch(batch, JAN[5]).closed_versions == 1
 
@@ -87,12 +89,53 @@ def test_a_staged_load_cannot_be_committed_onto_a_newer_history(spark, history):
 def test_an_override_batch_is_named_and_outlasts_history_writes(spark, history):
     history.stage_override("city = 'A'", {"city": "S", "segment": "private"}, "moved")
     assert history.table.version().number == 0
-    history.commit(history.stage(CLIENT_HISTORY.observations(spark.table("moved"), F.lit(JAN[5]))))
+    history.load_batch(spark.table("moved"), JAN[5])
     batch = spark.sql("SELECT client_id, city, segment, changed FROM moved")
     assert_same_rows(batch, [(1, "S", "private", True), (2, "B", "mass", False)])
     assert cities(history, 1)[-1] == ("S", JAN[5], OPEN_END)
 
 
+def test_an_override_is_loaded_once_however_often_it_runs(history):
+    reports = [history.load_override("client_id = 2", {"segment": "private"}, JAN[5]) for _ in range(2)]
+    assert [(report.closed_versions, report.inserted_versions) for report in reports] == [(1, 1), (0, 0)]
+
+
+def test_a_late_row_splits_an_interval_revives_a_later_row_or_displaces_one(spark, history):
+    history.load_extracts(extract(spark, (2, "Bob", "B", "mass", JAN[6])))
+    late = history.load_extracts(extract(spark, (2, "Bob", "D", "mass", JAN[4])))
+    assert cities(history, 2) == [("B", None, JAN[4]), ("D", JAN[4], JAN[6]), ("B", JAN[6], OPEN_END)]
+    rival = history.load_extracts(extract(spark, (2, "Bob", "C", "mass", JAN[4])))
+    assert cities(history, 2)[1] == ("C", JAN[4], JAN[6])
+    assert [astuple(report)[1:] for report in (late, rival)] == [(2, 2, 0), (1, 1, 1)]
+
+
+def test_a_replay_keeps_loaded_batches_and_forgets_abandoned_ones(spark, history):
+    for city in "DC":
+        history.load_batch(extract(spark, (2, "Bob", city, "mass", JAN[1])), JAN[5])
+    history.stage(latest_observations(extract(spark, (2, "Bob", "never", "mass", JAN[1])), JAN[7]))
+    history.load_extracts(extract(spark, (2, "Bob", "E", "mass", JAN[3])))
+    assert [version[:2] for version in cities(history, 2)] == [("B", None), ("E", JAN[3]), ("D", JAN[5]), ("C", JAN[5])]
+
+
+def test_a_new_full_extract_extends_the_history_and_an_old_one_does_not(spark, history):
+    clients = frame(spark, CLIENTS, [(1, "Ann", "N", "mass", JAN[2]), (3, "Cy", "C", "mass", JAN[3])])
+    assert astuple(history.load_clients(clients, JAN[5]))[1:] == (1, 2, 0)
+    history.load_extracts(extract(spark, (1, "Ann", "M", "mass", JAN[6]), (3, "Cy", "L", "mass", JAN[4])))
+    assert astuple(history.load_clients(clients, JAN[8]))[1:] == (0, 0, 0)
+    assert cities(history, 1) == [("A", JAN[2], JAN[5]), ("N", JAN[5], JAN[6]), ("M", JAN[6], OPEN_END)]
+    assert cities(history, 2) == [("B", None, OPEN_END)]
+    assert cities(history, 3) == [("C", JAN[3], JAN[4]), ("L", JAN[4], JAN[5]), ("C", JAN[5], OPEN_END)]
+
+
+@pytest.mark.parametrize(("insert_new", "expected"), [(False, "scd2_replay"), (True, "scd2_upsert_new_clients")])
+def test_extract_rows_may_be_loaded_in_any_order(spark, odd, history, insert_new, expected):
+    history.initialise(Bank.from_landed(spark, odd).clients)
+    rows = odd_tables.odd_rows()["client_updates"]
+    for part in (2, 0, 1):
+        history.load_extracts(extract(spark, *rows[part::3]), insert_new)
+    assert_matches_sql(for_export(history.read()), statement(expected), odd)
+
+
 @pytest.mark.parametrize(
     "versions",
     [

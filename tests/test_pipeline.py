@@ -2,20 +2,53 @@
 
 from __future__ import annotations
 
+import json
+import re
+import subprocess
+import sys
+from collections import defaultdict
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from ledgerlake import cli, schemas
-from ledgerlake.plans import gold, serving, silver
+from ledgerlake.bank import DELIVERED_AS, Bank
+from ledgerlake.plans import gold, queries, serving, silver
 from ledgerlake.plans.pipeline import STAGES, Pipeline
+from ledgerlake.quality import reconciliation
 from ledgerlake.reports import REPORTS
 from ledgerlake.sources import events, files, parquet
 from ledgerlake.sources.topics import FolderTopic, KafkaTopic
+from ledgerlake.sqltext import statement
 from ledgerlake.streaming.jobs import JOBS
 from tests import odd_tables
-from tests.support import STOPPED, assert_same_rows, bag, failing, frame, tuples
+from tests.support import STOPPED, assert_matches_sql, assert_same_rows, bag, failing, frame, records, tuples
+
+# The reports that SQL can state without a parameter.
+STATEMENTS = {
+    "heavy-accounts": "approx_heavy_accounts",
+    "linked-clients": "linked_client_groups",
+    "reconciliation": "revenue_reconciliation",
+    "orphans": "orphan_transactions",
+    "client-revenue": "client_revenue",
+    "statements": "account_running_turnover",
+    "velocity": "account_velocity",
+    "double-charges": "double_charges",
+    "refunds": "refund_matching",
+    "largest-transactions": "largest_transactions",
+    "merchant-statuses": "merchant_status_rates",
+    "top-merchants": "top_merchants_by_city",
+    "client-profiles": "client_profile",
+    "cohorts": "cohort_activity",
+    "revenue-deciles": "client_revenue_deciles",
+    "revenue-cube": "revenue_cube",
+    "revenue-trend": "daily_revenue_trend",
+    "revenue-by-past-segment": "revenue_by_segment_as_of",
+    "segment-migration": "segment_migration",
+    "restatement": "changed_client_transactions",
+}
 
 
 def served(pipeline):
@@ -38,6 +71,14 @@ def finished(spark, tmp_path_factory):
     return Pipeline(spark, f"{folder}/lake", f"{folder}/landing", topic, database)
 
 
+@pytest.fixture(scope="module")
+def delivered(spark, finished, tmp_path_factory):
+    """What went into the lake, as the tables that the SQL statements read."""
+    landed = {name: tuples(finished.table(f"bronze.{table}")) for table, name in DELIVERED_AS.items()}
+    moves = tuples(spark.read.parquet(str(Path(finished.root).with_name("moves.parquet"))))
+    return odd_tables.write_tables(tmp_path_factory.mktemp("delivered"), **landed, client_updates=moves)
+
+
 def test_a_second_run_serves_the_same_rows_and_keeps_the_history(finished):
     before = served(finished)
     counts = {(stage, table): count for stage, table, count in tuples(finished.run())}
@@ -45,7 +86,7 @@ def test_a_second_run_serves_the_same_rows_and_keeps_the_history(finished):
     assert {stage for stage, _ in counts} == set(STAGES)
     assert counts["bronze", "clients"] == 515 and 480 < counts["silver", "clients"] < 500
     assert counts["history", "client_history"] > counts["silver", "clients"]
-    assert counts["serving", "revenue_by_segment"] == 3
+    assert counts["serving", "revenue_by_segment"] == 3 and counts["history", "closed_versions"] == 0
 
 
 @pytest.mark.parametrize("victim", ["bronze/accounts", "gold/top_clients", "held_back/top_clients"])
@@ -70,11 +111,14 @@ def test_one_stage_runs_by_itself(spark, finished):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_every_report_runs_on_the_stored_layers(spark, finished, tmp_path, name):
+def test_every_report_runs_on_the_stored_layers_and_matches_its_sql(spark, finished, delivered, tmp_path, name):
     as_of = {"dormant-accounts": "2024-07-01", "segment-suggestions": "2022-01-01", "failure-risk": "2024-03-31"}
     options = ["--lake", finished.root, "--as-of", as_of.get(name, "2024-04-01"), "--output", f"{tmp_path}/report"]
     cli.main(["report", name, *options])
-    assert not spark.read.parquet(f"{tmp_path}/report").isEmpty()
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert not report.isEmpty()
+    if name in STATEMENTS:
+        assert_matches_sql(report, statement(STATEMENTS[name]), delivered)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -94,12 +138,63 @@ def test_later_account_extracts_are_merged(spark, finished, tmp_path):
     odd_tables.write_file(tmp_path / "opened.parquet", "account_updates", opened)
     cli.main(["load-accounts", "--lake", finished.root, f"{tmp_path}/opened.parquet"])
     assert silver.table(spark, finished.layer("silver"), "accounts").read().where("account_id = -1").count() == 1
+    finished.run("silver")
+    assert finished.table("silver.accounts").where("account_id = -1").count() == 1
+
+
+def test_orphans_are_released_once(spark, finished, tmp_path):
+    orphans = reconciliation.orphans(Bank.from_silver(spark, finished.layer("silver")))
+    account, day = orphans.first()["account_id"], date(2024, 4, 2)
+    extracts = odd_tables.write_tables(
+        tmp_path, account_updates=[(account, -5, "debit", 1.0, None, None, day)], client_updates=[(-5, "", "", "", day)]
+    )
+    for _ in range(2):
+        paths = [f"{extracts}/{name}_updates.parquet" for name in ("account", "client")]
+        cli.main(["recover", "--lake", finished.root, *paths])
+    parked = silver.table(spark, finished.layer("silver"), "parked_transactions").read()
+    expected = [(row[0], day if row[1] == account else None) for row in tuples(orphans)]
+    assert_same_rows(parked.select("tx_id", "released_on"), expected)
+
+
+def test_another_process_reads_the_served_mart_by_name(finished):
+    command = [sys.executable, "-m", "ledgerlake", "--master", "local[1]", "revenue", "--lake", finished.root]
+    shown = subprocess.run(command, cwd=Path(cli.__file__).parents[1], capture_output=True, text=True, timeout=300)
+    expected = tuples(serving.revenue_report(finished.namespace).selectExpr("string(row_no)", "segment"))
+    assert re.findall(r"(?m)^\| *(\d)\| *(\w+)\|", shown.stdout) == expected and len(expected) == 3
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_a_preview_shows_stored_rows_in_reading_order(spark, request, far_from_utc, tables):
+    folder = request.getfixturevalue(tables)
+    shown = defaultdict(list)
+    for name, row_no, table_rows, row_json in sorted(tuples(queries.lake_preview(spark, folder))):
+        shown[name].append((row_no, table_rows, json.loads(row_json)))
+
+    def spelled(name):
+        def iso(value):
+            return f"{value.isoformat(timespec='microseconds')}Z" if isinstance(value, datetime) else value.isoformat()
+
+        return json.loads(json.dumps(records(name, folder), default=iso))
+
+    for name, count, order in [
+        ("daily_transactions", 10, lambda row: row["dt"] or ""),
+        ("revenue_by_segment", 20, lambda row: -row["total_revenue"]),
+    ]:
+        rows = sorted(spelled(name), key=order)
+        assert shown[name] == [(number, len(rows), row) for number, row in enumerate(rows[:count], start=1)]
+    clean = spelled("silver_transactions")
+    assert [row_no for row_no, *_ in shown["bronze_transactions"]] == [1, 2, 3, 4, 5][: len(clean)]
+    assert sum(size == len(clean) and row in clean for _, size, row in shown["silver_transactions"]) == len(clean[:5])
 
 
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
-        (["versions", "client_history"], "upsert"),
+        (["versions", "client_history"], "merge"),
+        (["preview", "bronze.clients"], "|     1|       515|"),
+        (["preview", "gold.daily_transactions"], "2024-03-31"),
+        (["revenue"], "mass"),
+        (["override", "--where", "client_id = 3", "--city", "Nowhere"], "closed_versions=1, inserted_versions=1"),
         (["compact"], "2024-03-31"),
         (["client", "2"], "Elsewhere"),
         (["leaderboard", "Ельмень"], "Ельмень"),

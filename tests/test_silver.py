@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake import rules, schemas
 from ledgerlake.bank import Bank, read_landed
-from ledgerlake.operators.merge import AmbiguousSource, merge_preferred
+from ledgerlake.operators.merge import AmbiguousSource, apply_changes, merge_preferred
 from ledgerlake.plans import silver
 from ledgerlake.quality import audit
 from ledgerlake.session import temporary_settings
-from ledgerlake.sources import events
+from ledgerlake.sources import events, layouts
 from ledgerlake.sources.parquet import read_delivered
+from ledgerlake.sources.versioned import VersionedTable
 from ledgerlake.sqltext import statement
 from tests import odd_tables
 from tests.support import assert_matches_sql, assert_same_rows, executed_plan, frame, tuples
@@ -70,7 +71,7 @@ def test_merging_batches_in_any_order_ends_where_a_rebuild_does(spark, odd, tmp_
     table = silver.load_table(first, str(tmp_path), "transactions")
     for batch in later:
         silver.merge_transactions(table, batch)
-    assert silver.merge_transactions(table, later[0]).rows_written == 0
+    assert silver.merge_transactions(table, later[0]).version.rows_written == 0
     assert_matches_sql(table.read(), statement("silver_transactions"), odd)
 
 
@@ -82,31 +83,70 @@ def test_neither_a_small_merge_nor_reading_it_shuffles_the_table(spark, sample,
         changes = merge_preferred(table.read(), incoming, "tx_id", rules.TRANSACTIONS.preference(incoming))
         assert re.search("BroadcastHashJoin.*LeftSemi", executed_plan(changes))
         assert executed_plan(changes).count("Exchange hashpartitioning") == 1
-        assert table.merge(changes, ["tx_id"]).retirements
+        assert not apply_changes(table, changes, ["tx_id"]).changes.where("retired").isEmpty()
         assert "Exchange hashpartitioning" not in executed_plan(table.read())
     merged = f"SELECT * EXCLUDE (change_kind) FROM ({statement('incremental_silver_merge')})"
     assert_matches_sql(table.read(), merged, sample)
 
 
+def test_forty_small_batches_read_and_rewrite_only_the_folders_they_touch(spark, tmp_path, monkeypatch):
+    amounts = dict.fromkeys(range(100), 100.0)
+
+    def landed(batch):
+        return frame(spark, schemas.TRANSACTION, [(tx_id, 1, amount) for tx_id, amount in batch.items()])
+
+    with temporary_settings(spark, {layouts.IDS_PER_FOLDER_SETTING: "10"}):
+        table = silver.load_table(landed(amounts), str(tmp_path), "transactions")
+    scanned, scan = [], VersionedTable._scan
+    monkeypatch.setattr(VersionedTable, "_scan", lambda *call: scanned.extend(call[2]) or scan(*call))
+    for step in range(40):
+        batch = {step % 3 * 10: 99.0 - step, 100 + step: 1.0}
+        amounts.update(batch)
+        scanned.clear()
+        before, after = table.version(), silver.merge_transactions(table, landed(batch)).version
+        touched = {tx_id // 10 for tx_id in batch}
+        assert {int(folder.rpartition("=")[2]) for folder in scanned} <= touched
+        assert (after.parts_unlike(before), after.rows_written) == (touched, 11)
+    plan = executed_plan(table.read())
+    assert "Join" not in plan and plan.count("FileScan") == 1
+    assert dict(tuples(table.read().select("tx_id", "amount"))) == amounts
+
+
 def test_extracts_may_be_upserted_newest_first_and_twice(spark, odd, accounts):
     updates = read_delivered(spark, odd, "account_updates")
     recent = F.col("extract_date") > F.lit(date(2024, 1, 15))
     silver.upsert_accounts(accounts, updates.where(recent))
     silver.upsert_accounts(accounts, updates.where(~recent))
-    assert silver.upsert_accounts(accounts, updates).rows_written == 0
+    assert silver.upsert_accounts(accounts, updates).version.rows_written == 0
     assert_matches_sql(accounts.read(), statement("upsert_accounts"), odd)
 
 
-def test_a_full_load_may_follow_an_upsert(spark, odd, accounts, tmp_path):
+def test_loading_the_same_full_extract_again_keeps_the_updates(spark, odd, accounts, tmp_path):
     silver.upsert_accounts(accounts, read_delivered(spark, odd, "account_updates"))
     silver.load_table(read_delivered(spark, odd, "account_extract"), str(tmp_path), "accounts")
-    assert_matches_sql(accounts.read().drop("last_extract_date"), statement("silver_accounts"), odd)
+    assert_matches_sql(accounts.read(), statement("upsert_accounts"), odd)
+
+
+def test_between_a_new_full_extract_and_an_update_the_newer_wins(spark, tmp_path):
+    def load(balance, day):
+        rows = frame(spark, schemas.ACCOUNT, [(key, 1, "debit", balance) for key in (1, 2, 3)])
+        return silver.load_table(rows, str(tmp_path), "accounts", date(2024, 1, day))
+
+    def update(*days):
+        rows = [(key, 1, "debit", float(day), None, None, date(2024, 1, day)) for key, day in enumerate(days, start=1)]
+        silver.upsert_accounts(table, frame(spark, schemas.ACCOUNT_UPDATE, rows))
+
+    table = load(1.0, day=1)
+    update(5, 20)
+    load(10.0, day=10)
+    update(5, 20, 7)
+    assert_same_rows(table.read().select("account_id", "balance"), [(1, 10.0), (2, 20.0), (3, 10.0)])
 
 
 def test_updating_accounts_twice_changes_nothing_more(spark, odd, accounts):
     source = silver.latest_account_rows(read_delivered(spark, odd, "account_updates"))
-    assert silver.update_active_accounts(accounts, source).rows_written > 0
-    assert silver.update_active_accounts(accounts, source).rows_written == 0
+    assert silver.update_active_accounts(accounts, source).version.rows_written > 0
+    assert silver.update_active_accounts(accounts, source).version.rows_written == 0
 
 
 def test_a_source_with_two_rows_for_an_account_is_refused(spark, accounts):

@@ -6,6 +6,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -19,15 +20,14 @@ from ledgerlake.plans import gold
 from ledgerlake.plans.history import ClientHistory
 from ledgerlake.rules import CLIENT_HISTORY
 from ledgerlake.session import temporary_settings
-from ledgerlake.sources import events, files, parquet
+from ledgerlake.sources import events, files, layouts, parquet
 from ledgerlake.sources.topics import FolderTopic
 from ledgerlake.sources.versioned import VersionedTable
 from ledgerlake.sqltext import statement
 from ledgerlake.streaming import layers, monitors, runner
 from ledgerlake.streaming.ingest import EventTable, MessageRouter
-from ledgerlake.streaming.repeats import thin_copies
 from tests import odd_tables
-from tests.support import STOPPED, assert_matches_sql, assert_same_rows, bag, failing, frame, tuples
+from tests.support import STOPPED, assert_matches_sql, assert_same_rows, failing, frame, tuples
 
 PARTS = 3
 
@@ -46,10 +46,19 @@ class Feed:
         odd_tables.write_file(self.folder / f"{part}.parquet", self.table, rows[part::PARTS])
         return len(rows[part::PARTS])
 
+    def send(self, *rows):
+        odd_tables.write_file(self.folder / f"{files.unique_name('sent')}.parquet", self.table, list(rows))
+        return self.stream()
+
     def stream(self):
         return parquet.stream_table(self.spark, str(self.folder), parquet.DELIVERED_TABLES[self.table], batch_bytes=1)
 
 
+def payment(tx_id, minute=0, account_id=1, amount=10.0):
+    ts = datetime(2024, 1, 1) + timedelta(minutes=minute)
+    return tx_id, account_id, amount, "purchase", "shop", "completed", ts.isoformat()
+
+
 @pytest.fixture
 def messages(spark, tmp_path):
     return Feed(spark, "tx_messages", tmp_path / "feed")
@@ -128,7 +137,8 @@ def test_marts(spark, odd, tmp_path, monkeypatch):
     def job(stream):
         layers.maintain_marts(stream, Bank.from_landed(spark, odd), f"{tmp_path}/state", f"{tmp_path}/gold")
 
-    run_with_stops(monkeypatch, Feed(spark, "tx_events", tmp_path / "feed"), job, "transactions", "totals")
+    feed = Feed(spark, "tx_events", tmp_path / "feed")
+    run_with_stops(monkeypatch, feed, job, "transactions", "totals", "summaries")
     assert_matches_sql(gold.as_one_table(gold.read_layer(spark, f"{tmp_path}/gold")), statement("mart_rows"), odd)
 
 
@@ -141,6 +151,21 @@ def test_marts_follow_a_change_of_holders_between_runs(spark, odd, tmp_path):
     assert_matches_sql(gold.as_one_table(gold.read_layer(spark, f"{tmp_path}/gold")), statement("mart_rows"), odd)
 
 
+def test_marts_get_past_an_absurd_amount_and_redo_only_the_touched_clients(spark, tmp_path):
+    holders = {
+        "client_extract": [(key, "name", "city", "mass") for key in (1, 11)],
+        "account_extract": [(key, key, "debit", 0.0) for key in (1, 11)],
+    }
+    bank = Bank.from_landed(spark, odd_tables.write_tables(tmp_path, **holders))
+    feed = Feed(spark, "tx_events", tmp_path / "feed")
+    with temporary_settings(spark, {layouts.IDS_PER_FOLDER_SETTING: "10"}):
+        for batch in ([payment(1, amount=1e32), payment(2, account_id=11)], [payment(3, account_id=11)]):
+            layers.maintain_marts(feed.send(*batch), bank, f"{tmp_path}/state", f"{tmp_path}/gold")
+    top = gold.read_mart(spark, f"{tmp_path}/gold", "top_clients")
+    assert_same_rows(top.select("client_id", "revenue", "rank_in_city"), [(1, 1e32, 1), (11, 20.0, 2)])
+    assert VersionedTable(spark, f"{tmp_path}/state/totals").version().rows_written == 2
+
+
 def test_marts_exist_before_the_first_event(spark, odd, tmp_path):
     feed = Feed(spark, "tx_events", tmp_path / "feed")
     feed.folder.mkdir()
@@ -155,7 +180,8 @@ def test_client_history_is_sound_after_every_batch(spark, odd, tmp_path, monkeyp
     def job(stream):
         layers.maintain_history(stream, history, f"{tmp_path}/state")
 
-    run_with_stops(monkeypatch, Feed(spark, "client_updates", tmp_path / "feed"), job, "observations", "client_history")
+    feed = Feed(spark, "client_updates", tmp_path / "feed")
+    run_with_stops(monkeypatch, feed, job, "client_observations", "client_history")
     assert_matches_sql(scd2.for_export(history.read()), statement("scd2_replay"), odd)
     for number in range(history.table.version().number + 1):
         CLIENT_HISTORY.verify(history.table.read(number))
@@ -164,9 +190,9 @@ def test_client_history_is_sound_after_every_batch(spark, odd, tmp_path, monkeyp
 @pytest.mark.parametrize(
     ("monitor", "tables", "expected"),
     [
-        (monitors.track_failure_rates, ["windows"], "stream_failure_windows"),
-        (monitors.track_sessions, ["sessions"], "stream_account_sessions"),
-        (monitors.track_retries, [], "stream_retry_pairs"),
+        (monitors.track_failure_rates, ["seen", "windows"], "stream_failure_windows"),
+        (monitors.track_sessions, ["seen", "sessions"], "stream_account_sessions"),
+        (monitors.track_retries, ["seen", "pairs"], "stream_retry_pairs"),
     ],
 )
 def test_monitors(odd, messages, tmp_path, monkeypatch, monitor, tables, expected):
@@ -198,10 +224,22 @@ def test_a_stream_that_starts_over_behind_its_table_is_an_error(spark, tmp_path)
         runner.is_applied(table, 0)
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
-    flood = spark.range(90_000, numPartitions=3).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"))
-    counts = bag(thin_copies(flood))
-    assert len(counts) == 60_001 and counts[(None,)] < 20
+@pytest.mark.parametrize("monitor", [monitors.track_failure_rates, monitors.track_sessions, monitors.track_retries])
+def test_a_monitor_leaves_the_days_alone_that_a_batch_does_not_touch(spark, tmp_path, monitor):
+    feed = Feed(spark, "tx_events", tmp_path / "feed")
+    monitor(feed.send(payment(1)), f"{tmp_path}/monitor")
+    # Reading any of the first day's files would now fail.
+    for stored in (tmp_path / "monitor").glob("*/data/*/part=*/*.parquet"):
+        stored.write_bytes(b"spoiled by the test")
+    monitor(feed.send(payment(2, minute=10 * 24 * 60)), f"{tmp_path}/monitor")
+
+
+def test_a_late_event_joins_a_session_that_began_days_before(spark, tmp_path):
+    feed, last = Feed(spark, "tx_events", tmp_path / "feed"), 200 * 30
+    busy = [payment(minute, minute) for minute in [*range(0, last + 1, 30), last + 60]]
+    assert monitors.track_sessions(feed.send(*busy), f"{tmp_path}/monitor").count() == 2
+    joined = monitors.track_sessions(feed.send(payment(-1, last + 30), busy[0]), f"{tmp_path}/monitor")
+    assert tuples(joined.select("session_start", "event_count")) == [(datetime(2024, 1, 1), 203)]
 
 
 def test_with_a_trigger_interval_a_stream_runs_until_it_is_stopped(spark, messages, tmp_path):

@@ -127,3 +127,17 @@ def test_an_exact_share_is_not_lost_to_floating_point(spark):
     enlarged = defects.inject_duplicates(clients, "client_id", seed=1, rate=0.29, exact=True)
     assert enlarged.count() == 129
     assert_same_rows(enlarged.distinct(), clients)
+
+
+def test_generated_defects_and_copies_arrive_in_bronze(spark, folder):
+    report = {row[:2]: row[2:] for row in tuples(synthetic.generate_landing(spark, folder))}
+    clients, events = (read_delivered(spark, folder, name).count() for name in ("client_extract", "tx_events"))
+    assert len(report) == 12
+    for table, size in {"clients": clients, "accounts": None, "transactions": events}.items():
+        made = {defect: counts[0] for (name, defect), counts in report.items() if name == table}
+        total = sum(made.values())
+        copies = sum(report[table, defect][1] for defect in made) - total
+        assert total == size or (size is None and clients <= total <= 2 * clients)
+        assert_odds(Counter(made).elements(), {defect: 57 if defect == "none" else 1 for defect in made})
+        assert copies == pytest.approx(total * 3 // 100, abs=total**0.5 if table == "transactions" else 0)
+    assert len(set(report["transactions", "null_id"])) == 1

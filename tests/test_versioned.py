@@ -5,7 +5,9 @@ import random
 import pytest
 
 from ledgerlake import scratch
-from ledgerlake.sources import files
+from ledgerlake.operators.merge import apply_changes
+from ledgerlake.session import temporary_settings
+from ledgerlake.sources import files, layouts
 from ledgerlake.sources.versioned import NoSuchVersion, SchemaMismatch, VersionedTable
 from tests.support import STOPPED, assert_same_rows, bag, failing, frame, tuples
 
@@ -16,7 +18,7 @@ A, B, C = (1, "a"), (2, "b"), (None, "c")
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), max_retirements=3)
+    stored = VersionedTable(spark, str(tmp_path))
     stored.overwrite(frame(spark, COLUMNS, [A]))
     return stored
 
@@ -83,44 +85,45 @@ def test_a_history_entry_is_never_replaced(spark, tmp_path):
     assert files.list_names(spark, str(tmp_path)) == ["entry"]
 
 
-def test_merges_match_a_dictionary_across_compactions(spark, table):
-    rng, model = random.Random(1), dict([A])
-    states = {0: dict(model)}
-    for step in range(8):
+def in_pairs_of_ids(spark):
+    with temporary_settings(spark, {layouts.IDS_PER_FOLDER_SETTING: "2"}):
+        return layouts.by_id_range(spark, "id")
+
+
+@pytest.mark.parametrize("in_parts", [True, False])
+def test_merges_match_a_dictionary_at_every_version(spark, table, in_parts):
+    table.overwrite(table.read(), layout=in_pairs_of_ids(spark) if in_parts else None)
+    rng, model, states = random.Random(1), dict([A]), {}
+    for step in range(6):
         touched = rng.sample([None, 1, 2, 3, 4], 3)
         retired = [(key, model.pop(key), True) for key in touched if key in model]
         added = [(key, f"step {step}", False) for key in touched if rng.random() < 0.7]
         model.update({key: value for key, value, _ in added})
-        version = table.merge(frame(spark, CHANGES, retired + added), ["id"])
-        assert (version.rows_written, version.table_rows) == (len(retired + added), len(model))
-        assert len(version.retirements) <= table.max_retirements
+        version = apply_changes(table, frame(spark, CHANGES, retired + added), ["id"]).version
+        assert version.table_rows == len(model)
         states[version.number] = dict(model)
-
-    assert table.history().where("operation = 'compact'").count() == 2
     for number, state in states.items():
         assert_same_rows(table.read(number), state.items())
-        changes = tuples(table.changes(number))
-        replayed = bag(state.items()) + bag(row[:2] for row in changes if not row[2])
-        assert replayed == bag(model.items()) + bag(row[:2] for row in changes if row[2])
 
 
-def test_an_append_is_not_hidden_by_an_earlier_upsert(spark, table):
-    table.upsert(frame(spark, COLUMNS, [(1, "new")]), ["id"])
-    table.append(frame(spark, COLUMNS, [A]))
-    assert_same_rows(table.read(), [(1, "new"), A])
-    assert table.version().table_rows is None and table.compact().table_rows == 2
+def test_a_scan_can_be_narrowed_to_parts_and_to_new_folders(spark, table):
+    first = table.overwrite(frame(spark, COLUMNS, [A, B, C]), layout=in_pairs_of_ids(spark))
+    second = table.replace_parts({1}, frame(spark, COLUMNS, [(3, "new"), (0, "added")]))
+    assert (second.parts_unlike(first), second.rows_written, second.table_rows) == ({0, 1}, 2, 4)
+    assert_same_rows(table.read(parts={0, layouts.NO_PART}), [A, C, (0, "added")])
+    assert_same_rows(table.read(without=first.number), [(3, "new"), (0, "added")])
+    assert_same_rows(table.read(first.number, without=second.number), [B])
 
 
-def test_changes_across_an_overwrite_retire_everything(spark, table):
+def test_an_append_onto_an_earlier_version_forgets_the_later_ones(spark, table):
     table.append(frame(spark, COLUMNS, [B]))
-    table.overwrite(frame(spark, COLUMNS, [C]))
-    assert tuples(table.changes(0, 1)) == [(*B, False)]
-    assert_same_rows(table.changes(0), [(*A, True), (*C, False)])
+    assert table.append(frame(spark, COLUMNS, [C]), onto=0).table_rows == 2
+    assert_same_rows(table.read(), [A, C])
 
 
 def test_progress_is_stored_with_the_rows(spark, table):
     table.append(frame(spark, COLUMNS, [B]), {"stream": 7})
-    table.compact()
+    table.replace_parts({0}, table.read())
     assert (table.progress("stream"), table.progress("other")) == (7, None)
     table.overwrite(frame(spark, COLUMNS, []))
     assert table.progress("stream") is None
