@@ -151,8 +151,8 @@ def drop_near_duplicates(
     groups = find_groups(docs, shingle_words, max_distance)
     keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
     comparable = [
-        docs[place].asc_nulls_last()
-        for place, field in enumerate(docs.schema)
+        F.asc_nulls_last(f"`{field.name.replace('`', '``')}`")
+        for field in docs.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
     rank = spare_name(docs, "rank")
