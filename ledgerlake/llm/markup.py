@@ -99,7 +99,7 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if raw:
-            text = unescape(_HUGE_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            text = unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
             self._parts.append(text)
             self._linked += len(text.strip()) if self._in_link else 0
 

@@ -12,7 +12,6 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerlake.llm import workers
 from ledgerlake.llm.vocabulary import Vocabulary, read_definition, remembered

@@ -24,7 +24,7 @@ _REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 32
 
 # The characters that have Unicode's White_Space property.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_WITH_SPACE_BEFORE = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
 # Visible Latin-1 is composed already and is classed alike by every version of Unicode.
 _VISIBLE_LATIN = re.compile("[!-~\xa1-\xff]+")
