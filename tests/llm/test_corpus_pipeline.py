@@ -61,15 +61,14 @@ def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
 
-def test_tasks_find_the_library_where_it_is_not_installed(odd_corpus, tmp_path):
+def test_tasks_find_the_library_where_it_is_not_installed(spark, odd_corpus, tmp_path):
     script = f"""
 import sys
 sys.path.append({str(Path(corpus_pipeline.__file__).parent)!r})
-from ledgerlake.llm import queries
-from ledgerlake.session import build_session
-print(queries.token_counts(build_session("local[1]"), {odd_corpus!r}).where("n_tokens = 0").count())
+from ledgerlake.llm.__main__ import main
+main(["--master", "local[1]", "tokens", {odd_corpus!r}, "counts"])
 """
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     command = [sys.executable, "-c", script]
-    shown = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=300)
-    assert shown.stdout.split()[-1:] == [b"3"]
+    subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+    assert spark.read.parquet(f"{tmp_path}/counts").where("n_tokens = 0").count() == 3
