@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerlake import scratch
 from ledgerlake.llm import addresses, workers
 from ledgerlake.llm.frames import attach, spare_name
-from ledgerlake.llm.markup import Page, Role, TextBlock, digest
+from ledgerlake.llm.markup import Element, Page, Role, TextBlock, digest
 
 THRESHOLD = 0.3
 TEMPLATE_SHARE = 0.05
@@ -30,8 +31,9 @@ TEMPLATE_SHARE = 0.05
 _TEMPLATE_PAGES = 4
 # Inside a declared article that takes all of a site's pages, and at least this many: copied articles are common.
 _ARTICLE_TEMPLATE_PAGES = 32
-# What is left of the importance of text that stands beside a declared article.
+# What is left of the importance of text that stands beside a declared article or main region.
 _BESIDE_ARTICLE = 0.05
+_STORY_CHARACTERS = 1_500
 # How far varied presentation can make up for repeated content.
 _PRESENTATION_WEIGHT = 0.5
 
@@ -80,54 +82,64 @@ def style_trees(pages: DataFrame, template_share: float = TEMPLATE_SHARE) -> Dat
     )
 
 
-def _content_importance(block: TextBlock, spread: float, host_pages: int, has_article: bool) -> float:
-    if block.element.role is Role.ARTICLE:
-        return max(0.0, 1 - spread / math.log(max(host_pages, _ARTICLE_TEMPLATE_PAGES)))
-    variety = max(0.0, 1 - spread / math.log(min(max(host_pages, 2), _TEMPLATE_PAGES)))
-    return variety * (1 - block.link_share) * (_BESIDE_ARTICLE if has_article else 1.0)
-
-
-def _main_text(threshold: float, html: bytes, tree: dict | None) -> str:
-    """Map a page onto its site's tree and keep the text of the branches that are important enough."""
-    page = Page(html.decode(errors="replace"))
-    blocks = [block for block in page.blocks if block.element.role in (Role.PLAIN, Role.ARTICLE)]
-    if not blocks:
-        return ""
-    tree = tree or {"host_pages": 1, "nodes": []}
-    spread = {node["place"]: node["spread"] for node in tree["nodes"]}
-    presentation = {node["place"]: node["presentation"] for node in tree["nodes"]}
-    declared = [block for block in blocks if block.element.role is Role.ARTICLE]
+def _content_importance(blocks: list[TextBlock], spread: dict[int, float], host_pages: int) -> list[float]:
+    """Each block's importance from 0 to 1: how much the text at its place varies, weighed by its role."""
+    declared = [block for block in blocks if block.element.role is not Role.PLAIN]
     # If even the most varied text is on several pages, then this page has copies, and that much spread is no fault.
     copied = min(spread.get(block.element.place, 0.0) for block in declared or blocks)
-    importance = {
-        block: _content_importance(
-            block, max(0.0, spread.get(block.element.place, 0.0) - copied), tree["host_pages"], bool(declared)
-        )
-        for block in blocks
-    }
-    important = [block for block in blocks if importance[block] >= threshold]
 
-    length, weighted = Counter(), Counter()
-    for block in blocks:
+    def variety(block: TextBlock) -> float:
+        excess = max(0.0, spread.get(block.element.place, 0.0) - copied)
+        if block.element.role is Role.ARTICLE:
+            return max(0.0, 1 - excess / math.log(max(host_pages, _ARTICLE_TEMPLATE_PAGES)))
+        return max(0.0, 1 - excess / math.log(min(max(host_pages, 2), _TEMPLATE_PAGES))) * (1 - block.link_share)
+
+    varieties, plain = list(map(variety, blocks)), [block.element.role is Role.PLAIN for block in blocks]
+    beside = sum(len(block.text) * value for block, value in compress(zip(blocks, varieties), plain))
+    # Some sites declare only their teasers; that shows as a long story standing beside far less declared text.
+    if not declared or beside > _STORY_CHARACTERS + 2 * sum(len(block.text) for block in declared):
+        return varieties
+    return [value * _BESIDE_ARTICLE if is_plain else value for value, is_plain in zip(varieties, plain)]
+
+
+def _noisy_branches(
+    page: Page, weighed: list[tuple[TextBlock, float]], presentation: dict[int, float], threshold: float
+) -> set[Element]:
+    """The elements in or under a branch whose composite importance is below ``threshold``."""
+    length, important_length = Counter(), Counter()
+    for block, importance in weighed:
         length[block.element] += len(block.text)
-        weighted[block.element] += len(block.text) * importance[block]
+        important_length[block.element] += len(block.text) * importance
     for element in reversed(page.elements[1:]):
         length[element.parent] += length[element]
-        weighted[element.parent] += weighted[element]
+        important_length[element.parent] += important_length[element]
     # The wrappers around the longest important text hold the template too, so they are never cut as a whole.
-    trunk = set()
-    element = max(important, key=lambda block: len(block.text)).element if important else None
+    longest, _ = max(weighed, key=lambda pair: (pair[1] >= threshold, len(pair[0].text)))
+    trunk, element = set(), longest.element
     while element:
         trunk.add(element)
         element = element.parent
-    cut = set()
+    noisy = set()
     for element in page.elements:
         if length[element] and element not in trunk:
-            content = weighted[element] / length[element]
+            content = important_length[element] / length[element]
             composite = content + (1 - content) * _PRESENTATION_WEIGHT * presentation.get(element.place, 1.0)
-            if element.parent in cut or composite < threshold:
-                cut.add(element)
-    return "\n".join(block.text for block in important if block.element not in cut)
+            if element.parent in noisy or composite < threshold:
+                noisy.add(element)
+    return noisy
+
+
+def _main_text(threshold: float, html: bytes, tree: dict | None) -> str:
+    """Map a page onto its site's tree and keep the text of the branches that are important enough."""
+    page = Page(html.decode(errors="replace"))
+    blocks = [block for block in page.blocks if block.element.role not in (Role.FORM, Role.FURNITURE)]
+    if not blocks:
+        return ""
+    host_pages, nodes = (tree["host_pages"], tree["nodes"]) if tree else (1, [])
+    spread, presentation = ({node["place"]: node[name] for node in nodes} for name in ("spread", "presentation"))
+    weighed = list(zip(blocks, _content_importance(blocks, spread, host_pages)))
+    noisy = _noisy_branches(page, weighed, presentation, threshold)
+    return "\n".join(block.text for block, value in weighed if value >= threshold and block.element not in noisy)
 
 
 def extract(pages: DataFrame, trees: DataFrame, threshold: float = THRESHOLD, name: str = "text") -> DataFrame:

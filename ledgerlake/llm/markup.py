@@ -52,7 +52,7 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{64,};?")
 class Role(Enum):
     """What the markup says an element is. A form counts as furniture unless an article opens inside it."""
 
-    PLAIN, ARTICLE, FORM, FURNITURE = range(4)
+    PLAIN, MAIN, ARTICLE, FORM, FURNITURE = range(5)
 
 
 @dataclass(eq=False, slots=True)
@@ -181,8 +181,8 @@ def _describe(tag: str, attributes: str, around: Role) -> tuple[str, Role]:
     if _is_hidden(attributes):
         return kind, Role.FURNITURE
     if tag == "main" or values.get("role") == "main":
-        return kind, Role.ARTICLE
-    page_header = (tag == "header" or "header" in words) and around is not Role.ARTICLE
+        return kind, Role.ARTICLE if around is Role.ARTICLE else Role.MAIN
+    page_header = (tag == "header" or "header" in words) and around not in (Role.MAIN, Role.ARTICLE)
     if around is Role.FURNITURE or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or page_header:
         return kind, Role.FURNITURE
     if tag == "article" or values.get("itemprop") == "articleBody":

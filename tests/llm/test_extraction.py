@@ -83,6 +83,8 @@ def test_markup_is_read_as_a_browser_would_and_furniture_is_left_out(spark):
         "<div class='ad-slot'>Buy</div><p><a href=y>Two</a></p><section class=comments><article>First!</article>"
         "</section></article><aside><article>Teaser</article></aside><div>Stray</div></form>": "Title\nOne link\nTwo",
         "<div><a href=a>Home</a> <a href=b>News</a></div><table><tr><td>a<td>b<tr><td>c</table>": "a\nb\nc",
+        "<div>Stray</div><main><div><a href=a>Home</a></div><h1>Title</h1><article>Story</main>": "Title\nStory",
+        f"<div>{'long ' * 400}story</div><article>Teaser</article>": f"{'long ' * 400}story\nTeaser",
         "<div>" * 20_000 + "deep": "deep",
     }
     assert texts_of(spark, [(None, page) for page in expected]) == list(expected.values())
