@@ -10,9 +10,9 @@ from __future__ import annotations
 import math
 import random
 import unicodedata
-from collections import Counter
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -123,11 +123,19 @@ def _line_features(shape: str, characters: int, repeated: bool) -> tuple[float,
 
 def repeated_words(words: list[bytes]) -> int:
     """How many words lie in a window of five that occurs twice or more, its first occurrence included."""
-    windows = list(zip(*(words[shift:] for shift in range(_WINDOW_WORDS))))
-    occurrences = Counter(windows)
-    if len(occurrences) == len(windows):
+    numbers: dict[bytes, int] = {}
+    numbered = np.fromiter(map(numbers.setdefault, words, count()), np.int64, len(words))
+    # A window is spelled as one number, which takes a tenth of the memory of a tuple and is just as exact.
+    windows = numbered
+    for shift in range(1, _WINDOW_WORDS):
+        if (int(windows.max(initial=0)) + 1) * len(words) >= 2**63:
+            windows = np.unique(windows, return_inverse=True)[1]
+        windows = windows[:-1] * len(words) + numbered[shift:]
+    order = np.argsort(windows)
+    equal = np.flatnonzero(np.diff(windows[order]) == 0)
+    if not len(equal):
         return 0
-    starts = np.flatnonzero(np.fromiter(map(occurrences.__getitem__, windows), np.int64, len(windows)) > 1)
+    starts = np.sort(np.concatenate([order[equal], order[equal + 1]]))
     return _WINDOW_WORDS + int(np.minimum(np.diff(starts), _WINDOW_WORDS).sum())
 
 

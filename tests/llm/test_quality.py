@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -52,6 +53,15 @@ def test_decoding_and_expectations_equal_trying_every_labelling(length):
         assert moves[0, 1] == pytest.approx(np.average(rises, weights=weights))
 
 
+@pytest.mark.parametrize(("length", "different"), [(0, 1), (4, 1), (5, 1), (6, 1), (300, 3), (60_000, 12)])
+def test_repeated_words_are_those_of_counting_every_window(length, different):
+    words = random.Random(length).choices(range(different), k=length)
+    windows = [tuple(words[start : start + 5]) for start in range(length - 4)]
+    seen = Counter(windows)
+    covered = {start + shift for start, window in enumerate(windows) if seen[window] > 1 for shift in range(5)}
+    assert quality.repeated_words(words) == len(covered)
+
+
 def test_a_doubtful_line_takes_the_label_of_its_neighbours(model):
     doubtful = crf.ChainModel(np.ones(1), model.transitions)
     assert doubtful.decode(np.array([[9.0], [0.0], [9.0]])) == [1, 1, 1]
