@@ -112,10 +112,12 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.top_matches(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies in the packed sequences, with a checksum in place of its token ids."""
-    pieces = packing.cut(docs).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+def sequence_layout(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece of ``docs`` lies in the packed sequences, with a checksum of its ``token_ids`` or with both."""
+    payload = ["token_ids"] if with_ids else []
+    described = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+    pieces = packing.cut(docs).withColumn("ids_crc32", F.crc32("token_ids")).select(*described, "row_id", *payload)
+    return packing.pack(pieces).select(*described, "sequence_id", "offset", *payload)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
