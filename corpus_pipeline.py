@@ -37,8 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every row, copies included, in training sequences; a null text is just the end-of-document token."""
-    return queries.sequence_layout(docs)
+    """Lay out the token ids of every row, copies included, in sequences that ``packing.assemble`` can join.
+
+    A null or empty text is just the end-of-document token.
+    """
+    return queries.sequence_layout(docs, with_ids=True)
 
 
 STAGES = [
