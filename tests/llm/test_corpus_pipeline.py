@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from ledgerlake import scratch
+from ledgerlake.llm import packing
 from ledgerlake.llm.frames import read_corpus
 from tests.llm import corpus
 from tests.support import frame, tuples
@@ -55,6 +56,7 @@ def test_mixing_lifts_small_sources_and_every_copy_is_packed(results):
     assert share_of_web(results["source_mixing"]) < share_of_web(results["simhash_near_dedup"]) - 0.1
     assert mixed.keys() <= ids(results["simhash_near_dedup"]).keys() and max(mixed.values()) > 1
     assert ids(results["packing"].where("start = 0")) == mixed
+    assert {len(row[0]) for row in tuples(packing.assemble(results["packing"]).select("token_ids"))} == {4 * 4096}
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
