@@ -27,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="ledgerlake-")
+        root = files.TemporaryFolder(spark, tempfile.gettempdir(), "ledgerlake").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
