@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import scratch
 from ledgerlake.bank import Bank
 from ledgerlake.functions import utc
+from ledgerlake.operators.ranking import keep_first
 from ledgerlake.operators.skew import with_aggregates
 
 # How many transactions it takes for an account's own record to weigh as much as everyone's.
@@ -23,6 +24,8 @@ _PRIOR = 5
 # Amounts that differ by a tenth or less are never much of a surprise.
 _LEAST_VARIANCE = 0.01
 _UNKNOWN_HOUR = -(2**62)
+# Scores from here up share the last row of a review report, which bounds its length.
+_TOP_BAND = 30
 
 
 def score_anomalies(bank: Bank) -> DataFrame:
@@ -64,6 +67,30 @@ def score_anomalies(bank: Bank) -> DataFrame:
     )
 
 
+def review_yield(scored: DataFrame, claims: DataFrame) -> DataFrame:
+    """What reviewing every transaction from each whole ``min_score`` up would cost and catch, to choose that bar.
+
+    Fraud is what ``claims`` confirm: the latest decision on a transaction counts, and confirmation wins a tie.
+    """
+    decided = claims.where(F.col("outcome").isin("confirmed", "rejected"))
+    latest = keep_first(decided, ["tx_id"], [F.desc("noted_on"), "outcome"])
+    bands = (
+        scored.join(latest, "tx_id", "left")
+        .groupBy(F.floor(F.least("anomaly_score", F.lit(_TOP_BAND))).cast("int").alias("min_score"))
+        .agg(F.count("*").alias("count"), F.count_if(F.col("outcome") == "confirmed").alias("frauds"))
+    )
+    downwards = Window.orderBy(F.desc("min_score"))
+    reviewed, caught = F.sum("count").over(downwards), F.sum("frauds").over(downwards)
+    all_frauds = F.sum("frauds").over(downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return bands.select(
+        "min_score",
+        reviewed.alias("reviewed"),
+        caught.alias("caught"),
+        (caught / reviewed).alias("precision"),
+        F.try_divide(caught, all_frauds).alias("recall"),
+    )
+
+
 def _amount(everyone: Row) -> Column:
     """How far the amount lies above the usual, taking the logarithms of amounts to be normal."""
     size, count, mean = F.col("size"), F.col("count"), F.col("mean")

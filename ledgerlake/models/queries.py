@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.bank import Bank
+from ledgerlake.bank import Bank, read_landed
 from ledgerlake.models import anomalies, clients, failures, volume
+from ledgerlake.sources.parquet import read_delivered
 
 
 def client_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +39,12 @@ def daily_volume_forecast(spark: SparkSession, data_dir: str, start: date = date
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each transaction is for its account, by amount, merchant, hour and pace."""
     return anomalies.score_anomalies(Bank.from_landed(spark, data_dir))
+
+
+def anomaly_review_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the recent confirmed fraud a review above each anomaly score would catch, and at what cost."""
+    landed, recent = read_landed(spark, data_dir), read_delivered(spark, data_dir, "tx_recent")
+    landed["transactions"] = landed["transactions"].unionByName(recent)
+    scored = anomalies.score_anomalies(Bank(landed.__getitem__, cleaned=False))
+    claimable = scored.join(recent.select("tx_id").distinct(), "tx_id", "left_semi")
+    return anomalies.review_yield(claimable, read_delivered(spark, data_dir, "fraud_claims"))

@@ -30,6 +30,8 @@ TRANSACTION = _columns(
 CLIENT_UPDATE = _columns(client_id=_ID, full_name=_TEXT, city=_TEXT, segment=_TEXT, extract_date=DateType())
 ACCOUNT_UPDATE = StructType([*ACCOUNT.fields, StructField("extract_date", DateType())])
 
+FRAUD_CLAIM = _columns(tx_id=_ID, noted_on=DateType(), outcome=_TEXT)
+
 CSV_LINE = _columns(file_name=_TEXT, line_no=LongType(), line_text=_TEXT)
 MESSAGE = _columns(
     msg_partition=LongType(), msg_offset=LongType(), arrived_at=TimestampType(), payload=BinaryType()

@@ -17,6 +17,8 @@ DELIVERED_TABLES = {
     "client_csv": schemas.CSV_LINE,
     "account_csv": schemas.CSV_LINE,
     "tx_messages": schemas.MESSAGE,
+    "tx_recent": schemas.TRANSACTION,
+    "fraud_claims": schemas.FRAUD_CLAIM,
 }
 
 # A backlog is drained in batches of about this size, so that a failure repeats a bounded amount of work.

@@ -34,6 +34,7 @@ AMOUNTS = [None, nan, inf, -inf, 0.0, -0.0, -5.0, 0.004, 0.005, 1.005, 0.1, 0.2,
 MERCHANTS = [None, "", "Шоп", "Шоп", "Шоп", "шоп", "Шоп ", 'q"u,o\\te', "line\nbreak", "￮", "😀"]
 TYPES = [None, "purchase", "purchase", "purchase", "refund", "refund", "transfer", "Purchase"]
 STATUSES = [None, "completed", "completed", "completed", "completed", "failed", "failed", "pending", "completed "]
+OUTCOMES = [None, "open", "confirmed", "rejected"]
 BAD_TIMES = [
     None, "", "нет", "2024-02-30T11:00:00", "2024-01-19T24:00:00", "2024-01-19T10:00:60", "2024-01-19",
     "2024-01-19T10:00", "2024-01-19T10:00:00Z", "2024-01-19T10:00:00+03:00", "2024-01-19T10:00:00.",
@@ -127,6 +128,8 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
         "client_csv": lines("client_extract", [client() for _ in range(90)]),
         "account_csv": lines("account_extract", [account() for _ in range(250)]),
         "tx_messages": [(index % 3, 50 + index // 3, instant(), body) for index, body in enumerate(payloads)],
+        "tx_recent": [event() for _ in range(400)],
+        "fraud_claims": [(event()[0], extract_date(), pick(OUTCOMES)) for _ in range(3_000)],
     }
 
 

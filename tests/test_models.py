@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake import schemas
 from ledgerlake.bank import Bank
 from ledgerlake.functions import utc
-from ledgerlake.models import clients, failures, volume
+from ledgerlake.models import anomalies, clients, failures, volume
 from ledgerlake.models import queries as models
 from tests import odd_tables
-from tests.support import records, tuples
+from tests.support import frame, records, tuples
 
 CUT = datetime(2024, 3, 1)
 
@@ -160,3 +161,20 @@ def test_the_segments_of_newer_clients_do_not_affect_suggestions(spark, sample):
     sources = (bank, altered(bank, "clients", lambda rows: rows.withColumn("segment", segment)))
     seen, unseen = ({row[0]: row[2] for row in tuples(clients.predict_segments(one, since))} for one in sources)
     assert seen == unseen
+
+
+def test_a_review_of_high_scores_catches_most_confirmed_fraud(spark, folder, sample):
+    bands = sorted(tuples(models.anomaly_review_yield(spark, folder)))
+    assert all(high[1] < low[1] and high[2] <= low[2] for low, high in zip(bands, bands[1:]))
+    if folder == sample:
+        base_rate = bands[0][3]
+        assert any(precision > 5 * base_rate and recall > 0.5 for *_, precision, recall in bands)
+
+
+def test_the_latest_decision_on_a_claim_counts(spark):
+    scored = frame(spark, "tx_id long, anomaly_score double", [(1, 99.0), (2, 3.5), (3, 3.0), (4, 0.0)])
+    entries = [(1, 1, "rejected"), (1, 2, "confirmed"), (1, 3, None), (2, 1, "confirmed"), (2, 2, "rejected")]
+    entries += [(3, 1, "open"), (4, 1, "confirmed"), (4, 1, "confirmed"), (None, 1, "confirmed")]
+    claims = frame(spark, schemas.FRAUD_CLAIM, [(key, date(2024, 4, day), outcome) for key, day, outcome in entries])
+    expected = [(0, 4, 2, 0.5, 1.0), (3, 3, 1, 1 / 3, 0.5), (30, 1, 1, 1.0, 0.5)]
+    assert sorted(tuples(anomalies.review_yield(scored, claims))) == expected
