@@ -1,4 +1,4 @@
-"""The parts of a URL, as built-in expressions that never fail and never give null."""
+"""The parts of the URLs in a column, as built-in expressions that never fail and never give null."""
 
 from __future__ import annotations
 
@@ -7,24 +7,26 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.frames import or_empty
 
-def host(url: Column | str) -> Column:
+
+def host(url: str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; else empty."""
-    found = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
+    found = F.regexp_extract(or_empty(url), "://([^/?#]*)", 1)
     return F.translate(found, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def path(url: Column | str) -> Column:
+def path(url: str) -> Column:
     """What follows the host up to ``?`` or ``#``; else empty."""
-    return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
+    return F.regexp_extract(or_empty(url), "://[^/?#]*([^?#]*)", 1)
 
 
-def tokens(url: Column | str) -> Column:
+def tokens(url: str) -> Column:
     """The distinct lower-cased runs of letters and digits, each prefixed by its part: ``host:example``."""
 
     def of_part(name: str, part: Column) -> Column:
         runs = F.regexp_extract_all(F.lower(part), F.lit(r"[\p{L}\p{N}]+"), 0)
         return F.transform(runs, lambda run: F.concat(F.lit(f"{name}:"), run))
 
-    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"://[^?#]*\??([^#]*)", 1)
+    query = F.regexp_extract(or_empty(url), r"://[^?#]*\??([^#]*)", 1)
     return F.array_distinct(F.concat(of_part("host", host(url)), of_part("path", path(url)), of_part("query", query)))

@@ -23,6 +23,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, delivered_path(data_dir, name))
 
 
+def or_empty(name: str) -> Column:
+    """A text column with null as empty. One that is null throughout may have been stored with any type."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
 def spare_name(rows: DataFrame, label: str) -> str:
     """A name for a working column that none of the columns of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

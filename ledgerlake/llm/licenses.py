@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import known_licenses, workers
-from ledgerlake.llm.frames import attach
+from ledgerlake.llm.frames import attach, or_empty
 from ledgerlake.operators.frames import report_frame
 
 DOCUMENT, PARAGRAPH, LINE = "document", "paragraph", "line"
@@ -104,7 +104,7 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
 
 def catalogue_of(texts: DataFrame) -> DataFrame:
     """``(license, digest)`` for further licences ``(license, text)``, to be used beside the built-in ones."""
-    digest = workers.computed(texts.sparkSession, canonical_digest, "string", F.coalesce("text", F.lit("")))
+    digest = workers.computed(texts.sparkSession, canonical_digest, "string", or_empty("text"))
     return texts.select("license", digest.alias("digest"))
 
 

@@ -67,11 +67,7 @@ class Model:
 
     def probability(self, text: bytes) -> float:
         """How likely a text is to be toxic."""
-        present = features(text)
-        if not len(present):
-            return _sigmoid(self.intercept)
-        found = present.take(np.searchsorted(present, self.hashes), mode="clip") == self.hashes
-        return _sigmoid(self.intercept + self.weights[found].sum())
+        return _sigmoid(self.intercept + self.weights[_places(self.hashes, features(text))].sum())
 
 
 def features(text: bytes) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake import scratch
 from ledgerlake.llm.addresses import host, path, tokens
-from ledgerlake.llm.frames import attach, spare_name, with_fields
+from ledgerlake.llm.frames import attach, or_empty, spare_name, with_fields
 from ledgerlake.operators.frames import empty_frame
 from ledgerlake.operators.ranking import keep_first
 
@@ -134,7 +134,7 @@ def judge(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> D
     host and path and is allowed. Repeated rows stay and are judged alike.
     """
     key, learned, fitting = (spare_name(pages, label) for label in ("url", "learned", "fitting"))
-    parsed = pages.withColumns({"host": host("url"), "path": path("url"), key: F.coalesce("url", F.lit(""))})
+    parsed = pages.withColumns({"host": host("url"), "path": path("url"), key: or_empty("url")})
     ruled = parsed.withColumn(fitting, _listed(F.col("host"), F.col("path"), listed))
     matches = match(ruled.where(F.isnull(fitting)), mined)
     by_url = matches.select(F.col("url").alias(key), F.struct("tokens", "confidence").alias(learned))

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ledgerlake import scratch
+from ledgerlake.llm.frames import or_empty
 from ledgerlake.sources import files
 
 # An Arrow batch becomes Python objects this many rows at a time, so a task holds little more than the batch.
@@ -40,9 +41,9 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
-def utf8(text: Column | str) -> Column:
+def utf8(name: str) -> Column:
     """A text column as bytes, with null as empty."""
-    return F.coalesce(text, F.lit("")).cast("binary")
+    return or_empty(name).cast("binary")
 
 
 def slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:

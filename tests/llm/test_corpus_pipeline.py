@@ -6,11 +6,15 @@ import sys
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 import corpus_pipeline
 from ledgerlake import scratch
 from ledgerlake.llm import packing
+from ledgerlake.llm.__main__ import JOBS
 from ledgerlake.llm.frames import read_corpus
 from tests.llm import corpus
 from tests.support import frame, tuples
@@ -63,6 +67,15 @@ def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
 
+def test_text_columns_of_nothing_but_untyped_nulls_are_taken_as_empty(spark, tmp_path):
+    corpus.write_tables(tmp_path, embeddings=[(20, None)])
+    for table in ("documents", "labels", "pages"):
+        key, *others = StructType.fromDDL(corpus.COLUMNS[table]).names
+        pq.write_table(pa.table({key: [20], **dict.fromkeys(others, [None])}), tmp_path / f"{table}.parquet")
+    counts = {name: len(job(spark, str(tmp_path)).collect()) for name, job in JOBS.items()}
+    assert counts == {**dict.fromkeys(JOBS, 1), "mix": 0, "neighbours": 0}
+
+
 def test_tasks_find_the_library_where_it_is_not_installed(spark, odd_corpus, tmp_path):
     script = f"""
 import sys
