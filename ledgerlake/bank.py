@@ -110,6 +110,8 @@ class Bank:
 
     def enrich(self, transactions: DataFrame) -> DataFrame:
         """The transactions that can be followed to a client, with that client."""
+        join_keys = {"transactions": "account_id", "accounts": "client_id"}
+        run_together(transactions.sparkSession, {name: partial(self.hot, name, key) for name, key in join_keys.items()})
         return self.by_account(transactions, self.holders).select(*transactions.columns, *CLIENT_COLUMNS)
 
     @cached_property

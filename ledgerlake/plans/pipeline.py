@@ -16,6 +16,7 @@ from ledgerlake.operators.frames import report_frame
 from ledgerlake.plans import bronze, gold, serving, silver
 from ledgerlake.plans.history import ClientHistory
 from ledgerlake.rules import BY_TABLE
+from ledgerlake.session import run_together
 from ledgerlake.sources.catalog import Namespace
 from ledgerlake.sources.topics import Topic
 
@@ -26,6 +27,9 @@ TABLES = (
     *[f"gold.{mart}" for mart in gold.MARTS],
 )
 
+# The marts do not read the client history, so those two stages run side by side.
+_WAVES = (("bronze",), ("silver",), ("history", "gold"), ("serving",))
+
 Counts = dict[str, int]
 
 log = logging.getLogger(__name__)
@@ -78,13 +82,14 @@ class Pipeline:
         if stage not in (None, *STAGES):
             raise ValueError(f"Unknown stage {stage!r}; choose from {STAGES}")
         day = load_date or utc.today()
-        steps = self._bronze, partial(self._silver, day), partial(self._history, day), self._gold, self._serving
+        jobs = self._bronze, partial(self._silver, day), partial(self._history, day), self._gold, self._serving
         wanted = [stage] if stage else STAGES if self.landing or self.topic else STAGES[1:]
         report = []
-        for name in wanted:
-            counts = steps[STAGES.index(name)]()
-            log.info("Stage %s stored %s", name, counts)
-            report += [(name, *count) for count in counts.items()]
+        for wave in _WAVES:
+            if due := {name: job for name, job in zip(STAGES, jobs) if name in wave and name in wanted}:
+                for name, counts in run_together(self.spark, due).items():
+                    log.info("Stage %s stored %s", name, counts)
+                    report += [(name, *count) for count in counts.items()]
         return report_frame(self.spark, report, "stage string, table_name string, row_count long")
 
     def _bronze(self) -> Counts:

@@ -24,11 +24,13 @@ def held_back_path(namespace: Namespace, mart: str) -> str:
 def publish_mart(gold_layer: str, namespace: Namespace, mart: str) -> DataFrame:
     """Replace the serving table of one mart, setting aside the rows with a null sort key; count both kinds."""
     rows, keys = gold.read_mart(namespace.spark, gold_layer, mart), SORT_KEYS[mart]
-    served, held_back = namespace.publish(rows.where(~any_null(keys)), mart, keys), rows.where(any_null(keys))
+    unkeyed = any_null(keys)
+    writes = {"served": partial(namespace.publish, rows.where(~unkeyed), mart, keys)}
     if keys:
-        held_back = parquet.replace_table(held_back, held_back_path(namespace, mart))
-    return stack({"served": served.select(), "held back": held_back.select()}, "fate").agg(
-        F.lit(",".join(served.columns)).alias("column_names"),
+        writes["held back"] = partial(parquet.replace_table, rows.where(unkeyed), held_back_path(namespace, mart))
+    stored = run_together(namespace.spark, writes)
+    return stack({fate: part.select() for fate, part in stored.items()}, "fate").agg(
+        F.lit(",".join(stored["served"].columns)).alias("column_names"),
         F.count_if(F.col("fate") == "served").alias("served_rows"),
         F.count_if(F.col("fate") == "held back").alias("held_back_rows"),
     )
