@@ -73,6 +73,10 @@ class StagedLoad:
     log_version: int
     based_on: int
 
+    def touched(self, table: VersionedTable, number: int) -> DataFrame:
+        """The rows of the observed clients in one version of the history or its log."""
+        return table.read(number, self.parts).join(self.observations, "client_id", "left_semi")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -156,18 +160,19 @@ class ClientHistory:
     def load_extracts(self, extracts: DataFrame, insert_new: bool = False) -> LoadReport:
         """Apply every extract row on its own date, however late it comes. Safe to repeat, in any order.
 
-        The id ranges that the rows touch are replayed from the first versions and the log.
+        The clients in the rows are replayed from their first versions and the log; only their ranges are read.
         """
         observed = scratch.materialize(dated_observations(extracts).withColumn(_TURN, F.lit(_DATED).cast("long")))
         if not insert_new:
             observed = observed.join(self.table.read(parts=self.table.parts_of(observed)), "client_id", "left_semi")
         staged = self._log(observed)
-        logged, opens = self.log.read(staged.log_version, staged.parts), F.col(_TURN) == _OPENING
-        firsts = self.table.read(self.table.progress(_START), staged.parts).unionByName(logged.where(opens).drop(_TURN))
+        logged, opens = staged.touched(self.log, staged.log_version), F.col(_TURN) == _OPENING
+        firsts = staged.touched(self.table, self.table.progress(_START)).unionByName(logged.where(opens).drop(_TURN))
         moments = ["client_id", "valid_from", _TURN]
         later = keep_first(logged.where(~opens), moments, least_first(CLIENT_HISTORY.attributes))
         replayed = CLIENT_HISTORY.apply_marked(firsts, later, insert_new=True, then_by=[_TURN]).drop("is_new")
-        return self._compare(staged, self._rewrite(staged, replayed))
+        others = self.table.read(staged.based_on, staged.parts).join(staged.observations, "client_id", "left_anti")
+        return self._compare(staged, self._rewrite(staged, others.unionByName(replayed)))
 
     def _with_open_version(self, rows: DataFrame, how: str) -> DataFrame:
         opened = self.read().where("is_current").select("client_id", F.struct("valid_from").alias("open"))
@@ -193,7 +198,7 @@ class ClientHistory:
 
     def _compare(self, staged: StagedLoad, version: Version) -> LoadReport:
         numbers = {-1: staged.based_on, 1: version.number}
-        signed = stack({sign: self.table.read(number, staged.parts) for sign, number in numbers.items()}, "sign")
+        signed = stack({sign: staged.touched(self.table, number) for sign, number in numbers.items()}, "sign")
         gains = signed.groupBy("client_id", "valid_from", "hash_diff").agg(
             F.sum(F.when(~F.col("is_current"), F.col("sign"))).alias("closed"), F.sum("sign").alias("all")
         )
