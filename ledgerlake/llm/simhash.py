@@ -26,6 +26,7 @@ from ledgerlake.llm.frames import attach, spare_name
 from ledgerlake.operators.frames import union_all
 from ledgerlake.operators.graphs import connected_components
 from ledgerlake.operators.ranking import top_k
+from ledgerlake.operators.skew import HotKeys, lookup
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -130,14 +131,19 @@ def find_groups(
     spark = docs.sparkSession
     of_text = workers.computed(spark, partial(fingerprint, shingle_words=shingle_words), "long", workers.utf8("text"))
     prints = scratch.materialize(docs.select(F.col("doc_id").cast("long"), of_text.alias("fingerprint")))
-    distinct = scratch.materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+    distinct = scratch.materialize(firsts.where(F.isnotnull("node")))
     verify, linked = partial(spanning_links, max_distance), "array<struct<node:long,other:long>>"
     forest = workers.computed(spark, verify, linked, "members.node", "members.fingerprint")
-    named = distinct.where(F.isnotnull("node"))
-    links = buckets(named, max_distance, bucket_size).select(forest.alias("links")).select(F.inline("links"))
-    rooted = distinct.join(connected_components(links), "node", "left")
-    components = rooted.select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return attach(prints, components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    links = buckets(distinct, max_distance, bucket_size).select(forest.alias("links")).select(F.inline("links"))
+    # Most documents are a group by themselves, and only the others have to be looked up.
+    grouped = (
+        distinct.join(connected_components(links), "node", "left")
+        .where(F.isnotnull("root") | (F.col("copies") > 1))
+        .select("fingerprint", F.coalesce("root", "node").alias("root"))
+    )
+    placed = lookup(prints, grouped, HotKeys.find(prints, "fingerprint"), spread_by="doc_id", how="left")
+    return placed.select("doc_id", "fingerprint", F.coalesce("root", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
