@@ -1,14 +1,16 @@
 """URL filtering by a short list of rules and by association rules, with built-in functions only.
 
-FP-growth finds the combinations of URL tokens that are frequent among labelled URLs. Those that predict
+FP-growth finds the combinations of URL tokens that are frequent among blocked URLs. Those that predict
 blocking with enough support and confidence become rules. An inverted index from tokens to rules then matches
 them, so a URL is compared only with the rules that one of its tokens points to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -19,13 +21,13 @@ from pyspark.sql.types import StructType
 from ledgerlake import scratch
 from ledgerlake.llm.addresses import host, path, tokens
 from ledgerlake.llm.frames import attach, or_empty, spare_name, with_fields
-from ledgerlake.operators.frames import empty_frame
+from ledgerlake.operators.frames import empty_frame, union_all
 from ledgerlake.operators.ranking import keep_first
 
 ALLOW, BLOCK = "allow", "block"
 
-# Every token has a prefix and a colon, so none can be mistaken for this item.
-_BLOCKED_ITEM = "blocked"
+# FP-growth takes the URLs of up to this many tokens. The number decides how rules are found, never which.
+_GROWTH_TOKENS = 16
 _RULE_COLUMNS = "tokens array<string>, confidence double, support double, rarest string"
 
 
@@ -41,15 +43,14 @@ class ListedRule(NamedTuple):
 class Mining:
     """Which token combinations become rules.
 
-    A rule must hold for ``min_support`` of the labelled URLs and for ``min_urls`` of them, and at least
-    ``min_confidence`` of the labelled URLs that it matches must be blocked. As n tokens have 2^n combinations,
-    the training sample is the labelled URLs of up to ``max_tokens`` tokens. Rules match URLs of any length.
+    A rule has up to ``rule_tokens`` tokens. It must hold for ``min_support`` of the labelled URLs and for
+    ``min_urls`` of them, and at least ``min_confidence`` of the labelled URLs that it matches must be blocked.
     """
 
+    rule_tokens: int = 3
     min_support: float = 0.01
     min_urls: int = 5
     min_confidence: float = 0.95
-    max_tokens: int = 14
 
 
 def _listed(url_host: Column, url_path: Column, rules: Sequence[ListedRule]) -> Column:
@@ -74,56 +75,82 @@ def label_by_rules(pages: DataFrame, rules: Sequence[ListedRule]) -> DataFrame:
     return parts.select("url", blocked.alias("blocked")).where(F.isnotnull("blocked"))
 
 
+def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each of ``rows`` with each of ``rules`` whose ``tokens`` are all ``present`` in it, by inverted index.
+
+    A rule is indexed under its ``rarest`` token only, since a row that lacks that one cannot match it.
+    """
+    index = rules.groupBy(F.col("rarest").alias("token")).agg(F.collect_list(F.struct("*")).alias("postings"))
+    probed = attach(rows.withColumn("token", F.explode("present")), index, "token", "inner")
+    whole = F.filter("postings", lambda rule: F.forall(rule["tokens"], lambda one: F.array_contains("present", one)))
+    return probed.select(*rows.drop("present").columns, F.inline(whole))
+
+
+def _combinations(baskets: DataFrame, usable: DataFrame, longest: int) -> Iterator[DataFrame]:
+    """For each length from 2 to ``longest``, the ascending combinations of each basket's ``usable`` tokens."""
+    spread = baskets.select(F.md5("url").alias("basket"), F.explode("present").alias("token"))
+    thinned = attach(spread, usable, "token", "inner").groupBy("basket").agg(F.collect_list("token").alias("present"))
+    level = thinned.select("present", F.explode(F.transform("present", lambda one: F.array(one))).alias("tokens"))
+    for _ in range(2, longest + 1):
+        later = F.explode(F.filter("present", lambda one: one > F.element_at("tokens", -1)))
+        level = level.withColumn("token", later).withColumn("tokens", F.array_append("tokens", F.col("token")))
+        yield level.select("tokens")
+
+
 def mine(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """Blocking rules ``(tokens, confidence, support, rarest)`` from ``labelled (url, blocked)``.
+    """Blocking rules ``(tokens, confidence, support, rarest)`` from all of ``labelled (url, blocked)``.
+
+    FP-growth lists combinations of every length, of which a very long URL has too many, so the short
+    combinations of such URLs are counted directly. What is frequent overall is frequent in one of the two parts
+    (Savasere, Omiecinski and Navathe, 1995), and all candidates are then measured on all URLs.
 
     A URL counts once however often it is listed, as blocked if any of its rows says so; rows with a null are
     ignored. A rule that only narrows another is pruned. Without enough blocked URLs there are no rules.
     """
-    examples = labelled.select("url", F.col("blocked").cast("boolean")).dropna()
+    examples = labelled.select(F.col("url").cast("string"), F.col("blocked").cast("boolean")).dropna()
     distinct = examples.groupBy("url").agg(F.max("blocked").alias("blocked"))
-    short = distinct.select(tokens("url").alias("items"), "blocked").where(F.size("items") <= mining.max_tokens)
-    baskets = scratch.materialize(short)
-    total, blocked = baskets.agg(F.count("*"), F.count_if("blocked")).first()
-    if blocked < max(mining.min_urls, 1):
+    baskets = scratch.materialize(distinct.withColumn("present", tokens("url")))
+    is_long = F.col("blocked") & (F.size("present") > _GROWTH_TOKENS)
+    total, blocked, long = baskets.agg(F.count("*"), F.count_if("blocked"), F.count_if(is_long)).first()
+    least = max(1, mining.min_urls, math.ceil(Fraction(str(mining.min_support)) * total))
+    if blocked < least:
         return empty_frame(labelled.sparkSession, StructType.fromDDL(_RULE_COLUMNS))
-    items = F.when(F.col("blocked"), F.array_append("items", _BLOCKED_ITEM)).otherwise(F.col("items"))
-    support = max(mining.min_support, (mining.min_urls - 0.5) / total)
-    model = FPGrowth(minSupport=support).fit(baskets.select(items.alias("items")))
-    frequent = scratch.materialize(model.freqItemsets.select(F.sort_array("items").alias("tokens"), "freq"))
-
-    with_label = frequent.where(F.array_contains("tokens", _BLOCKED_ITEM))
-    hits = with_label.select(F.array_remove("tokens", _BLOCKED_ITEM).alias("tokens"), F.col("freq").alias("hits"))
-    singles = frequent.where(F.size("tokens") == 1).select(F.col("tokens")[0].alias("token"), "freq")
-    confident = scratch.materialize(
-        hits.join(frequent, "tokens")
-        .select("tokens", (F.col("hits") / F.col("freq")).alias("confidence"), (F.col("hits") / total).alias("support"))
-        .where(F.col("confidence") >= mining.min_confidence)
-        .withColumn("token", F.explode("tokens"))
-        .join(singles, "token")
-        .groupBy("tokens", "confidence", "support")
-        .agg(F.min(F.struct("freq", "token"))["token"].alias("rarest"))
-    )
-    # Dropping one token at a time finds the narrowed rules without comparing rules in pairs.
-    shorter = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    narrowing = confident.select("tokens", F.explode(shorter).alias("wider")).join(
-        confident.select(F.col("tokens").alias("wider")), "wider", "left_semi"
+    share, counts = (least - 0.5) / blocked, [F.count("*").alias("urls"), F.count_if("blocked").alias("hits")]
+    confidence, supported = F.col("hits") / F.col("urls"), F.col("hits") >= least
+    occurrences = baskets.select(F.explode("present").alias("token"), "blocked")
+    singles = scratch.materialize(occurrences.groupBy("token").agg(*counts).where(supported))
+
+    grown = FPGrowth(itemsCol="present", minSupport=share).fit(baskets.where(F.col("blocked") & ~is_long))
+    found = [
+        grown.freqItemsets.select(F.sort_array("items").alias("tokens")).where(F.size("tokens") <= mining.rule_tokens),
+        singles.select(F.array("token").alias("tokens")),
+    ]
+    if long:
+        # A token that is a rule by itself is of no use in a longer one.
+        usable = singles.where(confidence < mining.min_confidence).select("token")
+        for combinations in _combinations(baskets.where(is_long), usable, mining.rule_tokens):
+            found.append(combinations.groupBy("tokens").count().where(F.col("count") >= share * long).drop("count"))
+    members = attach(union_all(found).withColumn("token", F.explode("tokens")), singles, "token", "inner")
+    candidates = members.groupBy("tokens").agg(F.min(F.struct("urls", "token"))["token"].alias("rarest"))
+
+    measured = _matches(baskets.drop("url"), candidates).groupBy("tokens", "rarest").agg(*counts)
+    good = measured.where(supported & (confidence >= mining.min_confidence))
+    rules = scratch.materialize(
+        good.select("tokens", confidence.alias("confidence"), (F.col("hits") / total).alias("support"), "rarest")
     )
-    return scratch.materialize(confident.join(narrowing, "tokens", "left_anti"))
+    implied = _matches(rules.select(F.col("tokens").alias("narrow"), F.col("tokens").alias("present")), rules)
+    narrowing = implied.where(F.col("tokens") != F.col("narrow")).select(F.col("narrow").alias("tokens"))
+    return scratch.materialize(rules.join(narrowing, "tokens", "left_anti"))
 
 
 def match(urls: DataFrame, mined: DataFrame) -> DataFrame:
     """``(url, tokens, confidence)`` for each distinct ``url`` that a mined rule matches, with its best rule.
 
-    The best is the most confident, then the best supported, then the first by its tokens. A rule is indexed
-    under its rarest token only, since a URL that lacks that one cannot match it.
+    The best is the most confident, then the best supported, then the first by its tokens.
     """
-    posting = F.struct("tokens", "confidence", "support")
-    index = mined.groupBy(F.col("rarest").alias("token")).agg(F.collect_list(posting).alias("postings"))
-    probes = urls.select("url", tokens("url").alias("present")).withColumn("token", F.explode("present"))
-    whole = F.filter("postings", lambda rule: F.size(F.array_except(rule["tokens"], "present")) == 0)
-    matched = attach(probes, index, "token", "inner").select("url", F.inline(whole))
-    return keep_first(matched, ["url"], [F.desc("confidence"), F.desc("support"), "tokens"]).drop("support")
+    matched = _matches(urls.select("url", tokens("url").alias("present")), mined)
+    best = keep_first(matched, ["url"], [F.desc("confidence"), F.desc("support"), "tokens"])
+    return best.select("url", "tokens", "confidence")
 
 
 def judge(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
@@ -137,7 +164,7 @@ def judge(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> D
     parsed = pages.withColumns({"host": host("url"), "path": path("url"), key: or_empty("url")})
     ruled = parsed.withColumn(fitting, _listed(F.col("host"), F.col("path"), listed))
     matches = match(ruled.where(F.isnull(fitting)), mined)
-    by_url = matches.select(F.col("url").alias(key), F.struct("tokens", "confidence").alias(learned))
+    by_url = matches.select(or_empty("url").alias(key), F.struct("tokens", "confidence").alias(learned))
     outcome = F.struct(
         F.col(fitting)["rule"].alias("rule"),
         F.coalesce(F.col(fitting)["verdict"], F.when(F.isnull(learned), ALLOW).otherwise(BLOCK)).alias("verdict"),

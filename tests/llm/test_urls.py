@@ -17,11 +17,13 @@ MINING = urls.Mining(min_support=0.02, min_confidence=0.9)
 
 def made_up_url(rng):
     host, topic = rng.choice(["free-bets", "free-books", "bets-news", "garden"]), rng.choice(["win", "read", "pills"])
-    return f"https://{host}.{rng.choice(['test', 'example'])}/{topic}/{rng.randrange(10**9)}"
+    # All URLs of one spam host, and some others, have more tokens than FP-growth is given.
+    trail = "/".join(str(rng.randrange(10**9)) for _ in range(20 if host == "free-bets" else rng.choice([1, 1, 20])))
+    return f"https://{host}.{rng.choice(['test', 'example'])}/{topic}/{trail}"
 
 
 def is_spam(url):
-    return "free-bets" in url or "/pills/" in url
+    return "free-bets" in url or "/pills/" in url or "garden.example/win/" in url
 
 
 def tokens_of(url):
@@ -52,14 +54,14 @@ def test_hosts_paths_and_listed_rules_are_those_of_the_sql(spark, folder):
 def test_mined_rules_are_those_of_counting_every_combination(mined, labelled):
     seen, blocked = Counter(), Counter()
     for url, label in labelled:
-        subsets = [subset for size in range(1, 6) for subset in combinations(sorted(tokens_of(url)), size)]
+        subsets = [subset for size in range(1, 4) for subset in combinations(sorted(tokens_of(url)), size)]
         seen.update(subsets)
         blocked.update(subsets * label)
     good = {rule for rule, hits in blocked.items() if hits >= 20 and hits / seen[rule] >= MINING.min_confidence}
-    minimal = {rule for rule in good if good.isdisjoint(combinations(rule, len(rule) - 1))}
+    minimal = {rule for rule in good if not any(set(wider) < set(rule) for wider in good)}
     found = [(tuple(tokens), confidence, support) for tokens, confidence, support, _ in tuples(mined)]
     assert_same_rows(found, [(rule, blocked[rule] / seen[rule], blocked[rule] / 1_000) for rule in minimal])
-    assert minimal == {("host:bets", "host:free"), ("path:pills",)}
+    assert minimal == {("host:bets", "host:free"), ("path:pills",), ("host:example", "host:garden", "path:win")}
 
 
 @pytest.mark.parametrize("fixtures", [[], ["without_broadcasts"]], ids="-".join)
@@ -74,9 +76,10 @@ def test_unseen_urls_are_judged_by_combinations_unless_a_listed_rule_fits(spark,
     assert not re.search("Python|Pandas|InArrow|NestedLoop|Cartesian", executed_plan(judged))
 
 
-def test_a_flood_of_long_labelled_urls_does_not_explode(spark):
-    long_urls = [(f"https://a.test/{'/'.join(map(str, range(60)))}/x{number}", True) for number in range(50)]
-    assert urls.mine(frame(spark, "url string, blocked boolean", long_urls)).isEmpty()
+def test_long_urls_that_share_most_of_their_tokens_are_mined_too(spark):
+    common = "/".join(map(str, range(40)))
+    long_urls = [(f"https://a.test/{common}/{'ab'[key % 2]}/x{key}", key % 2 == 0) for key in range(20)]
+    assert tuples(urls.mine(frame(spark, "url string, blocked boolean", long_urls)).select("tokens")) == [(["path:a"],)]
 
 
 def test_of_equally_long_rules_the_longer_host_wins_and_then_blocking(spark, mined):
