@@ -48,7 +48,9 @@ def forecast_volume(bank: Bank, start: date, days: int = 14, half_life_days: flo
 
 def _volume_outlook(totals: dict[int, int], days: int, half_life_days: float) -> list[float]:
     """From the counts of the days with facts (-1 is the last): each coming day's facts per weighted past fact."""
-    day, count = np.array(sorted(totals.items()), dtype=float).reshape(-1, 2).T
+    # A quiet day counts as zero. A silence of over a week, as after a stray old timestamp, is a gap in the record.
+    quiet = {day + later: 0 for day in totals for later in range(1, 7) if day + later < 0}
+    day, count = np.array(sorted((quiet | totals).items()), dtype=float).reshape(-1, 2).T
     weight, weekday = 2 ** (day / half_life_days), day.astype(int) % 7
     if not weight.sum():
         return [0.0] * days

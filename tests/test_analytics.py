@@ -97,3 +97,9 @@ def test_the_oldest_week_counts_towards_the_forecast(bank_with):
     start = date(2024, 1, 1) + timedelta(days=140)
     assert [row[3] for row in tuples(volume.forecast_volume(bank_with(*steady), start))] == pytest.approx([1.0] * 14)
     assert all(0.5 < row[3] < 0.99 for row in tuples(volume.forecast_volume(bank_with(*steady, *early_rush), start)))
+
+
+def test_a_weekday_without_business_is_forecast_to_stay_so(bank_with):
+    bank = bank_with(*[payment(day, timedelta(days=day)) for day in range(28) if day % 7 < 6])
+    forecast = volume.forecast_volume(bank, date(2024, 1, 29), days=7).orderBy("dt")
+    assert [row[3] for row in tuples(forecast)] == pytest.approx([1.0] * 6 + [0.0])
