@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from ledgerlake import scratch
 from ledgerlake.llm import workers
 from ledgerlake.llm.frames import spare_name
-from ledgerlake.llm.vocabulary import Vocabulary, read_definition, remembered
+from ledgerlake.llm.vocabulary import BYTE_SYMBOLS, Vocabulary, read_definition, remembered
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 PIECES_PER_GROUP = 4096
 
 _ID_BYTES = 4
+_as_bytes = struct.Struct("<I").pack
 
 
 class Bins:
@@ -60,22 +61,21 @@ def first_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[tuple[int,
     return [placed[item] for item in range(len(sizes))]
 
 
-def _as_bytes(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 @lru_cache(maxsize=1)
 def encoder(definition: str) -> Callable[[bytes], bytes]:
     """The function that gives a text's token ids under a tokenizer definition; built once per worker."""
     vocabulary = Vocabulary(definition)
-    tokenize, special_ids = vocabulary.model.tokenize, vocabulary.special_ids
+    tokenize = vocabulary.model.tokenize
+
+    def of_piece(piece: str) -> bytes:
+        return b"".join([_as_bytes(token.id) for token in tokenize(piece)])
+
+    ready = {symbol: of_piece(symbol) for symbol in BYTE_SYMBOLS}
+    ready |= {special: _as_bytes(token_id) for special, token_id in vocabulary.special_ids.items()}
 
     @remembered
     def of_word(word: bytes) -> bytes:
-        ids = []
-        for piece in vocabulary.pieces(word):
-            ids += [special_ids[piece]] if piece in special_ids else [token.id for token in tokenize(piece)]
-        return _as_bytes(ids)
+        return b"".join([ready.get(piece) or of_piece(piece) for piece in vocabulary.pieces(word)])
 
     return lambda text: b"".join(map(of_word, vocabulary.words(text)))
 
@@ -90,7 +90,7 @@ def cut(
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_file))
-    ending, step = _as_bytes([end_id]), capacity * _ID_BYTES
+    ending, step = _as_bytes(end_id), capacity * _ID_BYTES
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition.value)
@@ -157,5 +157,5 @@ def assemble(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, padding_id: int
         "n_tokens",
         F.col("pieces.doc_id").alias("doc_ids"),
         F.col("pieces.offset").alias("offsets"),
-        F.rpad(ids, (padded_tokens * _ID_BYTES).cast("int"), F.lit(_as_bytes([padding_id]))).alias("token_ids"),
+        F.rpad(ids, (padded_tokens * _ID_BYTES).cast("int"), F.lit(_as_bytes(padding_id))).alias("token_ids"),
     )

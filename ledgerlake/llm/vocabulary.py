@@ -12,7 +12,6 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-import regex
 from tokenizers import Tokenizer
 
 from ledgerlake.llm.workers import Memo
@@ -26,12 +25,16 @@ _LONGEST_REMEMBERED = 32
 # The characters that have Unicode's White_Space property.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_WITH_SPACE_BEFORE = re.compile(f"[{_SPACE}]+[^{_SPACE}]*|[^{_SPACE}]+")
-# Visible Latin-1 is composed already and is classed alike by every version of Unicode.
-_VISIBLE_LATIN = re.compile("[!-~\xa1-\xff]+")
+
+# The split pattern of word-end vocabularies, and what its classes mean in visible Latin-1. Such text is composed
+# already and is classed alike by every version of Unicode, so it can be cut without the slower library.
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LATIN_PIECE = re.compile(_PIECE.replace(r"\p{L}", "a-zªµºß-öø-ÿ").replace(r"\p{N}", "0-9²³¹¼-¾"))
+_VISIBLE_LATIN = "!-~¡-ÿ"
 
 # Byte-level vocabularies spell a visible byte as itself and number the others from U+0100.
 _INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SYMBOLS = {byte: 0x100 + place for place, byte in enumerate(_INVISIBLE_BYTES)}
+BYTE_SYMBOLS = [chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte) for byte in range(256)]
 
 _LOWER_CASING = [
     {"type": "NFC"},
@@ -74,7 +77,8 @@ class Vocabulary:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._drops_space = self._pieces_by_library(" a\n") == self._pieces_by_library("a")
-        self._latin_piece = _latin_pattern(parsed)
+        unusual = f"[^{_VISIBLE_LATIN}]|{self._special.pattern}" if _only_lowers_and_splits(parsed) else ""
+        self._needs_library = re.compile(unusual).search
 
     def words(self, text: bytes) -> list[bytes]:
         """Stretches that can be tokenized one by one with the same result as the whole text."""
@@ -85,11 +89,11 @@ class Vocabulary:
     def pieces(self, word: bytes) -> list[str]:
         """A word's normalised pieces, one symbol per byte. The string of a special token is a piece as it stands."""
         text = word.decode(errors="replace")
-        if self._latin_piece and _VISIBLE_LATIN.fullmatch(text) and not self._special.search(text):
-            found = self._latin_piece.findall(text.lower())
+        if not self._needs_library(text):
+            found = _LATIN_PIECE.findall(text.lower())
             if text.isascii():
                 return found
-            return [piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS) for piece in found]
+            return [piece.encode().decode("latin-1").translate(BYTE_SYMBOLS) for piece in found]
         pieces = []
         for part in self._special.split(text):
             pieces += [part] if part in self.special_ids else self._pieces_by_library(part)
@@ -100,17 +104,14 @@ class Vocabulary:
         return [piece for piece, _ in self._splitter.pre_tokenize_str(normal)]
 
 
-def _latin_pattern(parsed: dict) -> regex.Pattern | None:
-    """The file's pattern for pieces, if lower-casing and that pattern are all that it does to Latin text."""
+def _only_lowers_and_splits(parsed: dict) -> bool:
+    """Whether lower-casing and ``_PIECE`` are all that a tokenizer does to visible Latin text."""
     *splits, to_bytes = _steps(parsed["pre_tokenizer"], "pretokenizers")
-    if _steps(parsed["normalizer"], "normalizers") != _LOWER_CASING or to_bytes["use_regex"]:
-        return None
-    match splits:
-        case [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}]:
-            return regex.compile(pattern)
-    return None
+    by_piece = [{"type": "Split", "pattern": {"Regex": _PIECE}, "behavior": "Removed", "invert": True}]
+    lowers = _steps(parsed["normalizer"], "normalizers") == _LOWER_CASING
+    return lowers and splits == by_piece and not to_bytes["use_regex"]
 
 
 def remembered(of_word: Callable[[bytes], object]) -> Callable[[bytes], object]:
     """``of_word`` with a bounded memory of its results."""
-    return Memo(of_word, _REMEMBERED_WORDS, lambda word: len(word) <= _LONGEST_REMEMBERED).__getitem__
+    return Memo(of_word, _REMEMBERED_WORDS, _LONGEST_REMEMBERED).__getitem__

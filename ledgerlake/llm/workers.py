@@ -78,13 +78,13 @@ class Memo(dict):
     When it is full, the younger half goes: frequent keys were met early, and the rest adapts to the input.
     """
 
-    def __init__(self, function: Callable, capacity: int, worth_keeping: Callable[..., bool] = bool) -> None:
+    def __init__(self, function: Callable, capacity: int, longest_key: int | None = None) -> None:
         super().__init__()
-        self._function, self._capacity, self._worth_keeping = function, capacity, worth_keeping
+        self._function, self._capacity, self._longest_key = function, capacity, longest_key
 
     def __missing__(self, key: Hashable) -> object:
         value = self._function(key)
-        if self._worth_keeping(key):
+        if self._longest_key is None or len(key) <= self._longest_key:
             if len(self) >= self._capacity:
                 while len(self) > self._capacity // 2:
                     self.popitem()
