@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake import schemas
 from ledgerlake.bank import Bank
 from ledgerlake.functions import utc
-from ledgerlake.plans import bronze, gold, serving, silver
-from ledgerlake.plans.orphans import ParkedTransactions
+from ledgerlake.plans import bronze, erasure, gold, serving, silver
 from ledgerlake.plans.pipeline import STAGES, TABLES, Pipeline
 from ledgerlake.quality import reconciliation
 from ledgerlake.reports import REPORTS, Context
@@ -60,7 +59,7 @@ def _load_accounts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     layer = Pipeline(spark, args.lake).layer("bronze")
     target = VersionedTable(spark, f"{layer}/transactions_by_day")
-    bronze.compact_by_day(bronze.transactions_table(spark, layer).read(), target)
+    bronze.compact_by_day(bronze.transactions_table(spark, layer).read(with_metadata=True), target)
     return bronze.day_layout(target.read()).orderBy("dt")
 
 
@@ -75,14 +74,21 @@ def _override(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    layer = Pipeline(spark, args.lake).layer("silver")
-    bank, parked = Bank.from_silver(spark, layer), ParkedTransactions(silver.table(spark, layer, "parked_transactions"))
+    lake = Pipeline(spark, args.lake)
+    bank, parked = Bank.from_silver(spark, lake.layer("silver")), lake.parked
     parked.park(reconciliation.orphans(bank))
     accounts = parquet.read_table(spark, args.account_extracts, schemas.ACCOUNT_UPDATE)
     parked.release(bank, accounts, parquet.read_table(spark, args.client_extracts, schemas.CLIENT_UPDATE))
     return parked.read().groupBy("released_on").count().orderBy("released_on")
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lake = Pipeline(spark, args.lake, database=args.database)
+    report = erasure.erase(lake, parquet.read_table(spark, args.clients), args.new_lake)
+    print(f"Use {args.new_lake} from now on. The erasure is complete once you have removed {args.lake}.")
+    return report
+
+
 def _preview(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Pipeline(spark, args.lake).preview(args.table, args.show)
 
@@ -142,7 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", choices=STAGES)
     run.add_argument("--load-date", **as_of, help="the day of the extracts; today by default")
     revenue = command("revenue", _revenue, "read the served segment mart by its name, highest revenue first")
-    for serving_command in (run, revenue):
+    erase = command("erase", _erase, "build the lake anew without some clients, their accounts and transactions")
+    erase.add_argument("clients", help="Parquet table with the client_id of each client to erase")
+    erase.add_argument("--new-lake", required=True, help="empty folder for the lake that takes the old one's place")
+    for serving_command in (run, revenue, erase):
         serving_command.add_argument("--database", default="gold", help="catalog database of the serving tables")
 
     command("preview", _preview, "show a stored table's size and first rows").add_argument("table", choices=TABLES)

@@ -60,7 +60,7 @@ def read_layer(spark: SparkSession, bronze: str) -> dict[str, DataFrame]:
 
 
 def compact_by_day(events: DataFrame, target: VersionedTable, min_file_rows: int = MIN_FILE_ROWS) -> Version:
-    """Rewrite ``events``, read straight from their files, as a few large files in one folder per event day.
+    """Rewrite ``events``, which offer their files' ``_metadata``, as a few large files in a folder per event day.
 
     A day gets as many files as its size calls for, so a busy day is written by many tasks. The new layout
     becomes visible only if it holds every row, and the old files are not touched.
@@ -72,7 +72,7 @@ def compact_by_day(events: DataFrame, target: VersionedTable, min_file_rows: int
     files_per_day = F.broadcast(sample.groupBy(day).agg(F.ceil(F.count("*") / min_file_rows).alias("_files")))
     # A row's place in its file tells even exact copies apart, and stays the same when a task is retried.
     dated = events.select("*", day, F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("_place"))
-    sized = join_null_safe(dated, files_per_day, ["dt"], "left").fillna(1, ["_files"])
+    sized = join_null_safe(dated.drop("_metadata"), files_per_day, ["dt"], "left").fillna(1, ["_files"])
     grouped = sized.repartition("dt", F.pmod("_place", "_files")).drop("_place", "_files")
     return target.overwrite(grouped, partition_by=["dt"], expected_rows=total)
 

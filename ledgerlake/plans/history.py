@@ -13,6 +13,7 @@ from ledgerlake.bank import Bank
 from ledgerlake.functions import utc
 from ledgerlake.operators.frames import checksum, override_where, stack
 from ledgerlake.operators.ranking import keep_first, least_first
+from ledgerlake.operators.skew import Step
 from ledgerlake.rules import ACCOUNT_HISTORY, ACCOUNTS, CLIENT_HISTORY, CLIENTS
 from ledgerlake.sources import files, layouts
 from ledgerlake.sources.parquet import read_delivered
@@ -22,6 +23,8 @@ from ledgerlake.sources.versioned import Progress, Version, VersionedTable
 _START, _LOG, _FULL_EXTRACT = "start", "log", "full_extract"
 # Within a day, a client's first version comes first, then the dated extracts, then batches as they were loaded.
 _TURN, _OPENING, _DATED = "turn", -1, 0
+# A history that was carried over from another records how many turns that one had used.
+_EARLIER_TURNS = "earlier_turns"
 
 
 def first_versions(clients: DataFrame) -> DataFrame:
@@ -107,9 +110,22 @@ class ClientHistory:
 
     def initialise(self, clients: DataFrame) -> Version:
         """Start afresh from clean clients, whatever the table held before."""
-        start = {_START: self.table.version().number + 1 if self.table.exists() else 0}
-        layout = layouts.by_id_range(self.table.spark, "client_id")
-        return self.table.overwrite(first_versions(clients), replace_schema=True, layout=layout, progress=start)
+        return self._start(first_versions(clients))
+
+    def carry_over(self, source: ClientHistory, clients: DataFrame, select: Step) -> Version:
+        """Start afresh as a copy of ``source`` for the clients that ``select`` keeps; later loads go on alike.
+
+        ``clients`` is the newest full extract. If ``source`` has taken it in, what is kept of it counts as loaded.
+        """
+        newest = source.table.version()
+        start = self._start(select(source.table.read(newest.progress[_START])))
+        if _LOG not in newest.progress:
+            return start
+        logged = self.log.overwrite(select(source.log.read(newest.progress[_LOG])), layout=start.layout)
+        progress = {**newest.progress, _START: start.number, _LOG: logged.number, _EARLIER_TURNS: source._next_turn()}
+        if progress.get(_FULL_EXTRACT) == checksum(first_versions(clients)):
+            progress[_FULL_EXTRACT] = checksum(first_versions(select(clients)))
+        return self.table.overwrite(select(source.read()), layout=start.layout, progress=progress)
 
     def read(self) -> DataFrame:
         """All versions of all clients."""
@@ -174,12 +190,21 @@ class ClientHistory:
         others = self.table.read(staged.based_on, staged.parts).join(staged.observations, "client_id", "left_anti")
         return self._compare(staged, self._rewrite(staged, others.unionByName(replayed)))
 
+    def _start(self, firsts: DataFrame) -> Version:
+        start = {_START: self.table.version().number + 1 if self.table.exists() else 0}
+        layout = layouts.by_id_range(self.table.spark, "client_id")
+        return self.table.overwrite(firsts, replace_schema=True, layout=layout, progress=start)
+
     def _with_open_version(self, rows: DataFrame, how: str) -> DataFrame:
         opened = self.read().where("is_current").select("client_id", F.struct("valid_from").alias("open"))
         return rows.join(opened, "client_id", how)
 
+    def _next_turn(self) -> int:
+        newest = self.table.version()
+        return newest.progress.get(_EARLIER_TURNS, 0) + newest.number + 1
+
     def _in_turn(self, observations: DataFrame) -> DataFrame:
-        return observations.withColumn(_TURN, F.lit(self.table.version().number + 1).cast("long"))
+        return observations.withColumn(_TURN, F.lit(self._next_turn()).cast("long"))
 
     def _log(self, observations: DataFrame) -> StagedLoad:
         newest = self.table.version()

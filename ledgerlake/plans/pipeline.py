@@ -15,6 +15,7 @@ from ledgerlake.operators import profiling
 from ledgerlake.operators.frames import report_frame
 from ledgerlake.plans import bronze, gold, serving, silver
 from ledgerlake.plans.history import ClientHistory
+from ledgerlake.plans.orphans import ParkedTransactions
 from ledgerlake.rules import BY_TABLE
 from ledgerlake.session import run_together
 from ledgerlake.sources.catalog import Namespace
@@ -60,6 +61,10 @@ class Pipeline:
     def history(self) -> ClientHistory:
         return ClientHistory.in_layer(self.spark, self.layer("silver"))
 
+    @property
+    def parked(self) -> ParkedTransactions:
+        return ParkedTransactions(silver.table(self.spark, self.layer("silver"), "parked_transactions"))
+
     def table(self, name: str) -> DataFrame:
         """A stored table by a name such as ``bronze.clients``, ``silver.client_history`` or ``gold.top_clients``."""
         if name not in TABLES:

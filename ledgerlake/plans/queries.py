@@ -6,6 +6,7 @@ Each run stores its tables in a scratch folder of its own and returns what it st
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from ledgerlake import schemas, scratch
 from ledgerlake.bank import DELIVERED_AS, Bank, read_landed
 from ledgerlake.operators import merge, profiling, scd2
 from ledgerlake.operators.frames import report_frame, stack
-from ledgerlake.plans import gold, history, incremental, serving, silver
+from ledgerlake.plans import bronze, erasure, gold, history, incremental, serving, silver
 from ledgerlake.plans.history import ClientHistory
 from ledgerlake.plans.orphans import ParkedTransactions
 from ledgerlake.plans.pipeline import Pipeline
 from ledgerlake.quality import reconciliation
 from ledgerlake.rules import CLIENT_HISTORY
+from ledgerlake.session import run_together
 from ledgerlake.sources import events, extracts, files, layouts, parquet
 from ledgerlake.sources.catalog import Namespace
 from ledgerlake.sources.parquet import read_delivered
@@ -63,6 +65,18 @@ def new_history(spark: SparkSession, data_dir: str) -> ClientHistory:
     return stored
 
 
+def new_lake(spark: SparkSession, data_dir: str) -> Pipeline:
+    """A lake that holds the landed tables as bronze, and the silver tables, history and marts made from them."""
+    lake, landed = Pipeline(spark, scratch.new_folder(spark, "lake")), read_landed(spark, data_dir)
+    layer = lake.layer("bronze")
+    writes = {name: partial(parquet.replace_table, landed[name], f"{layer}/{name}") for name in bronze.EXTRACTS}
+    writes["transactions"] = partial(bronze.transactions_table(spark, layer).start_with, landed["transactions"])
+    run_together(spark, writes)
+    for stage in ("silver", "history", "gold"):
+        lake.run(stage)
+    return lake
+
+
 def client_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date | None]:
     """The delivered client extracts as one batch, and its load date: that of the newest extract."""
     updates = read_delivered(spark, data_dir, "client_updates")
@@ -322,6 +336,17 @@ def orphan_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return parked.read()
 
 
+def client_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the clients that the newest full extract no longer lists; count each table's rows before and after.
+
+    The lake that held them is a scratch folder of this run, and is discarded once its successor is complete.
+    """
+    new_root = scratch.new_folder(spark, "lake")
+    with scratch.scope():
+        departed = snapshot_diff(spark, data_dir).where(F.col("change_kind") == "removed")
+        return erasure.erase(new_lake(spark, data_dir), departed, new_root)
+
+
 def lake_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver and gold, then show the size and the first rows, as JSON, of a table or two from each layer."""
     lake = Pipeline(spark, scratch.new_folder(spark, "lake"))

@@ -15,6 +15,7 @@ from ledgerlake.functions import money, utc
 from ledgerlake.operators import merge, profiling
 from ledgerlake.operators.frames import checksum, stack
 from ledgerlake.operators.ranking import keep_first, least_first
+from ledgerlake.operators.skew import Step
 from ledgerlake.plans import bronze
 from ledgerlake.session import run_together
 from ledgerlake.sources import layouts
@@ -143,3 +144,10 @@ def upsert_accounts(target: VersionedTable, updates: DataFrame) -> merge.Merged:
     latest = latest_account_rows(updates).withColumnRenamed("extract_date", _EXTRACT_DATE)
     newest = [F.desc_nulls_last(_EXTRACT_DATE), *least_first(_ACCOUNT_VALUES)]
     return _merge_preferred(target, latest, "account_id", newest)
+
+
+def carry_over_account_updates(source: VersionedTable, target: VersionedTable, select: Step) -> None:
+    """Apply to ``target`` the rows that ``source`` has from dated extracts, as far as ``select`` keeps them."""
+    if _EXTRACT_DATE in source.version().schema.names:
+        dated = select(source.read().where(F.isnotnull(_EXTRACT_DATE))).withColumnRenamed(_EXTRACT_DATE, "extract_date")
+        upsert_accounts(target, dated.withColumn("open_date", F.col("open_date").cast("string")))

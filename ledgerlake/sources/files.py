@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -74,6 +75,16 @@ def create_bytes(spark: SparkSession, path: str, contents: bytes) -> None:
         raise FileExistsError(path)
 
 
+def copy_texts(spark: SparkSession, source: str, target: str, edit: Callable[[str], str] = str) -> None:
+    """Copy the small UTF-8 files under ``source`` that ``target`` lacks, passing each through ``edit``."""
+    for name in list_names(spark, source):
+        original, copy = f"{source}/{name}", f"{target}/{name}"
+        if not is_file(spark, original):
+            copy_texts(spark, original, copy, edit)
+        elif not exists(spark, copy):
+            create_text(spark, copy, edit(read_text(spark, original)))
+
+
 class TemporaryFolder:
     """A newly made folder in ``parent``. It, and nothing else, goes on ``discard`` or when the application ends."""
 

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import rules, schemas
+from ledgerlake.operators.frames import union_all
 from ledgerlake.sources import events, files, parquet
 from ledgerlake.sources.versioned import VersionedTable
 from ledgerlake.streaming import runner
 
 _GENERATION = "generation_"
+# Spark lists each finished batch here: one line with the format, then one per file.
+_BATCH_LOG = "rows/_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -30,9 +33,25 @@ class EventTable:
         folder = self._folder(self._generation())
         runner.drain_to_parquet(events.decode_events(messages), f"{folder}/rows", f"{folder}/checkpoint")
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return parquet.read_table(self.spark, f"{self._folder(self._generation())}/rows", schemas.TRANSACTION)
+    def read(self, with_metadata: bool = False) -> DataFrame:
+        """The rows that the table started with and those of all finished batches; on request with ``_metadata``."""
+        folder = self._folder(self._generation())
+        names = ["initial", "rows"] if files.exists(self.spark, f"{folder}/initial") else ["rows"]
+        scans = [parquet.read_table(self.spark, f"{folder}/{name}", schemas.TRANSACTION) for name in names]
+        return union_all(scan.select("*", "_metadata") if with_metadata else scan for scan in scans)
+
+    def start_with(self, landed: DataFrame) -> None:
+        """Store events that were landed elsewhere, in place of any that were given before. Batches add to them."""
+        folder = self._folder(self._generation())
+        parquet.replace_table(landed.select(*schemas.TRANSACTION.names), f"{folder}/initial")
+        files.make_folder(self.spark, f"{folder}/rows")
+
+    def continue_after(self, other: EventTable) -> None:
+        """Before the first ingestion, take over the progress of ``other`` but none of its rows."""
+        source, target = (table._folder(table._generation()) for table in (other, self))
+        files.copy_texts(self.spark, f"{source}/checkpoint", f"{target}/checkpoint")
+        logs = f"{source}/{_BATCH_LOG}", f"{target}/{_BATCH_LOG}"
+        files.copy_texts(self.spark, *logs, edit=lambda entry: entry.partition("\n")[0])
 
     def counts(self) -> tuple[int, int]:
         """The stored rows and their different transaction ids; the gap is what silver will have to remove."""
