@@ -15,7 +15,7 @@ from ledgerlake.session import estimated_bytes
 from ledgerlake.sources.parquet import delivered_path, read_table
 
 BROADCAST_BYTES_SETTING = "spark.ledgerlake.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 8 * 2**20
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,19 +49,28 @@ def uniform(*seeds: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table takes at most ``spark.ledgerlake.broadcastBytes``, in its files and spelled as JSON.
+
+    Files alone prove nothing, since repeated values compress to almost nothing; they only rule a table out early.
+    """
+    limit = int(stored.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    spelled = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    return estimated_bytes(stored) <= limit and (stored.agg(F.sum(spelled)).first()[0] or 0) <= limit
+
+
 def attach(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per ``key``, which is stored and measured first.
 
-    Up to ``spark.ledgerlake.broadcastBytes`` it is broadcast and ``rows`` stay where they are. Beyond that both
-    sides are shuffled, and hot keys are salted by input partition, which spreads even identical rows.
+    If it fits, it is broadcast and ``rows`` stay where they are. Otherwise both sides are shuffled, however small
+    its files look to Spark, and hot keys are salted by input partition, which spreads even identical rows.
     """
     table = scratch.materialize(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if estimated_bytes(table) <= limit:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     origin = spare_name(rows, "origin")
-    salted = lookup(rows.withColumn(origin, F.spark_partition_id()), table, HotKeys.find(rows, key), origin, how)
-    return salted.drop(origin)
+    placed = rows.withColumn(origin, F.spark_partition_id())
+    return lookup(placed, table.hint("merge"), HotKeys.find(rows, key), origin, how).drop(origin)
 
 
 class Sample(NamedTuple):
