@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -27,8 +29,9 @@ _WORD = re.compile(r"\w+")
 # How far apart the words of a pair stand: 1 is a bigram, 2 skips one word.
 _PAIR_DISTANCES = (1, 2)
 # A word also counts by its first letters, so that what is learned about it carries over to its other forms.
+# A stem that comes in several forms counts once more: that tells what a text dwells on from a chance likeness.
 _STEM_LETTERS = 5
-_STEM_SEED = 1
+_WORD_SEED, _STEM_SEED, _RECURRING_STEM_SEED = range(3)
 # 2^64 over the golden ratio, the usual multiplier for spreading bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _INTERCEPT = -1
@@ -73,14 +76,19 @@ class Model:
 def features(text: bytes) -> np.ndarray:
     """The distinct 32-bit hashes of a whole text's words, stems, bigrams and skip-grams, ascending."""
     words = _WORD.findall(text.decode(errors="replace").casefold())
-    unigrams = np.fromiter(map(xxh64_intdigest, map(str.encode, words)), np.uint64, len(words))
-    stems = {word[:_STEM_LETTERS] for word in words if len(word) >= _STEM_LETTERS}
-    grams = [unigrams, np.fromiter(map(xxh64_intdigest, map(str.encode, stems), repeat(_STEM_SEED)), np.uint64)]
+    unigrams = _hashed(words, _WORD_SEED)
+    stems = Counter([word[:_STEM_LETTERS] for word in set(words) if len(word) >= _STEM_LETTERS])
+    recurring = [stem for stem, forms in stems.items() if forms > 1]
+    grams = [unigrams, _hashed(stems, _STEM_SEED), _hashed(recurring, _RECURRING_STEM_SEED)]
     grams += [unigrams[:-apart] * _MIXER + np.uint64(apart) + unigrams[apart:] for apart in _PAIR_DISTANCES]
     hashes = np.sort((np.concatenate(grams) * _MIXER >> np.uint64(32)).astype(np.uint32))
     return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
 
 
+def _hashed(words: Collection[str], seed: int) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, map(str.encode, words), repeat(seed)), np.uint64, len(words))
+
+
 def _sigmoid(margin: float) -> float:
     small = math.exp(-abs(margin))
     return (1.0 if margin >= 0 else small) / (1.0 + small)

@@ -74,10 +74,16 @@ def test_the_update_is_the_published_one():
     assert [learned.get(i, 0.0) for i in range(4)] == pytest.approx([weight(i) for i in range(4)])
 
 
-def test_word_order_counts_even_across_a_skipped_word():
-    def shared(first, second):
-        return len(np.intersect1d(toxicity.features(first), toxicity.features(second)))
+def shared(first, second):
+    return len(np.intersect1d(toxicity.features(first), toxicity.features(second)))
+
+
+def test_a_stem_counts_again_only_if_it_comes_in_several_forms():
+    assert shared(b"grumbles grumbled", b"grumbling grumbler") == 2
+    assert shared(b"grumbles grumbles", b"grumbling grumbler") == 1
 
+
+def test_word_order_counts_even_across_a_skipped_word():
     assert (shared(b"go away", b"Go, AWAY!"), shared(b"go away", b"away go")) == (3, 2)
     assert (shared(b"go far away", b"go now away"), shared(b"go far away", b"go away")) == (3, 2)
 
