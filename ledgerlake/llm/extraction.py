@@ -5,8 +5,8 @@ pages of a host are merged into one tree, whose nodes are the places of the site
 much a node's presentation and content vary from page to page, and branches that hardly vary are cut from each
 page. The merge is an aggregation of hashes by node, so the pages of a host never meet in one task.
 
-Entropy cannot see what changes on every page but is no article, such as comments and rotating adverts, nor
-anything on a host with one page. So a node's importance is also weighed by the role that its markup declares.
+Entropy cannot see what is new on every page but is no article, such as comments, nor anything on a host with
+one page. So a node's importance is also weighed by the role that its markup declares.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ TEMPLATE_SHARE = 0.05
 _TEMPLATE_PAGES = 4
 # Inside a declared article that takes all of a site's pages, and at least this many: copied articles are common.
 _ARTICLE_TEMPLATE_PAGES = 32
+# Adverts and teasers rotate through a pool of up to about so many texts. It takes a few repeats to show a pool.
+_POOL_TEXTS, _POOL_REPEATS = 100, 3
 # What is left of the importance of text that stands beside a declared article or main region.
 _BESIDE_ARTICLE = 0.05
 _STORY_CHARACTERS = 1_500
@@ -102,6 +104,31 @@ def _content_importance(blocks: list[TextBlock], spread: dict[int, float], host_
     return [value * _BESIDE_ARTICLE if is_plain else value for value, is_plain in zip(varieties, plain)]
 
 
+def _discount_rotation(
+    page: Page, weighed: list[tuple[TextBlock, float]], spread: dict[int, float], host_pages: int
+) -> list[tuple[TextBlock, float]]:
+    """Lower the importance of undeclared nodes beside the story whose texts seem to be drawn from a small pool.
+
+    A small crawl shows few texts of a pool twice: n pages that draw from k texts have a spread of about
+    n log(2) / 2k. Only spread beyond the story's own counts, as that much comes from copied pages.
+    """
+    mass = Counter()
+    for block, importance in weighed:
+        mass[block.element.place] += len(block.text) * importance
+    story = max((block.element for block, _ in weighed), key=lambda element: mass[element.place])
+    inside = {story.container}
+    for element in page.elements:
+        if element.parent in inside or element.role is not Role.PLAIN or element.tag == "h1":
+            inside.add(element)
+    pooled = math.log(2) * max(host_pages / (2 * _POOL_TEXTS), _POOL_REPEATS / host_pages)
+
+    def novelty(element: Element) -> float:
+        excess = spread.get(element.place, 0.0) - spread.get(story.place, 0.0)
+        return 1.0 if element in inside or excess <= 0 else max(0.0, 1 - excess / pooled)
+
+    return [(block, min(importance, novelty(block.element))) for block, importance in weighed]
+
+
 def _noisy_branches(
     page: Page, weighed: list[tuple[TextBlock, float]], presentation: dict[int, float], threshold: float
 ) -> set[Element]:
@@ -138,6 +165,7 @@ def _main_text(threshold: float, html: bytes, tree: dict | None) -> str:
     host_pages, nodes = (tree["host_pages"], tree["nodes"]) if tree else (1, [])
     spread, presentation = ({node["place"]: node[name] for node in nodes} for name in ("spread", "presentation"))
     weighed = list(zip(blocks, _content_importance(blocks, spread, host_pages)))
+    weighed = _discount_rotation(page, weighed, spread, host_pages)
     noisy = _noisy_branches(page, weighed, presentation, threshold)
     return "\n".join(block.text for block, value in weighed if value >= threshold and block.element not in noisy)
 

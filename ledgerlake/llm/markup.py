@@ -66,6 +66,14 @@ class Element:
     style: list[str] = field(default_factory=list)
     kinds: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def container(self) -> Element:
+        """This element or, if it is running text, the nearest one around it that lays out the page."""
+        element = self
+        while element.tag in _PARAGRAPHS:
+            element = element.parent
+        return element
+
 
 class TextBlock(NamedTuple):
     """The decoded text between two block boundaries, and the share of it that lies in links."""

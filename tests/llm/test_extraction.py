@@ -58,6 +58,24 @@ def test_entropy_alone_removes_a_template_that_no_markup_names(spark, request, f
     assert stories[0] in alone and "Home News" in alone
 
 
+def test_an_unmarked_advert_that_rotates_goes_though_few_of_its_texts_repeat(spark):
+    rng = random.Random(5)
+    adverts = [f"Offer {corpus.prose(rng, 6)}" for _ in range(18)]
+    # Titles repeat as often as adverts do, as those of a series would; the unique summary lies beside the story.
+    stories = [(f"Title {key % 18}", corpus.prose(rng, 8), corpus.prose(rng, 90)) for key in range(24)]
+    template = "<div>{}</div><div><h1>{}</h1></div><div>{}</div><div><p>{}</div>"
+    pages = [template.format(adverts[key % 18], *story).replace("\n", "<p>") for key, story in enumerate(stories)]
+    assert texts_of(spark, [("http://a.test/", page) for page in pages]) == list(map("\n".join, stories))
+
+
+def test_copied_stories_are_not_taken_for_a_rotating_pool(spark):
+    rng = random.Random(6)
+    stories = [(corpus.prose(rng, 8), corpus.prose(rng, 90)) for _ in range(18)]
+    rows = [(f"Note {key}", *stories[key % 18]) for key in range(24)]
+    pages = ["<div>{}</div><div>{}</div><div><p>{}</div>".format(*row).replace("\n", "<p>") for row in rows]
+    assert texts_of(spark, [("http://a.test/", page) for page in pages]) == list(map("\n".join, rows))
+
+
 def test_a_tree_holds_the_entropy_of_styles_and_texts(spark):
     pages = [f"<div>{'<p>fixed</p>' * (1 + key % 2)}</div><h1>title {key}</h1>" for key in range(4)]
     rows = frame(spark, "url string, html string", [("http://a.test/", page) for page in pages])
