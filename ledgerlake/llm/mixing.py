@@ -7,6 +7,7 @@ step ranks or gathers the documents of a source, so a huge source costs no more
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from itertools import chain
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import scratch
 from ledgerlake.llm.frames import attach, spare_name, uniform
+from ledgerlake.operators.skew import HotKeys
 from ledgerlake.session import shuffle_partitions
 
 # Counts further than this many standard deviations (and as many units) from the mean are rarer than 1 in 2^53.
@@ -41,11 +43,11 @@ def repetition_rates(docs: DataFrame, weights: Column, epochs: float = 1.0, size
 
     ``weights`` is an expression over ``source`` and ``size``. ``size`` measures one document, by default in
     bytes of text, with null as 0. The mix is ``epochs`` times as large as the corpus. A source of size 0 can
-    fill no share; like one whose weight is null or not positive, it gets the rate 0.
+    fill no share; like one whose weight is null, not finite or not positive, it gets the rate 0.
     """
     measure = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0))
     sized = docs.select("source", measure.alias("size")).groupBy("source").agg(F.sum("size").alias("size"))
-    weight = F.when((F.col("size") > 0) & (weights > 0), weights.cast("double")).otherwise(0.0)
+    weight = F.when((F.col("size") > 0) & (weights > 0) & (weights < math.inf), weights.cast("double")).otherwise(0.0)
     sources = scratch.materialize(sized.withColumn("weight", weight))
     total_size, total_weight = sources.agg(F.sum("size").cast("double"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
@@ -75,6 +77,12 @@ def poisson_tables(rates: DataFrame) -> DataFrame:
     )
 
 
+def _salt(docs: DataFrame) -> list[Column]:
+    """What to shuffle by besides the id, so that a flood of rows with one id, or with none, stays spread out."""
+    hot = HotKeys.find(docs, "doc_id")
+    return [F.when(hot.matches, F.spark_partition_id())] if hot else []
+
+
 def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0, copy: str = "copy") -> DataFrame:
     """Each row of ``docs`` as often as it draws at its source's ``rate``, numbered from 0 in the column ``copy``."""
     tables = scratch.materialize(poisson_tables(rates))
@@ -91,7 +99,7 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0, copy: str = "cop
 
     batches = drawn.withColumn(first, numbers(F.lit(0), F.col(count), _COPIES_PER_TASK))
     if not tables.where(F.col("fewest") + F.size("cdf") > _COPIES_PER_TASK).isEmpty():
-        batches = batches.repartition(shuffle_partitions(docs.sparkSession), "doc_id", first)
+        batches = batches.repartition(shuffle_partitions(docs.sparkSession), "doc_id", first, *_salt(docs))
     last = F.least(F.col(count), F.col(first) + _COPIES_PER_TASK)
     return batches.withColumn(copy, numbers(F.col(first), last)).drop(count, first)
 
@@ -111,8 +119,9 @@ def mix(
     dealt to partitions and sorted in them. The same seed gives the same rows under any partitioning.
 
     The null source is a source like any other, and a null or empty text is drawn like any other of its source.
-    Repeated rows each count and each draw the same number. An empty table gives an empty mix.
+    Repeated rows each count and each draw the same number, and very many of them are not gathered in one task.
+    An empty table gives an empty mix.
     """
     copies = replicate(docs, repetition_rates(docs, weights, epochs, size), seed, copy)
     keyed = copies.withColumn(order, F.xxhash64(F.lit(f"{seed}/order"), "doc_id", copy))
-    return keyed.repartition(order).sortWithinPartitions(order)
+    return keyed.repartition(order, *_salt(docs)).sortWithinPartitions(order)

@@ -55,6 +55,13 @@ def test_a_source_without_weight_or_without_text_is_left_out(spark):
     assert mixing.mix(rows, mixing.fixed_weights({})).isEmpty()
 
 
+@pytest.mark.parametrize("weight", [math.nan, math.inf])
+def test_a_weight_that_is_not_finite_costs_only_its_own_source(spark, weight):
+    rows = frame(spark, "doc_id long, source string, text string", [(1, "a", "x"), (2, "b", "x")])
+    rates = mixing.repetition_rates(rows, mixing.fixed_weights({"a": 1, "b": weight}))
+    assert_same_rows(rates.select("source", "rate"), [("a", 2.0), ("b", 0.0)])
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(docs):
     few, weights = docs.where("doc_id < 500"), mixing.tempered_weights()
     mixed = tuples(mixing.mix(few, weights))
@@ -71,6 +78,23 @@ def test_one_shuffle_spreads_and_interleaves_the_sources(docs):
     assert first_rows == pytest.approx({"web": 300, "books": 300, None: 100}, abs=40)
 
 
+@pytest.mark.parametrize("flooded", ["7", "NULL"])
+def test_a_third_of_the_rows_under_one_id_is_spread_and_mixed_alike(spark, request, flooded):
+    columns = f"if(id % 3 = 0, {flooded}, id) AS doc_id", "'web' AS source", "'x' AS text"
+    rows, weights = spark.range(0, 1_200, 1, 16).selectExpr(*columns), mixing.tempered_weights()
+    gathered = mixing.mix(rows, weights, epochs=8)
+    request.getfixturevalue("at_scale")
+    spread = mixing.mix(rows, weights, epochs=8)
+    assert_same_rows(spread, gathered)
+
+    def share(mixed):
+        # Asking for the partition keeps Spark from moving the filter in front of the shuffle.
+        placed = mixed.withColumn("task", F.spark_partition_id())
+        return largest_partition_share(placed.where(f"doc_id <=> {flooded} AND copy = 0"))
+
+    assert share(gathered) == 1 and share(spread) < 0.3
+
+
 def test_the_many_copies_of_a_tiny_source_are_made_by_many_tasks(spark):
     one = frame(spark, "doc_id long, source string", [(1, "a")])
     copies = mixing.replicate(one, frame(spark, "source string, rate double", [("a", 100_000.0)]))
