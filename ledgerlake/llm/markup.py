@@ -92,7 +92,7 @@ class Page:
         self._current, self._open = self.elements[0], Counter()
         self._parts: list[str] = []
         self._linked, self._in_link = 0, False
-        self._never_closed: set[str] = set()
+        self._never_closed: set[tuple[str, bool]] = set()
         position = 0
         while found := _MARKUP.search(html, position):
             self._add_text(html[position : found.start()])
@@ -154,14 +154,27 @@ class Page:
         return closed.tag
 
     def _skip(self, html: str, position: int, tag: str) -> int:
-        """The position after the end tag of ``tag``."""
-        if tag not in self._never_closed:
-            if end := re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*>?", re.IGNORECASE).search(html, position):
-                return end.end()
-            self._never_closed.add(tag)
+        """The position after the end tag that balances ``tag`` or, where none does, after its next end tag."""
+        for nests in (False,) if tag in _RAW else (True, False):
+            if (tag, nests) not in self._never_closed:
+                if end := _closed_at(html, position, tag, nests):
+                    return end
+                self._never_closed.add((tag, nests))
         return len(html) if tag in _RAW else position
 
 
+def _closed_at(html: str, position: int, tag: str, nests: bool) -> int | None:
+    depth = 1
+    for found in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])[^<>]*>?", re.IGNORECASE).finditer(html, position):
+        if found[1]:
+            depth -= 1
+        elif nests and not found[0].endswith("/>"):
+            depth += 1
+        if not depth:
+            return found.end()
+    return None
+
+
 def digest(text: str) -> int:
     """A hash that fits Spark's long type."""
     return xxh64_intdigest(text.encode()) >> 1

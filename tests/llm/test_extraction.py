@@ -103,6 +103,9 @@ def test_markup_is_read_as_a_browser_would_and_furniture_is_left_out(spark):
         "<div><a href=a>Home</a> <a href=b>News</a></div><table><tr><td>a<td>b<tr><td>c</table>": "a\nb\nc",
         "<div>Stray</div><main><div><a href=a>Home</a></div><h1>Title</h1><article>Story</main>": "Title\nStory",
         f"<div>{'long ' * 400}story</div><article>Teaser</article>": f"{'long ' * 400}story\nTeaser",
+        "a<span hidden>x<span>y</span>z</span>b<svg><svg/><svg></svg><text>x</text></svg>c": "abc",
+        "a<span hidden>x<span>y</span>b<span hidden>z</span>c<script>'<script '</script>d": "abcd",
         "<div>" * 20_000 + "deep": "deep",
+        "<span hidden>" * 20_000 + "unclosed": "unclosed",
     }
     assert texts_of(spark, [(None, page) for page in expected]) == list(expected.values())
