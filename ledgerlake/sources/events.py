@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerlake import schemas
 from ledgerlake.functions import money
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+# How ``from_json`` spells a very large or very small fraction that it finds in a text field.
+_RESPELLED_NUMBER = r'^(-?[0-9]\.[0-9]+E-?[0-9]+|"-?Infinity")$'
 
 
 def with_event(messages: DataFrame, schema: StructType = schemas.TRANSACTION) -> DataFrame:
     """Add the struct ``event``: the decoded ``payload``, or null unless that is exactly one JSON object.
 
-    A missing or wrongly typed field is null by itself and unknown fields are ignored.
+    A missing or wrongly typed field is null by itself and unknown fields are ignored. A text field that holds
+    another kind of value gets its compact JSON text.
     """
     # ``from_json`` stops at the end of the first value and would accept anything after it. As the first of
     # two array elements, the payload has to end where its object ends. The second element carries the payload's
@@ -33,9 +37,19 @@ def with_event(messages: DataFrame, schema: StructType = schemas.TRANSACTION) ->
     # A broken string looks like a null field to ``from_json``; only such events need a second syntax check.
     complete = reduce(and_, [event[name].isNotNull() for name in schema.names])
     intact = (F.size("event") == 2) & (F.get("event", 1)[_SEAL] == seal)
-    readable = intact & (complete | (F.json_array_length(framed) == 2))
+    readable = intact & event.isNotNull() & (complete | (F.json_array_length(framed) == 2))
+    fields = F.struct(*[_as_sent(field, event[field.name], text).alias(field.name) for field in schema])
     # Later filters cannot be pushed through a generator, so none of them repeats any of this work.
-    return parsed.withColumn("event", F.explode_outer(F.when(readable, F.array(event))))
+    return parsed.withColumn("event", F.explode_outer(F.when(readable, F.array(fields))))
+
+
+def _as_sent(field: StructField, value: Column, payload: Column) -> Column:
+    """``value``, with a number in a text field spelled as in the payload: 12345678.5 and not 1.23456785E7."""
+    if field.dataType != StringType():
+        return value
+    sent = F.regexp_extract(payload, rf'"{re.escape(field.name)}"\s*:\s*(-?[0-9][-+.0-9eE]*)', 1)
+    same_number = sent.try_cast("double") == F.btrim(value, F.lit('"')).try_cast("double")
+    return F.when(value.rlike(_RESPELLED_NUMBER) & same_number, sent).otherwise(value)
 
 
 def decode_events(messages: DataFrame, schema: StructType = schemas.TRANSACTION) -> DataFrame:

@@ -69,6 +69,12 @@ def test_a_wrongly_typed_field_costs_only_itself(spark):
     assert decode(spark, [payload]) == [(None, 2, 3.0, None, "[1,true]", None, "17")]
 
 
+def test_a_large_or_small_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["12345678.5", "-0.00025", "1e400", "2.5", "1.0E7"]
+    payloads = [f'{{"merchant" : {number}, "status": "1.0E7", "x": {{"status": 3.5}}}}'.encode() for number in numbers]
+    assert decode(spark, payloads) == [(None, None, None, None, number, "1.0E7", None) for number in numbers]
+
+
 def test_every_cut_off_message_gives_nulls(spark):
     whole = '{"tx_id": 12, "amount": 1.5, "merchant": "a\\"}é", "x": [{}], "status": null}'.encode()
     assert set(decode(spark, [whole[:length] for length in range(len(whole))])) == {NO_EVENT}
