@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 
 from ledgerlake import scratch
 from ledgerlake.llm import addresses, workers
-from ledgerlake.llm.frames import attach, spare_name
+from ledgerlake.llm.frames import attach, fits_broadcast, or_empty, spare_name
 from ledgerlake.llm.markup import Element, Page, Role, TextBlock, digest
 
 THRESHOLD = 0.3
-TEMPLATE_SHARE = 0.05
 
+# A node on this share of its host's pages is sent to all of them, and a rarer one only to those that have it.
+# That decides how nodes travel, and never changes a text.
+_COMMON_SHARE = 0.05
 # A text counts as pure template once it is on this many pages, or on all of a smaller site.
 _TEMPLATE_PAGES = 4
 # Inside a declared article that takes all of a site's pages, and at least this many: copied articles are common.
@@ -48,15 +50,14 @@ def _observations(html: bytes) -> list[tuple[int, bool, int]]:
     return [*((place, True, style) for place, style in styles.items()), *texts]
 
 
-def style_trees(pages: DataFrame, template_share: float = TEMPLATE_SHARE) -> DataFrame:
-    """The merged tree of every host of ``pages (url, html)``, one row per template node.
+def style_trees(pages: DataFrame) -> DataFrame:
+    """The merged tree of every host of ``pages (url, html)``, one row per node that is on two or more pages.
 
     Returns ``(host, host_pages, place, pages, presentation, spread)``. ``presentation`` is the entropy of the
     node's styles, from 0 (always the same) to 1 (never the same). ``spread`` is the mean entropy, in nats, with
     which its distinct texts are spread over pages: 0 if each is on one page, log n if each is on n.
 
-    A node belongs to the template if it is on two pages and on ``template_share`` of the host's. So a tree is at
-    most ``1 / template_share`` times as large as the host's mean page, however many pages the host has.
+    A node on a single page needs no row: nothing in it repeats, which is how ``extract`` reads a missing node.
     """
     hosted = pages.select(addresses.host("url").alias("host"), "html").where(F.col("host") != "")
     observed = "array<struct<place:long,is_style:boolean,value:long>>"
@@ -77,11 +78,8 @@ def style_trees(pages: DataFrame, template_share: float = TEMPLATE_SHARE) -> Dat
     )
     sizes = hosted.groupBy("host").agg(F.count("*").alias("host_pages"))
     presentation = F.greatest(1 - F.col("concentration") / (F.col("pages") * F.log("pages")), F.lit(0.0))
-    return (
-        attach(scratch.materialize(nodes), sizes, "host", "inner")
-        .where(F.col("pages") >= template_share * F.col("host_pages"))
-        .select("host", "host_pages", "place", "pages", presentation.alias("presentation"), "spread")
-    )
+    sized = attach(scratch.materialize(nodes), sizes, "host", "inner")
+    return sized.select("host", "host_pages", "place", "pages", presentation.alias("presentation"), "spread")
 
 
 def _content_importance(blocks: list[TextBlock], spread: dict[int, float], host_pages: int) -> list[float]:
@@ -156,13 +154,13 @@ def _noisy_branches(
     return noisy
 
 
-def _main_text(threshold: float, html: bytes, tree: dict | None) -> str:
+def _main_text(threshold: float, html: bytes, tree: dict | None, rare: list[dict] | None) -> str:
     """Map a page onto its site's tree and keep the text of the branches that are important enough."""
     page = Page(html.decode(errors="replace"))
     blocks = [block for block in page.blocks if block.element.role not in (Role.FORM, Role.FURNITURE)]
     if not blocks:
         return ""
-    host_pages, nodes = (tree["host_pages"], tree["nodes"]) if tree else (1, [])
+    host_pages, nodes = (tree["host_pages"], tree["common"] + (rare or [])) if tree else (1, [])
     spread, presentation = ({node["place"]: node[name] for node in nodes} for name in ("spread", "presentation"))
     weighed = list(zip(blocks, _content_importance(blocks, spread, host_pages)))
     weighed = _discount_rotation(page, weighed, spread, host_pages)
@@ -170,6 +168,25 @@ def _main_text(threshold: float, html: bytes, tree: dict | None) -> str:
     return "\n".join(block.text for block, value in weighed if value >= threshold and block.element not in noisy)
 
 
+def _places(html: bytes) -> list[int]:
+    return list({element.place for element in Page(html.decode(errors="replace")).elements})
+
+
+def _with_own_nodes(pages: DataFrame, nodes: DataFrame, host: str, name: str) -> DataFrame:
+    """Give each page, in a column ``name``, the ``nodes (host, place, node)`` that lie at its own places.
+
+    Pages are told apart by a digest of host and markup, so they need no id and copies are looked up once.
+    """
+    page = spare_name(pages, "page")
+    keyed = pages.withColumn(page, F.unhex(F.sha2(F.concat_ws("/", host, or_empty("html")), 256)))
+    places = workers.computed(pages.sparkSession, _places, "array<long>", workers.utf8("html"))
+    wanted = scratch.materialize(keyed.select(page, host, places).toDF(page, "host", "places").distinct())
+    address = F.concat_ws("/", "host", "place").alias("address")
+    asked = wanted.select(page, "host", F.explode("places").alias("place")).select(page, address)
+    found = attach(asked, nodes.select(address, "node"), "address", "inner")
+    return attach(keyed, found.groupBy(page).agg(F.collect_list("node").alias(name)), page).drop(page)
+
+
 def extract(pages: DataFrame, trees: DataFrame, threshold: float = THRESHOLD, name: str = "text") -> DataFrame:
     """Every row of ``pages (url, html)`` with its main text, in place of any column ``name``.
 
@@ -179,10 +196,23 @@ def extract(pages: DataFrame, trees: DataFrame, threshold: float = THRESHOLD, na
 
     A null or empty page gives an empty text, and broken markup is read as far as it goes. A page without a
     host, or of a host without a tree, is judged by its markup alone. Repeated rows stay and get the same text.
+
+    No row holds a whole tree. A page gets its host's common nodes, at most ``1 / _COMMON_SHARE`` times as many as
+    the host's mean page has, and the rare nodes at its own places.
     """
-    key, tree = spare_name(pages, "host"), spare_name(pages, "tree")
-    nodes = F.collect_list(F.struct("place", "presentation", "spread")).alias("nodes")
-    sites = trees.groupBy(F.col("host").alias(key)).agg(F.struct(F.max("host_pages").alias("host_pages"), nodes))
-    mapped = attach(pages.withColumn(key, addresses.host("url")), sites.toDF(key, tree), key)
-    text = workers.computed(pages.sparkSession, partial(_main_text, threshold), "string", workers.utf8("html"), tree)
-    return mapped.withColumn(name, text).drop(key, tree)
+    key, tree, rare = (spare_name(pages, label) for label in ("host", "tree", "rare"))
+    nodes = trees.withColumn("node", F.struct("place", "presentation", "spread"))
+    is_rare = F.col("pages") < _COMMON_SHARE * F.col("host_pages")
+    hosted, rare_nodes = pages.withColumn(key, addresses.host("url")), nodes.where(is_rare)
+    hosts = scratch.materialize(rare_nodes.select(F.col("host").alias(key)).distinct())
+    # Hosts without rare nodes skip the look-up, unless it would take a shuffle of the pages to tell them apart.
+    if fits_broadcast(hosts):
+        asking, others = (hosted.join(F.broadcast(hosts), key, how) for how in ("left_semi", "left_anti"))
+        supplied = others.unionByName(_with_own_nodes(asking, rare_nodes, key, rare), allowMissingColumns=True)
+    else:
+        supplied = _with_own_nodes(hosted, rare_nodes, key, rare)
+    common = F.collect_list(F.when(~is_rare, F.col("node"))).alias("common")
+    sites = nodes.groupBy(F.col("host").alias(key)).agg(F.struct(F.max("host_pages").alias("host_pages"), common))
+    mapped, inputs = attach(supplied, sites.toDF(key, tree), key), (workers.utf8("html"), tree, rare)
+    text = workers.computed(pages.sparkSession, partial(_main_text, threshold), "string", *inputs)
+    return mapped.withColumn(name, text).drop(key, tree, rare)

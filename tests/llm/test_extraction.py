@@ -58,6 +58,25 @@ def test_entropy_alone_removes_a_template_that_no_markup_names(spark, request, f
     assert stories[0] in alone and "Home News" in alone
 
 
+@pytest.mark.parametrize("fixtures", [[], ["without_broadcasts"]], ids="-".join)
+def test_the_template_of_a_small_section_goes_from_its_own_host_only(spark, request, fixtures):
+    list(map(request.getfixturevalue, fixtures))
+    rng = random.Random(4)
+    stories = [f"{corpus.prose(rng, 5)}\n{corpus.prose(rng, 40)}" for _ in range(300)]
+    section = "<section><div>Pinned on the wall</div><div><p>{}</div><div>Printed by the club</div></section>"
+    layouts = [section] * 10 + ["<div>Home News</div><div><p>{}</div>"] * 290
+    pages = [("http://a.test/", layout.format(s.replace("\n", "<p>"))) for layout, s in zip(layouts, stories)]
+    others = [pages[0], ("http://a.test/", None), ("http://b.test/", pages[0][1]), (None, pages[0][1])]
+    whole = f"Pinned on the wall\n{stories[0]}\nPrinted by the club"
+    assert texts_of(spark, [*pages, *others]) == [*stories, stories[0], "", whole, whole]
+
+
+def test_a_tree_holds_every_node_that_is_on_two_pages(spark):
+    pages = ["<h1>twice</h1>"] * 2 + ["<h2>once</h2>"] + ["<p>often</p>"] * 97
+    rows = frame(spark, "url string, html string", [("http://a.test/", page) for page in pages])
+    assert sorted(tuples(extraction.style_trees(rows).select("pages"))) == [(2,), (97,), (100,)]
+
+
 def test_an_unmarked_advert_that_rotates_goes_though_few_of_its_texts_repeat(spark):
     rng = random.Random(5)
     adverts = [f"Offer {corpus.prose(rng, 6)}" for _ in range(18)]
