@@ -19,6 +19,8 @@ from ledgerlake.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
+ROWS_PER_TASK_SETTING = "spark.ledgerlake.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _PAIRS_PER_HOT_ROW = 10
@@ -85,6 +87,23 @@ def pieces(spark: SparkSession) -> int:
     return 4 * shuffle_partitions(spark)
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task that has to sort them should get on average."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
+def deal(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
+    """Shuffle ``row_count`` rows by ``keys`` so that more rows make more tasks, not larger ones.
+
+    Left to itself, Spark stops at the session's number of partitions and sizes them by their compressed bytes.
+    """
+    spark = rows.sparkSession
+    tasks = ceil(row_count / rows_per_task(spark))
+    if tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def lookup(rows: DataFrame, dimension: DataFrame, hot: HotKeys, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``dimension`` on ``hot.keys`` without gathering a hot key in one task.
 
@@ -147,10 +166,15 @@ def with_aggregates(
 
     ``levels`` maps further grouping columns to the aggregates at that level; no grouping column may hold
     nulls. Ordinary keys take one shuffle for all levels. Hot keys are aggregated first and joined back.
+
+    A task holds its rows once for every order it sorts them in. They are counted to keep tasks small, so pass
+    a stored table.
     """
 
     def by_windows(part: DataFrame) -> DataFrame:
-        part = part.repartition(*hot.keys)
+        # The order of the first finer level serves the whole key too, which saves a sort.
+        finer = next(filter(None, levels), ())
+        part = deal(part, rows.count(), hot.keys).sortWithinPartitions(*hot.keys, *finer)
         for more, aggregates in levels.items():
             group = Window.partitionBy(*hot.keys, *more)
             part = part.withColumns({name: value.over(group) for name, value in aggregates.items()})

@@ -14,13 +14,14 @@ from ledgerlake.operators import ranking, sequences
 from ledgerlake.operators.skew import (
     DEFAULT_HOT_KEY_ROWS,
     HOT_KEY_ROWS_SETTING,
+    ROWS_PER_TASK_SETTING,
     HotKeys,
     lookup,
     pair_up,
     with_aggregates,
 )
 from ledgerlake.session import estimated_bytes, temporary_settings
-from tests.support import assert_same_rows, frame, largest_partition_share, tuples
+from tests.support import assert_same_rows, executed_plan, frame, largest_partition_share, tuples
 
 START = datetime(2024, 1, 1)
 # With eight tasks an even share is an eighth; the hot key alone holds half of the rows.
@@ -133,6 +134,17 @@ def test_every_row_gets_the_aggregates_of_its_groups(stored, events, hot):
     assert largest_partition_share(result) < EVEN_ENOUGH
 
 
+@pytest.mark.parametrize("size", [2_000, 8_000])
+def test_more_rows_to_aggregate_make_more_tasks_not_larger_ones(spark, size):
+    rows = spark.range(size).selectExpr("id", "id div 4 AS key", "id % 2 AS side", "id % 4 AS corner")
+    levels = {more: {f"count_{n}": F.count("*")} for n, more in enumerate([(), ("side",), ("corner",)])}
+    with temporary_settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        result = with_aggregates(rows, HotKeys(("key",)), "id", levels)
+    assert_same_rows(result.select("id", "count_0", "count_1", "count_2"), [(n, 4, 2, 1) for n in range(size)])
+    assert largest_partition_share(result) * size <= 200
+    assert executed_plan(result).count("Sort [") == 2
+
+
 def test_exactly_the_kept_rows_are_flagged_even_among_copies(stored, hot):
     doubled = stored.union(stored)
     flagged = ranking.flag_first(doubled, hot, ["value", "id"], "kept")
