@@ -58,14 +58,16 @@ def merge_preferred(stored: DataFrame, incoming: DataFrame, key: str, preference
     Both sides have one row per non-null key, and a tie keeps the stored row. Batches can therefore be merged
     in any order and any number of times with the same outcome.
 
-    Ids mostly grow, and one above all stored ids has no rival. Only the remaining few are looked up.
+    Ids mostly grow, and one above all stored ids has no rival. The others are first sought among the stored
+    keys alone, so that only the ids that really come again are joined to whole stored rows.
     """
     ceiling = stored.agg(F.max(key)).first()[0]
     if ceiling is None:
         return as_added(incoming)
     incoming, is_fresh = scratch.materialize(incoming), F.col(key) > ceiling
     contested = scratch.materialize(incoming.where(~is_fresh).select(key))
-    contest = as_added(incoming.where(~is_fresh)).unionByName(as_retired(stored.join(contested, key, "left_semi")))
+    resent = scratch.materialize(stored.select(key).join(contested, key, "left_semi"))
+    contest = as_added(incoming.where(~is_fresh)).unionByName(as_retired(stored.join(resent, key, "left_semi")))
     wins = F.row_number().over(Window.partitionBy(key).orderBy(*preference, F.desc(RETIRED))) == 1
     upsets = contest.withColumn("_wins", wins).where(F.col("_wins") != F.col(RETIRED)).drop("_wins")
     return as_added(incoming.where(is_fresh)).unionByName(upsets)
@@ -85,14 +87,22 @@ def apply_changes(
     changes = scratch.materialize(changes)
     retired, added = changes.where(RETIRED), changes.where(~F.col(RETIRED)).drop(RETIRED)
     parts = table.parts_of(retired)
-    kept = join_null_safe(table.read(parts=parts), retired.select(*keys), keys, "left_anti")
-    return Merged(table.replace_parts(parts, kept.unionByName(added), progress), changes)
+    if not parts:
+        return Merged(table.replace_parts(parts, added, progress), changes)
+    # Stored by themselves, the retired keys are judged by their own size and not by that of the whole change set.
+    kept = join_null_safe(table.read(parts=parts), scratch.materialize(retired.select(*keys)), keys, "left_anti")
+    return Merged(table.replace_parts(parts, added, progress, staying=kept), changes)
 
 
-def outcome(after: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The rows ``after`` one change set, with the ``change_kind`` ``inserted``, ``replaced`` or ``kept``."""
-    kind = F.when(F.bool_or(RETIRED), "replaced").otherwise("inserted").alias("change_kind")
-    return after.join(changes.groupBy(key).agg(kind), key, "left").fillna("kept", ["change_kind"])
+def outcome(table: VersionedTable, merged: Merged, key: str) -> DataFrame:
+    """The rows of ``table`` after a merge, with the ``change_kind`` ``inserted``, ``replaced`` or ``kept``.
+
+    The rows that the merge brought lie in folders of their own, so the kept ones need no look-up.
+    """
+    added, kept = table.read_new_and_old(merged.version.number)
+    replaced = merged.changes.where(RETIRED).select(key, F.lit("replaced").alias("change_kind")).distinct()
+    labelled = added.join(scratch.materialize(replaced), key, "left").fillna("inserted", ["change_kind"])
+    return labelled.unionByName(kept.withColumn("change_kind", F.lit("kept")))
 
 
 def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

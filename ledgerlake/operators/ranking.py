@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake import scratch
-from ledgerlake.operators.skew import HotKeys
+from ledgerlake.operators.skew import HotKeys, deal, rows_per_task
 from ledgerlake.session import shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -20,6 +20,8 @@ Order = Sequence[Column | str]
 _MAX_SORTED_PARTITIONS = 100_000
 # ``monotonically_increasing_id`` holds the partition above this many bits and the row's index in them.
 _INDEX_BITS = 33
+# A group with the rows of more tasks than this is not sent to a single one.
+_CROWDED_FROM_TASKS = 4
 
 
 def least_first(columns: Iterable[str]) -> list[Column]:
@@ -45,6 +47,24 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return top_k(rows, keys, order, 1, "_rank").drop("_rank")
 
 
+def gather_first(rows: DataFrame, groups: Sequence[str], keys: Sequence[str], order: Order) -> DataFrame:
+    """The rows of ``keep_first``, gathered by ``groups`` in the same shuffle. A row's key must decide its group.
+
+    The groups are counted first, so pass rows that are cheap to read twice. A crowded group, such as one with a
+    flood of copies, loses its repeats before it is gathered, and is split if it is still too large.
+    """
+    sizes = rows.groupBy(F.xxhash64(*groups).alias("hash")).count()
+    is_crowded = F.col("count") > _CROWDED_FROM_TASKS * rows_per_task(rows.sparkSession)
+    others, listed = sizes.agg(
+        F.sum(F.when(~is_crowded, F.col("count"))), F.collect_list(F.when(is_crowded, F.struct("hash", "count")))
+    ).first()
+    crowded = HotKeys(tuple(groups), dict(listed))
+    gathered = keep_first(deal(rows.where(~crowded.matches), others or 0, groups), [*groups, *keys], order)
+    if not crowded:
+        return gathered
+    return gathered.unionByName(keep_first(rows.where(crowded.matches), keys, order).hint("rebalance", *groups))
+
+
 def flag_first(rows: DataFrame, hot: HotKeys, order: Order, flag: str) -> DataFrame:
     """All rows, stored, with ``flag`` true on the one row per key that ``keep_first`` would keep.
 

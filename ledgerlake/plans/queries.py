@@ -132,7 +132,7 @@ def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's backlog into the silver transactions and say what became of each."""
     table = _stored_silver(spark, data_dir, "transactions")
     merged = silver.merge_transactions(table, _new_events(spark, data_dir))
-    return merge.outcome(table.read(), merged.changes, "tx_id")
+    return merge.outcome(table, merged, "tx_id")
 
 
 def merge_update_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def merge_update_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _stored_silver(spark, data_dir, "accounts")
     source = silver.latest_account_rows(read_delivered(spark, data_dir, "account_updates"))
     merged = silver.update_active_accounts(table, source)
-    labelled = merge.outcome(table.read(), merged.changes, "account_id")
+    labelled = merge.outcome(table, merged, "account_id")
     return labelled.withColumn("updated", F.col("change_kind") == "replaced").drop("change_kind")
 
 

@@ -14,7 +14,7 @@ from ledgerlake import rules, scratch
 from ledgerlake.functions import money, utc
 from ledgerlake.operators import merge, profiling
 from ledgerlake.operators.frames import checksum, stack
-from ledgerlake.operators.ranking import keep_first, least_first
+from ledgerlake.operators.ranking import gather_first, keep_first, least_first
 from ledgerlake.operators.skew import Step
 from ledgerlake.plans import bronze
 from ledgerlake.session import run_together
@@ -47,17 +47,21 @@ def load_table(landed: DataFrame, silver: str, name: str, extract_date: date | N
     ``extract_date``, by default today, matters only for accounts that ``upsert_accounts`` has updated.
     """
     spark, cleaning = landed.sparkSession, rules.BY_TABLE[name]
-    target, rows, progress = table(spark, silver, name), cleaning.clean(landed), {}
-    if (loaded := target.progress(_FULL_EXTRACT)) is not None:
-        rows = scratch.materialize(rows)
-        progress = {_FULL_EXTRACT: checksum(rows)}
-        if progress[_FULL_EXTRACT] == loaded:
-            # The same extract again says nothing new, whatever the day on which it is loaded.
-            return target
-        dated = rows.withColumn(_EXTRACT_DATE, F.lit(extract_date or utc.today()))
-        newer = target.read().where(F.col(_EXTRACT_DATE) > F.lit(extract_date or utc.today()))
-        rows = dated.join(newer, cleaning.key, "left_anti").unionByName(newer)
-    target.overwrite(rows, layout=layouts.by_id_range(spark, cleaning.key), progress=progress)
+    target, layout = table(spark, silver, name), layouts.by_id_range(spark, cleaning.key)
+    if (loaded := target.progress(_FULL_EXTRACT)) is None:
+        # All rows of an id belong in one file, so the shuffle that gathers the files also finds the repeats.
+        without_repeats = partial(gather_first, keys=[cleaning.key], order=cleaning.preference(landed))
+        target.overwrite(cleaning.valid_rows(landed), layout=layout, gather=without_repeats)
+        return target
+    rows = scratch.materialize(cleaning.clean(landed))
+    progress = {_FULL_EXTRACT: checksum(rows)}
+    if progress[_FULL_EXTRACT] == loaded:
+        # The same extract again says nothing new, whatever the day on which it is loaded.
+        return target
+    dated = rows.withColumn(_EXTRACT_DATE, F.lit(extract_date or utc.today()))
+    newer = target.read().where(F.col(_EXTRACT_DATE) > F.lit(extract_date or utc.today()))
+    rows = dated.join(newer, cleaning.key, "left_anti").unionByName(newer)
+    target.overwrite(rows, layout=layout, progress=progress)
     return target
 
 

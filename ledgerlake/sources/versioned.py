@@ -25,8 +25,9 @@ from ledgerlake.sources import files
 from ledgerlake.sources.layouts import Layout
 
 Progress = Mapping[str, int]
+Gather = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-_PART = "part"
+_PART, _FILE = "part", "_file"
 
 
 class SchemaMismatch(ValueError):
@@ -42,7 +43,7 @@ class Version:
     """One entry of a table's history.
 
     ``progress`` holds, per source, how far the table has consumed it; being stored with the rows, it tells a
-    restarted job exactly what is left to do.
+    restarted job exactly what is left to do. ``new_load`` is where the rows lie that this version brought.
     """
 
     columns: dict
@@ -55,6 +56,7 @@ class Version:
     layout: Layout | None = None
     partition_by: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
+    new_load: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -70,6 +72,11 @@ def _part_of(folder: str) -> int:
     return int(folder.partition(f"/{_PART}=")[2] or 0)
 
 
+def _rebalance(rows: DataFrame, file_columns: Sequence[str]) -> DataFrame:
+    """Gather each file's rows in one task, and split them again where they are too many."""
+    return rows.hint("rebalance", *file_columns)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """The versioned table at ``path``."""
@@ -105,6 +112,12 @@ class VersionedTable:
         wanted = [folder for folder in version.folders if parts is None or _part_of(folder) in parts]
         return self._scan(version, [folder for folder in wanted if folder not in skipped])
 
+    def read_new_and_old(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The contents at a version in two scans: the rows that it brought, and those that were there before."""
+        version = self.version(number)
+        new = {folder for folder in version.folders if folder.partition(f"/{_PART}=")[0] == version.new_load}
+        return self._scan(version, sorted(new)), self._scan(version, sorted(set(version.folders) - new))
+
     def parts_of(self, rows: DataFrame) -> set[int]:
         """The parts that ``rows`` belong in. This runs a job, so pass rows that are cheap to read twice."""
         layout = self.version().layout or Layout("0")
@@ -145,10 +158,12 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         expected_rows: int | None = None,
         progress: Progress | None = None,
+        gather: Gather = _rebalance,
     ) -> Version:
         """Replace the contents. With ``expected_rows``, any other number of stored rows makes no version.
 
         Give a ``layout`` for later merges, or ``partition_by`` for folders that Spark prunes by itself.
+        ``gather`` shuffles the rows by the columns that name their file in the layout, and may drop some on the way.
         """
         if layout and partition_by:
             raise ValueError("A table has either a layout or partition columns")
@@ -156,7 +171,7 @@ class VersionedTable:
         if parent and not replace_schema:
             rows = _conform(rows, parent.schema)
         blank = Version(rows.schema.jsonValue(), operation="overwrite", layout=layout, partition_by=partition_by)
-        version = self._extend(blank, rows)
+        version = self._extend(blank, rows, gather)
         if expected_rows not in (None, version.table_rows):
             raise ValueError(f"Wrote {version.table_rows} rows for {self.path} but expected {expected_rows}")
         return self._record(parent, version, progress)
@@ -168,36 +183,49 @@ class VersionedTable:
         version = self._extend(replace(base, operation="append"), _conform(rows, base.schema))
         return self._record(parent, version, progress)
 
-    def replace_parts(self, parts: Collection[int], rows: DataFrame, progress: Progress | None = None) -> Version:
-        """Put ``rows`` in place of all that ``parts`` hold. Rows that belong in other parts are added to those."""
+    def replace_parts(
+        self,
+        parts: Collection[int],
+        rows: DataFrame,
+        progress: Progress | None = None,
+        staying: DataFrame | None = None,
+    ) -> Version:
+        """Put ``rows`` in place of all that ``parts`` hold. Rows that belong in other parts are added to those.
+
+        ``staying`` are further rows, read from ``parts``. They come file by file, so they are written unshuffled.
+        """
         parent = self.version()
         kept = [folder for folder in parent.folders if _part_of(folder) not in parts]
         kept_rows = parent.table_rows if kept else 0
         if 0 < len(kept) < len(parent.folders):
             kept_rows -= self.read(parent.number, parts).count()
         rest = replace(parent, operation="merge", folders=kept, table_rows=kept_rows)
-        return self._record(parent, self._extend(rest, _conform(rows, parent.schema)), progress)
+        if staying is not None:
+            rest = self._extend(rest, _conform(staying, parent.schema), gather=lambda placed, _: placed)
+        version = self._extend(rest, _conform(rows, parent.schema))
+        return self._record(parent, replace(version, rows_written=version.table_rows - kept_rows), progress)
 
     def add_column(self, name: str, kind: str, progress: Progress | None = None) -> Version:
         """Add a column that is null in all stored rows. No data is rewritten."""
         parent = self.version()
         columns = parent.schema.add(name, kind).jsonValue()
-        return self._record(parent, replace(parent, operation="add_column", columns=columns, rows_written=0), progress)
+        version = replace(parent, operation="add_column", columns=columns, rows_written=0, new_load=None)
+        return self._record(parent, version, progress)
 
-    def _extend(self, base: Version, rows: DataFrame) -> Version:
+    def _extend(self, base: Version, rows: DataFrame, gather: Gather = _rebalance) -> Version:
         """Write ``rows`` to a new load, counting them on the way, and return ``base`` with its folders added."""
         load, partition_by, written = f"data/{files.unique_name('load')}", base.partition_by, Observation()
         if base.layout:
-            placed = rows.withColumns({_PART: F.expr(base.layout.part), "_file": F.expr(base.layout.files)})
-            # Rebalancing gathers each file's rows in one task, and splits them again where they are too many.
-            rows, partition_by = placed.hint("rebalance", _PART, "_file").drop("_file"), [_PART]
+            placed = rows.withColumns({_PART: F.expr(base.layout.part), _FILE: F.expr(base.layout.files)})
+            rows, partition_by = gather(placed, [_PART, _FILE]).drop(_FILE), [_PART]
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{load}")
         count = written.get["rows"]
         folders = [load] if count or not base.folders else []
         if base.layout:
             folders = [f"{load}/{name}" for name in files.list_names(self.spark, f"{self.path}/{load}")]
-        return replace(base, folders=[*base.folders, *folders], rows_written=count, table_rows=base.table_rows + count)
+        listed = [*base.folders, *folders]
+        return replace(base, folders=listed, new_load=load, rows_written=count, table_rows=base.table_rows + count)
 
     def _record(self, parent: Version | None, version: Version, progress: Progress | None = None) -> Version:
         version = replace(

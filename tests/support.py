@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -76,6 +79,21 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def planned_shuffles(spark: SparkSession, column: str) -> Iterator[list[str]]:
+    """Collect the keys of every shuffle that carries ``column``, in the frames written inside a ``with`` block."""
+    frame_type, found = type(spark.range(0)), []
+    write = frame_type.write.fget
+
+    def recording(rows: DataFrame):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        found.extend(re.findall(rf"\) Exchange\nInput .*\b{column}#.*\nArguments: (.*)", plan))
+        return write(rows)
+
+    with patch.object(frame_type, "write", property(recording)):
+        yield found
+
+
 def frame(spark: SparkSession, columns: StructType | str, rows: Iterable[tuple]) -> DataFrame:
     """A frame of literal rows. Times without a zone are UTC."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns

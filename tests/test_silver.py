@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import rules, schemas
 from ledgerlake.bank import Bank, read_landed
-from ledgerlake.operators.merge import AmbiguousSource, apply_changes, merge_preferred
+from ledgerlake.operators.merge import AmbiguousSource, apply_changes, merge_preferred, outcome
 from ledgerlake.plans import silver
 from ledgerlake.quality import audit
 from ledgerlake.session import temporary_settings
@@ -19,7 +19,7 @@ from ledgerlake.sources.parquet import read_delivered
 from ledgerlake.sources.versioned import VersionedTable
 from ledgerlake.sqltext import statement
 from tests import odd_tables
-from tests.support import assert_matches_sql, assert_same_rows, executed_plan, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, executed_plan, frame, planned_shuffles, tuples
 
 
 @pytest.fixture
@@ -89,6 +89,35 @@ def test_neither_a_small_merge_nor_reading_it_shuffles_the_table(spark, sample,
     assert_matches_sql(table.read(), merged, sample)
 
 
+def test_a_load_drops_repeats_and_gathers_its_files_in_one_shuffle(spark, tmp_path):
+    landed = frame(spark, schemas.TRANSACTION, [(tx_id, 1, amount) for amount in (2.0, 1.0) for tx_id in range(50)])
+    with temporary_settings(spark, {layouts.IDS_PER_FOLDER_SETTING: "10"}), planned_shuffles(spark, "amount") as moves:
+        table = silver.load_table(landed, str(tmp_path), "transactions")
+    assert len(moves) == 1
+    for part in range(5):
+        expected = [(10 * part + digit, 1.0) for digit in range(10)]
+        assert_same_rows(table.read(parts={part}).select("tx_id", "amount"), expected)
+
+
+@pytest.mark.parametrize("inserted", [range(40_000, 60_000), range(1, 40_000, 2)], ids=["above", "among"])
+def test_corrections_in_every_id_range_shuffle_no_stored_row(spark, tmp_path, inserted):
+    stored, corrected = range(0, 40_000, 20), range(0, 40_000, 10_000)
+    batch = frame(spark, schemas.TRANSACTION, [(tx_id, 1, 1.0) for tx_id in (*corrected, *inserted)])
+    # Too little for all changed ids, but enough for the corrected ones.
+    settings = {layouts.IDS_PER_FOLDER_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with temporary_settings(spark, settings):
+        landed = frame(spark, schemas.TRANSACTION, [(tx_id, 1, 2.0) for tx_id in stored])
+        table = silver.load_table(landed, str(tmp_path), "transactions")
+        with planned_shuffles(spark, "amount") as moves:
+            merged = silver.merge_transactions(table, batch)
+        labelled = outcome(table, merged, "tx_id")
+        # The batch is cleaned, meets its rivals and is gathered into files.
+        assert len(moves) == 3 and "Exchange hashpartitioning" not in executed_plan(labelled)
+    expected = [(tx_id, 1.0, "replaced") if tx_id in corrected else (tx_id, 2.0, "kept") for tx_id in stored]
+    expected += [(tx_id, 1.0, "inserted") for tx_id in inserted]
+    assert_same_rows(labelled.select("tx_id", "amount", "change_kind"), expected)
+
+
 def test_forty_small_batches_read_and_rewrite_only_the_folders_they_touch(spark, tmp_path, monkeypatch):
     amounts = dict.fromkeys(range(100), 100.0)
 

@@ -145,6 +145,14 @@ def test_more_rows_to_aggregate_make_more_tasks_not_larger_ones(spark, size):
     assert executed_plan(result).count("Sort [") == 2
 
 
+def test_a_crowded_group_loses_its_repeats_before_it_is_gathered(spark, stored):
+    rows = stored.withColumn("group", F.col("key") % 50)
+    with temporary_settings(spark, {ROWS_PER_TASK_SETTING: "100"}):
+        gathered = ranking.gather_first(rows, ["group"], ["key"], ["value", "id"])
+    assert_same_rows(gathered, ranking.keep_first(rows, ["key"], ["value", "id"]))
+    assert "Exchange hashpartitioning(key" in executed_plan(gathered)
+
+
 def test_exactly_the_kept_rows_are_flagged_even_among_copies(stored, hot):
     doubled = stored.union(stored)
     flagged = ranking.flag_first(doubled, hot, ["value", "id"], "kept")
