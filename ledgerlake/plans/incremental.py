@@ -11,6 +11,7 @@ from ledgerlake import scratch
 from ledgerlake.bank import CLIENT_COLUMNS, Bank, is_completed
 from ledgerlake.functions import money
 from ledgerlake.operators.frames import checksum, join_null_safe
+from ledgerlake.operators.merge import RETIRED, Merged
 from ledgerlake.operators.ranking import top_k
 from ledgerlake.operators.skew import HotKeys, lookup
 from ledgerlake.plans import gold
@@ -42,12 +43,15 @@ class MaintainedTotals:
         self._holders = scratch.materialize(holders.select("account_id", "client_id"))
         self._checksum = checksum(self._holders)
 
-    def refresh(self) -> Version:
+    def refresh(self, merged: Merged | None = None) -> Version:
         """Add the transaction folders that came since the last refresh, and take back those they replaced.
 
         Only the parts in which a total changes are rewritten, together with the transaction version reached. A
         repeated or restarted refresh therefore counts nothing twice. If the holders are not those that the stored
         totals were built with, a transaction would be taken back from the wrong client, so all are rebuilt.
+
+        ``merged`` is a merge into the transactions. If nothing else happened since the last refresh, its changed
+        rows are counted instead of the whole folders that it rewrote.
         """
         same_holders = self._table.progress(_HOLDERS) == self._checksum
         reached = self._table.progress(_TRANSACTIONS) if same_holders else None
@@ -58,8 +62,12 @@ class MaintainedTotals:
         came = self._transactions.read(newest, without=reached).withColumn("weight", F.lit(1))
         if reached is None:
             return self._table.overwrite(self._totals_of(came), layout=self._layout, progress=progress)
-        went = self._transactions.read(reached, without=newest).withColumn("weight", F.lit(-1))
-        deltas = self._totals_of(came.unionByName(went))
+        if merged and merged.version.number == newest == reached + 1:
+            changed = merged.changes.withColumn("weight", F.when(F.col(RETIRED), -1).otherwise(1))
+        else:
+            went = self._transactions.read(reached, without=newest).withColumn("weight", F.lit(-1))
+            changed = came.unionByName(went)
+        deltas = self._totals_of(changed)
         deltas = scratch.materialize(deltas.where((F.col("tx_count") != 0) | ~money.is_zero("amount")))
         parts, keys = self._table.parts_of(deltas), deltas.drop("tx_count", "amount").columns
         totals = self._table.read(parts=parts).unionByName(deltas).groupBy(*keys).agg(*_sums())
@@ -92,9 +100,9 @@ class MaintainedMarts:
         self._clients.overwrite(bank.clients.select(*CLIENT_COLUMNS), layout=self._layout)
         self._checksum = checksum(self._clients.read())
 
-    def refresh(self) -> None:
+    def refresh(self, merged: Merged | None = None) -> None:
         """Bring totals, summaries and marts up to the newest transactions. Each step can be repeated."""
-        totals = self._maintained.refresh()
+        totals = self._maintained.refresh(merged)
         same_clients = self._summaries.progress(_CLIENTS) == self._checksum
         reached = self._summaries.progress(_TOTALS) if same_clients else None
         if reached != totals.number:

@@ -217,8 +217,8 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     holders = Bank.from_landed(spark, data_dir).holders
     mart = incremental.MaintainedTotals(table, layouts.by_date("dt"), transactions, holders, gold.day_totals)
     before = mart.refresh()
-    silver.merge_transactions(transactions, _new_events(spark, data_dir))
-    mart.refresh()
+    merged = silver.merge_transactions(transactions, _new_events(spark, data_dir))
+    mart.refresh(merged)
     return incremental.daily_mart_with_previous(table, before.number)
 
 

@@ -38,8 +38,7 @@ def maintain_marts(landed: DataFrame, bank: Bank, state: str, gold_layer: str) -
     marts = MaintainedMarts(transactions, bank, state, gold_layer)
 
     def take(batch: DataFrame, _: int) -> None:
-        silver.merge_transactions(transactions, batch)
-        marts.refresh()
+        marts.refresh(silver.merge_transactions(transactions, batch))
 
     if not runner.drain_in_batches(landed, take, f"{state}/checkpoint"):
         # There were no new events, but the marts may be missing or the clients may have changed.

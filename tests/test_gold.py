@@ -85,6 +85,28 @@ def test_a_refresh_writes_only_the_days_that_changed(spark, tmp_path):
     assert tuples(gold.daily_transactions(table.read())) == [(date(2024, 1, 1), 1, 3.0)]
 
 
+def test_a_refresh_counts_only_the_rows_of_a_merge_unless_it_missed_one(spark, tmp_path):
+    bank = bank_with(spark, tmp_path, *[payment(tx_id, 1, 9.0) for tx_id in range(100)])
+    transactions = silver.load_table(bank.transactions, f"{tmp_path}/silver", "transactions")
+    table, counted = VersionedTable(spark, f"{tmp_path}/daily"), []
+
+    def add_up(facts, weight):
+        counted.append(facts.count())
+        return gold.day_totals(facts, weight)
+
+    def correct(tx_id):
+        return silver.merge_transactions(transactions, frame(spark, schemas.TRANSACTION, [payment(tx_id, 1, 5.0, 2)]))
+
+    mart = incremental.MaintainedTotals(table, layouts.by_date("dt"), transactions, bank.holders, add_up)
+    mart.refresh()
+    merged = correct(1)
+    assert mart.refresh(merged).number == mart.refresh(merged).number
+    correct(2)
+    mart.refresh(correct(3))
+    assert counted == [100, 2, 200]
+    assert tuples(gold.daily_transactions(table.read())) == [(date(2024, 1, 1), 97, 873.0), (date(2024, 1, 2), 3, 15.0)]
+
+
 @pytest.mark.parametrize(
     "spoil",
     [
