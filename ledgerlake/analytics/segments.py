@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.bank import Bank
@@ -11,18 +11,23 @@ from ledgerlake.operators import scd2
 from ledgerlake.rules import CLIENT_HISTORY
 
 
-def _client_days(bank: Bank) -> DataFrame:
-    """Totals per client and day, so that even the busiest client meets its versions only once per day."""
+def _client_days(facts: DataFrame, day: Column) -> DataFrame:
+    """Totals per client and ``day``, so that even the busiest client meets its versions only once per day."""
     return (
-        bank.facts.where(F.isnotnull("ts"))
-        .groupBy("client_id", utc.day("ts").alias("dt"))
+        facts.where(F.isnotnull("ts"))
+        .groupBy("client_id", day.alias("dt"))
         .agg(F.count("*").alias("tx_count"), money.add(money.exact("amount")).alias("amount"))
     )
 
 
 def revenue_by_version(bank: Bank, history: DataFrame) -> DataFrame:
     """Every client version with the number and the sum of the facts on the days for which it was valid."""
-    days = _client_days(bank).withColumnRenamed("client_id", "payer")
+    closed_on = F.when(F.col("valid_to") < F.lit(scd2.OPEN_END), F.col("valid_to"))
+    settled = history.groupBy("client_id").agg(F.max(F.greatest("valid_from", closed_on)).alias("last_change"))
+    facts, day = bank.by_account(bank.completed, bank.by_client(bank.holders, settled)), utc.day("ts")
+    # All days from a client's last change on belong to the same version, so they are added up as one.
+    counted_on = F.when(day < F.lit(scd2.OPEN_END), F.least(day, "last_change")).otherwise(day)
+    days = _client_days(facts, counted_on).withColumnRenamed("client_id", "payer")
     return (
         history.join(days, (F.col("client_id") == F.col("payer")) & scd2.valid_on(F.col("dt")), "left")
         .groupBy(*history.columns)
@@ -33,7 +38,7 @@ def revenue_by_version(bank: Bank, history: DataFrame) -> DataFrame:
 def revenue_as_of(bank: Bank, history: DataFrame) -> DataFrame:
     """Monthly revenue by the segment that each client had on the day of the transaction."""
     return (
-        _client_days(bank)
+        _client_days(bank.facts, utc.day("ts"))
         .join(history, "client_id")
         .where(scd2.valid_on(F.col("dt")))
         .groupBy(F.trunc("dt", "month").alias("month_start"), "segment")

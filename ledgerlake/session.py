@@ -49,6 +49,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The session's Parquet codec if it names one; else Zstandard, whose files are much smaller than the default's."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans joins by, without running a job; for a stored table, that of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

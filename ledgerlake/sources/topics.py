@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import schemas
+from ledgerlake.session import parquet_codec
 from ledgerlake.sources import files, parquet
 
 
@@ -57,7 +58,7 @@ class FolderTopic:
             (position_in_task + F.coalesce(start, F.lit(0))).alias("msg_offset"),
             F.current_timestamp().alias("arrived_at"),
             "payload",
-        ).write.mode("append").parquet(self.path)
+        ).write.mode("append").parquet(self.path, compression=parquet_codec(spark))
 
 
 @dataclass(frozen=True)

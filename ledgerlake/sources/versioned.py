@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.operators.frames import empty_frame, stack, union_all
+from ledgerlake.session import parquet_codec
 from ledgerlake.sources import files
 from ledgerlake.sources.layouts import Layout
 
@@ -219,7 +220,7 @@ class VersionedTable:
             placed = rows.withColumns({_PART: F.expr(base.layout.part), _FILE: F.expr(base.layout.files)})
             rows, partition_by = gather(placed, [_PART, _FILE]).drop(_FILE), [_PART]
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{load}")
+        counted.write.partitionBy(*partition_by).parquet(f"{self.path}/{load}", compression=parquet_codec(self.spark))
         count = written.get["rows"]
         folders = [load] if count or not base.folders else []
         if base.layout:

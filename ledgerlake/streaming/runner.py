@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerlake import scratch
+from ledgerlake.session import parquet_codec
 from ledgerlake.sources import files
 from ledgerlake.sources.versioned import VersionedTable
 
@@ -23,7 +24,8 @@ BATCH = "batch"
 def drain_to_parquet(rows: DataFrame, path: str, checkpoint: str) -> None:
     """Append a stream to a Parquet table exactly once. Readers of ``path`` see finished batches only."""
     files.make_folder(rows.sparkSession, path)
-    _drain(rows, rows.writeStream.format("parquet").option("path", path), checkpoint)
+    writer = rows.writeStream.format("parquet").options(path=path, compression=parquet_codec(rows.sparkSession))
+    _drain(rows, writer, checkpoint)
 
 
 def drain_in_batches(rows: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str) -> list[int]:

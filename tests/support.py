@@ -12,6 +12,7 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -94,6 +95,12 @@ def planned_shuffles(spark: SparkSession, column: str) -> Iterator[list[str]]:
         yield found
 
 
+def codecs(folder: Path | str) -> set[str]:
+    """How the Parquet files with rows under ``folder`` are compressed."""
+    footers = map(pq.read_metadata, Path(folder).rglob("*.parquet"))
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def frame(spark: SparkSession, columns: StructType | str, rows: Iterable[tuple]) -> DataFrame:
     """A frame of literal rows. Times without a zone are UTC."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns

@@ -7,9 +7,10 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from ledgerlake import schemas
-from ledgerlake.analytics import accounts, payments
+from ledgerlake.analytics import accounts, payments, segments
 from ledgerlake.bank import Bank
 from ledgerlake.models import volume
+from ledgerlake.operators.scd2 import OPEN_END
 from ledgerlake.plans.history import account_history
 from tests import odd_tables
 from tests.support import assert_same_rows, frame, tuples
@@ -103,3 +104,16 @@ def test_a_weekday_without_business_is_forecast_to_stay_so(bank_with):
     bank = bank_with(*[payment(day, timedelta(days=day)) for day in range(28) if day % 7 < 6])
     forecast = volume.forecast_volume(bank, date(2024, 1, 29), days=7).orderBy("dt")
     assert [row[3] for row in tuples(forecast)] == pytest.approx([1.0] * 6 + [0.0])
+
+
+def test_the_days_since_a_clients_last_change_meet_its_versions_as_one(spark, tmp_path, monkeypatch):
+    holder = {"client_extract": [(1,)], "account_extract": [(1, 1, "debit", 0.0)]}
+    paid = [payment(day, timedelta(days=day)) for day in range(30)] + [payment(99, OPEN_END - START.date())]
+    bank = Bank.from_landed(spark, odd_tables.write_tables(tmp_path, **holder, tx_events=paid))
+    versions = [(1, None, date(2024, 1, 3)), (1, date(2024, 1, 3), OPEN_END), (2, None, OPEN_END)]
+    totals, add_up = [], segments._client_days
+    monkeypatch.setattr(segments, "_client_days", lambda *call: totals.append(add_up(*call)) or totals[-1])
+    history = frame(spark, "client_id long, valid_from date, valid_to date", versions)
+    revenue = segments.revenue_by_version(bank, history)
+    assert_same_rows(revenue, [(*versions[0], 2, 20.0), (*versions[1], 28, 280.0), (*versions[2], 0, 0.0)])
+    assert totals[0].count() == 4

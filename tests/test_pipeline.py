@@ -15,16 +15,17 @@ import pytest
 
 from ledgerlake import cli, schemas
 from ledgerlake.bank import DELIVERED_AS, Bank
-from ledgerlake.plans import gold, queries, serving, silver
+from ledgerlake.plans import bronze, gold, queries, serving, silver
 from ledgerlake.plans.pipeline import STAGES, Pipeline
 from ledgerlake.quality import reconciliation
 from ledgerlake.reports import REPORTS
+from ledgerlake.session import temporary_settings
 from ledgerlake.sources import events, files, parquet
 from ledgerlake.sources.topics import FolderTopic, KafkaTopic
 from ledgerlake.sqltext import statement
 from ledgerlake.streaming.jobs import JOBS
 from tests import odd_tables
-from tests.support import STOPPED, assert_matches_sql, assert_same_rows, bag, failing, frame, records, tuples
+from tests.support import STOPPED, assert_matches_sql, assert_same_rows, bag, codecs, failing, frame, records, tuples
 
 # The reports that SQL can state without a parameter.
 STATEMENTS = {
@@ -217,3 +218,13 @@ def test_mistakes_end_with_a_message(finished, capsys, command, message):
 def test_topic_addresses():
     assert cli.parse_topic("kafka://one:1,two:2/payments") == KafkaTopic("one:1,two:2", "payments")
     assert cli.parse_topic("/data/topic") == FolderTopic("/data/topic")
+
+
+@pytest.mark.parametrize("settings, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_events_are_stored_with_zstandard_unless_the_session_names_a_codec(spark, tmp_path, settings, codec):
+    topic, landed = FolderTopic(f"{tmp_path}/topic"), bronze.transactions_table(spark, f"{tmp_path}/bronze")
+    with temporary_settings(spark, settings):
+        topic.publish(events.encode_events(frame(spark, schemas.TRANSACTION, [(1, 1, 1.0)])))
+        landed.ingest(topic.stream(spark))
+        silver.load_table(landed.read(), f"{tmp_path}/silver", "transactions")
+    assert [codecs(tmp_path / layer) for layer in ("topic", "bronze", "silver")] == [{codec}] * 3
