@@ -24,7 +24,7 @@ def revenue_by_version(bank: Bank, history: DataFrame) -> DataFrame:
     """Every client version with the number and the sum of the facts on the days for which it was valid."""
     closed_on = F.when(F.col("valid_to") < F.lit(scd2.OPEN_END), F.col("valid_to"))
     settled = history.groupBy("client_id").agg(F.max(F.greatest("valid_from", closed_on)).alias("last_change"))
-    facts, day = bank.by_account(bank.completed, bank.by_client(bank.holders, settled)), utc.day("ts")
+    facts, day = bank.by_account(bank.completed_by_day, bank.by_client(bank.holders, settled)), utc.day("ts")
     # All days from a client's last change on belong to the same version, so they are added up as one.
     counted_on = F.when(day < F.lit(scd2.OPEN_END), F.least(day, "last_change")).otherwise(day)
     days = _client_days(facts, counted_on).withColumnRenamed("client_id", "payer")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import rules, scratch
-from ledgerlake.functions import money
+from ledgerlake.functions import money, utc
 from ledgerlake.operators.skew import HotKeys, lookup
 from ledgerlake.session import run_together
 from ledgerlake.sources.parquet import read_delivered
@@ -86,6 +86,11 @@ class Bank:
         """The completed transactions, whether or not their account is known."""
         return self.transactions.where(is_completed())
 
+    @cached_property
+    def completed_by_day(self) -> DataFrame:
+        """``completed`` with ``ts`` cut to its UTC day. Days compress far better than times, so joins move less."""
+        return self.completed.withColumn("ts", utc.day_start("ts"))
+
     def hot(self, table: str, *keys: str) -> HotKeys:
         """The heaviest values of ``keys``, sampled once from the table in storage."""
         if (table, *keys) not in self._hot:

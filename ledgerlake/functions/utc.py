@@ -35,6 +35,11 @@ def day(ts: Column | str) -> Column:
     return F.date_from_unix_date(period(ts, timedelta(days=1)).cast("int"))
 
 
+def day_start(ts: Column | str) -> Column:
+    """The instant at which the day of ``ts`` begins."""
+    return F.timestamp_micros(period(ts, timedelta(days=1)) * micros(timedelta(days=1)))
+
+
 def month_start(ts: Column | str) -> Column:
     """The first day of the month of ``ts``."""
     return F.trunc(day(ts), "month")

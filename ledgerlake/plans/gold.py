@@ -83,7 +83,7 @@ def write_marts(by_segment: DataFrame, by_client: DataFrame, by_day: DataFrame,
 
 def build_marts(bank: Bank, gold: str) -> dict[str, DataFrame]:
     """Replace the three marts, reading and joining the transactions once for all of them."""
-    totals = scratch.materialize(client_and_day_totals(bank.facts))
+    totals = scratch.materialize(client_and_day_totals(bank.enrich(bank.completed_by_day)))
     client_totals = totals.join(bank.clients.select(*CLIENT_COLUMNS), "client_id")
     return write_marts(client_totals, client_totals, totals.where(F.isnull("client_id")), gold)
 

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -143,3 +143,13 @@ def test_cleaning_drops_repeats_before_its_only_shuffle(spark, odd):
         plan = executed_plan(Bank.from_landed(spark, odd).transactions)
     assert plan.count("Exchange") == 1 and "row_number(), 1, Partial" in plan
     assert "GreaterThan(amount,0.0)" in plan
+
+
+def test_marts_take_only_the_utc_day_of_a_transaction_through_the_join(spark, tmp_path, monkeypatch, far_from_utc):
+    times = ["1969-12-31T23:59:59.5", "2024-01-01T00:00:00", "2024-01-01T23:59:59.999999", None]
+    bank = bank_with(spark, tmp_path, *[(*payment(tx_id, 1, 1.0)[:-1], ts) for tx_id, ts in enumerate(times)])
+    joined, enrich = [], bank.enrich
+    monkeypatch.setattr(bank, "enrich", lambda rows: joined.append(rows) or enrich(rows))
+    daily = gold.build_marts(bank, f"{tmp_path}/gold")["daily_transactions"]
+    assert_same_rows(daily, [(date(1969, 12, 31), 1, 1.0), (date(2024, 1, 1), 2, 2.0), (None, 1, 1.0)])
+    assert_same_rows(joined[0].select("ts").distinct(), [(datetime(1969, 12, 31),), (datetime(2024, 1, 1),), (None,)])
