@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlake import schemas
+from ledgerlake.session import parquet_codec
 from ledgerlake.sources import files
 
 DELIVERED_TABLES = {
@@ -35,7 +36,7 @@ def read_table(
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a Parquet table as a whole and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=parquet_codec(rows.sparkSession))
     return read_table(rows.sparkSession, path, rows.schema)
 
 

@@ -18,7 +18,7 @@ from ledgerlake.quality import reconciliation
 from ledgerlake.sources import events, files, parquet
 from ledgerlake.sources.topics import FolderTopic
 from ledgerlake.sources.versioned import VersionedTable
-from tests.support import STOPPED, assert_same_rows, bag, failing, frame, tuples
+from tests.support import STOPPED, assert_same_rows, bag, codecs, failing, frame, planned_shuffles, tuples
 
 ERASED_CLIENT, ERASED_ACCOUNTS = 1, {10, 11, 15}
 CLIENTS = [(client, f"name {client}", "Town", "mass", "2020-01-01") for client in (1, 1, 2, 3, 3, None)]
@@ -141,3 +141,10 @@ def test_a_one_off_erasure_leaves_nothing_but_the_successor_in_scratch(spark, od
     before = set(root.iterdir())
     queries.client_erasure(spark, odd)
     assert [(folder / "erasure.json").exists() for folder in set(root.iterdir()) - before] == [True]
+
+
+def test_an_erasure_shuffles_the_transactions_once_and_stores_them_compactly(spark, lake, tmp_path):
+    with planned_shuffles(spark, "tx_type") as moves:
+        successor, _ = erase(lake, tmp_path, ERASED_CLIENT)
+    assert len(moves) == 1
+    assert codecs(successor.root) == {"ZSTD"}
